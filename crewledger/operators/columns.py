@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -15,3 +18,13 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     kept = [name for name in rows.columns if name not in columns]
     return rows.select(*kept, F.stack(F.lit(1), *columns.values()).alias(*columns))
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A few constant rows, or none. Unlike ``createDataFrame``, this needs no Python worker."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    row_type = StructType([StructField(field.name, field.dataType) for field in fields])
+    structs = [F.struct(*map(F.lit, row)) for row in rows] or [F.lit(None)]
+    table = F.inline(F.array(*(struct.cast(row_type) for struct in structs)))
+    frame = spark.range(1, numPartitions=1).select(table)
+    return frame if rows else frame.where(F.lit(False))

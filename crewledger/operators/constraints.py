@@ -13,6 +13,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 RULE = "rule"
 
@@ -21,9 +22,11 @@ def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 
 
-def is_missing(column: str) -> Column:
+def is_missing(rows: DataFrame, column: str) -> Column:
     """True for null, and for empty text, which tables store as null."""
-    return F.col(column).isNull() | (F.col(column).cast("string") == "")
+    value = F.col(column)
+    is_text = isinstance(rows.schema[column].dataType, StringType)
+    return value.isNull() | (value == "") if is_text else value.isNull()
 
 
 def is_too_long(column: str, max_bytes: int) -> Column:
@@ -45,7 +48,7 @@ def check(rows: DataFrame, **rules: Column) -> DataFrame:
 
 def check_not_null(rows: DataFrame, columns: Sequence[str], rule: str = "missing") -> DataFrame:
     """Refuse rows that lack a value in one of ``columns``."""
-    return check(rows, **{rule: _any(map(is_missing, columns))})
+    return check(rows, **{rule: _any(is_missing(rows, column) for column in columns)})
 
 
 def check_length(rows: DataFrame, limits: Mapping[str, int], rule: str = "too_long") -> DataFrame:
@@ -61,10 +64,18 @@ def check_domain(
 
 
 def check_foreign_key(
-    rows: DataFrame, parent: DataFrame, keys: Sequence[str], rule: str = "unknown_key"
+    rows: DataFrame,
+    parent: DataFrame,
+    keys: Sequence[str],
+    rule: str = "unknown_key",
+    fetch: Sequence[str] = (),
 ) -> DataFrame:
-    """Refuse rows whose key is not in ``parent``, where it must be unique. A null key passes."""
-    joined = rows.join(parent.select(*keys, F.lit(True).alias("_known")), list(keys), "left")
+    """Refuse rows whose key is not in ``parent``, where it must be unique. A null key passes.
+
+    The parent's columns named in ``fetch`` are added by the same join.
+    """
+    known = parent.select(*keys, *fetch, F.lit(True).alias("_known"))
+    joined = rows.join(known, list(keys), "left")
     orphan = F.col("_known").isNull() & ~_any(F.col(key).isNull() for key in keys)
     return check(joined, **{rule: orphan}).drop("_known")
 

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.operators.columns import literal_rows
 from crewledger.plans.absences import jobs as absences
 from crewledger.plans.absences.cleaning import LAYOUTS
 from crewledger.plans.attendance import jobs as attendance
@@ -104,4 +105,4 @@ def run_etl(store: Store, locations: Locations, load_time: datetime) -> DataFram
             log.exception("step %s failed", name)
             row_count, status = None, "ERROR"
         summary.append((number, name, status, row_count))
-    return store.spark.createDataFrame(summary, SUMMARY_SCHEMA)
+    return literal_rows(store.spark, summary, SUMMARY_SCHEMA)

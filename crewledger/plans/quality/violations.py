@@ -55,11 +55,11 @@ def _foreign_key(inputs: Inputs, table: str, column: str, parent: DataFrame) ->
 
 def count_violations(inputs: Inputs) -> DataFrame:
     """One row per check. A table's row checks share a scan; keys are counted before any join."""
-    required = (*TIMESHEET_IDS, "start_date", "end_date")
+    entries, required = inputs["timesheet_rows"], (*TIMESHEET_IDS, "start_date", "end_date")
     row_checks = {
-        "timesheet_rows": {(name, "not_null"): is_missing(name) for name in required}
+        "timesheet_rows": {(name, "not_null"): is_missing(entries, name) for name in required}
         | {(name, "length"): is_too_long(name, limit) for name, limit in TEXT_LIMITS.items()},
-        "employee_updates": {("name", "not_null"): is_missing("name")},
+        "employee_updates": {("name", "not_null"): is_missing(inputs["employee_updates"], "name")},
         "calendar_events": {("city", "domain"): is_outside("city", LAYOUTS)},
         "mentors": {("kind", "domain"): is_outside("kind", MENTOR_KINDS.values())},
     }

@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.operators.columns import literal_rows
 from crewledger.plans.reports import absences, attendance, time_worked
 from crewledger.plans.warehouse.views import Views
 from crewledger.session import checkpoint, run_together
@@ -48,9 +49,7 @@ def publish(store: Store, views: Views, file_format: str = "parquet") -> DataFra
         )
 
     snapshot = store.snapshot()
-    zeros = store.spark.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(REPORT_NAMES))).alias("report"), F.lit(0).alias("rows")
-    )
+    zeros = literal_rows(store.spark, [(n, 0) for n in REPORT_NAMES], "report string, rows int")
     ones = (snapshot.read(name).select(F.lit(name), F.lit(1)) for name in REPORT_NAMES)
     tally = reduce(DataFrame.union, ones, zeros)
     return tally.groupBy("report").agg(F.sum("rows").alias("row_count"))

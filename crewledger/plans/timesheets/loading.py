@@ -27,6 +27,7 @@ TIMESHEET_TABLE = "timesheet"
 EDIT_LOG = "timesheet_edit_log"
 FILE_STATUS_TABLE = "timesheet_file_status"
 
+EDIT_ORDER = ("edited_at", "edit_id")
 STORED_COLUMNS = (
     "id_timesheet",
     "employee_id",
@@ -104,39 +105,49 @@ def import_files(
         return import_new_files(commit, TIMESHEET_TABLE, files, judge, number)
 
 
+def _upsert(stored: DataFrame, new_edits: DataFrame, log: DataFrame | None) -> DataFrame:
+    key = "id_timesheet"
+    touched = new_edits.select(key).distinct()
+    edits = new_edits.withColumn("logged", F.lit(False))
+    if log is not None:
+        earlier = log.join(touched, key, "left_semi")
+        edits = edits.unionByName(earlier.withColumn("logged", F.lit(True)))
+    # An entry that an edit created moves back in time if an even earlier edit turns up.
+    imported = F.nullif(F.col("created_at"), F.col("first_logged"))
+    edited = (
+        edits.groupBy(key)
+        .agg(
+            F.max_by(F.struct(*ENTRY_CONTENT), F.struct(*EDIT_ORDER)).alias("latest"),
+            F.min("edited_at").alias("first_edit"),
+            F.min(F.when(F.col("logged"), F.col("edited_at"))).alias("first_logged"),
+        )
+        .join(stored.select(key, "created_at").join(touched, key, "left_semi"), key, "left")
+        .select(key, "latest.*", F.coalesce(imported, "first_edit").alias("created_at"))
+    )
+    return stored.join(touched, key, "left_anti").unionByName(edited)
+
+
 def merge_edits(store: Store, edits: DataFrame, lookups: Lookups) -> DataFrame:
     """Upsert corrections into the stored table, and return it.
 
     Each entry takes its latest valid edit, among this batch and all earlier ones, so edits may
     come late or twice. An entry that isn't stored is created at the time of its first valid edit.
     """
-    key, position = "id_timesheet", ("edited_at", "edit_id")
     with store.commit() as commit:
-        before = commit.before
-        new_edits = unseen_records(before, EDIT_LOG, edits, "edit_id", "edited_at")
+        before, position = commit.before, ("id_timesheet", *EDIT_ORDER)
+        unseen = unseen_records(before, EDIT_LOG, edits, "edit_id", "edited_at")
         valid = commit.load(
             EDIT_LOG,
-            judge_entries(new_edits, lookups),
-            (key, *position, *ENTRY_CONTENT),
-            (key, *position, *REFUSED_CONTENT),
+            judge_entries(unseen, lookups),
+            (*position, *ENTRY_CONTENT),
+            (*position, *REFUSED_CONTENT),
             append=True,
-        ).rows
-        touched = valid.select(key).distinct()
-        if before.has(EDIT_LOG):
-            valid = valid.unionByName(before.read(EDIT_LOG).join(touched, key, "left_semi"))
-
-        stored = before.read(TIMESHEET_TABLE)
-        edited = (
-            valid.groupBy(key)
-            .agg(
-                F.max_by(F.struct(*ENTRY_CONTENT), F.struct(*position)).alias("latest"),
-                F.min("edited_at").alias("first_edit"),
-            )
-            .join(stored.select(key, "created_at").join(touched, key, "left_semi"), key, "left")
-            .select(key, "latest.*", F.coalesce("created_at", "first_edit").alias("created_at"))
         )
-        merged = stored.join(touched, key, "left_anti").unionByName(edited)
-        return commit.replace(TIMESHEET_TABLE, merged)
+        stored = before.read(TIMESHEET_TABLE)
+        if not valid.row_count:
+            return stored
+        log = before.read(EDIT_LOG) if before.has(EDIT_LOG) else None
+        return commit.replace(TIMESHEET_TABLE, _upsert(stored, valid.rows, log))
 
 
 def duplicate_entries(rows: DataFrame, lookups: Lookups) -> DataFrame:

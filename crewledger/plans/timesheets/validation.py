@@ -17,10 +17,18 @@ from crewledger.functions.durations import seconds_between
 from crewledger.functions.parsing import parse_timesheet_timestamp
 from crewledger.functions.text import empty_to_null
 from crewledger.operators.columns import compute_once
-from crewledger.operators.constraints import RULE, accepted, check, check_length
+from crewledger.operators.constraints import (
+    RULE,
+    accepted,
+    check,
+    check_foreign_key,
+    check_length,
+    check_not_null,
+)
 from crewledger.sources.exports import TIMESHEET_COLUMNS, TIMESHEET_IDS
 from crewledger.sources.inputs import Inputs
 
+PAIR = ("project_id", "task_id")
 TEXT_LIMITS = {"location": 10, "work_type": 100}
 
 # The application error codes of the business rules. Two rules share one.
@@ -48,18 +56,10 @@ class Lookups(NamedTuple):
         """Take them from the input tables of the same names."""
         return cls(*(inputs[table] for table in cls._fields))
 
-    def allowed_pairs(self) -> DataFrame:
-        """Each allowed pair with its texts; ``in_catalog`` is null if project or task is gone."""
-        projects = self.projects.withColumn("_project", F.lit(True))
-        tasks = self.tasks.select(
-            "task_id", F.col("description").alias("task_description"), F.lit(True).alias("_task")
-        )
-        return (
-            self.project_tasks.join(projects, "project_id", "left")
-            .join(tasks, "task_id", "left")
-            .withColumn("in_catalog", F.col("_project") & F.col("_task"))
-            .drop("_project", "_task")
-        )
+    def bookable_pairs(self) -> DataFrame:
+        """The allowed pairs whose project and task both exist."""
+        pairs = self.project_tasks.join(self.projects, "project_id", "left_semi")
+        return pairs.join(self.tasks, "task_id", "left_semi")
 
 
 def parse_entries(rows: DataFrame) -> DataFrame:
@@ -91,11 +91,8 @@ def validate_timesheet_dates(entries: DataFrame) -> DataFrame:
 
 
 def validate_project_task(entries: DataFrame, allowed: DataFrame) -> DataFrame:
-    """An entry books an allowed pair of project and task, whose other columns it gains."""
-    joined = entries.join(
-        allowed.withColumn("_allowed", F.lit(True)), ["project_id", "task_id"], "left"
-    )
-    return check(joined, bad_pair=F.col("_allowed").isNull()).drop("_allowed")
+    """An entry books one of the ``allowed`` pairs of project and task."""
+    return check_foreign_key(check_not_null(entries, PAIR, "bad_pair"), allowed, PAIR, "bad_pair")
 
 
 def judge_entries(rows: DataFrame, lookups: Lookups) -> DataFrame:
@@ -103,16 +100,17 @@ def judge_entries(rows: DataFrame, lookups: Lookups) -> DataFrame:
 
     The names and descriptions met on the way come along, and cost nothing if unused.
     """
-    employees = lookups.employees.select(
-        "employee_id", F.col("name").alias("employee_name"), F.lit(True).alias("on_roster")
-    )
+    tasks = lookups.tasks.withColumnRenamed("description", "task_description")
+    employees = lookups.employees.withColumnRenamed("name", "employee_name")
     codes = F.create_map(*map(F.lit, chain.from_iterable(ERROR_CODES.items())))
     return (
         parse_entries(rows)
         .transform(validate_timesheet_dates)
-        .transform(validate_project_task, lookups.allowed_pairs())
-        .join(employees, "employee_id", "left")
-        .transform(check, unknown_key=(F.col("on_roster") & F.col("in_catalog")).isNull())
+        .transform(validate_project_task, lookups.project_tasks)
+        .transform(check_foreign_key, lookups.projects, ["project_id"], fetch=["description"])
+        .transform(check_foreign_key, tasks, ["task_id"], fetch=["task_description"])
+        .transform(check_not_null, ["employee_id"], "unknown_key")
+        .transform(check_foreign_key, employees, ["employee_id"], fetch=["employee_name"])
         .transform(check_length, TEXT_LIMITS)
         .withColumn("error_code", F.try_element_at(codes, F.col(RULE)))
     )
@@ -124,11 +122,8 @@ def bookable_entries(rows: DataFrame, lookups: Lookups) -> DataFrame:
     The roster grows with the data, so checking it row by row would shuffle the largest table.
     Anything that groups by employee starts from these rows and checks the roster afterwards.
     """
-    judged = parse_entries(rows).transform(validate_timesheet_dates)
-    pairs = lookups.allowed_pairs().where("in_catalog")
-    return accepted(check_length(judged, TEXT_LIMITS)).join(
-        pairs, ["project_id", "task_id"], "left_semi"
-    )
+    judged = check_length(validate_timesheet_dates(parse_entries(rows)), TEXT_LIMITS)
+    return accepted(judged).join(lookups.bookable_pairs(), list(PAIR), "left_semi")
 
 
 def on_roster(rows: DataFrame, employees: DataFrame) -> DataFrame:

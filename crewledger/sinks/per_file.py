@@ -1,7 +1,8 @@
 """One CSV output per source file, where a newer output replaces the older one of its name.
 
-Outputs lie in ``<table>/version=<id>/file_name=<name>/``. A table of the same store, the index,
-says which version holds each name, so neither side ever lists file names in the application.
+Outputs lie in ``<table>/version=<id>/shard=<n>/file_name=<name>/``. Shards keep any one folder
+small and let executors list them in parallel. A table of the same store, the index, says which
+version holds each name.
 """
 
 from __future__ import annotations
@@ -11,9 +12,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.session import spread
+from crewledger.session import shuffle_partitions, spread
 from crewledger.sinks.store import CSV_OPTIONS, Commit, Snapshot
 
+# Spark hands the listing to executors when a folder has more than 32 subfolders.
+_MIN_SHARDS = 48
+
 
 def _index(table: str) -> str:
     return f"{table}_index"
@@ -32,11 +36,14 @@ def write_csv_per_file(
         {"line_no": F.lit(-1), **{column: F.lit(title) for column, title in titles.items()}}
     )
     version, folder = commit.new_folder(table)
+    shards = max(_MIN_SHARDS, shuffle_partitions(lines.sparkSession))
     (
-        spread(headers.unionByName(lines), "file_name")
-        .sortWithinPartitions("file_name", "line_no")
+        headers.unionByName(lines)
+        .withColumn("shard", F.pmod(F.xxhash64("file_name"), F.lit(shards)))
+        .transform(spread, "shard")
+        .sortWithinPartitions("shard", "file_name", "line_no")
         .drop("line_no")
-        .write.partitionBy("file_name")
+        .write.partitionBy("shard", "file_name")
         .options(**{**CSV_OPTIONS, "header": False})
         .csv(folder)
     )
@@ -66,4 +73,4 @@ def read_csv_per_file(snapshot: Snapshot, table: str) -> DataFrame:
     lines = reader.csv(folders, schema)
     if len(folders) > 1:
         lines = lines.join(snapshot.read(_index(table)), ["file_name", "version"], "left_semi")
-    return lines.drop("version")
+    return lines.drop("version", "shard")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crewledger.operators.columns import literal_rows
 from crewledger.operators.constraints import RULE
 from crewledger.session import new_scratch_folder
 from crewledger.sources.filesystem import Location
@@ -74,8 +75,7 @@ def _read(
     spark: SparkSession, folders: Sequence[str], schema: StructType, file_format: str
 ) -> DataFrame:
     if not folders:
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-        return spark.range(0).select(*nulls).limit(0)
+        return literal_rows(spark, [], schema)
     return spark.read.load(list(folders), file_format, schema, **_OPTIONS[file_format])
 
 
@@ -140,7 +140,10 @@ class Commit:
 
         rows = side(table, "accepted", columns)
         rejects = side(f"{table}_rejects", "rejected", reject_columns)
-        loaded = Loaded(rows, rejects, rows.count(), rejects.count())
+        # Reading no column, this only opens the footers of the new files.
+        marks = rows.select(F.lit(True).alias("valid")).union(rejects.select(F.lit(False)))
+        counts = marks.agg(F.count_if("valid"), F.count_if(~F.col("valid"))).first()
+        loaded = Loaded(rows, rejects, *counts)
         log.info("%s: %d rows accepted, %d refused", table, loaded.row_count, loaded.reject_count)
         return loaded
 

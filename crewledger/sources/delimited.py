@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 from crewledger.functions.text import is_blank
 from crewledger.operators.columns import compute_once
 
+# A byte-order mark and blank lines.
+_BEFORE_HEADER = r"\A\uFEFF?(?:\s*[\r\n])?"
+
 
 def split_lines(text: Column) -> Column:
     """Cut text at CRLF, CR or LF."""
-    return F.split(text, r"\r\n?|\n")
+    for ending in ("\r\n", "\r"):
+        text = F.replace(text, F.lit(ending), F.lit("\n"))
+    return F.split(text, "\n")
 
 
 def split_cells(line: Column, separator: str) -> Column:
@@ -59,7 +64,7 @@ def scan_csv_files(files: DataFrame, columns: Mapping[str, str | int]) -> DataFr
     columns are repeated on every line.
     """
     carried = [name for name in files.columns if name != "content"]
-    text = F.ltrim(F.col("content").cast("string"), F.lit("\ufeff\r\n"))
+    text = F.regexp_replace(F.col("content").cast("string"), _BEFORE_HEADER, "")
     header = F.transform(split_cells(F.get("lines", 0), ","), cell_text)
     indexes = [
         F.lit(place) if isinstance(place, int) else column_index(F.col("header"), place)
@@ -73,8 +78,6 @@ def scan_csv_files(files: DataFrame, columns: Mapping[str, str | int]) -> DataFr
         .where((F.col("line_no") > 0) & ~is_blank(F.col("line")))
         .withColumn("cells", split_cells(F.col("line"), ","))
     )
-    values = {
-        name: cell_text(F.get("cells", F.get("indexes", number)))
-        for number, name in enumerate(columns)
-    }
-    return compute_once(lines, **values).select(*carried, "line_no", *columns)
+    cells = (F.get("cells", F.get("indexes", n)).alias(name) for n, name in enumerate(columns))
+    quoted = lines.select(*carried, "line_no", *cells)
+    return compute_once(quoted, **{name: cell_text(F.col(name)) for name in columns})

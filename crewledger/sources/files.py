@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.sources.filesystem import Location
-from crewledger.sources.inputs import is_table, stream_table
+from crewledger.sources.inputs import is_table, read_table, stream_table
 
-FILE_SCHEMA = "file_name string, content binary"
+# Any table of files can be read with the schema of this one.
+_FILE_TABLE = "meeting_reports"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -44,7 +45,7 @@ def read_files(spark: SparkSession, location: str) -> DataFrame:
     is called ``_Session1.csv``. Such files are listed apart and fetched by the executors.
     """
     if is_table(location):
-        return spark.read.schema(FILE_SCHEMA).parquet(location)
+        return read_table(spark, location, _FILE_TABLE).select("file_name", "content")
     files = _named(spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(location))
     folder = Location(spark, location)
     hidden = [name for name in folder.names("_*.*") if "=" not in name]
@@ -52,7 +53,7 @@ def read_files(spark: SparkSession, location: str) -> DataFrame:
         return files
     base = folder.uri().replace("s3a://", "s3://", 1)
     uris = spark.createDataFrame([(f"{base}/{name}",) for name in hidden], "uri string")
-    return files.unionByName(uris.mapInArrow(_fetch, FILE_SCHEMA))
+    return files.unionByName(uris.mapInArrow(_fetch, files.schema))
 
 
 def stream_files(
@@ -60,7 +61,7 @@ def stream_files(
 ) -> DataFrame:
     """One row per file as it arrives at ``location``."""
     if is_table(location):
-        files = stream_table(spark, location, "meeting_reports", files_per_batch)
+        files = stream_table(spark, location, _FILE_TABLE, files_per_batch)
         return files.select("file_name", "content")
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     if files_per_batch:

@@ -1,4 +1,4 @@
-"""The input tables: a folder with one Parquet file or folder per table, named ``<table>.parquet``."""
+"""The input tables: a folder with a Parquet file or folder named ``<table>.parquet`` each."""
 
 from __future__ import annotations
 

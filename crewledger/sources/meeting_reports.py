@@ -32,16 +32,20 @@ PARTICIPANT_TITLES = {
     "role": "Role",
 }
 
-# Bytes that are UTF-16: a byte-order mark, then whole code units with paired surrogates.
+# Bytes that are UTF-16: a byte-order mark, then either no surrogates at all, which is quick to
+# see, or only paired ones.
 _UTF_16_BYTES = (
-    r"(?s)\A(?:\xFF\xFE(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+"
+    r"(?s)\A(?:(?:\xFF\xFE|\xFE\xFF)[^\xD8-\xDF]*"
+    r"|\xFF\xFE(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+"
     r"|\xFE\xFF(?:[^\xD8-\xDF].|[\xD8-\xDB].[\xDC-\xDF].)*+)\z"
 )
 
 
 def _decode_utf_16(content: Column) -> Column:
     """The text, or null where ``decode`` alone would fail the job."""
-    return F.when(F.decode(content, "ISO-8859-1").rlike(_UTF_16_BYTES), F.decode(content, "UTF-16"))
+    whole_units = F.octet_length(content) % 2 == 0
+    valid = whole_units & F.decode(content, "ISO-8859-1").rlike(_UTF_16_BYTES)
+    return F.when(valid, F.decode(content, "UTF-16"))
 
 
 def _first_position(items: str, matches: Callable[[Column], Column]) -> Column:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from crewledger.operators.columns import literal_rows
 from crewledger.sinks.store import Commit, Store
 
 
@@ -54,4 +55,4 @@ def run_stream(
     if mark not in store.snapshot().marks:
         # Nothing has arrived yet; an empty batch still gives readers their tables.
         with store.commit() as commit:
-            write_batch(commit, store.spark.createDataFrame([], rows.schema))
+            write_batch(commit, literal_rows(store.spark, [], rows.schema))
