@@ -4,18 +4,26 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.plans.absences.cleaning import LAYOUTS
+from crewledger.plans.attendance.jobs import CLEAN_TABLE
+from crewledger.plans.etl.imports import FILE_KINDS, run_imports
 from crewledger.plans.etl.master import Locations, run_etl
-from crewledger.plans.warehouse.build import register_views
+from crewledger.plans.reports.publishing import publish
+from crewledger.plans.warehouse.build import rebuild_star_schema, register_views
+from crewledger.plans.warehouse.views import StoredViews
 from crewledger.session import build_session
+from crewledger.sinks.jdbc import Database
 from crewledger.sinks.store import Store
+from crewledger.streaming.runner import Pace
 
 _SUBJECTS = (
     "plans.etl",
@@ -45,7 +53,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     job = jobs()[options.job]
-    offered = {"output_dir": options.output, "load_time": options.load_time}
+    offered = {
+        "output_dir": options.output,
+        "load_time": options.load_time,
+        "database": options.database and Database(**json.loads(options.database.read_text())),
+        "pace": Pace(options.files_per_batch, options.every),
+    }
     taken = inspect.signature(job).parameters
     result = job(spark, options.data, **{name: offered[name] for name in offered if name in taken})
     if options.save:
@@ -63,44 +76,77 @@ def _etl(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0 if summary.where(summary.status == "ERROR").isEmpty() else 1
 
 
+def _import(spark: SparkSession, options: argparse.Namespace) -> int:
+    locations = {kind: vars(options)[kind] for kind in FILE_KINDS if vars(options)[kind]}
+    run_imports(Store(spark, options.output), locations, options.load_time)
+    return 0
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
+    store = Store(spark, options.output)
+    publish(store, StoredViews(rebuild_star_schema(store)), options.format).show(truncate=False)
+    return 0
+
+
+def _tables(spark: SparkSession, options: argparse.Namespace) -> int:
+    snapshot = Store(spark, options.output).snapshot()
+    for table in sorted(snapshot.tables):
+        print(table, *snapshot.folders(table).values(), sep="\n    ")
+    return 0
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
-    register_views(Store(spark, options.warehouse).snapshot())
+    snapshot = Store(spark, options.output).snapshot()
+    register_views(snapshot, snapshot.tables.keys() - {CLEAN_TABLE})
     spark.sql(options.statement).show(options.rows, truncate=False)
     return 0
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--master", help="Spark master; by default the one that is configured")
-    common.add_argument("--rows", type=int, default=20, help="how many result rows to print")
-    common.add_argument(
-        "--load-time",
-        type=datetime.fromisoformat,
-        default=datetime.now().replace(microsecond=0),
-        help="the time stamped on loaded rows; by default now",
-    )
     parser = argparse.ArgumentParser(prog="crewledger", description="Workforce ETL and reporting.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe every job")
 
-    run = commands.add_parser("run", parents=[common], help="run a job on the input tables")
+    def command(name: str, action: Callable[..., int], purpose: str) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=purpose, description=purpose)
+        options.set_defaults(action=action)
+        options.add_argument("--master", help="Spark master; by default the one that is configured")
+        options.add_argument("--output", required=name != "run", help="folder of the kept tables")
+        return options
+
+    run = command("run", _run, "run one job on a folder of input tables")
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("--data", required=True, help="folder of the input tables")
-    run.add_argument("--output", help="folder for the tables that the job keeps")
     run.add_argument("--save", help="write the result to this new Parquet folder, not the screen")
-    run.set_defaults(action=_run)
+    run.add_argument("--database", type=Path, help="JSON file with a JDBC url and its properties")
+    run.add_argument("--every", help="keep a stream running at this interval, such as '5 minutes'")
+    run.add_argument("--files-per-batch", type=int, help="the most files in a stream's batch")
 
-    etl = commands.add_parser("etl", parents=[common], help="take raw export files to staging")
+    imports = command("import", _import, "import mentor, roster and timesheet CSV files")
+    for kind in FILE_KINDS:
+        imports.add_argument(f"--{kind}", help=f"{kind} file, or a folder of them")
+
+    etl = command("etl", _etl, "take raw calendars and meeting reports to the staging tables")
     etl.add_argument("--reports", help="folder of raw meeting reports")
     etl.add_argument("--calendars", help="folder of the cities' calendar exports")
     etl.add_argument("--earlier-attendance", help="folder of clean attendance files made elsewhere")
-    etl.add_argument("--output", required=True, help="folder for clean files and staging tables")
-    etl.set_defaults(action=_etl)
 
-    sql = commands.add_parser("sql", parents=[common], help="query a built warehouse")
+    reports = command("publish", _publish, "build the star schema and all reports from kept tables")
+    reports.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+
+    command("tables", _tables, "show the folders that currently hold each kept table")
+    sql = command("sql", _sql, "query the kept tables by name")
     sql.add_argument("statement")
-    sql.add_argument("--warehouse", required=True, help="output folder of build_warehouse")
-    sql.set_defaults(action=_sql)
+
+    for printing in (run, sql):
+        printing.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    for loading in (run, imports, etl):
+        loading.add_argument(
+            "--load-time",
+            type=datetime.fromisoformat,
+            default=datetime.now().replace(microsecond=0),
+            help="the time stamped on loaded rows; by default now",
+        )
     return parser
 
 

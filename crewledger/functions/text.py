@@ -5,23 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
+_OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 _PLAIN_DECIMAL = r"\A-?(?:\d+(?:\.\d*)?|\.\d+)\z"
 
 
 def strip_text(text: Column) -> Column:
     """Remove Unicode white space from both ends; ``trim`` would leave tabs and hard spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
 
 
 def is_blank(text: Column) -> Column:
     """True for null, empty and white-space-only text."""
-    return text.isNull() | (strip_text(text) == "")
+    return text.isNull() | ~text.rlike(r"(?U)\S")
 
 
 def empty_to_null(text: Column) -> Column:

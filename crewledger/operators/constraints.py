@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from crewledger.session import materialize
+
 RULE = "rule"
 
 
@@ -83,29 +85,28 @@ def check_foreign_key(
 def check_primary_key(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    position: str,
     existing: DataFrame | None = None,
     rule: str = "duplicate_key",
+    fetch: Sequence[str] = (),
 ) -> DataFrame:
-    """Refuse null keys, keys of ``existing``, and all rows of a key but the first in ``order``.
+    """Refuse null keys, keys of ``existing``, and all rows of a key but the one that holds it.
 
-    ``order`` must tell rows apart, and rows refused earlier hold no key. Rows of a contested key
-    get a ``holder`` struct with the winner's ``order`` columns. Winners come from an aggregate
-    rather than a window, so a key with millions of copies is reduced before it is shuffled.
+    The holder is the row with the smallest ``position``, which must be unique, among those not
+    refused earlier. Rows of a contested key get its position and its ``fetch`` columns under names
+    that start with ``holder_``. Holders come from an aggregate rather than a window, so a key with
+    millions of copies is reduced before it is shuffled.
     """
     rows = check_not_null(rows, keys, "missing_key")
     if existing is not None:
         taken = existing.select(*keys, F.lit(True).alias("_taken"))
         rows = check(rows.join(taken, list(keys), "left"), **{rule: F.col("_taken")}).drop("_taken")
-    position = F.struct(*order)
-    holders = (
-        accepted(rows)
-        .groupBy(*keys)
-        .agg(F.min(position).alias("holder"), F.count("*").alias("_copies"))
-        .where(F.col("_copies") > 1)
-        .drop("_copies")
-    )
-    return check(rows.join(holders, list(keys), "left"), **{rule: position != F.col("holder")})
+    firsts = (F.min_by(name, position).alias(f"holder_{name}") for name in (position, *fetch))
+    holders = accepted(rows).groupBy(*keys).agg(*firsts, F.count("*").alias("_copies"))
+    # Once written, the contested keys have a known size, and are broadcast if it is small.
+    contested = materialize(holders.where(F.col("_copies") > 1).drop("_copies"))
+    later = F.col(position) != F.col(f"holder_{position}")
+    return check(rows.join(contested, list(keys), "left"), **{rule: later})
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -119,6 +120,6 @@ def rejected(judged: DataFrame) -> DataFrame:
 
 
 def require_valid(judged: DataFrame) -> DataFrame:
-    """Like :func:`accepted`, but the job fails at the first row that broke a rule."""
+    """Pass all rows on, but fail the job at the first that broke a rule."""
     failure = F.raise_error(F.concat(F.lit("a row breaks the rule "), F.col(RULE)))
-    return judged.where(F.when(F.col(RULE).isNull(), True).otherwise(failure)).drop(RULE)
+    return judged.where(F.when(F.col(RULE).isNull(), True).otherwise(failure))

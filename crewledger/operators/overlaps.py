@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.session import checkpoint, spread
+from crewledger.session import checkpoint, materialize, spread
 
 
 def overlapping_pairs(
@@ -32,9 +32,10 @@ def overlapping_pairs(
         .where((size > 2) | ((size == 2) & F.col("all_meet")))
         .select(*keys, "size")
     )
-    candidates = checkpoint(slots.join(key_filter(suspects), list(keys)))
+    # Once written, the suspects have a known size, and are broadcast if it is small.
+    candidates = checkpoint(slots.join(materialize(key_filter(suspects)), list(keys)))
 
-    def cell(instant):
+    def cell(instant: Column) -> Column:
         return F.when(size > crowd_size, F.floor(instant / cell_length)).otherwise(0)
 
     bands = F.ceil(size / tile_size)

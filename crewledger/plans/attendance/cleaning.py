@@ -10,20 +10,14 @@ from crewledger.functions.labels import clean_file_name, file_stem
 from crewledger.functions.parsing import parse_meeting_timestamp
 from crewledger.functions.text import empty_to_null, is_blank, strip_text
 from crewledger.operators.columns import compute_once
+from crewledger.sources.exports import CLEAN_TITLES
 from crewledger.sources.meeting_reports import (
-    PARTICIPANT_TITLES,
     TEXT_EXTENSION,
     WORKBOOK_EXTENSION,
     scan_report_text,
     scan_report_workbook,
 )
 
-# The columns of a clean attendance file, with their headers.
-CLEAN_TITLES = {
-    **PARTICIPANT_TITLES,
-    "calculated_duration": "Calculated_duration",
-    "duration_minutes": "Duration_minutes",
-}
 CLEAN_COLUMNS = (*CLEAN_TITLES, "source_file")
 
 

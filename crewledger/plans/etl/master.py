@@ -16,7 +16,7 @@ from crewledger.plans.absences import jobs as absences
 from crewledger.plans.absences.cleaning import LAYOUTS
 from crewledger.plans.attendance import jobs as attendance
 from crewledger.sinks.store import Store
-from crewledger.sources.exports import read_calendar
+from crewledger.sources.exports import read_calendar, read_clean_attendance
 from crewledger.sources.files import read_files
 from crewledger.sources.filesystem import Location
 
@@ -59,8 +59,7 @@ def _clean_city(store: Store, city: str, location: str | None) -> int | None:
 
 
 def _load_attendance(store: Store, location: str | None, load_time: datetime) -> int | None:
-    found = _exists(store, location)
-    earlier = attendance.read_earlier_lines(store.spark, location) if found else None
+    earlier = read_clean_attendance(store.spark, location) if _exists(store, location) else None
     lines = attendance.read_clean_folder(store.snapshot(), earlier)
     if lines is None:
         return None

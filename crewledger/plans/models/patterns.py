@@ -62,7 +62,8 @@ def cluster_habits(habits: DataFrame, k: int = 4) -> DataFrame:
     count = habits.count()
     # Seeding samples each partition, so a fixed layout makes the grouping repeatable.
     tasks = max(2, ceil(count / _POINTS_PER_TASK))
-    habits = checkpoint(habits.repartition(tasks, "employee_id").sortWithinPartitions("employee_id"))
+    laid_out = habits.repartition(tasks, "employee_id").sortWithinPartitions("employee_id")
+    habits = checkpoint(laid_out)
     moments = habits.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
     scaled = [
         (F.col(name) - mean) / deviation

@@ -31,7 +31,7 @@ def _with_terms(rows: DataFrame) -> DataFrame:
 
 
 def split_of(cut_off: datetime) -> Column:
-    """``train`` for labelled events exported before the cut-off, else ``test`` or ``unlabelled``."""
+    """``train`` for labelled events from before the cut-off, else ``test`` or ``unlabelled``."""
     labelled = F.col("reason_label").isin(*REASONS)
     early = F.col("exported_at") < local_time(cut_off)
     return F.when(labelled & early, "train").when(labelled, "test").otherwise("unlabelled")

@@ -13,7 +13,7 @@ from crewledger.sources.inputs import Inputs
 
 
 def constraint_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows of the incoming tables that break each not-null, key, length or domain rule."""
+    """Count the incoming rows that break each not-null, key, length or domain rule."""
     return count_violations(Inputs(spark, data_dir))
 
 

@@ -14,8 +14,16 @@ from crewledger.plans.roster.imports import import_mentors, import_roster
 from crewledger.plans.roster.updates import merge_updates, update_outcomes
 from crewledger.schemas import MENTOR_KINDS
 from crewledger.sinks.store import Store
+from crewledger.sources.exports import scan_roster_csv
 from crewledger.sources.inputs import Inputs
 
+DEFAULT_CUT_OFFS = (datetime(2025, 7, 1),)
+
+
+def scan_roster_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the inbox's roster files as written, to be looked over before an import."""
+    return scan_roster_csv(Inputs(spark, data_dir).inbox("roster"))
+
 
 def import_mentor_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -52,11 +60,11 @@ def employee_history_scd2(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    cut_offs: Sequence[datetime] = (),
+    cut_offs: Sequence[datetime] = DEFAULT_CUT_OFFS,
 ) -> DataFrame:
     """Apply the update feed to the stored history: each real change opens a new version.
 
-    With ``cut_offs``, a long backlog is committed in several batches, so a stop loses only one.
+    The feed is committed in batches that end at the ``cut_offs``, so a stop loses only one.
     """
     inputs, store = Inputs(spark, data_dir), Store.at(spark, output_dir)
     rest, batches = inputs["employee_updates"], []

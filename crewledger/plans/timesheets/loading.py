@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import local_time
-from crewledger.operators.constraints import RULE, check_primary_key, rejected
+from crewledger.operators.constraints import RULE, check_primary_key, rejected, require_valid
 from crewledger.operators.ordered import assign_identity, largest_key
 from crewledger.plans.timesheets.validation import (
     ENTRY_CONTENT,
@@ -43,9 +43,16 @@ STORED_COLUMNS = (
 REJECT_COLUMNS = ("id_timesheet", "source_file", *REFUSED_CONTENT, "created_at")
 
 
-def load_entries(commit: Commit, rows: DataFrame, lookups: Lookups, append: bool = False) -> Loaded:
-    """Write valid entries to the timesheet table, and the others with their rule beside it."""
+def load_entries(
+    commit: Commit, rows: DataFrame, lookups: Lookups, append: bool = False, fail_fast: bool = False
+) -> Loaded:
+    """Write valid entries to the timesheet table, and the others with their rule beside it.
+
+    With ``fail_fast``, an invalid entry aborts the whole load instead.
+    """
     judged = judge_entries(rows, lookups)
+    if fail_fast:
+        judged = require_valid(judged)
     return commit.load(TIMESHEET_TABLE, judged, STORED_COLUMNS, REJECT_COLUMNS, append)
 
 
@@ -154,10 +161,10 @@ def duplicate_entries(rows: DataFrame, lookups: Lookups) -> DataFrame:
     """The valid entries whose employee, project, task and start an earlier entry already holds."""
     key = ["employee_id", "project_id", "task_id", "start_date"]
     entries = bookable_entries(rows, lookups).select("id_timesheet", *key, "end_date")
-    refused = rejected(check_primary_key(entries, key, order=["id_timesheet", "end_date"]))
+    refused = rejected(check_primary_key(entries, key, "id_timesheet", fetch=["end_date"]))
     return on_roster(refused, lookups.employees).select(
         "id_timesheet",
         "employee_id",
-        F.col("holder.id_timesheet").alias("kept_id"),
-        (F.col("end_date") == F.col("holder.end_date")).alias("same_end"),
+        F.col("holder_id_timesheet").alias("kept_id"),
+        (F.col("end_date") == F.col("holder_end_date")).alias("same_end"),
     )

@@ -17,6 +17,7 @@ from crewledger.plans.timesheets.monthly import merge_import_batch, monthly_hour
 from crewledger.plans.timesheets.validation import Lookups, judge_entries
 from crewledger.schemas import DEFAULT_LOAD_TIME
 from crewledger.sinks.store import Store
+from crewledger.sources.exports import scan_timesheet_csv
 from crewledger.sources.inputs import Inputs
 
 DEFAULT_CUT_OFFS = (datetime(2025, 7, 1), datetime(2025, 8, 1))
@@ -64,6 +65,11 @@ def timesheet_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.duplicate_entries(inputs["timesheet_rows"], Lookups.of(inputs))
 
 
+def scan_timesheet_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the inbox's weekly files under the table's column names, not yet validated."""
+    return scan_timesheet_csv(Inputs(spark, data_dir).inbox("timesheet"))
+
+
 def import_timesheet_files(
     spark: SparkSession,
     data_dir: str,

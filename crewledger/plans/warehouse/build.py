@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.plans.absences.cleaning import clean_absences
-from crewledger.plans.absences.jobs import load_absences
-from crewledger.plans.attendance.jobs import load_attendance
-from crewledger.plans.timesheets.loading import REJECT_COLUMNS
+from crewledger.plans.absences import jobs as absence_jobs
+from crewledger.plans.attendance import jobs as attendance_jobs
+from crewledger.plans.roster.imports import stored_mentors
+from crewledger.plans.timesheets.catalog import stored_lookups
+from crewledger.plans.timesheets.loading import REJECT_COLUMNS, TIMESHEET_TABLE
 from crewledger.plans.timesheets.validation import Lookups, judge_entries
 from crewledger.plans.warehouse import dimensions, facts
+from crewledger.schemas import LOADED_SCHEMAS
 from crewledger.session import run_together
-from crewledger.sinks.store import Snapshot, Store
+from crewledger.sinks.store import Commit, Snapshot, Store
 from crewledger.sources.inputs import Inputs
 
 WAREHOUSE_TABLES = (
@@ -30,47 +33,82 @@ WAREHOUSE_TABLES = (
 )
 
 
+def _write_star(
+    commit: Commit,
+    lookups: Lookups,
+    mentors: DataFrame,
+    write_timesheet_fact: Callable[[], DataFrame],
+    staged_attendance: Callable[[], DataFrame],
+    staged_absences: Callable[[], DataFrame],
+) -> None:
+    """Write the eight tables, the independent subjects side by side."""
+    people = facts.with_name_key(lookups.employees).drop("name")
+
+    def timesheets() -> None:
+        commit.replace("dim_date", dimensions.dim_date(write_timesheet_fact()))
+
+    def attendance() -> None:
+        staged = staged_attendance()
+        sessions = dimensions.dim_session_discipline(staged)
+        sessions = commit.replace("dim_session_discipline", sessions)
+        by_name = facts.attendance_by_name(staged, sessions)
+        commit.replace("fact_attendance", facts.fact_attendance(by_name, people))
+
+    def absences() -> None:
+        fact = facts.fact_absence_with_location(facts.with_name_key(staged_absences()), people)
+        commit.replace("fact_absence_with_location", fact)
+
+    def lists() -> None:
+        commit.replace("dim_employee", dimensions.dim_employee(lookups.employees, mentors))
+        commit.replace("dim_project", dimensions.dim_project(lookups.projects))
+        commit.replace("dim_task", dimensions.dim_task(lookups.tasks))
+
+    subjects = (timesheets, attendance, absences, lists)
+    run_together(mentors.sparkSession, {write.__name__: write for write in subjects})
+
+
 def build_star_schema(store: Store, inputs: Inputs, load_time: datetime) -> Snapshot:
-    """Stage and validate the inputs, write the eight tables and publish them together.
+    """Stage and validate raw inputs, write the eight tables and publish them together.
 
-    Each large input is read once; later tables are derived from what was just written.
+    Each large input is read once: judging an entry fetches its descriptions, so the timesheet fact
+    is written in the same pass, and later tables are derived from what was just written.
     """
-    employees = inputs["employees"]
-    people = facts.with_name_key(employees).drop("name")
+    lookups, lines = Lookups.of(inputs), inputs["attendance_rows"]
+    entries = facts.with_time_worked(judge_entries(inputs["timesheet_rows"], lookups))
+    columns = facts.TIMESHEET_FACT_COLUMNS
     with store.commit() as commit:
+        _write_star(
+            commit,
+            lookups,
+            inputs["mentors"],
+            lambda: commit.load("fact_timesheet", entries, columns, REJECT_COLUMNS).rows,
+            lambda: attendance_jobs.load_attendance(commit, lines, load_time).rows,
+            lambda: absence_jobs.load_events(commit, inputs["calendar_events"]).rows,
+        )
+    return store.snapshot()
 
-        def timesheets() -> None:
-            judged = judge_entries(inputs["timesheet_rows"], Lookups.of(inputs))
-            measured, columns = facts.with_time_worked(judged), facts.TIMESHEET_FACT_COLUMNS
-            fact = commit.load("fact_timesheet", measured, columns, REJECT_COLUMNS).rows
-            commit.replace("dim_date", dimensions.dim_date(fact, employees))
-
-        def attendance() -> None:
-            staged = load_attendance(commit, inputs["attendance_rows"], load_time).rows
-            sessions = commit.replace(
-                "dim_session_discipline", dimensions.dim_session_discipline(staged)
-            )
-            by_name = facts.attendance_by_name(staged, sessions)
-            commit.replace("fact_attendance", facts.fact_attendance(by_name, people))
-
-        def absences() -> None:
-            staged = load_absences(commit, clean_absences(inputs["calendar_events"])).rows
-            fact = facts.fact_absence_with_location(facts.with_name_key(staged), people)
-            commit.replace("fact_absence_with_location", fact)
-
-        def lookups() -> None:
-            commit.replace("dim_employee", dimensions.dim_employee(employees, inputs["mentors"]))
-            commit.replace("dim_project", dimensions.dim_project(inputs["projects"]))
-            commit.replace("dim_task", dimensions.dim_task(inputs["tasks"]))
-
-        subjects = (timesheets, attendance, absences, lookups)
-        run_together(store.spark, {build.__name__: build for build in subjects})
+
+def rebuild_star_schema(store: Store) -> Snapshot:
+    """Write the eight tables from those that the imports, merges and loads keep in the store."""
+    with store.commit() as commit:
+        kept = commit.before
+        lookups = stored_lookups(kept)
+        loaded = {table: kept.read_or_empty(table, ddl) for table, ddl in LOADED_SCHEMAS.items()}
+        timesheet_fact = facts.fact_timesheet(loaded[TIMESHEET_TABLE], lookups)
+        _write_star(
+            commit,
+            lookups,
+            stored_mentors(kept),
+            lambda: commit.replace("fact_timesheet", timesheet_fact),
+            lambda: loaded[attendance_jobs.STAGING_TABLE],
+            lambda: loaded[absence_jobs.STAGING_TABLE],
+        )
     return store.snapshot()
 
 
-def register_views(snapshot: Snapshot) -> None:
-    """Make the eight tables available to ``spark.sql`` under their names."""
-    for table in WAREHOUSE_TABLES:
+def register_views(snapshot: Snapshot, tables: Iterable[str] = WAREHOUSE_TABLES) -> None:
+    """Make stored tables available to ``spark.sql`` under their names."""
+    for table in tables:
         snapshot.read(table).createOrReplaceTempView(table)
 
 

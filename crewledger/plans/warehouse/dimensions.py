@@ -9,7 +9,6 @@ from crewledger.functions.dates import date_parts, day_name, iso_week, trunc_day
 from crewledger.functions.labels import discipline_of
 from crewledger.operators.ordered import assign_identity
 from crewledger.plans.roster.validation import mentors_for
-from crewledger.plans.timesheets.validation import on_roster
 
 MENTOR_NAMES = {
     "coord_id": "coordinator_name",
@@ -58,19 +57,9 @@ def dim_task(tasks: DataFrame) -> DataFrame:
     return tasks.select("task_id", "description")
 
 
-def dim_date(entries: DataFrame, employees: DataFrame, column: str = "created_at") -> DataFrame:
-    """The days that occur in a time ``column`` of known employees' entries; gaps stay."""
+def dim_date(entries: DataFrame, column: str = "created_at") -> DataFrame:
+    """The days that occur in a time ``column`` of the entries; gaps are not filled."""
     date = F.col("date_value")
-    days = entries.select("employee_id", trunc_day(F.col(column)).alias("date_value")).distinct()
-    return (
-        on_roster(days, employees)
-        .select(date)
-        .distinct()
-        .withColumns(
-            {
-                **date_parts(date),
-                "day_name": day_name(date),
-                "week_number": F.lpad(iso_week(date).cast("string"), 2, "0"),
-            }
-        )
-    )
+    week = F.lpad(iso_week(date).cast("string"), 2, "0")
+    days = entries.select(trunc_day(F.col(column)).alias("date_value")).distinct()
+    return days.withColumns({**date_parts(date), "day_name": day_name(date), "week_number": week})

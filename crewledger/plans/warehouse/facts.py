@@ -13,6 +13,7 @@ from crewledger.functions.durations import hours_between, whole_minutes
 from crewledger.functions.labels import discipline_of, session_label_of
 from crewledger.functions.text import name_key
 from crewledger.operators.columns import compute_once
+from crewledger.plans.timesheets.validation import Lookups
 from crewledger.schemas import HOURS_PER_WORKDAY
 
 TIMESHEET_FACT_COLUMNS = (
@@ -79,6 +80,14 @@ def fact_absence_with_location(absences: DataFrame, people: DataFrame) -> DataFr
 
 
 def with_time_worked(entries: DataFrame, hours_per_day: float = HOURS_PER_WORKDAY) -> DataFrame:
-    """Add the timesheet fact's measures; judging an entry has already fetched its descriptions."""
+    """Add ``hours_worked`` and ``days_worked``, both unrounded."""
     hours = hours_between(F.col("start_date"), F.col("end_date"))
     return entries.withColumns({"hours_worked": hours, "days_worked": hours / hours_per_day})
+
+
+def fact_timesheet(entries: DataFrame, lookups: Lookups) -> DataFrame:
+    """Entries of known employees, with their descriptions and the time worked."""
+    tasks = lookups.tasks.withColumnRenamed("description", "task_description")
+    names = lookups.employees.select("employee_id", F.col("name").alias("employee_name"))
+    described = entries.join(lookups.projects, "project_id").join(tasks, "task_id")
+    return with_time_worked(described.join(names, "employee_id")).select(*TIMESHEET_FACT_COLUMNS)

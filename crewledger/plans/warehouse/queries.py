@@ -6,8 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewledger.operators.constraints import accepted
-from crewledger.plans.timesheets.validation import Lookups, judge_entries
+from crewledger.functions.dates import trunc_day
+from crewledger.plans.timesheets.validation import Lookups, on_roster
 from crewledger.plans.warehouse import dimensions, facts
 from crewledger.plans.warehouse.build import build_star_schema, register_views, table_sizes
 from crewledger.plans.warehouse.views import LiveViews
@@ -39,20 +39,11 @@ def dim_session_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
     return LiveViews(spark, data_dir).sessions
 
 
-def dim_project(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every project with its description."""
-    return LiveViews(spark, data_dir).projects
-
-
-def dim_task(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every task with its description."""
-    return LiveViews(spark, data_dir).tasks
-
-
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which valid timesheet entries were loaded."""
     views = LiveViews(spark, data_dir)
-    return dimensions.dim_date(views.entries, views.people)
+    loads = views.entries.select("employee_id", trunc_day(views.entries.created_at).alias("day"))
+    return dimensions.dim_date(on_roster(loads.distinct(), views.people), "day")
 
 
 def fact_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +60,5 @@ def fact_absence_with_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_timesheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid timesheet entries with their descriptions and the time worked."""
-    inputs = Inputs(spark, data_dir)
-    valid = accepted(judge_entries(inputs["timesheet_rows"], Lookups.of(inputs)))
-    return facts.with_time_worked(valid).select(*facts.TIMESHEET_FACT_COLUMNS)
+    views = LiveViews(spark, data_dir)
+    return facts.fact_timesheet(views.entries, Lookups.of(views.inputs))

@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables, and the defaults that several jobs share."""
+"""Declared schemas of the input and loaded tables, and the defaults that several jobs share."""
 
 from __future__ import annotations
 
@@ -39,6 +39,25 @@ INPUT_SCHEMAS = {
     "inbox_files": "file_name string, kind string, received_at timestamp_ntz, content binary",
 }
 
+# The tables that the loads fill and that the star schema is derived from.
+LOADED_SCHEMAS = {
+    "timesheet": (
+        "id_timesheet bigint, employee_id bigint, project_id bigint, task_id bigint, "
+        "location string, work_type string, created_at timestamp_ntz, start_date timestamp_ntz, "
+        "end_date timestamp_ntz, week_number int"
+    ),
+    "stg_attendance": (
+        "name string, first_join timestamp_ntz, last_leave timestamp_ntz, "
+        "in_meeting_duration string, email string, participant_id string, role string, "
+        "calculated_duration string, duration_minutes double, source_file string, "
+        "etl_loaded_at timestamp_ntz"
+    ),
+    "stg_absence": (
+        "name string, reason string, sdate date, shour string, edate date, ehour string, "
+        "city string"
+    ),
+}
+
 # Each mentor column of an employee, with the kind of mentor it points to.
 MENTOR_KINDS = {"dev_id": "dev", "data_id": "data", "coord_id": "coordinator"}
 

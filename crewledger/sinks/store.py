@@ -70,6 +70,10 @@ class Snapshot:
         ]
         return _read(self.spark, folders, self.schema(table), self.tables[table]["format"])
 
+    def read_or_empty(self, table: str, schema: str) -> DataFrame:
+        """The table, or no rows of ``schema`` if it has never been written."""
+        return self.read(table) if self.has(table) else literal_rows(self.spark, [], schema)
+
 
 def _read(
     spark: SparkSession, folders: Sequence[str], schema: StructType, file_format: str
@@ -130,7 +134,7 @@ class Commit:
             *(F.when(valid, F.col(n)).alias(n) for n in columns if n not in reject_columns),
             *(F.when(~valid, F.col(n)).alias(n) for n in reject_columns if n not in columns),
         )
-        folders = self._write_parts(table, both, F.when(valid, "accepted").otherwise("rejected"))
+        folders = self._write_parts(table, both, valid)
 
         def side(name: str, part: str, wanted: Sequence[str]) -> DataFrame:
             schema = both.select(*wanted).schema
@@ -138,8 +142,8 @@ class Commit:
             self.register(name, schema, own, keep=lambda _: append)
             return _read(judged.sparkSession, list(own.values()), schema, "parquet")
 
-        rows = side(table, "accepted", columns)
-        rejects = side(f"{table}_rejects", "rejected", reject_columns)
+        rows = side(table, "true", columns)
+        rejects = side(f"{table}_rejects", "false", reject_columns)
         # Reading no column, this only opens the footers of the new files.
         marks = rows.select(F.lit(True).alias("valid")).union(rejects.select(F.lit(False)))
         counts = marks.agg(F.count_if("valid"), F.count_if(~F.col("valid"))).first()

@@ -1,4 +1,4 @@
-"""The CSV layouts of calendar, roster, mentor and timesheet exports."""
+"""The CSV layouts of calendar, roster, mentor, timesheet and clean attendance files."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from crewledger.functions.labels import file_stem
 from crewledger.sources.delimited import scan_csv_files
 from crewledger.sources.files import read_files
-from crewledger.sources.inputs import is_table, read_table
+from crewledger.sources.meeting_reports import PARTICIPANT_TITLES
+from crewledger.sources.tables import is_table, read_table
 
 # Calendar columns; their headers are these names in capitals, and "edtate" is spelt as exported.
 CALENDAR_COLUMNS = ("summary", "dtstart", "dtend", "attendee", "sdate", "edtate")
@@ -16,6 +17,17 @@ ROSTER_COLUMNS = ("name", "location", "dev_id", "data_id", "coord_id")
 TIMESHEET_IDS = ("employee_id", "project_id", "task_id")
 TIMESHEET_COLUMNS = (*TIMESHEET_IDS, "location", "work_type", "start_date", "end_date")
 
+# The columns of a clean attendance file, with their headers.
+CLEAN_TITLES = {
+    **PARTICIPANT_TITLES,
+    "calculated_duration": "Calculated_duration",
+    "duration_minutes": "Duration_minutes",
+}
+
+
+def _csv_files(spark: SparkSession, location: str) -> DataFrame:
+    return read_files(spark, location).where(F.col("file_name").endswith(".csv"))
+
 
 def scan_calendar_csv(files: DataFrame) -> DataFrame:
     """Calendar events as text, from files named ``<city>_<anything>.csv`` or ``<city>.csv``."""
@@ -31,8 +43,14 @@ def read_calendar(spark: SparkSession, location: str) -> DataFrame:
     """Calendar events from a table of events, a folder of exports or a single export."""
     if is_table(location):
         return read_table(spark, location, "calendar_events")
-    files = read_files(spark, location)
-    return scan_calendar_csv(files.where(F.col("file_name").endswith(".csv")))
+    return scan_calendar_csv(_csv_files(spark, location))
+
+
+def read_clean_attendance(spark: SparkSession, location: str) -> DataFrame:
+    """Clean attendance as text, from a table of lines or a folder of CSV files."""
+    if is_table(location):
+        return read_table(spark, location, "attendance_rows")
+    return scan_csv_files(_csv_files(spark, location), CLEAN_TITLES).drop("line_no")
 
 
 def scan_roster_csv(files: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.sources.filesystem import Location
-from crewledger.sources.inputs import is_table, read_table, stream_table
+from crewledger.sources.tables import is_table, read_table, stream_table
 
 # Any table of files can be read with the schema of this one.
 _FILE_TABLE = "meeting_reports"

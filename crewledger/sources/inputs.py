@@ -1,37 +1,42 @@
-"""The input tables: a folder with a Parquet file or folder named ``<table>.parquet`` each."""
+"""The folder of inputs that the entry points read.
+
+Each table is a Parquet file or folder named ``<table>.parquet``. The four that come from exports
+may instead be a folder ``<table>`` of the raw files, for the inbox with a subfolder per kind.
+"""
 
 from __future__ import annotations
 
-import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crewledger.schemas import INPUT_SCHEMAS
-
-
-def is_table(location: str) -> bool:
-    """Tell a Parquet table from a folder of raw files by the location's name."""
-    return location.rstrip("/").endswith(".parquet")
+from crewledger.operators.columns import literal_rows
+from crewledger.sources.exports import read_calendar, read_clean_attendance
+from crewledger.sources.files import read_files
+from crewledger.sources.filesystem import Location
+from crewledger.sources.tables import is_table, read_table, stream_table
 
 
-def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """Read ``location`` with the declared schema of ``table``."""
-    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(location)
+def _read_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    kinds = (
+        read_files(spark, f"{folder}/{kind}").withColumn("kind", F.lit(kind))
+        for kind in Location(spark, folder).names()
+    )
+    no_files = literal_rows(spark, [], "file_name string, kind string, content binary")
+    return reduce(DataFrame.unionByName, kinds, no_files)
 
 
-def stream_table(
-    spark: SparkSession, location: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read the Parquet files at ``location`` as they arrive, with the schema of ``table``."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream accepts a single file only when it is named by a glob.
-    return reader.parquet(re.sub(r"\.parquet\Z", ".{parquet}", location))
+_FOLDER_READERS = {
+    "calendar_events": read_calendar,
+    "attendance_rows": read_clean_attendance,
+    "meeting_reports": read_files,
+    "inbox_files": _read_inbox,
+}
 
 
 class Inputs:
-    """Gives each input table of ``data_dir`` by name, as in ``inputs["employees"]``."""
+    """Gives each input of ``data_dir`` by name, as in ``inputs["employees"]``."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -40,16 +45,23 @@ class Inputs:
 
     def location(self, table: str) -> str:
         """Where ``table`` lies."""
-        return f"{self._data_dir}/{table}.parquet"
+        folder = f"{self._data_dir}/{table}"
+        is_raw = table in _FOLDER_READERS and not Location(self.spark, f"{folder}.parquet").exists()
+        return folder if is_raw else f"{folder}.parquet"
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
-            self._tables[table] = read_table(self.spark, self.location(table), table)
+            location = self.location(table)
+            self._tables[table] = (
+                read_table(self.spark, location, table)
+                if is_table(location)
+                else _FOLDER_READERS[table](self.spark, location)
+            )
         return self._tables[table]
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its files."""
-        return stream_table(self.spark, self.location(table), table, files_per_batch)
+        """A Parquet table as a stream of its files."""
+        return stream_table(self.spark, f"{self._data_dir}/{table}.parquet", table, files_per_batch)
 
     def inbox(self, *kinds: str) -> DataFrame:
         """The files of the given kinds that await import."""

@@ -97,7 +97,8 @@ def _event(rng, number):
 
     def cell(time):
         day = f"{time.month}/{time.day}/{time.year}"
-        usual = f"{time:%m/%d/%Y %I:%M %p}" if city == "Bucuresti" else f"{day} {time.hour}:{time:%M}"
+        unpadded = f"{day} {time.hour}:{time:%M}"
+        usual = f"{time:%m/%d/%Y %I:%M %p}" if city == "Bucuresti" else unpadded
         clocks = ["7:05:09 pm", "0:30 AM", "8:00:18", "24:00", "25:10:00", "9:00 ", " ", "x" * 11]
         others = [None, "", day, f"{time:%Y-%m-%d %H:%M}", "2/30/2025 9:00", f"  {day}   9:00"]
         return _mostly(rng, usual, *others, *(f"{day} {clock}" for clock in clocks))
@@ -116,7 +117,8 @@ def _event(rng, number):
 
 
 def _attendance_line(rng):
-    discipline, number = rng.choice(["ETL", "ETL", "PLSQL", "etl", "Ștampile", ""]), rng.randint(1, 6)
+    discipline = rng.choice(["ETL", "ETL", "PLSQL", "etl", "Ștampile", ""])
+    number = rng.randint(1, 6)
     join = DAYS[5 * number - 2] + timedelta(hours=3, seconds=900 * rng.randrange(8))
     leave = join + timedelta(seconds=rng.choice([-90, 0, 20, 900, 1800, 200_000]))
     usual = f"Processed_{discipline}_Session{number}.csv"
@@ -144,7 +146,8 @@ def meeting_files():
         participant("Ștefi 🌴", "1/1/70, 12:00:00 AM", role="\xa0Co-organizer"),
         participant("", "3/30/25, 3:30:00 AM", "3/31/25, 3:30:15 AM"),
     ]
-    blank, broken = participant("Al", leave=""), participant("Oz", "2/30/25, 1:00:00 PM", "organizer")
+    blank = participant("Al", leave="")
+    broken = participant("Oz", join="2/30/25, 1:00:00 PM", role="organizer")
     return {
         "ETL_Session1.csv": text_report(grid(*varied)),
         "ETL_Session1.xlsx": workbook({"Report": grid(*varied, blank)}),
@@ -191,11 +194,17 @@ def inbox_files():
             "calendar",
             "ATTENDEE,SUMMARY,DTSTART,DTEND\nAl; Bo Birch;,,3/7/2025 9:30,3/7/2025 11:00\n\nAl,x,,",
         ),
-        "Iasi_1.csv": ("calendar", "SUMMARY,DTSTART,DTEND,ATTENDEE\nx,3/7/2025 9:30,3/7/2025 9:45,Al"),
-        "b.csv": ("timesheet", f"{hours}1,1,1,AAA,remote ,{day}one,1,1,,,{day}\r\n2,3,3,,\"a,b\",{day}"),
+        "Iasi_1.csv": ("calendar", "DTSTART,DTEND,ATTENDEE\n3/7/2025 9:30,3/7/2025 9:45,Al"),
+        "b.csv": (
+            "timesheet",
+            f'{hours}1,1,1,AAA,remote ,{day}one,1,1,,,{day}\r\n2,3,3,,"a,b",{day}',
+        ),
         "Z.csv": ("timesheet", f"{hours}3,3,1,BBB,site,{day}1.0,1,1,,,{day}"),
         "header only.csv": ("timesheet", hours),
-        "ș.csv": ("roster", f'{roster}"Elm, Eve",,1,,2\r\n,AAA,,,\r\nFay,AAA,none,,\r\nGus,A,,9,\r\n'),
+        "ș.csv": (
+            "roster",
+            f'{roster}"Elm, Eve",,1,,2\r\n,AAA,,,\r\nFay,AAA,none,,\r\nGus,A,,9,\r\n',
+        ),
         "roster.csv": ("roster", f"{roster}Dee ,CCC,,,\r\nDee ,CCC,,,\r\n{'ă' * 51},,,,\r\n"),
         "dev_2.csv": ("dev", 'name\r\nHal \r\n""\r\n\r\n"Ivy, I"\r\n'),
         "dev_10.csv": ("dev", f"name\r\nHal \r\n{'ă' * 51}\r\n"),

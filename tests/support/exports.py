@@ -68,7 +68,8 @@ def workbook(sheets, inline=False):
         )
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         if shared:
-            archive.writestr("xl/sharedStrings.xml", f'<sst xmlns="{_MAIN}">{"".join(shared)}</sst>')
+            items = "".join(shared)
+            archive.writestr("xl/sharedStrings.xml", f'<sst xmlns="{_MAIN}">{items}</sst>')
     return buffer.getvalue()
 
 

@@ -66,7 +66,8 @@ def test_quantiles_hold_their_ranks(dataset):
 
 
 def test_frequent_summaries_are_found(dataset):
-    keys = ((event["summary"] or "").lower().strip(" ") for event in dataset.records("calendar_events"))
+    events = dataset.records("calendar_events")
+    keys = ((event["summary"] or "").lower().strip(" ") for event in events)
     counts = Counter(key for key in keys if key and not keyword_reason(key, None))
     total, result = counts.total(), dataset.result("approx_unclassified_summaries")
 
@@ -92,7 +93,7 @@ def test_address_clusters_match_brute_force(dataset):
     row_counts = Counter(clusters[min(line)] for line in lines if line)
     assert_same_rows(
         dataset.result("attendee_identity_clusters"),
-        [(address, min(group), len(group), row_counts[group]) for address, group in clusters.items()],
+        [(node, min(group), len(group), row_counts[group]) for node, group in clusters.items()],
     )
 
 
@@ -125,7 +126,8 @@ def test_only_rows_with_undeclared_times_are_repaired(spark, tmp_path):
 
 
 def test_the_reason_model_beats_keywords_and_majority_on_held_out_events(sample):
-    summaries = {(e["export_file"], e["line_no"]): e["summary"] for e in sample.records("calendar_events")}
+    events = sample.records("calendar_events")
+    summaries = {(event["export_file"], event["line_no"]): event["summary"] for event in events}
     splits = defaultdict(list)
     for row in sample.result("absence_reason_model"):
         splits[row.split].append(row)
@@ -147,7 +149,8 @@ def test_the_reason_model_never_sees_held_out_labels(spark, tmp_path):
 
     events = [event(0, "EXAM", "2025-06-30 23:59"), event(1, "exam", "2025-06-01")]
     events += [event(number, "PROJECT", "2025-07-01") for number in range(2, 9)]
-    result = queries.absence_reason_model(spark, str(write_tables(tmp_path, calendar_events=events)))
+    folder = write_tables(tmp_path, calendar_events=events)
+    result = queries.absence_reason_model(spark, str(folder))
     assert Counter(rows(result.select("split", "predicted_reason"))) == {
         ("train", "EXAM"): 1,
         ("unlabelled", "EXAM"): 1,
@@ -177,7 +180,8 @@ def test_no_show_cases_are_the_sessions_from_the_cut_off_on(dataset):
 
 
 def test_no_show_probabilities_beat_the_overall_rate(sample):
-    [(rate,)] = sample.sql("attendance_cases", "avg(missed::INT)", "WHERE session_date < '2025-07-01'")
+    past = "WHERE session_date < '2025-07-01'"
+    [(rate,)] = sample.sql("attendance_cases", "avg(missed::INT)", past)
     result = sample.result("session_no_show_model")
     error = fmean((row.missed - row.probability) ** 2 for row in result)
     assert error < 0.95 * fmean((row.missed - rate) ** 2 for row in result)

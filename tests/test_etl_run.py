@@ -5,7 +5,7 @@ import pytest
 from crewledger import cli
 from crewledger.plans.etl.master import Locations, run_etl
 from crewledger.schemas import DEFAULT_LOAD_TIME
-from tests.support.awkward import inbox_files
+from tests.support.awkward import inbox_files, meeting_files
 from tests.support.exports import TITLES, grid, participant, text_report, write_files
 from tests.support.frames import assert_same_rows, at, rows
 
@@ -77,8 +77,8 @@ def test_raw_folders_reach_staging_from_the_command_line(command, awkward, store
 
     assert (status, printed.count("SUCCESS")) == (0, 6)
     assert_same_rows(rows(store.read("stg_absence")), awkward.sql("absences_end_to_end"))
-    staged = store.read("stg_attendance")
-    assert sorted(rows(staged.select("source_file", "name", "duration_minutes", "etl_loaded_at"))) == [
+    columns = ("source_file", "name", "duration_minutes", "etl_loaded_at")
+    assert sorted(rows(store.read("stg_attendance").select(*columns))) == [
         ("ETL_Session1", "Old", 90.8, at("2026-01-02 03:04")),
         ("ETL_Session2", "New", 90.8, at("2026-01-02 03:04")),
     ]
@@ -89,4 +89,34 @@ def test_a_warehouse_is_built_and_queried_from_the_command_line(command, awkward
     built = command("run", "build_warehouse", f"--data={awkward.folder}", f"--output={store.root}")
     assert "fact_timesheet" in built[1]
     statement = "SELECT name FROM dim_employee WHERE employee_id = 10"
-    assert "Idle Ida" in command("sql", statement, f"--warehouse={store.root}")[1]
+    assert "Idle Ida" in command("sql", statement, f"--output={store.root}")[1]
+
+
+def test_csv_files_alone_lead_to_the_reports(command, store, tmp_path):
+    hours = "id_employee,id_project,id_task,location,work_type,Start _date,End_sate\r\n"
+    lists = {
+        "coordinator": "name\r\nMo Maple\r\n",
+        "roster": "name,location,dev_id,data_id,coord_id\r\nAl,AAA,,,1\r\nCy Cedar,BBB,,,\r\n",
+        "timesheet": f"{hours}2,2,2,AAA,remote ,04/03/2025 09:00 AM,04/03/2025 01:00 PM\r\n",
+    }
+    folder, output = write_files(tmp_path / "lists", lists), f"--output={store.root}"
+
+    command("import", output, *(f"--{kind}={folder}/{kind}" for kind in lists))
+    command("etl", output, f"--calendars={write_files(tmp_path / 'calendars', CALENDARS)}")
+    command("publish", output, "--format=csv")
+
+    assert rows(store.read("days_by_project")) == [(2, "Cy Cedar", 2, "training", 0.5)]
+    assert rows(store.read("absence_hours_by_reason")) == [
+        (1, "Al", "Mo Maple", "EXAM", 3.25),
+        (1, "Al", "Mo Maple", "FACULTY", 1.5),
+        (2, "Cy Cedar", None, "FACULTY", 6.0),
+    ]
+    assert rows(store.read("sessions_attended")) == []
+    assert f"{store.root}/hours_by_week/version=" in command("tables", output)[1]
+
+
+def test_entry_points_read_raw_folders_in_place_of_tables(spark, awkward, tmp_path):
+    write_files(tmp_path / "inbox_files" / "calendar", CALENDARS)
+    write_files(tmp_path / "meeting_reports", meeting_files())
+    for name in ("scan_calendar_files", "clean_attendance_text"):
+        assert_same_rows(rows(cli.jobs()[name](spark, str(tmp_path))), awkward.result(name))

@@ -123,10 +123,11 @@ def test_calendar_functions_agree_with_python(spark):
         functions = (dates.iso_week, dates.is_weekend, dates.day_name, dates.week_start)
         return F.struct(*(function(day) for function in functions))
 
-    assert evaluate(spark, parts, days, "day date") == [
-        (d.isocalendar().week, d.weekday() > 4, f"{d:%A}".upper().ljust(9), d - timedelta(d.weekday()))
-        for d in days
-    ]
+    def expected(day):
+        monday = day - timedelta(day.weekday())
+        return (day.isocalendar().week, day.weekday() > 4, f"{day:%A}".upper().ljust(9), monday)
+
+    assert evaluate(spark, parts, days, "day date") == list(map(expected, days))
 
 
 def test_workdays_are_numbered_without_gaps(spark):

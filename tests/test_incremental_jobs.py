@@ -12,7 +12,7 @@ from crewledger.plans.timesheets import loading, monthly
 from crewledger.plans.timesheets.catalog import seed_catalog
 from crewledger.plans.timesheets.validation import Lookups
 from crewledger.plans.warehouse.build import WAREHOUSE_TABLES, register_views
-from crewledger.schemas import DEFAULT_LOAD_TIME
+from crewledger.schemas import DEFAULT_LOAD_TIME, LOADED_SCHEMAS
 from tests.support.frames import assert_same_rows, at, frame, rows
 
 
@@ -32,6 +32,7 @@ def run(spark, awkward, store):
 def test_a_reload_replaces_table_and_rejects(run, awkward, store, job, table, judged, condition):
     run(job)
     run(job)
+    assert ", ".join(map(" ".join, store.read(table).dtypes)) == LOADED_SCHEMAS[table]
     assert_same_rows(rows(store.read(table)), awkward.sql(job))
     assert_same_rows(
         rows(store.read(f"{table}_rejects").select("rule")),
@@ -47,12 +48,20 @@ def test_no_entry_of_an_aborted_file_is_stored(run, awkward, store):
     assert_same_rows(rows(store.read(loading.TIMESHEET_TABLE)), expected)
 
 
+def test_a_load_that_fails_fast_stores_nothing(awkward, store):
+    entries, lookups = awkward.inputs["timesheet_rows"], Lookups.of(awkward.inputs)
+    with pytest.raises(Exception, match="breaks the rule"), store.commit() as commit:
+        loading.load_entries(commit, entries, lookups, fail_fast=True)
+    assert not store.snapshot().tables
+
+
 def test_seeding_twice_changes_nothing(run, awkward, store):
     run("seed_project_catalog")
     assert_same_rows(
-        rows(store.read("project_task_rejects")), [(9, 1, "unknown_project"), (3, 8, "unknown_task")]
+        rows(store.read("project_tasks_rejects")),
+        [(9, 1, "unknown_project"), (3, 8, "unknown_task")],
     )
-    again = seed_catalog(store, *map(store.read, ("project", "task", "project_task")))
+    again = seed_catalog(store, *map(store.read, ("projects", "tasks", "project_tasks")))
     assert_same_rows(rows(again), awkward.sql("seed_project_catalog"))
 
 
@@ -96,14 +105,16 @@ def test_edits_may_come_late_and_twice(run, awkward, store):
         merged = loading.merge_edits(store, batch, lookups)
 
     assert_same_rows(rows(merged), awkward.sql("merge_timesheet_edits"))
+    refused = "WHERE origin = 'edit' AND rule IS NOT NULL"
     assert_same_rows(
         rows(store.read(f"{loading.EDIT_LOG}_rejects").select("edit_id", "rule")),
-        awkward.sql("judged_entries", "edit_id, rule", "WHERE origin = 'edit' AND rule IS NOT NULL"),
+        awkward.sql("judged_entries", "edit_id, rule", refused),
     )
 
 
 def test_roster_updates_may_come_late_and_twice(awkward, store):
-    feed, employees, mentors = (awkward.inputs[t] for t in ("employee_updates", "employees", "mentors"))
+    feed = awkward.inputs["employee_updates"]
+    employees, mentors = awkward.inputs["employees"], awkward.inputs["mentors"]
     for batch in (feed.where(F.col("update_id") > 80), feed.where(F.col("update_id") < 120), feed):
         merged = updates.merge_updates(store, batch, employees, mentors)
 
@@ -149,7 +160,7 @@ def test_a_late_update_rewrites_only_recent_history(spark, store):
 
 def test_a_batch_of_imports_touches_only_its_months_and_counts_once(spark, awkward, store):
     def merge(number, day, imported):
-        entry = (number, 1, 1, 1, None, None, f"{day} 09:00 AM", f"{day} 10:30 AM", at(imported), "f")
+        entry = (number, 1, 1, 1, None, None, f"{day} 09:00 AM", f"{day} 10:30 AM", at(imported))
         batch = frame(spark, [entry], "timesheet_rows")
         monthly.merge_import_batch(store, batch, Lookups.of(awkward.inputs))
         return store.snapshot().folders(monthly.MONTHLY_HOURS.table)

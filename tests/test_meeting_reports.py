@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 
 from crewledger.plans.attendance import jobs, queries
-from crewledger.plans.attendance.cleaning import CLEAN_TITLES
+from crewledger.sources.exports import CLEAN_TITLES
 from crewledger.sources.files import read_files
 from tests.support.awkward import meeting_files
 from tests.support.dataset import Dataset
@@ -24,7 +24,8 @@ def output_name(file_name):
 
 
 @pytest.mark.parametrize(
-    ("job", "extension"), [("clean_attendance_text", ".csv"), ("clean_attendance_workbook", ".xlsx")]
+    ("job", "extension"),
+    [("clean_attendance_text", ".csv"), ("clean_attendance_workbook", ".xlsx")],
 )
 def test_participants_match_a_plain_reading(dataset, job, extension):
     expected = expected_rows(dataset, extension)
@@ -48,7 +49,8 @@ def test_every_file_has_an_outcome(dataset):
             return (name, "cleaned", output_name(name), len(reports[name]), False)
         return (name, "quarantined" if name in reports else "ignored", None, 0, name in reports)
 
-    actual = [(*row[:4], row.error is not None) for row in dataset.result("clean_attendance_folder")]
+    result = dataset.result("clean_attendance_folder")
+    actual = [(*row[:4], row.error is not None) for row in result]
     assert_same_rows(actual, [outcome(file["file_name"]) for file in files])
 
 
@@ -107,7 +109,8 @@ def test_a_later_run_replaces_only_the_meetings_exported_again(spark, store, tmp
     def clean(run, **reports):
         files = {f"{name}.csv": text_report(grid(*lines)) for name, lines in reports.items()}
         jobs.clean_report_folder(store, read_files(spark, write_files(tmp_path / run, files)))
-        return sorted(rows(jobs.read_clean_folder(store.snapshot(), None).select("file_name", "name")))
+        folder = jobs.read_clean_folder(store.snapshot(), None)
+        return sorted(rows(folder.select("file_name", "name")))
 
     old, new = participant("Old"), participant("New")
     clean("first", kept=[old], renewed=[old, old], emptied=[old], spoilt=[old])

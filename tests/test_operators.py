@@ -45,16 +45,17 @@ def test_a_hot_key_is_split_over_blocks_and_still_scanned_as_one(spark, rng):
     ]
     blocks = in_blocks(frame(spark, records, "key string, n int, value int"), ["key"], ["n"])
     value = F.col("value")
-    scanned = blocks.preceding("a", SUM, value).preceding("b", MAX, value).following("c", MIN, value)
+    scanned = blocks.preceding("a", SUM, value).preceding("b", MAX, value)
+    scanned = scanned.following("c", MIN, value)
 
-    def folded(fold, key, span):
-        values = [v for k, n, v in records if k == key and n in span and v is not None]
-        return fold(values) if values else None
+    def folds(key, position):
+        before, after = (
+            [v for k, _, v in side if k == key and v is not None]
+            for side in (records[:position], records[position + 1 :])
+        )
+        return sum(before) if before else None, max(before, default=None), min(after, default=None)
 
-    expected = [
-        (k, n, v, folded(sum, k, range(n)), folded(max, k, range(n)), folded(min, k, range(n + 1, 600)))
-        for k, n, v in records
-    ]
+    expected = [(*record, *folds(*record[:2])) for record in records]
     assert_same_rows(rows(scanned.rows), expected)
     assert max(size for _, size in rows(blocks.frame.groupBy("_block").count())) < 100
 
@@ -71,7 +72,8 @@ def test_spells_are_chains_of_touching_intervals(spark, intervals):
     touching = [
         (a, b) for a in intervals for b in intervals if a[0] == b[0] and a[2] <= b[2] <= a[3]
     ]
-    expected = {one[1]: min(i[2] for i in spell) for one, spell in plain.components(touching).items()}
+    spells = plain.components(touching)
+    expected = {one[1]: min(other[2] for other in spells[one]) for one in intervals}
     labelled = label_spells(frame(spark, intervals, INTERVALS), ["key"], ties=["id"])
     assert dict(rows(labelled.select("id", "spell_start"))) == expected
 
@@ -180,14 +182,14 @@ def test_the_first_broken_rule_wins_and_refused_rows_hold_no_key(spark):
         .transform(constraints.check_length, {"name": 4})
         .transform(constraints.check_domain, "flag", ["Y", "N"])
         .transform(constraints.check_foreign_key, frame(spark, [(1,)], "parent int"), ["parent"])
-        .transform(constraints.check_primary_key, ["id"], ["line"], frame(spark, [(14,)], "id int"))
+        .transform(constraints.check_primary_key, ["id"], "line", frame(spark, [(14,)], "id int"))
     )
     assert {row[:-1]: row[-1] for row in rows(judged.select(*table.columns, "rule"))} == expected
 
 
 def test_strict_mode_fails_at_a_broken_rule(spark):
     judged = constraints.check(spark.range(3), too_big=F.col("id") > 1)
-    assert rows(constraints.require_valid(judged.limit(2))) == [(0,), (1,)]
+    assert rows(constraints.require_valid(judged.limit(2))) == [(0, None), (1, None)]
     with pytest.raises(Exception, match="breaks the rule too_big"):
         constraints.require_valid(judged).collect()
 
@@ -205,7 +207,7 @@ def test_free_form_times(spark):
         "24-JUN-99 14h": ("1999-06-24 14:00", "day_first"),
         "Tuesday, March 4th, 2025 at noon": ("2025-03-04 12:00", "month_first"),
     }
-    hopeless = ["2/30/2025 9:00", "3/4/2025 25:10:00", "3/4/2025 noonish", "still in call", "", None]
+    hopeless = ["2/30/2025 9:00", "3/4/2025 25:10:00", "3/4/2025 noonish", "not yet in", "", None]
     texts = frame(spark, zip([*expected, *hopeless]), "text string")
 
     assert_same_rows(

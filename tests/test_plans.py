@@ -66,7 +66,7 @@ def test_facts_are_aggregated_before_they_meet_the_roster(spark, sample, plan_of
     assert not re.search("Broadcast|Cartesian", plan)
 
 
-def test_small_lookups_cost_the_entries_no_shuffle_and_times_are_parsed_once(spark, sample, plan_of):
+def test_small_lookups_cost_no_shuffle_and_times_are_parsed_once(spark, sample, plan_of):
     plan = plan_of(jobs()["fact_timesheet"](spark, sample.folder))
     assert "hashpartitioning" not in plan
     assert plan.count("try_make_timestamp_ntz") == 2

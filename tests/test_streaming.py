@@ -79,7 +79,8 @@ def test_reports_stream_from_a_folder_that_starts_empty(spark, store, tmp_path):
 
     report = text_report(grid(participant("Ada Alder")))
     assert run({}) == []
-    assert run({"ETL_Session1_a.csv": report, "ETL_Session1_cut.csv": report[:-1]}) == [("ETL", 1, 1)]
+    arrivals = {"ETL_Session1_a.csv": report, "ETL_Session1_cut.csv": report[:-1]}
+    assert run(arrivals) == [("ETL", 1, 1)]
     assert rows(store.read("meeting_report_quarantine").select("file_name")) == [
         ("ETL_Session1_cut.csv",)
     ]
