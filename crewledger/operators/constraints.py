@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from crewledger.session import materialize
+from crewledger.operators.joins import join_aggregate
 
 RULE = "rule"
 
@@ -103,10 +103,9 @@ def check_primary_key(
         rows = check(rows.join(taken, list(keys), "left"), **{rule: F.col("_taken")}).drop("_taken")
     firsts = (F.min_by(name, position).alias(f"holder_{name}") for name in (position, *fetch))
     holders = accepted(rows).groupBy(*keys).agg(*firsts, F.count("*").alias("_copies"))
-    # Once written, the contested keys have a known size, and are broadcast if it is small.
-    contested = materialize(holders.where(F.col("_copies") > 1).drop("_copies"))
+    contested = holders.where(F.col("_copies") > 1).drop("_copies")
     later = F.col(position) != F.col(f"holder_{position}")
-    return check(rows.join(contested, list(keys), "left"), **{rule: later})
+    return check(join_aggregate(rows, contested, keys, "left"), **{rule: later})
 
 
 def accepted(judged: DataFrame) -> DataFrame:

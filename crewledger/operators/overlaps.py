@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.session import checkpoint, materialize, spread
+from crewledger.operators.joins import join_aggregate
+from crewledger.session import checkpoint, spread
 
 
 def overlapping_pairs(
@@ -32,8 +33,7 @@ def overlapping_pairs(
         .where((size > 2) | ((size == 2) & F.col("all_meet")))
         .select(*keys, "size")
     )
-    # Once written, the suspects have a known size, and are broadcast if it is small.
-    candidates = checkpoint(slots.join(materialize(key_filter(suspects)), list(keys)))
+    candidates = checkpoint(join_aggregate(slots, key_filter(suspects), keys))
 
     def cell(instant: Column) -> Column:
         return F.when(size > crowd_size, F.floor(instant / cell_length)).otherwise(0)

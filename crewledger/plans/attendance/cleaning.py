@@ -1,4 +1,4 @@
-"""Judging meeting reports and turning them into participants with durations. Nothing shuffles."""
+"""Judging meeting reports and turning them into participants with durations."""
 
 from __future__ import annotations
 
@@ -21,39 +21,38 @@ from crewledger.sources.meeting_reports import (
 CLEAN_COLUMNS = (*CLEAN_TITLES, "source_file")
 
 
-def _judge(reports: DataFrame, allow_blank_times: bool) -> DataFrame:
-    """Refuse each report with an unreadable time, even an organizer's; then drop organizers."""
+def _judge(lines: DataFrame, allow_blank_times: bool) -> DataFrame:
+    """Give an ``error`` to each line with an unreadable time, even an organizer's."""
+    is_participant = F.col("line_no") > 0
 
-    def parsed(line: Column) -> Column:
-        return F.struct(
-            line.alias("text"),
-            parse_meeting_timestamp(line["first_join"]).alias("first_join"),
-            parse_meeting_timestamp(line["last_leave"]).alias("last_leave"),
-            strip_text(line["role"]).alias("role"),
-        )
-
-    def unreadable(participant: Column, time: str) -> Column:
-        excused = is_blank(participant["text"][time]) & F.lit(allow_blank_times)
-        return participant[time].isNull() & ~excused
+    def unreadable(text: str, time: str) -> Column:
+        return F.col(time).isNull() & ~(is_blank(F.col(text)) & F.lit(allow_blank_times))
 
-    spoilt = F.exists(
-        "participants", lambda p: unreadable(p, "first_join") | unreadable(p, "last_leave")
+    spoilt = is_participant & (unreadable("first_join", "start") | unreadable("last_leave", "end"))
+    parsed = compute_once(
+        lines,
+        start=parse_meeting_timestamp(F.col("first_join")),
+        end=parse_meeting_timestamp(F.col("last_leave")),
+        role=strip_text(F.col("role")),
     )
-    attendees = F.filter("participants", lambda p: ~F.lower(p["role"]).eqNullSafe("organizer"))
-    checked = reports.withColumn("participants", F.transform("participants", parsed)).withColumn(
-        "error", F.coalesce("error", F.when(spoilt, "blank or malformed participant time"))
-    )
-    error = F.col("error")
-    return compute_once(checked, participants=F.when(error.isNull(), attendees), error=error)
+    return parsed.withColumns(
+        {
+            "error": F.coalesce("error", F.when(spoilt, "blank or malformed participant time")),
+            "first_join": F.col("start"),
+            "last_leave": F.col("end"),
+            "role": empty_to_null(F.col("role")),
+            "is_attendee": is_participant & ~F.lower("role").eqNullSafe("organizer"),
+        }
+    ).drop("start", "end")
 
 
 def judge_text_reports(files: DataFrame) -> DataFrame:
-    """One row per text report, with its ``participants`` or the ``error`` that refuses it."""
+    """The typed lines of the text reports. One line with an ``error`` refuses its whole report."""
     return _judge(scan_report_text(files), allow_blank_times=False)
 
 
 def judge_workbook_reports(files: DataFrame) -> DataFrame:
-    """One row per workbook, with its ``participants`` or the ``error`` that refuses it."""
+    """The typed lines of the workbooks, in which a time may be blank."""
     return _judge(scan_report_workbook(files), allow_blank_times=True)
 
 
@@ -64,29 +63,23 @@ def judge_reports(files: DataFrame) -> DataFrame:
 
 def quarantined_reports(judged: DataFrame) -> DataFrame:
     """The refused reports with their reasons."""
-    return judged.where(F.col("error").isNotNull()).select("file_name", "error")
+    return judged.dropna(subset="error").groupBy("file_name").agg(F.min("error").alias("error"))
 
 
-def clean_participants(judged: DataFrame) -> DataFrame:
-    """One row per participant of each good report, with its ``file_name`` and ``line_no``."""
+def clean_participants(judged: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """One row per participant, organizers aside, of each report that isn't ``quarantined``."""
+    seconds = seconds_between(F.col("first_join"), F.col("last_leave"))
     return (
-        judged.select("file_name", F.posexplode("participants").alias("line_no", "line"))
-        .select("file_name", "line_no", "line.*")
-        .withColumn("seconds", seconds_between(F.col("first_join"), F.col("last_leave")))
-        .select(
-            "file_name",
-            "line_no",
-            "text.name",
-            "first_join",
-            "last_leave",
-            "text.in_meeting_duration",
-            "text.email",
-            "text.participant_id",
-            empty_to_null(F.col("role")).alias("role"),
-            format_duration(F.col("seconds")).alias("calculated_duration"),
-            duration_minutes(F.col("seconds")).alias("duration_minutes"),
-            file_stem(F.col("file_name")).alias("source_file"),
+        judged.where("is_attendee")
+        .join(quarantined, "file_name", "left_anti")
+        .withColumns(
+            {
+                "calculated_duration": format_duration(seconds),
+                "duration_minutes": duration_minutes(seconds),
+                "source_file": file_stem(F.col("file_name")),
+            }
         )
+        .select("file_name", "line_no", *CLEAN_COLUMNS)
     )
 
 
@@ -106,11 +99,14 @@ def as_clean_lines(participants: DataFrame) -> DataFrame:
 def report_outcomes(files: DataFrame, judged: DataFrame) -> DataFrame:
     """What became of each file: ``cleaned``, ``quarantined`` or, for other types, ``ignored``."""
     name, good = F.col("file_name"), F.col("error").isNull()
-    handled = judged.select(
+    verdicts = judged.groupBy(name).agg(
+        F.min("error").alias("error"), F.count_if("is_attendee").alias("attendees")
+    )
+    handled = verdicts.select(
         name,
         F.when(good, "cleaned").otherwise("quarantined").alias("status"),
         F.when(good, clean_file_name(name)).alias("output_name"),
-        F.when(good, F.size("participants")).otherwise(0).cast("bigint").alias("row_count"),
+        F.when(good, F.col("attendees")).otherwise(0).alias("row_count"),
         "error",
     )
     ignored = files.where(~name.endswith(TEXT_EXTENSION) & ~name.endswith(WORKBOOK_EXTENSION))

@@ -11,6 +11,7 @@ from crewledger.functions.dates import ceil_minute, month_start
 from crewledger.functions.durations import as_hours
 from crewledger.functions.text import empty_to_null
 from crewledger.operators.components import connected_components
+from crewledger.operators.joins import join_aggregate
 from crewledger.plans.roster.updates import UPDATE_ORDER
 from crewledger.plans.roster.validation import mentors_for
 from crewledger.plans.warehouse.dimensions import with_mentor_name
@@ -155,4 +156,4 @@ def mentor_circles(employees: DataFrame, mentors: DataFrame) -> DataFrame:
     circles = members.groupBy("label").agg(
         F.min("employee_id").alias("circle_id"), F.count("*").alias("circle_size")
     )
-    return members.join(circles, "label").drop("label")
+    return join_aggregate(members, circles, ["label"]).drop("label")

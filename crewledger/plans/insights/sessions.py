@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.intervals import daily_agenda, peak_load, without_overlaps
+from crewledger.operators.joins import join_aggregate
 from crewledger.plans.insights.absence import personal_spells
 from crewledger.plans.warehouse.views import Views, for_each_employee, with_employee_count
 from crewledger.session import checkpoint
@@ -17,14 +18,10 @@ def enrolments(views: Views) -> DataFrame:
     A discipline has at most one session a day, so the calendar bounds both arrays.
     """
     timetables = views.sessions.groupBy("discipline").agg(F.collect_set("session_id").alias("held"))
-    return (
-        views.attendance.groupBy(views.person, "discipline")
-        .agg(
-            F.collect_set("session_id").alias("attended"),
-            F.min("session_date").alias("first_attended"),
-        )
-        .join(timetables, "discipline")
+    taken = views.attendance.groupBy(views.person, "discipline").agg(
+        F.collect_set("session_id").alias("attended"), F.min("session_date").alias("first_attended")
     )
+    return join_aggregate(taken, timetables, ["discipline"])
 
 
 def missed_sessions(views: Views) -> DataFrame:

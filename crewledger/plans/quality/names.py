@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.text import name_key
 from crewledger.operators.components import connected_components
 from crewledger.operators.edit_distance import edit_distance_join
+from crewledger.operators.joins import join_aggregate
 from crewledger.plans.warehouse.views import LiveViews
 from crewledger.session import checkpoint
 
@@ -93,6 +94,6 @@ def address_clusters(staged_attendance: DataFrame) -> DataFrame:
         F.count("*").alias("address_count"),
         F.sum("rows").alias("row_count"),
     )
-    return addresses.join(clusters, "label").select(
+    return join_aggregate(addresses, clusters, ["label"]).select(
         F.col("node").alias("address"), "cluster_id", "address_count", "row_count"
     )

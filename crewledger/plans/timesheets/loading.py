@@ -19,6 +19,7 @@ from crewledger.plans.timesheets.validation import (
     on_roster,
     parse_entries,
 )
+from crewledger.session import materialize
 from crewledger.sinks.ledgers import import_new_files, unseen_records
 from crewledger.sinks.store import Commit, Loaded, Store
 from crewledger.sources.exports import scan_timesheet_csv
@@ -114,7 +115,7 @@ def import_files(
 
 def _upsert(stored: DataFrame, new_edits: DataFrame, log: DataFrame | None) -> DataFrame:
     key = "id_timesheet"
-    touched = new_edits.select(key).distinct()
+    touched = materialize(new_edits.select(key).distinct())
     edits = new_edits.withColumn("logged", F.lit(False))
     if log is not None:
         earlier = log.join(touched, key, "left_semi")

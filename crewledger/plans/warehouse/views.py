@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.durations import seconds_between
 from crewledger.functions.text import name_key
+from crewledger.operators.joins import join_aggregate
 from crewledger.plans.absences.staging import staged_absences
 from crewledger.plans.attendance.staging import staged_attendance
 from crewledger.plans.timesheets.validation import Lookups, bookable_entries
@@ -130,4 +131,4 @@ def for_each_employee(views: Views, rows: DataFrame) -> DataFrame:
 def with_employee_count(views: Views, rows: DataFrame) -> DataFrame:
     """Keep the rows about employees, with the number of ``employees`` that each stands for."""
     counts = views.people.groupBy(views.person).agg(F.count("*").alias("employees"))
-    return rows.join(counts, views.person)
+    return join_aggregate(rows, counts, [views.person])

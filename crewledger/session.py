@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -100,7 +100,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Hash ``rows`` over all shuffle partitions, ahead of work that is heavy per row.
 
     Adaptive execution goes by bytes and would merge such partitions into too few tasks.

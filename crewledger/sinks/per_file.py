@@ -1,8 +1,8 @@
 """One CSV output per source file, where a newer output replaces the older one of its name.
 
 Outputs lie in ``<table>/version=<id>/shard=<n>/file_name=<name>/``. Shards keep any one folder
-small and let executors list them in parallel. A table of the same store, the index, says which
-version holds each name.
+small and let executors list them in parallel, and a huge output goes on in further shards so that
+several tasks write it. A table of the same store, the index, says which version holds each name.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from crewledger.sinks.store import CSV_OPTIONS, Commit, Snapshot
 
 # Spark hands the listing to executors when a folder has more than 32 subfolders.
 _MIN_SHARDS = 48
+LINES_PER_PIECE = 100_000
 
 
 def _index(table: str) -> str:
@@ -28,18 +29,22 @@ def write_csv_per_file(
 ) -> None:
     """Write an output with a header for every ``file_name`` in ``names``, also without lines.
 
-    ``lines`` has ``file_name``, ``line_no`` and a text column for each key of ``titles``.
+    ``lines`` has ``file_name``, ``line_no`` from 1 and a text column for each key of ``titles``.
     """
-    names = names.select("file_name").distinct()
+    shards = F.lit(max(_MIN_SHARDS, shuffle_partitions(lines.sparkSession)))
+    shard = F.pmod(F.xxhash64("file_name", F.floor(F.col("line_no") / LINES_PER_PIECE)), shards)
+    names, lines = names.select("file_name").distinct(), lines.withColumn("shard", shard)
     # Spark writes no file for an empty partition, so the header travels as each file's first row.
-    headers = names.withColumns(
-        {"line_no": F.lit(-1), **{column: F.lit(title) for column, title in titles.items()}}
+    headers = (
+        names.withColumn("line_no", F.lit(0))
+        .select("file_name", shard.alias("shard"))
+        .union(lines.select("file_name", "shard"))
+        .distinct()
+        .withColumns({"line_no": F.lit(0), **{name: F.lit(titles[name]) for name in titles}})
     )
     version, folder = commit.new_folder(table)
-    shards = max(_MIN_SHARDS, shuffle_partitions(lines.sparkSession))
     (
         headers.unionByName(lines)
-        .withColumn("shard", F.pmod(F.xxhash64("file_name"), F.lit(shards)))
         .transform(spread, "shard")
         .sortWithinPartitions("shard", "file_name", "line_no")
         .drop("line_no")

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.text import is_blank
 from crewledger.operators.columns import compute_once
+from crewledger.session import spread
+
+_LINES_PER_RUN = 1000
 
 # A byte-order mark and blank lines.
 _BEFORE_HEADER = r"\A\uFEFF?(?:\s*[\r\n])?"
@@ -26,6 +29,17 @@ def split_lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def deal_lines(files: DataFrame, *carried: str) -> DataFrame:
+    """Turn each file's array of ``lines`` into rows of ``line_no``, from 0, and ``line``.
+
+    The rows are dealt out in short runs, so that all tasks share the parsing of one huge file. A
+    file without lines keeps one row of nulls.
+    """
+    numbered = F.posexplode_outer("lines").alias("line_no", "line")
+    lines = files.select("file_name", *carried, numbered)
+    return spread(lines, "file_name", F.floor(F.col("line_no") / _LINES_PER_RUN))
+
+
 def split_cells(line: Column, separator: str) -> Column:
     """Cut a line into cells, which keep their quotes.
 
@@ -63,7 +77,7 @@ def scan_csv_files(files: DataFrame, columns: Mapping[str, str | int]) -> DataFr
     file lacks is null. ``line_no`` counts the lines after the header from 1, and the files' other
     columns are repeated on every line.
     """
-    carried = [name for name in files.columns if name != "content"]
+    carried = [name for name in files.columns if name not in ("file_name", "content")]
     text = F.regexp_replace(F.col("content").cast("string"), _BEFORE_HEADER, "")
     header = F.transform(split_cells(F.get("lines", 0), ","), cell_text)
     indexes = [
@@ -71,13 +85,13 @@ def scan_csv_files(files: DataFrame, columns: Mapping[str, str | int]) -> DataFr
         for place in columns.values()
     ]
     lines = (
-        files.select(*carried, split_lines(text).alias("lines"))
+        files.withColumn("lines", split_lines(text))
         .withColumn("header", header)
-        .select(*carried, "lines", F.array(*indexes).alias("indexes"))
-        .select(*carried, "indexes", F.posexplode_outer("lines").alias("line_no", "line"))
+        .withColumn("indexes", F.array(*indexes))
+        .transform(deal_lines, *carried, "indexes")
         .where((F.col("line_no") > 0) & ~is_blank(F.col("line")))
         .withColumn("cells", split_cells(F.col("line"), ","))
     )
     cells = (F.get("cells", F.get("indexes", n)).alias(name) for n, name in enumerate(columns))
-    quoted = lines.select(*carried, "line_no", *cells)
+    quoted = lines.select("file_name", *carried, "line_no", *cells)
     return compute_once(quoted, **{name: cell_text(F.col(name)) for name in columns})

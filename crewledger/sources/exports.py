@@ -33,10 +33,11 @@ def scan_calendar_csv(files: DataFrame) -> DataFrame:
     """Calendar events as text, from files named ``<city>_<anything>.csv`` or ``<city>.csv``."""
     name = F.col("file_name")
     city = F.when(name.contains("_"), F.substring_index(name, "_", 1)).otherwise(file_stem(name))
-    return scan_csv_files(
-        files.select(name.alias("export_file"), city.alias("city"), "content"),
+    events = scan_csv_files(
+        files.select(name, city.alias("city"), "content"),
         {column: column.upper() for column in CALENDAR_COLUMNS},
     )
+    return events.withColumnRenamed("file_name", "export_file")
 
 
 def read_calendar(spark: SparkSession, location: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Cutting the participant table out of meeting reports.
 
-Both scanners give one row per report: ``file_name``, ``participants`` (an array with a struct of
-text per line) and ``error``, which says why a report has no usable table. A report stays in one
-row until it has been judged, so that refusing it whole takes no shuffle.
+Both scanners give one row per line of the table: ``file_name``, ``line_no`` and the participant
+columns as text. The header is line 0, so a report that nobody attended still has a row. A report
+without a usable table has a single row, with an ``error`` and no line number.
 """
 
 from __future__ import annotations
@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.text import is_blank
-from crewledger.sources.delimited import cell_text, column_index, split_cells, split_lines
+from crewledger.operators.columns import compute_once
+from crewledger.sources.delimited import (
+    cell_text,
+    column_index,
+    deal_lines,
+    split_cells,
+    split_lines,
+)
 from crewledger.sources.workbooks import scan_workbooks
 
 TEXT_EXTENSION = ".csv"
@@ -53,35 +60,30 @@ def _first_position(items: str, matches: Callable[[Column], Column]) -> Column:
     return F.array_position(F.transform(items, matches), True).cast("int")
 
 
-def _between(items: str, first: Column, last: Column) -> Column:
-    return F.slice(items, first + 1, F.greatest(last - first - 1, F.lit(0)))
+def _until(items: str, first: Column, end: Column) -> Column:
+    return F.slice(items, F.greatest(first, F.lit(1)), F.greatest(end - first, F.lit(0)))
 
 
-def _bind(tables: DataFrame, read_cell: Callable[[Column], Column]) -> DataFrame:
-    """Name the cells of each report's ``rows`` by its own ``header``."""
-    indexes = F.struct(
-        *(
-            column_index(F.col("header"), title).alias(name)
-            for name, title in PARTICIPANT_TITLES.items()
-        )
-    )
-    participants = F.transform(
-        "rows",
-        lambda cells: F.struct(
-            *(
-                read_cell(F.get(cells, F.col("indexes")[name])).alias(name)
-                for name in PARTICIPANT_TITLES
-            )
-        ),
-    )
-    return tables.withColumn("indexes", indexes).select(
-        "file_name", participants.alias("participants"), "error"
+def _table_lines(tables: DataFrame) -> DataFrame:
+    """Each usable table's lines, with the ``indexes`` of the columns in its own header."""
+    header = F.col("header")
+    indexes = F.array(*(column_index(header, title) for title in PARTICIPANT_TITLES.values()))
+    usable = F.when(F.col("error").isNull(), F.col("lines"))
+    return deal_lines(tables.withColumns({"indexes": indexes, "lines": usable}), "error", "indexes")
+
+
+def _name_cells(lines: DataFrame, cells: Column) -> DataFrame:
+    named = (
+        F.get("cells", F.get("indexes", number)).alias(name)
+        for number, name in enumerate(PARTICIPANT_TITLES)
     )
+    return lines.withColumn("cells", cells).select("file_name", "line_no", "error", *named)
 
 
 def scan_report_text(files: DataFrame) -> DataFrame:
     """Read the ``.csv`` reports: tab-separated UTF-16 with both headings and all seven columns."""
     start, end = F.col("start"), F.col("end")
+    section = F.filter(_until("lines", start + 1, end), lambda line: ~is_blank(line))
     absent = F.array_except(F.lit(list(PARTICIPANT_TITLES.values())), "header")
     error = (
         F.when(start.isNull(), "not UTF-16 text with a byte-order mark")
@@ -90,7 +92,6 @@ def scan_report_text(files: DataFrame) -> DataFrame:
         .when(F.col("header").isNull(), "no header")
         .when(F.size(absent) > 0, F.concat(F.lit("missing columns: "), F.array_join(absent, ", ")))
     )
-    lines = _between("section", F.lit(1), F.size("section") + 1)
     tables = (
         files.where(F.col("file_name").endswith(TEXT_EXTENSION))
         .select("file_name", split_lines(_decode_utf_16(F.col("content"))).alias("lines"))
@@ -100,15 +101,12 @@ def scan_report_text(files: DataFrame) -> DataFrame:
                 "end": _first_position("lines", lambda line: line.contains(SECTION_END)),
             }
         )
-        .withColumn(
-            "section", F.filter(_between("lines", start, end), lambda line: ~is_blank(line))
-        )
-        .withColumn("header", F.transform(split_cells(F.get("section", 0), "\t"), cell_text))
-        .withColumns(
-            {"rows": F.transform(lines, lambda line: split_cells(line, "\t")), "error": error}
-        )
+        .withColumn("lines", section)
+        .withColumn("header", F.transform(split_cells(F.get("lines", 0), "\t"), cell_text))
+        .withColumn("error", error)
     )
-    return _bind(tables, cell_text)
+    quoted = _name_cells(_table_lines(tables), split_cells(F.col("line"), "\t"))
+    return compute_once(quoted, **{name: cell_text(F.col(name)) for name in PARTICIPANT_TITLES})
 
 
 def scan_report_workbook(files: DataFrame) -> DataFrame:
@@ -129,11 +127,11 @@ def scan_report_workbook(files: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "header": F.get("grid", start - 1),
-                "rows": F.filter(
-                    _between("grid", start, stop), lambda cells: ~F.forall(cells, is_blank)
+                "lines": F.filter(
+                    _until("grid", start, stop), lambda cells: ~F.forall(cells, is_blank)
                 ),
                 "error": F.coalesce("error", F.when(start == 0, "no header")),
             }
         )
     )
-    return _bind(tables, lambda cell: cell)
+    return _name_cells(_table_lines(tables), F.col("line"))

@@ -30,9 +30,9 @@ SESSION_BOUNDS = Summary(
 
 def _write_batch(commit: Commit, files: DataFrame) -> None:
     judged = checkpoint(judge_reports(files))
-    commit.append(QUARANTINE_TABLE, quarantined_reports(judged))
+    quarantined = commit.append(QUARANTINE_TABLE, quarantined_reports(judged))
     sessions = (
-        commit.append(PARTICIPANT_TABLE, clean_participants(judged))
+        commit.append(PARTICIPANT_TABLE, clean_participants(judged, quarantined))
         .dropna(subset=["first_join", "last_leave"])
         .groupBy(
             discipline_of(F.col("source_file")).alias("discipline"),

@@ -3,14 +3,17 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from crewledger.plans.attendance import jobs, queries
+from crewledger.plans.attendance.cleaning import judge_reports
+from crewledger.sinks import per_file
 from crewledger.sources.exports import CLEAN_TITLES
 from crewledger.sources.files import read_files
 from tests.support.awkward import meeting_files
 from tests.support.dataset import Dataset
 from tests.support.exports import grid, participant, text_report, write_files
-from tests.support.frames import assert_same_rows, at, rows, write_tables
+from tests.support.frames import assert_same_rows, at, frame, rows, write_tables
 from tests.support.plain import clean_reports
 
 
@@ -126,3 +129,17 @@ def test_a_later_run_replaces_only_the_meetings_exported_again(spark, store, tmp
 
     clean("third", kept=[new], renewed=[new], emptied=[new], spoilt=[new])
     assert len(store.snapshot().folders(jobs.CLEAN_TABLE)) == 1
+
+
+def test_one_huge_report_is_parsed_and_written_in_pieces(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(per_file, "LINES_PER_PIECE", 1000)
+    names = [f"Guest {number}" for number in range(6000)]
+    report = text_report(grid(*map(participant, names)))
+    files = frame(spark, [("All_Session1.csv", None, report)], "meeting_reports")
+
+    jobs.clean_report_folder(store, files)
+
+    assert judge_reports(files).select(F.spark_partition_id()).distinct().count() > 2
+    assert len(list(tmp_path.glob("store/clean_attendance/*/*/*/*.csv"))) > 2
+    lines = jobs.read_clean_folder(store.snapshot(), None)
+    assert_same_rows(rows(lines.select("name")), list(zip(names)))

@@ -6,7 +6,7 @@ import pytest
 
 from crewledger.cli import jobs
 from crewledger.plans.absences.staging import staged_absences
-from crewledger.plans.attendance.cleaning import clean_participants, judge_text_reports
+from crewledger.plans.attendance.cleaning import judge_text_reports
 from crewledger.plans.attendance.staging import staged_attendance
 from crewledger.sources.exports import scan_calendar_csv
 
@@ -32,16 +32,22 @@ def path_to_root(plan, leaf):
     return path
 
 
-def test_cleaning_and_staging_need_neither_shuffle_nor_python(sample, plan_of):
-    inputs = sample.inputs
+def test_staging_needs_neither_shuffle_nor_python(sample, plan_of):
     for result in (
-        staged_absences(scan_calendar_csv(inputs.inbox("calendar"))),
-        staged_attendance(inputs["attendance_rows"]),
-        clean_participants(judge_text_reports(inputs["meeting_reports"])),
+        staged_absences(sample.inputs["calendar_events"]),
+        staged_attendance(sample.inputs["attendance_rows"]),
     ):
         assert not re.search("Exchange|Python|Arrow", plan_of(result))
 
 
+def test_text_files_are_shuffled_once_as_lines_and_parsed_without_python(sample, plan_of):
+    for result in (
+        staged_absences(scan_calendar_csv(sample.inputs.inbox("calendar"))),
+        judge_text_reports(sample.inputs["meeting_reports"]),
+    ):
+        assert re.findall("Exchange|Python|Arrow", plan_of(result)) == ["Exchange"]
+
+
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize(
     ("name", "column"),
