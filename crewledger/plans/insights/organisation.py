@@ -29,8 +29,9 @@ def hours_by_coordinator(
     """
     # A struct tells "now without coordinator" from "no update so far".
     assigned = F.struct("coord_id")
+    updates = checkpoint(updates.select("employee_id", "coord_id", *UPDATE_ORDER))
     # Entries begin on whole minutes, so an update takes effect at the next one.
-    assignments = checkpoint(
+    assignments = (
         updates.groupBy("employee_id", ceil_minute(F.col("changed_at")).alias("at"))
         .agg(F.max_by(assigned, F.struct(*UPDATE_ORDER)).alias("assigned"))
         .withColumn("month", month_start(F.col("at")))

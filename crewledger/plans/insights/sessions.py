@@ -18,7 +18,7 @@ def enrolments(views: Views) -> DataFrame:
     A discipline has at most one session a day, so the calendar bounds both arrays.
     """
     timetables = views.sessions.groupBy("discipline").agg(F.collect_set("session_id").alias("held"))
-    taken = views.attendance.groupBy(views.person, "discipline").agg(
+    taken = views.described_attendance.groupBy(views.person, "discipline").agg(
         F.collect_set("session_id").alias("attended"), F.min("session_date").alias("first_attended")
     )
     return join_aggregate(taken, timetables, ["discipline"])

@@ -52,7 +52,7 @@ def session_attendance_matrix(
         for name, count in sessions.items()
         for n in range(1, count + 1)
     }
-    flags = views.attendance.groupBy(views.person).agg(*pivot_flags(cells))
+    flags = views.described_attendance.groupBy(views.person).agg(*pivot_flags(cells))
     rows = flags.join(views.people, views.person)
     return sort_report(rows, "employee_id").select("employee_name", *cells)
 
@@ -61,7 +61,7 @@ def attendance_by_discipline(views: Views, disciplines: Iterable[str] = CORE_SES
     """Attendance rows per employee name and discipline. Namesakes merge and rejoins count."""
     cells = {name.lower(): F.col("discipline") == name for name in disciplines}
     return (
-        views.attendance.groupBy(views.person)
+        views.described_attendance.groupBy(views.person)
         .agg(*pivot_counts(cells))
         .join(views.people, views.person)
         .groupBy("employee_name")

@@ -27,7 +27,8 @@ SELECT e.*, CAST(week(start_date) AS INTEGER) AS week_number,
             THEN 'unknown_key'
             WHEN strlen(e.location) > 10 OR strlen(work_type) > 100 THEN 'too_long' END AS rule
 FROM parsed AS e
-LEFT JOIN project_tasks AS pair ON pair.project_id = e.project_id AND pair.task_id = e.task_id
+LEFT JOIN (SELECT DISTINCT * FROM project_tasks) AS pair
+       ON pair.project_id = e.project_id AND pair.task_id = e.task_id
 LEFT JOIN employees AS who ON who.employee_id = e.employee_id
 LEFT JOIN projects AS p ON p.project_id = e.project_id
 LEFT JOIN tasks AS t ON t.task_id = e.task_id

@@ -91,8 +91,9 @@ def validate_timesheet_dates(entries: DataFrame) -> DataFrame:
 
 
 def validate_project_task(entries: DataFrame, allowed: DataFrame) -> DataFrame:
-    """An entry books one of the ``allowed`` pairs of project and task."""
-    return check_foreign_key(check_not_null(entries, PAIR, "bad_pair"), allowed, PAIR, "bad_pair")
+    """An entry books one of the ``allowed`` pairs of project and task, which may repeat."""
+    complete = check_not_null(entries, PAIR, "bad_pair")
+    return check_foreign_key(complete, allowed.distinct(), PAIR, "bad_pair")
 
 
 def judge_entries(rows: DataFrame, lookups: Lookups) -> DataFrame:

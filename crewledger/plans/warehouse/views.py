@@ -31,7 +31,8 @@ class Views(Protocol):
         people: Every employee: ``employee_id``, ``employee_name``, ``location`` and ``person``.
         coordinated_people: The same with ``coordinator_name``.
         sessions: The session dimension.
-        attendance: Attendance rows with their session's discipline, name and date.
+        attendance: Attendance rows with their ``session_id``.
+        described_attendance: The same with the session's discipline, name and date.
         absences: Staged absences.
         entries: Timesheet entries with their ``seconds``. They count only if their
             ``employee_id`` is in ``people``.
@@ -44,6 +45,7 @@ class Views(Protocol):
     coordinated_people: DataFrame
     sessions: DataFrame
     attendance: DataFrame
+    described_attendance: DataFrame
     absences: DataFrame
     entries: DataFrame
     projects: DataFrame
@@ -83,6 +85,10 @@ class LiveViews:
     def attendance(self) -> DataFrame:
         return facts.attendance_by_name(self.staged_attendance, self.sessions)
 
+    @property
+    def described_attendance(self) -> DataFrame:
+        return self.attendance
+
     @cached_property
     def absences(self) -> DataFrame:
         return facts.with_name_key(self.staged_absences)
@@ -109,9 +115,8 @@ class StoredViews:
         self.people = snapshot.read("dim_employee").withColumnRenamed("name", "employee_name")
         self.coordinated_people = self.people
         self.sessions = snapshot.read("dim_session_discipline")
-        self.attendance = snapshot.read("fact_attendance").join(
-            self.sessions.drop("start_time", "end_time"), "session_id"
-        )
+        self.attendance = snapshot.read("fact_attendance")
+        self.described_attendance = self.attendance.join(self.sessions, "session_id")
         self.absences = snapshot.read("fact_absence_with_location")
         self.entries = snapshot.read("fact_timesheet").withColumn(
             "seconds", seconds_between(F.col("start_date"), F.col("end_date"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.text import is_blank
 from crewledger.operators.columns import compute_once
-from crewledger.session import spread
 
 _LINES_PER_RUN = 1000
 
@@ -37,7 +36,7 @@ def deal_lines(files: DataFrame, *carried: str) -> DataFrame:
     """
     numbered = F.posexplode_outer("lines").alias("line_no", "line")
     lines = files.select("file_name", *carried, numbered)
-    return spread(lines, "file_name", F.floor(F.col("line_no") / _LINES_PER_RUN))
+    return lines.repartition("file_name", F.floor(F.col("line_no") / _LINES_PER_RUN))
 
 
 def split_cells(line: Column, separator: str) -> Column:

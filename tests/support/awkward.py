@@ -233,7 +233,7 @@ def awkward_tables():
         + [(n, kind, f"{kind} {n}") for kind in ("dev", "data", "coordinator") for n in (1, 2)],
         "projects": [(1, None, None), (3, "Acme", "Same"), (4, "Acme", "Same"), (5, None, "Other")],
         "tasks": [(1, None), (3, "Build")],
-        "project_tasks": [(1, 1), (3, 1), (3, 3), (4, 3), (5, 1), (9, 1), (3, 8)],
+        "project_tasks": [(1, 1), (3, 1), (3, 3), (4, 3), (5, 1), (9, 1), (3, 8), (3, 3)],
         "timesheet_rows": _timesheet_rows(rng),
         "timesheet_edits": _with_copies(rng, edits),
         "employee_updates": _with_copies(rng, [_update(rng, number) for number in range(200)]),
