@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.session import materialize
@@ -65,7 +65,7 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _pick_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    def lot(node: str):
+    def lot(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     node_type = edges.schema["a"].dataType.simpleString()

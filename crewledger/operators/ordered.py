@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crewledger.session import checkpoint
@@ -65,7 +65,7 @@ class Blocks:
     def _scan(
         self, name: str, fold: Fold, value: Column, direction: Callable[[str], Column]
     ) -> Blocks:
-        def so_far(partition: Sequence[str], order: Sequence[str]):
+        def so_far(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
             window = Window.partitionBy(*partition).orderBy(*map(direction, order))
             return window.rowsBetween(Window.unboundedPreceding, -1)
 

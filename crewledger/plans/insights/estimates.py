@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import month_start
@@ -15,12 +15,19 @@ _DISTINCT_SKETCH_BITS = 13
 # Ranks are off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
 # Frequencies are off by at most 3.5 parts in this many.
-_TRACKED_SUMMARIES = 10_000
+_TRACKED_SUMMARIES = 4096
+_SKETCHES_PER_MERGE = 256
+
+
+def _merge_group() -> Column:
+    """A salt that merges the tasks' sketches in two levels, so that no task receives them all."""
+    return F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("merge_group")
 
 
 def project_headcount(entries: DataFrame) -> DataFrame:
     """Entries and estimated employees per project and month, and over all time (a null month)."""
-    monthly = entries.groupBy("project_id", month_start(F.col("start_date")).alias("month")).agg(
+    month = month_start(F.col("start_date")).alias("month")
+    monthly = entries.groupBy("project_id", month, _merge_group()).agg(
         F.count("*").alias("entries"),
         F.theta_sketch_agg("employee_id", _DISTINCT_SKETCH_BITS).alias("sketch"),
     )
@@ -48,12 +55,18 @@ def attendance_quantiles(staged_attendance: DataFrame) -> DataFrame:
 def frequent_unclassified(events: DataFrame, min_share: float = 0.0075) -> DataFrame:
     """The summaries that no keyword catches and that make up over ``min_share`` of such events."""
     key = F.col("summary_key")
-    candidates = F.lit(int(1 / min_share) + 1)
-    top = F.call_function("approx_top_k", key, candidates, F.lit(_TRACKED_SUMMARIES))
+    candidates, tracked = F.lit(int(1 / min_share) + 1), F.lit(_TRACKED_SUMMARIES)
+    sketch = F.call_function("approx_top_k_accumulate", key, tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, candidates)
     return (
         compute_once(events, summary_key=name_key(F.col("summary")))
         .where(key.isNotNull() & classify_reason(key, default=None).isNull())
-        .agg(top.alias("top"), F.count("*").alias("total_unclassified"))
+        .groupBy(_merge_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("events"))
+        # Grouping by a constant gives no row, rather than an untyped sketch, without events.
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("events").alias("total_unclassified"))
         .select(F.inline("top").alias("summary_key", "count_estimate"), "total_unclassified")
         .where(F.col("count_estimate") > min_share * F.col("total_unclassified"))
     )

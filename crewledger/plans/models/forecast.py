@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import week_start
@@ -21,7 +21,7 @@ def forecast_project_hours(views: Views) -> DataFrame:
         "project_id", week_start(F.col("start_date")).alias("week"), "employee_id"
     ).agg(F.sum("seconds").cast("decimal(19,0)").alias("seconds"))
 
-    def serial(week: str):
+    def serial(week: str) -> Column:
         return F.floor(F.unix_date(week) / 7).cast("int")
 
     sums = (

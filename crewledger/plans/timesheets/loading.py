@@ -113,9 +113,11 @@ def import_files(
         return import_new_files(commit, TIMESHEET_TABLE, files, judge, number)
 
 
-def _upsert(stored: DataFrame, new_edits: DataFrame, log: DataFrame | None) -> DataFrame:
+def _upsert(
+    stored: DataFrame, touched: DataFrame, new_edits: DataFrame, log: DataFrame | None
+) -> DataFrame:
+    """Work out each ``touched`` entry afresh from all its edits, and pass the others through."""
     key = "id_timesheet"
-    touched = materialize(new_edits.select(key).distinct())
     edits = new_edits.withColumn("logged", F.lit(False))
     if log is not None:
         earlier = log.join(touched, key, "left_semi")
@@ -140,6 +142,7 @@ def merge_edits(store: Store, edits: DataFrame, lookups: Lookups) -> DataFrame:
 
     Each entry takes its latest valid edit, among this batch and all earlier ones, so edits may
     come late or twice. An entry that isn't stored is created at the time of its first valid edit.
+    Of the batches in which entries were stored, only those with an edited entry are rewritten.
     """
     with store.commit() as commit:
         before, position = commit.before, ("id_timesheet", *EDIT_ORDER)
@@ -151,11 +154,13 @@ def merge_edits(store: Store, edits: DataFrame, lookups: Lookups) -> DataFrame:
             (*position, *REFUSED_CONTENT),
             append=True,
         )
-        stored = before.read(TIMESHEET_TABLE)
-        if not valid.row_count:
-            return stored
-        log = before.read(EDIT_LOG) if before.has(EDIT_LOG) else None
-        return commit.replace(TIMESHEET_TABLE, _upsert(stored, valid.rows, log))
+        if valid.row_count:
+            touched = materialize(valid.rows.select("id_timesheet").distinct())
+            parts = before.parts_holding(TIMESHEET_TABLE, touched)
+            log = before.read(EDIT_LOG) if before.has(EDIT_LOG) else None
+            merged = _upsert(before.read(TIMESHEET_TABLE, parts), touched, valid.rows, log)
+            commit.append(TIMESHEET_TABLE, merged, instead_of=parts)
+    return store.read(TIMESHEET_TABLE)
 
 
 def duplicate_entries(rows: DataFrame, lookups: Lookups) -> DataFrame:

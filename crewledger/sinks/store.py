@@ -74,6 +74,16 @@ class Snapshot:
         """The table, or no rows of ``schema`` if it has never been written."""
         return self.read(table) if self.has(table) else literal_rows(self.spark, [], schema)
 
+    def parts_holding(self, table: str, keys: DataFrame) -> set[str]:
+        """The appended parts that may hold a row matching one of ``keys``."""
+        folders = self.folders(table)
+        if len(folders) <= 1:
+            return set(folders)
+        version = F.regexp_extract("_metadata.file_path", r".*/(version=\w+)/", 1).alias("version")
+        matches = self.read(table).select(*keys.columns, version).join(keys, keys.columns)
+        versions = {row.version for row in matches.select("version").distinct().collect()}
+        return {part for part in folders if versions.intersection(folders[part].split("/"))}
+
 
 def _read(
     spark: SparkSession, folders: Sequence[str], schema: StructType, file_format: str
@@ -102,11 +112,11 @@ class Commit:
 
     def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(table, rows, file_format, keep=False)
+        return self._write(table, rows, file_format, keep=lambda _: False)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table."""
-        return self._write(table, rows, "parquet", keep=True)
+    def append(self, table: str, rows: DataFrame, instead_of: Collection[str] = ()) -> DataFrame:
+        """Add ``rows`` to the table as a new part, which may stand in for some earlier ones."""
+        return self._write(table, rows, "parquet", keep=lambda part: part not in instead_of)
 
     def replace_parts(
         self, table: str, rows: DataFrame, part: Column, stale: Collection[str]
@@ -145,8 +155,8 @@ class Commit:
         rows = side(table, "true", columns)
         rejects = side(f"{table}_rejects", "false", reject_columns)
         # Reading no column, this only opens the footers of the new files.
-        marks = rows.select(F.lit(True).alias("valid")).union(rejects.select(F.lit(False)))
-        counts = marks.agg(F.count_if("valid"), F.count_if(~F.col("valid"))).first()
+        sides = rows.select(F.lit(True).alias("valid")).union(rejects.select(F.lit(False)))
+        counts = sides.agg(F.count_if("valid"), F.count_if(~F.col("valid"))).first()
         loaded = Loaded(rows, rejects, *counts)
         log.info("%s: %d rows accepted, %d refused", table, loaded.row_count, loaded.reject_count)
         return loaded
@@ -179,10 +189,12 @@ class Commit:
             tables[table] = {**entry, "parts": kept | entry["parts"]}
         return {"tables": tables, "marks": snapshot.marks | self.marks}
 
-    def _write(self, table: str, rows: DataFrame, file_format: str, keep: bool) -> DataFrame:
+    def _write(
+        self, table: str, rows: DataFrame, file_format: str, keep: Callable[[str], bool]
+    ) -> DataFrame:
         version, folder = self.new_folder(table)
         rows.write.save(folder, file_format, **_OPTIONS[file_format])
-        self.register(table, rows.schema, {version: folder}, lambda _: keep, file_format)
+        self.register(table, rows.schema, {version: folder}, keep, file_format)
         return _read(rows.sparkSession, [folder], rows.schema, file_format)
 
     def _write_parts(self, table: str, rows: DataFrame, part: Column) -> dict[str, str]:

@@ -46,7 +46,11 @@ class Inputs:
     def location(self, table: str) -> str:
         """Where ``table`` lies."""
         folder = f"{self._data_dir}/{table}"
-        is_raw = table in _FOLDER_READERS and not Location(self.spark, f"{folder}.parquet").exists()
+        is_raw = (
+            table in _FOLDER_READERS
+            and not Location(self.spark, f"{folder}.parquet").exists()
+            and Location(self.spark, folder).exists()
+        )
         return folder if is_raw else f"{folder}.parquet"
 
     def __getitem__(self, table: str) -> DataFrame:

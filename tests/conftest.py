@@ -20,6 +20,9 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            # Tiny inputs spend their time compiling, so compile quickly and only once.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "10000",
             # A zone with daylight saving, which must not show in any result.
             "spark.sql.session.timeZone": "Europe/Bucharest",
         },

@@ -112,6 +112,21 @@ def test_edits_may_come_late_and_twice(run, awkward, store):
     )
 
 
+def test_edits_rewrite_only_the_batches_that_they_touch(awkward, store):
+    entries, lookups = awkward.inputs["timesheet_rows"], Lookups.of(awkward.inputs)
+    never_edited = F.col("id_timesheet") >= 60
+    for batch in (never_edited, ~never_edited):
+        with store.commit() as commit:
+            loading.load_entries(commit, entries.where(batch), lookups, append=True)
+    untouched, touched = store.snapshot().folders(loading.TIMESHEET_TABLE)
+
+    merged = loading.merge_edits(store, awkward.inputs["timesheet_edits"], lookups)
+
+    assert_same_rows(rows(merged), awkward.sql("merge_timesheet_edits"))
+    parts = store.snapshot().folders(loading.TIMESHEET_TABLE)
+    assert untouched in parts and touched not in parts
+
+
 def test_roster_updates_may_come_late_and_twice(awkward, store):
     feed = awkward.inputs["employee_updates"]
     employees, mentors = awkward.inputs["employees"], awkward.inputs["mentors"]
