@@ -8,7 +8,7 @@ import pytest
 from crewledger.session import build_session
 from crewledger.sinks.store import Store
 from tests.support.awkward import awkward_tables
-from tests.support.dataset import Dataset
+from tests.support.dataset import BACKGROUND, Dataset
 from tests.support.frames import settings, write_tables
 
 
@@ -20,8 +20,6 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Tiny inputs spend their time compiling, so compile quickly and only once.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.codegen.cache.maxEntries": "10000",
             # A zone with daylight saving, which must not show in any result.
             "spark.sql.session.timeZone": "Europe/Bucharest",
@@ -67,3 +65,14 @@ def empty(spark, tmp_path_factory):
 @pytest.fixture(params=["sample", "awkward"])
 def dataset(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def early_start(request):
+    """Compute the results that selected tests compare with SQL while the other tests run."""
+    for item in request.session.items:
+        if "stated_job" in item.fixturenames:
+            chosen = item.callspec.params
+            request.getfixturevalue(chosen["tables"]).start(chosen["stated_job"])
+    yield
+    BACKGROUND.shutdown(cancel_futures=True)

@@ -1,6 +1,6 @@
 """A folder of input tables, seen from Spark and from DuckDB."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import duckdb
 import pyarrow.parquet as pq
@@ -11,12 +11,13 @@ from crewledger.sources.inputs import Inputs
 from crewledger.sql_specs import spec
 
 # Small jobs spend their time planning, on one core, so several are run side by side.
-_POOL = ThreadPoolExecutor(4)
+BACKGROUND = ThreadPoolExecutor(3)
 
 
 class Dataset:
     def __init__(self, spark, folder):
-        self.spark = spark
+        # A session of its own keeps other tests' settings away from background jobs.
+        self._spark = spark.newSession()
         self.folder = str(folder)
         self.inputs = Inputs(spark, self.folder)
         self._results = {}
@@ -24,22 +25,29 @@ class Dataset:
         for table in INPUT_SCHEMAS:
             self._duck.sql(f"CREATE VIEW {table} AS FROM '{self.inputs.location(table)}'")
 
-    def start(self, name):
-        """Begin to compute a job's result, once for all tests."""
-
-        def compute():
-            result = jobs()[name](self.spark, self.folder)
-            return result.columns, result.collect()
+    def _compute(self, name):
+        result = jobs()[name](self._spark, self.folder)
+        return result.columns, result.collect()
 
+    def start(self, name):
+        """Queue a job in the background."""
         if name not in self._results:
-            self._results[name] = _POOL.submit(compute)
-        return self._results[name]
+            self._results[name] = BACKGROUND.submit(self._compute, name)
+
+    def _outcome(self, name):
+        """A job's columns and rows, computed once for all tests, and now if it is still queued."""
+        if name not in self._results or self._results[name].cancel():
+            self._results.pop(name, None)
+            done = Future()
+            done.set_result(self._compute(name))
+            self._results[name] = done
+        return self._results[name].result()
 
     def columns(self, name):
-        return self.start(name).result()[0]
+        return self._outcome(name)[0]
 
     def result(self, name):
-        return self.start(name).result()[1]
+        return self._outcome(name)[1]
 
     def sql(self, name, select="*", rest=""):
         """Rows selected from a named SQL statement."""

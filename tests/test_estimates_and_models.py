@@ -243,6 +243,4 @@ def test_empty_tables_give_empty_results(empty):
         "work_pattern_clusters",
         "stream_meeting_reports",
     ]
-    for name in names:
-        empty.start(name)
     assert {name: empty.result(name) for name in names} == dict.fromkeys(names, [])

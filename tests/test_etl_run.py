@@ -27,8 +27,6 @@ def test_each_step_counts_the_rows_it_wrote(dataset):
         "load_attendance": ["attendance_end_to_end"],
         "load_absences": ["stage_absences"],
     }
-    for job in sum(steps.values(), ["etl_master_run"]):
-        dataset.start(job)
     assert dataset.result("etl_master_run") == [
         (number, step, "SUCCESS", sum(len(dataset.result(job)) for job in steps[step]))
         for number, step in enumerate(steps, start=1)

@@ -11,22 +11,14 @@ STATED = [name for name in jobs() if name in spec_names()]
 SORTED_REPORTS = set(REPORT_NAMES) - {"attendance_by_discipline"}
 
 
-@pytest.fixture(scope="module", autouse=True)
-def start_selected_jobs(request):
-    for item in request.session.items:
-        if item.module is request.module:
-            chosen = item.callspec.params
-            request.getfixturevalue(chosen["tables"]).start(chosen["name"])
-
-
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("stated_job", STATED)
 @pytest.mark.parametrize("tables", ["awkward", "sample", "empty"])
-def test_job_agrees_with_its_sql(request, tables, name):
+def test_job_agrees_with_its_sql(request, tables, stated_job):
     dataset = request.getfixturevalue(tables)
-    actual, expected = dataset.result(name), dataset.sql(name)
+    actual, expected = dataset.result(stated_job), dataset.sql(stated_job)
 
-    assert dataset.columns(name) == dataset.sql_columns(name)
+    assert dataset.columns(stated_job) == dataset.sql_columns(stated_job)
     assert_same_rows(actual, expected)
     assert expected or tables == "empty"
-    if name in SORTED_REPORTS:
+    if stated_job in SORTED_REPORTS:
         assert [row[:-1] for row in actual] == [row[:-1] for row in expected]

@@ -131,7 +131,7 @@ def test_the_database_keeps_values_and_survives_a_repeated_task(spark, monkeypat
 
     def write_twice_at_first(writer, url, name, mode, properties):
         write(writer, url, name, mode, properties)
-        if repeats:
+        if name == "visits" and repeats:
             write(writer, url, name, repeats.pop(), properties)
 
     with embedded_database(spark) as database:

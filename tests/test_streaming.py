@@ -27,17 +27,20 @@ FEEDS = {
 
 
 @contextmanager
-def stopped(when):
-    """Make the next batch die just before or just after its tables are published."""
+def stopped(victim, when):
+    """Make a store's next batch die just before or just after its tables are published."""
     commit = Store.commit
 
     @contextmanager
     def dying_commit(store):
+        def die_if(moment):
+            if (store.root, moment) == (victim.root, when):
+                raise RuntimeError("stopped")
+
         with commit(store) as open_commit:
             yield open_commit
-            if when == "before":
-                raise RuntimeError("stopped")
-        raise RuntimeError("stopped")
+            die_if("before")
+        die_if("after")
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Store, "commit", dying_commit)
@@ -61,11 +64,11 @@ def test_shuffled_arrivals_and_stops_change_nothing(spark, awkward, store, tmp_p
         return jobs()[name](spark, str(landing.parent), store.root, Pace(files_per_batch=1))
 
     arrive(0)
-    with stopped("after"):
+    with stopped(store, "after"):
         run()
     arrive(1)
     arrive(2)
-    with stopped("before"):
+    with stopped(store, "before"):
         run()
 
     assert_same_rows(rows(run()), awkward.result(name))
