@@ -15,9 +15,7 @@ WITH events AS (
            nullif(regexp_extract(start_cell, '^\s*([0-9/]+)\s+(.+)$', 1), '') AS sdate,
            nullif(regexp_extract(start_cell, '^\s*([0-9/]+)\s+(.+)$', 2), '') AS shour,
            nullif(regexp_extract(end_cell, '^\s*([0-9/]+)\s+(.+)$', 1), '') AS edate,
-           nullif(regexp_extract(end_cell, '^\s*([0-9/]+)\s+(.+)$', 2), '') AS ehour,
-           '(?i)(0?[1-9]|1[0-2])(:[0-5]\d){1,2} [AP]M|([01]?\d|2[0-3])(:[0-5]\d){1,2}'
-               AS valid_clock
+           nullif(regexp_extract(end_cell, '^\s*([0-9/]+)\s+(.+)$', 2), '') AS ehour
     FROM cells
 )
 SELECT origin, export_file, line_no, CAST(piece_no AS INTEGER) AS piece_no,
@@ -28,13 +26,17 @@ SELECT origin, export_file, line_no, CAST(piece_no AS INTEGER) AS piece_no,
             WHEN regexp_matches(summary, 'graduation') THEN 'GRADUATION'
             ELSE 'FACULTY' END AS reason,
        sdate,
-       CASE WHEN city = 'Bucuresti' AND regexp_full_match(shour, valid_clock)
+       CASE WHEN city = 'Bucuresti'
+             AND (regexp_full_match(shour, '(?i)(0?[1-9]|1[0-2])(:[0-5]\d){1,2} [AP]M')
+                  OR regexp_full_match(shour, '([01]?\d|2[0-3])(:[0-5]\d){1,2}'))
             THEN strftime(try_strptime(upper(shour), [
                 '%I:%M %p', '%I:%M:%S %p', '%H:%M', '%H:%M:%S'
             ]), '%H:%M')
             ELSE shour END AS shour,
        edate,
-       CASE WHEN city = 'Bucuresti' AND regexp_full_match(ehour, valid_clock)
+       CASE WHEN city = 'Bucuresti'
+             AND (regexp_full_match(ehour, '(?i)(0?[1-9]|1[0-2])(:[0-5]\d){1,2} [AP]M')
+                  OR regexp_full_match(ehour, '([01]?\d|2[0-3])(:[0-5]\d){1,2}'))
             THEN strftime(try_strptime(upper(ehour), [
                 '%I:%M %p', '%I:%M:%S %p', '%H:%M', '%H:%M:%S'
             ]), '%H:%M')

@@ -1,14 +1,14 @@
 -- The lines of the clean CSV files, typed, with the first rule that each breaks.
 WITH lines AS (
-    SELECT *, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d' AS iso
-    FROM attendance_rows
-    WHERE ends_with(file_name, '.csv')
+    SELECT * FROM attendance_rows WHERE ends_with(file_name, '.csv')
 ), typed AS (
     SELECT file_name, first_join = 'Join Time' AS is_header,
            nullif(name, '') AS name,
-           CASE WHEN regexp_full_match(first_join, iso) AND first_join NOT LIKE '0000%'
+           CASE WHEN regexp_full_match(first_join, '\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){2}')
+                 AND first_join NOT LIKE '0000%'
                 THEN try_strptime(first_join, '%Y-%m-%d %H:%M:%S') END AS first_join,
-           CASE WHEN regexp_full_match(last_leave, iso) AND last_leave NOT LIKE '0000%'
+           CASE WHEN regexp_full_match(last_leave, '\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){2}')
+                 AND last_leave NOT LIKE '0000%'
                 THEN try_strptime(last_leave, '%Y-%m-%d %H:%M:%S') END AS last_leave,
            nullif(in_meeting_duration, '') AS in_meeting_duration,
            nullif(email, '') AS email,

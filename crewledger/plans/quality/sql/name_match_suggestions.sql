@@ -20,7 +20,7 @@ WITH strays AS (
     SELECT stray.name_key, known.employee_id, levenshtein(stray.code, known.code) AS distance
     FROM coded AS stray
     JOIN coded AS known ON stray.employee_id IS NULL AND known.employee_id IS NOT NULL
-    WHERE distance <= 2
+    WHERE abs(length(stray.code) - length(known.code)) <= 2 AND distance <= 2
     QUALIFY distance = min(distance) OVER (PARTITION BY stray.name_key)
 )
 SELECT name_key, row_count, min(employee_id) AS employee_id,

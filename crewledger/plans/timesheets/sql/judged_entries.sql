@@ -9,12 +9,14 @@ WITH arrived AS (
     SELECT * REPLACE (
         nullif(location, '') AS location,
         nullif(work_type, '') AS work_type,
-        CASE WHEN regexp_full_match(start_date, shape) AND start_date NOT LIKE '%/0000 %'
+        CASE WHEN regexp_full_match(start_date, '(?i)\d\d/\d\d/\d{4} (0[1-9]|1[0-2]):[0-5]\d [AP]M')
+              AND start_date NOT LIKE '%/0000 %'
              THEN try_strptime(upper(start_date), '%d/%m/%Y %I:%M %p') END AS start_date,
-        CASE WHEN regexp_full_match(end_date, shape) AND end_date NOT LIKE '%/0000 %'
+        CASE WHEN regexp_full_match(end_date, '(?i)\d\d/\d\d/\d{4} (0[1-9]|1[0-2]):[0-5]\d [AP]M')
+              AND end_date NOT LIKE '%/0000 %'
              THEN try_strptime(upper(end_date), '%d/%m/%Y %I:%M %p') END AS end_date
     )
-    FROM (SELECT *, '(?i)\d\d/\d\d/\d{4} (0[1-9]|1[0-2]):[0-5]\d [AP]M' AS shape FROM arrived)
+    FROM arrived
 )
 SELECT e.*, CAST(week(start_date) AS INTEGER) AS week_number,
        date_diff('second', start_date, end_date) AS seconds,

@@ -24,6 +24,17 @@ def _index(table: str) -> str:
     return f"{table}_index"
 
 
+def _update_index(commit: Commit, table: str, names: DataFrame, version: str) -> set[str]:
+    """Point ``names`` to the new version, and return the versions that still hold any output."""
+    index = names.withColumn("version", F.lit(version))
+    if not commit.before.has(table):
+        commit.replace(_index(table), index)
+        return {version}
+    earlier = commit.before.read(_index(table)).join(names, "file_name", "left_anti")
+    index = commit.replace(_index(table), index.unionByName(earlier))
+    return {row.version for row in index.select("version").distinct().collect()}
+
+
 def write_csv_per_file(
     commit: Commit, table: str, names: DataFrame, lines: DataFrame, titles: Mapping[str, str]
 ) -> None:
@@ -52,17 +63,9 @@ def write_csv_per_file(
         .options(**{**CSV_OPTIONS, "header": False})
         .csv(folder)
     )
-
-    index = names.withColumn("version", F.lit(version))
-    if not commit.before.has(table):
-        commit.replace(_index(table), index)
-        in_use = set()
-    else:
-        earlier = commit.before.read(_index(table)).join(names, "file_name", "left_anti")
-        index = commit.replace(_index(table), index.unionByName(earlier))
-        in_use = {row.version for row in index.select("version").distinct().collect()}
-    schema = lines.select(*titles).schema
-    commit.register(table, schema, {version: folder}, in_use.__contains__, "csv")
+    in_use = _update_index(commit, table, names, version)
+    schema = lines.select(*titles).withColumnsRenamed(dict(titles)).schema
+    commit.register(table, schema, {version: folder}, lambda part: part in in_use, "csv")
 
 
 def stored_file_names(snapshot: Snapshot, table: str) -> DataFrame:
@@ -70,7 +73,7 @@ def stored_file_names(snapshot: Snapshot, table: str) -> DataFrame:
     return snapshot.read(_index(table)).select("file_name")
 
 
-def read_csv_per_file(snapshot: Snapshot, table: str) -> DataFrame:
+def read_csv_per_file(snapshot: Snapshot, table: str, titles: Mapping[str, str]) -> DataFrame:
     """The lines of the newest output of every name, as text, with their ``file_name``."""
     folders = list(snapshot.folders(table).values())
     schema = snapshot.schema(table).add("version", "string").add("file_name", "string")
@@ -78,4 +81,4 @@ def read_csv_per_file(snapshot: Snapshot, table: str) -> DataFrame:
     lines = reader.csv(folders, schema)
     if len(folders) > 1:
         lines = lines.join(snapshot.read(_index(table)), ["file_name", "version"], "left_semi")
-    return lines.drop("version", "shard")
+    return lines.select("file_name", *(lines[title].alias(name) for name, title in titles.items()))

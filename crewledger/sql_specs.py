@@ -32,7 +32,7 @@ def spec(name: str) -> str:
         uses[current] = [other for other in mentioned if other in statements]
         pending += [other for other in uses[current] if other not in uses]
     steps = (
-        f"{step} AS MATERIALIZED (\n{statements[step]}\n)"
+        f"{step} AS (\n{statements[step]}\n)"
         for step in TopologicalSorter(uses).static_order()
     )
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

@@ -1,10 +1,13 @@
 """The six-step run and the command line, on real folders of raw files."""
 
+import json
+
 import pytest
 
 from crewledger import cli
 from crewledger.plans.etl.master import Locations, run_etl
 from crewledger.schemas import DEFAULT_LOAD_TIME
+from crewledger.sinks.jdbc import embedded_database
 from tests.support.awkward import inbox_files, meeting_files
 from tests.support.exports import TITLES, grid, participant, text_report, write_files
 from tests.support.frames import assert_same_rows, at, rows
@@ -118,3 +121,22 @@ def test_entry_points_read_raw_folders_in_place_of_tables(spark, awkward, tmp_pa
     write_files(tmp_path / "meeting_reports", meeting_files())
     for name in ("scan_calendar_files", "clean_attendance_text"):
         assert_same_rows(rows(cli.jobs()[name](spark, str(tmp_path))), awkward.result(name))
+
+
+def test_a_given_database_is_reloaded_from_the_command_line(spark, command, awkward, tmp_path):
+    connection = tmp_path / "database.json"
+    with embedded_database(spark) as database:
+        connection.write_text(json.dumps({"url": database.url}))
+        for run in ("first", "second"):
+            command(
+                "run",
+                "load_staging_database",
+                f"--data={awkward.folder}",
+                f"--database={connection}",
+                f"--save={tmp_path / run}",
+            )
+        stored = rows(database.read(spark, "stg_absence", "sdate", cuts=[]))
+
+    assert_same_rows(stored, awkward.sql("stage_absences"))
+    receipt = spark.read.parquet(str(tmp_path / "second"))
+    assert_same_rows(rows(receipt), awkward.sql("load_staging_database"))
