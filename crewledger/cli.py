@@ -14,7 +14,6 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.plans.absences.cleaning import LAYOUTS
-from crewledger.plans.attendance.jobs import CLEAN_TABLE
 from crewledger.plans.etl.imports import FILE_KINDS, run_imports
 from crewledger.plans.etl.master import Locations, run_etl
 from crewledger.plans.reports.publishing import publish
@@ -97,7 +96,7 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     snapshot = Store(spark, options.output).snapshot()
-    register_views(snapshot, snapshot.tables.keys() - {CLEAN_TABLE})
+    register_views(snapshot, snapshot.plain_tables())
     spark.sql(options.statement).show(options.rows, truncate=False)
     return 0
 

@@ -9,6 +9,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crewledger.functions.dates import local_time
 from crewledger.functions.labels import DEFAULT_REASON, REASONS, classify_reason
@@ -37,39 +38,43 @@ def split_of(cut_off: datetime) -> Column:
     return F.when(labelled & early, "train").when(labelled, "test").otherwise("unlabelled")
 
 
-def train_reason_model(store: Store, labelled: DataFrame) -> None:
-    """Fit a model to ``summary`` and ``reason_label``, and save it in the store.
-
-    Fitting only adds up counts, so it takes one pass and gives the same model on every run.
-    """
+def _fit(labelled: DataFrame) -> PipelineModel | None:
     label = F.array_position(F.lit(list(REASONS)), F.col("reason_label")) - 1
     examples = checkpoint(
         labelled.groupBy(F.lower("summary").alias("summary"), label.alias("label")).count()
     )
     seen = sorted(row.label for row in examples.select("label").distinct().collect())
+    if not seen:
+        return None
+    hashing = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
+    )
+    bayes = NaiveBayes(weightCol="count", smoothing=_SMOOTHING)
+    # The model numbers only the classes that it has seen.
+    naming = IndexToString(
+        inputCol="prediction", outputCol="predicted_reason", labels=[REASONS[n] for n in seen]
+    )
+    return PipelineModel([hashing, bayes.fit(hashing.transform(_with_terms(examples))), naming])
+
+
+def train_reason_model(store: Store, labelled: DataFrame) -> None:
+    """Fit a model to ``summary`` and ``reason_label``, and save it in place of the store's last.
+
+    Fitting only adds up counts, so it takes one pass and gives the same model on every run.
+    """
+    model, saved = _fit(labelled), {}
     with store.commit() as commit:
-        commit.marks[MODEL_NAME] = None
-        if seen:
-            hashing = HashingTF(
-                inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
-            )
-            bayes = NaiveBayes(weightCol="count", smoothing=_SMOOTHING)
-            fitted = bayes.fit(hashing.transform(_with_terms(examples)))
-            # The model numbers only the classes that it has seen.
-            naming = IndexToString(
-                inputCol="prediction",
-                outputCol="predicted_reason",
-                labels=[REASONS[index] for index in seen],
-            )
-            _, folder = commit.new_folder(MODEL_NAME)
-            PipelineModel([hashing, fitted, naming]).save(folder)
-            commit.marks[MODEL_NAME] = folder.removeprefix(f"{store.root}/")
+        if model is not None:
+            version, folder = commit.new_folder(MODEL_NAME)
+            model.save(folder)
+            saved[version] = folder
+        commit.register(MODEL_NAME, StructType(), saved, lambda _: False, "model")
 
 
 def predict_reasons(store: Store, events: DataFrame) -> DataFrame:
     """Add ``predicted_reason`` by the saved model, or the default reason if there is none."""
-    saved = store.snapshot().marks.get(MODEL_NAME)
+    saved = store.snapshot().folders(MODEL_NAME)
     if not saved:
         return events.withColumn("predicted_reason", F.lit(DEFAULT_REASON))
-    model = PipelineModel.load(f"{store.root}/{saved}")
+    model = PipelineModel.load(*saved.values())
     return model.transform(_with_terms(events)).select(*events.columns, "predicted_reason")

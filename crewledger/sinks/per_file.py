@@ -65,7 +65,7 @@ def write_csv_per_file(
     )
     in_use = _update_index(commit, table, names, version)
     schema = lines.select(*titles).withColumnsRenamed(dict(titles)).schema
-    commit.register(table, schema, {version: folder}, lambda part: part in in_use, "csv")
+    commit.register(table, schema, {version: folder}, lambda part: part in in_use, "csv_per_file")
 
 
 def stored_file_names(snapshot: Snapshot, table: str) -> DataFrame:

@@ -52,6 +52,10 @@ class Snapshot:
         """Whether the table has ever been written."""
         return table in self.tables
 
+    def plain_tables(self) -> list[str]:
+        """The tables that :meth:`read` can give; other outputs have readers of their own."""
+        return [table for table, entry in self.tables.items() if entry["format"] in _OPTIONS]
+
     def folders(self, table: str) -> dict[str, str]:
         """The folders that hold the table, by part."""
         parts = self.tables[table]["parts"] if self.has(table) else {}
@@ -63,8 +67,8 @@ class Snapshot:
 
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         """The table, or only the named parts of it."""
-        if not self.has(table):
-            raise KeyError(f"no table {table!r} in {self.root}")
+        if table not in self.plain_tables():
+            raise KeyError(f"no Parquet or CSV table {table!r} in {self.root}")
         folders = [
             folder for part, folder in self.folders(table).items() if parts is None or part in parts
         ]

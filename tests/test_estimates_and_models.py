@@ -167,6 +167,7 @@ def test_the_reason_model_copes_with_few_classes_or_none(spark, store):
         return [row.predicted_reason for row in predict_reasons(store, events).collect()]
 
     assert predictions(examples) == ["GRADUATION", "ANNUAL LEAVE", "ANNUAL LEAVE"]
+    assert len(store.snapshot().folders("absence_reason_model")) == 1
     assert predictions([]) == ["FACULTY"] * 3
 
 
