@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +14,8 @@ import xxhash
 # Working arrays take about fifteen times the bytes of the texts that they describe.
 CHUNK_BYTES = 8 << 20
 
+_ROWS_PER_SLICE = 512
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each item starts when the items are laid end to end, followed by the total."""
@@ -36,6 +38,19 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, stop - start)
 
 
+def batches_to_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows as tuples, converted a slice at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ROWS_PER_SLICE):
+            yield from zip(*batch.slice(start, _ROWS_PER_SLICE).to_pydict().values())
+
+
+def rows_to_batches(rows: Iterator[Sequence], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The tuples as small batches."""
+    while some := list(islice(rows, _ROWS_PER_SLICE)):
+        yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread the bits of unsigned 64-bit values, one to one (the SplitMix64 finaliser)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -43,6 +58,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def look_up(keys: np.ndarray, sorted_keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each key, or 0 for a key that is not among ``sorted_keys``."""
+    if not len(sorted_keys):
+        return np.zeros(len(keys), values.dtype)
+    places = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
+    return values[places] * (sorted_keys[places] == keys)
+
+
 class Words(NamedTuple):
     """The words of some texts: text ``i`` is ``distinct[codes[offsets[i]:offsets[i + 1]]]``."""
 

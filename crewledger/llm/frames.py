@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
-# A table of a few numbers per row is broadcast up to this many rows, roughly 100 MB in memory.
-BROADCAST_ROWS = 2_000_000
+from crewledger.llm.batches import batches_to_rows, rows_to_batches
 
-_ROWS_PER_SLICE = 512
+# A table of a few numbers per row is broadcast up to this many rows, roughly 100 MB in memory.
+BROADCAST_ROWS = 1_000_000
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
@@ -44,45 +43,57 @@ def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     return rows.where(lot * rows.count() < size).orderBy(lot).limit(size)
 
 
-def with_fields_of_text(
-    docs: DataFrame, describe: Callable[[str], tuple], fields: str
+def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """Fetch at most ``limit`` rows with the highest ``count``; equal counts stay or go together."""
+    levels = counts.groupBy("count").agg(F.count("*").alias("rows"))
+    levels = levels.orderBy(F.desc("count")).limit(limit).toArrow()
+    fitting = levels["count"].to_numpy()[levels["rows"].to_numpy().cumsum() <= limit]
+    wanted = F.col("count") >= int(fitting[-1]) if len(fitting) else F.lit(False)
+    return counts.where(wanted).toArrow()
+
+
+def with_fields(
+    rows: DataFrame, describe: Callable[..., tuple], fields: str, *inputs: Column
 ) -> DataFrame:
-    """Add the ``fields`` that ``describe`` finds in each ``text``, a null text read as empty.
+    """Add the ``fields`` that ``describe`` returns for each row's ``inputs``.
 
-    Only the text travels to Python, in Arrow batches. Columns of the same names are replaced.
+    Only the inputs travel to Python, in Arrow batches. Columns of the same names are replaced.
     """
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 
-    def describe_batch(texts: pa.Array) -> pa.Array:
-        return pa.array((describe(text.as_py() or "") for text in texts), arrow_type)
+    def describe_batch(*columns: pa.Array) -> pa.Array:
+        described = (describe(*(value.as_py() for value in row)) for row in zip(*columns))
+        return pa.array(described, arrow_type)
 
     # Declared nondeterministic only so that a later filter can't make Spark evaluate it twice.
-    described = F.arrow_udf(describe_batch, schema).asNondeterministic()
-    found = unused_name(docs, "found")
+    function = F.arrow_udf(describe_batch, schema).asNondeterministic()
+    found = unused_name(rows, "found")
     return (
-        docs.withColumn(found, described(F.col("text").cast("string")))
+        rows.withColumn(found, function(*inputs))
         .withColumns({name: F.col(found)[name] for name in schema.names})
         .drop(found)
     )
 
 
+def with_fields_of_text(
+    docs: DataFrame, describe: Callable[[str], tuple], fields: str
+) -> DataFrame:
+    """Add the ``fields`` that ``describe`` finds in each ``text``, a null text read as empty."""
+    return with_fields(docs, describe, fields, F.coalesce("text", F.lit("")))
+
+
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Only ``doc_id`` and ``text``, in the types that the task-side code expects."""
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def map_rows(
-    rows: DataFrame, step: Callable[[Iterator[tuple]], Iterable[Sequence]], fields: str
+    rows: DataFrame, step: Callable[[Iterator[tuple]], Iterator[Sequence]], fields: str
 ) -> DataFrame:
     """Run each partition through the generator ``step``, holding only a slice of it at a time."""
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
-
-    def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_PER_SLICE):
-                columns = batch.slice(start, _ROWS_PER_SLICE).columns
-                yield from zip(*(column.to_pylist() for column in columns))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(step(tuples(batches)))
-        while some := list(islice(results, _ROWS_PER_SLICE)):
-            yield pa.record_batch([list(column) for column in zip(*some)], schema=arrow_schema)
-
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(
+        lambda batches: rows_to_batches(step(batches_to_rows(batches)), arrow_schema), schema
+    )

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.llm.batches import offsets_of, text_chunks
+from crewledger.llm.frames import ids_and_texts
 from crewledger.llm.tokenizing import BatchEncoder, share_tokenizer
 from crewledger.operators.ordered import assign_identity
 from crewledger.session import materialize
@@ -42,8 +43,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
             _, offsets = encoder.encode(chunk["text"])
             yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": np.diff(offsets) + 1})
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(count, "doc_id bigint, n_tokens bigint")
+    return ids_and_texts(docs).mapInArrow(count, "doc_id bigint, n_tokens bigint")
 
 
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:

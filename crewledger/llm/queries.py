@@ -8,13 +8,41 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.llm.domain_classifier import fit_domain_classifier
+from crewledger.llm.jaccard_join import jaccard_components
 from crewledger.llm.length_buckets import count_tokens, pack_batches
+from crewledger.llm.lm_scoring import fit_language_model, score_documents
+from crewledger.llm.pivot_search import build_pivot_index, quantize, search_top_k
 from crewledger.llm.quality_cascade import BASE_RULES, apply_quality_rules
 from crewledger.llm.secret_linking import STRONG_KINDS, scan_secrets
-from crewledger.llm.tables import read_corpus_table
+from crewledger.llm.sentence_spans import remove_repeated_spans
+from crewledger.llm.soft_mixing import fit_mixture
+from crewledger.llm.tables import read_corpus_table, read_domain_labels
 from crewledger.llm.token_store import read_token_store, write_token_store
 from crewledger.session import new_scratch_folder
 
+DOMAIN_WEIGHTS = {"clean": 0.90, "low_quality": 0.08, "toxic": 0.02}
+
+
+def span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that occurred before, and how much it lost."""
+    shortened = remove_repeated_spans(read_corpus_table(spark, data_dir, "documents"))
+    return shortened.select("doc_id", "removed_sentences", "removed_chars", "text")
+
+
+def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's domain posteriors, and the rate and copies that give ``DOMAIN_WEIGHTS``."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    classifier = fit_domain_classifier(docs, read_domain_labels(spark, data_dir))
+    posteriors = F.map_from_arrays(F.lit(classifier.domains), "posteriors")
+    return fit_mixture(docs, classifier, DOMAIN_WEIGHTS).rates.select(
+        "doc_id",
+        "n_tokens",
+        *(F.coalesce(posteriors[name], F.lit(0.0)).alias(f"p_{name}") for name in DOMAIN_WEIGHTS),
+        "rate",
+        "copies",
+    )
+
 
 def token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all documents as token ids, then read back each one's offset, length and checksum."""
@@ -24,6 +52,28 @@ def token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by five-word shingles and a similarity of 0.75."""
+    return jaccard_components(read_corpus_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that has learnt from six in seven of them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = fit_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's certain secrets by kind, and list them with the parts linked to them."""
 
@@ -43,6 +93,13 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products, among all other vectors, of every fiftieth vector."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding")).alias("vector"))
+    return search_top_k(build_pivot_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def length_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place all tokens of all documents in batches from the length buckets that pad least."""
     return pack_batches(count_tokens(read_corpus_table(spark, data_dir, "documents")))

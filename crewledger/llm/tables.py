@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -15,3 +16,14 @@ SCHEMAS = {
 def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one table with the columns that its files have: at least those of ``SCHEMAS``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
+
+
+def read_domain_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each label's ``doc_id`` and ``domain``: toxic, low_quality, clean, or null if it can't say."""
+    toxic, quality = F.col("toxic"), F.col("quality")
+    domain = (
+        F.when(toxic == 1, "toxic")
+        .when(quality == 0, "low_quality")
+        .when((toxic == 0) & (quality == 1), "clean")
+    )
+    return read_corpus_table(spark, folder, "labels").select("doc_id", domain.alias("domain"))

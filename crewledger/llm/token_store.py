@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from crewledger.llm.batches import runs_within, text_chunks
 from crewledger.llm.elias_fano import EliasFano, encode
-from crewledger.llm.frames import broadcast_if_small
+from crewledger.llm.frames import broadcast_if_small, ids_and_texts
 from crewledger.llm.tokenizing import BatchEncoder, share_tokenizer
 
 _SEGMENT = pa.schema(
@@ -116,7 +116,7 @@ def write_token_store(
 
     order = [F.asc_nulls_last("doc_id"), "text"]
     (
-        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+        ids_and_texts(docs)
         .repartitionByRange(order[0], F.substring("text", 1, 16))
         .sortWithinPartitions(*order)
         .withColumn("shard", F.spark_partition_id())
