@@ -3,10 +3,11 @@
 A document with n tokens, posteriors p and sampling rate r is expected to give r * n * p[k] tokens to
 domain k. The rates minimise the squared distance of these totals from their targets, each square
 divided by the domain's size, subject to 0 <= r <= ``max_rate``. They are found by projected gradient
-descent. Measured per token, the gradient has Lipschitz constant 1, so the step needs no tuning.
+descent. Measured per token, the gradient has Lipschitz constant 1, so a step of length 1 always
+helps; longer ones are tried in the same pass, and the best is taken.
 
-A step is one aggregate over a narrow table, and only a number per domain reaches the session.
-Nothing is grouped by domain or source, so their sizes can't skew a task. No Python runs in tasks.
+A step is one aggregate over a narrow table, and only a few numbers per domain reach the session.
+Domains are summed up in each task first, so a large one skews nothing. No Python runs in tasks.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ log = logging.getLogger(__name__)
 
 # Between writes, the rates are a nested expression over the last written ones.
 _STEPS_PER_WRITE = 8
+_STEP_LENGTHS = (1, 2, 4, 8, 16, 64)
 
 
 class Mixture(NamedTuple):
@@ -36,11 +38,13 @@ class Mixture(NamedTuple):
     expected_tokens: dict[str, float]
 
 
-def _domain_totals(rows: DataFrame, rate: Column, n_domains: int) -> list[float]:
-    tokens = rate * F.col("n_tokens") * F.col("n_rows")
-    weighed = rows.select(tokens.alias("tokens"), "posteriors")
-    sums = (F.sum(F.col("tokens") * F.col("posteriors")[k]) for k in range(n_domains))
-    return [total or 0.0 for total in weighed.agg(*sums).first()]
+def _domain_totals(rows: DataFrame, rates: Sequence[Column], n_domains: int) -> list[list[float]]:
+    """The tokens that each domain is expected to get, under each of the ``rates``."""
+    tokens = F.col("n_tokens") * F.col("n_rows") * F.col("share")
+    shares = rows.select("*", F.posexplode("posteriors").alias("domain", "share"))
+    sums = shares.groupBy("domain").agg(F.array(*(F.sum(rate * tokens) for rate in rates)))
+    found = dict(sums.collect())
+    return [[found[k][n] if found else 0.0 for k in range(n_domains)] for n in range(len(rates))]
 
 
 def _targets(
@@ -75,28 +79,34 @@ def fit_rates(
     if max_rate <= 0 or min(weights.values(), default=0) < 0:
         raise ValueError("need a positive max_rate and no negative weight")
     rows = materialize(memberships)
-    sizes = _domain_totals(rows, F.lit(1.0), len(domains))
+    (sizes,) = _domain_totals(rows, [F.lit(1.0)], len(domains))
     targets, start = sizes, min(1.0, max_rate)
     if any(sizes):
         targets = _targets(sizes, [weights.get(d, 0.0) for d in domains], total_tokens, max_rate)
         start = min(sum(targets) / sum(sizes), max_rate)
+    present = [k for k, size in enumerate(sizes) if size]
 
-    rate, totals = F.lit(start), [start * size for size in sizes]
+    def loss(totals: Sequence[float]) -> float:
+        return sum((totals[k] - targets[k]) ** 2 / sizes[k] for k in present)
+
+    def projected(rate: Column) -> Column:
+        return F.least(F.greatest(rate, F.lit(0.0)), F.lit(float(max_rate)))
+
+    rows, totals = rows.withColumn("rate", F.lit(start)), [start * size for size in sizes]
+    trials = [projected(F.col("rate") - length * F.col("slope")) for length in _STEP_LENGTHS]
     for step in range(1, max_steps + 1):
-        gradient = sum(
-            F.col("posteriors")[k] * ((totals[k] - targets[k]) / size)
-            for k, size in enumerate(sizes)
-            if size
-        )
-        rate = F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(float(max_rate)))
-        if step % _STEPS_PER_WRITE == 0:
-            rows, rate = materialize(rows.withColumn("rate", rate)), F.col("rate")
-        before, totals = totals, _domain_totals(rows, rate, len(domains))
+        slope = sum(F.col("posteriors")[k] * ((totals[k] - targets[k]) / sizes[k]) for k in present)
+        rows = rows.withColumn("slope", F.lit(slope))
+        outcomes = _domain_totals(rows, trials, len(domains))
+        before, totals = totals, min(outcomes, key=loss)
+        rows = rows.withColumn("rate", trials[outcomes.index(totals)]).drop("slope")
         if max(abs(new - old) for new, old in zip(totals, before)) <= tolerance * sum(targets):
             break
+        if step % _STEPS_PER_WRITE == 0:
+            rows = materialize(rows)
     else:
         log.warning("the mixing rates were still moving after %d steps", max_steps)
-    rates = rows.withColumn("rate", F.round(rate, 9))
+    rates = rows.withColumn("rate", F.round("rate", 9))
     return Mixture(rates, dict(zip(domains, targets)), dict(zip(domains, totals)))
 
 
