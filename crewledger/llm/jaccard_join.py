@@ -1,25 +1,25 @@
 """An exact self-join on the Jaccard similarity of word shingles, by parity sketches.
 
-1. One scan fingerprints each shingle set and notes the sketch parts that recur. Of equal sets only
-   the one with the smallest id goes on, so copies are never expanded into pairs.
+1. One scan sketches and fingerprints each shingle set and notes the sketch parts that recur. Of
+   equal sets only the one with the smallest id goes on, so copies are never expanded into pairs.
 2. A second scan emits each set's rarest parts per size band. By the pigeonhole principle two linked
-   sets emit an equal part (see ``parity_sketch``).
-3. The documents that share a part form a bucket, and all buckets with the same smallest id, their
-   hub, merge into one neighbourhood. Every linked pair is now in a common neighbourhood, and no
-   pair has been written out.
-4. Neighbourhoods are cut into blocks of bounded size, in which pairs are filtered by Hamming
-   distance and then verified on their shingles. Blocks of one neighbourhood are compared with each
-   other only for documents that are not yet connected to its largest group.
-
-So a group of near copies costs work in proportion to its size, and nothing is capped. Shingles are
-compared by 64-bit hashes.
+   sets emit an equal part (see ``parity_sketch``), and so lie in a common bucket.
+3. Each document is first tried against the company that it shares most parts with. That finds most
+   links, and merges the documents into classes.
+4. Every bucket that still holds several classes then joins the neighbourhood of its largest class,
+   in which the other classes' members are tried against all. This step makes the result exact.
+
+No candidate pair is ever written out. Documents take *seats* in tiles of bounded size. A tile first
+gets only their sketches and filters by Hamming distance; the texts of those that pass follow, for
+verification. So a group of near copies costs work in proportion to its size, and nothing is capped.
+Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import compress, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -30,9 +30,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from crewledger.llm.batches import look_up, rows_to_batches, text_chunks
+from crewledger.llm.batches import batches_to_rows, look_up, rows_to_batches, text_chunks
 from crewledger.llm.frames import broadcast_if_small, ids_and_texts, most_frequent, uniform
-from crewledger.llm.parity_sketch import Similarity
+from crewledger.llm.parity_sketch import Similarity, folded_sketch
+from crewledger.operators.columns import literal_rows
 from crewledger.operators.components import connected_components
 from crewledger.operators.joins import join_aggregate
 from crewledger.session import materialize, spread
@@ -41,7 +42,9 @@ from crewledger.session import materialize, spread
 COMMON_PARTS = 1_000_000
 BLOCK_SHINGLES = 250_000
 _LEAST_WEIGHT = 128
-_ANCHORS = 8
+# Smaller neighbourhoods are still cut into up to this many blocks of this size, to share them out.
+_SMALL_BLOCKS, _SMALL_BLOCK_SIZE = 32, 96
+_ANCHORS = 6
 
 # The first scan gives a row per document and, with the last two columns, a row per recurring part.
 _PROFILE = pa.schema(
@@ -50,10 +53,14 @@ _PROFILE = pa.schema(
         "row_key": pa.int64(),
         "n_shingles": pa.int64(),
         "set_key": pa.binary(),
+        "sketch": pa.binary(),
         "part": pa.int64(),
         "count": pa.int64(),
     }
 )
+_SEAT = pa.schema(
+    dict.fromkeys(["hub", "tile", "row_key", "doc_id", "class"], pa.int64()) | {"probe": pa.bool_()}
+)
 _LINK = pa.schema(dict.fromkeys(["left_id", "right_id", "n_shared", "n_union"], pa.int64()))
 
 
@@ -66,8 +73,14 @@ def _profile(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Itera
     for chunk in text_chunks(batches):
         sets = list(similarity.shingle_sets(chunk["text"]))
         set_keys = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
-        described = {"n_shingles": [len(shingles) for shingles in sets], "set_key": set_keys}
-        yield _padded({name: chunk[name] for name in ("doc_id", "row_key")} | described, len(sets))
+        described = {
+            "doc_id": chunk["doc_id"],
+            "row_key": chunk["row_key"],
+            "n_shingles": [len(shingles) for shingles in sets],
+            "set_key": set_keys,
+            "sketch": [folded_sketch(shingles).tobytes() for shingles in sets],
+        }
+        yield _padded(described, len(sets))
 
         distinct = filter(len, dict(zip(set_keys, sets)).values())
         keys = [keys for shingles in distinct for _, keys, _ in similarity.sketch_parts(shingles)]
@@ -99,17 +112,37 @@ def _postings(
             yield pa.record_batch({"doc_id": doc_ids, "part": parts, "salt": salt})
 
 
+def _tiles(seats: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Gather sorted seats, each followed by what was fetched for it. A repeated row counts once."""
+    distinct = (next(repeats) for _, repeats in groupby(seats, lambda seat: seat[: len(_SEAT)]))
+    return (list(tile) for _, tile in groupby(distinct, itemgetter(0, 1)))
+
+
+def _filter_tiles(
+    batches: Iterable[pa.RecordBatch], similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
+    def promising_seats() -> Iterator[tuple]:
+        for tile in _tiles(batches_to_rows(batches)):
+            *_, classes, probes, sizes, packed = zip(*tile)
+            sketches = [np.frombuffer(sketch, "<u8") for sketch in packed]
+            passed, classes = np.zeros(len(tile), bool), np.array(classes)
+            for left, others in similarity.candidates(sizes, sketches, classes, sum(probes)):
+                passed[left] = passed[others] = True
+            yield from (seat[: len(_SEAT)] for seat in compress(tile, passed))
+
+    return rows_to_batches(promising_seats(), _SEAT)
+
+
 def _verify_tiles(
     batches: Iterable[pa.RecordBatch], similarity: Similarity, merge: bool
 ) -> Iterator[pa.RecordBatch]:
     def seats() -> Iterator[tuple]:
         for chunk in text_chunks(batches):
-            described = chunk.select(["hub", "tile", "row_key", "doc_id", "class", "probe"])
-            yield from zip(*described.to_pydict().values(), similarity.shingle_sets(chunk["text"]))
+            described = chunk.select(_SEAT.names).to_pydict()
+            yield from zip(*described.values(), similarity.shingle_sets(chunk["text"]))
 
     def links() -> Iterator[tuple]:
-        distinct = (next(repeats) for _, repeats in groupby(seats(), lambda seat: seat[:-1]))
-        for _, tile in groupby(distinct, itemgetter(0, 1)):
+        for tile in _tiles(seats()):
             *_, ids, classes, probes, sets = zip(*tile)
             found = similarity.verified_links(sets, np.array(classes), sum(probes), merge)
             for left, right, *sizes in found:
@@ -132,6 +165,25 @@ def _each_of(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
+def _by_tile(seats: DataFrame) -> DataFrame:
+    order = ["hub", "tile", F.desc("probe"), "doc_id", "row_key"]
+    return spread(seats, "hub", "tile").sortWithinPartitions(*order)
+
+
+def _classes(links: DataFrame) -> DataFrame:
+    """Each linked ``doc_id``, with the smallest id of its ``class`` and the ``class_size``."""
+    labels = connected_components(links, "left_id", "right_id").toDF("doc_id", "label")
+    sizes = labels.groupBy("label").agg(
+        F.min("doc_id").alias("class"), F.count("*").alias("class_size")
+    )
+    return materialize(join_aggregate(labels, sizes, ["label"]).drop("label"))
+
+
+def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    joined = rows.join(broadcast_if_small(classes), "doc_id", "left")
+    return joined.withColumn("class", F.coalesce("class", "doc_id")).fillna(1, "class_size")
+
+
 class _Join:
     """The written tables of one run, shared by its steps."""
 
@@ -153,11 +205,12 @@ class _Join:
 
     def links(self) -> DataFrame:
         """Verified links, some perhaps twice, that connect all that is linked."""
-        members = self._blocks(self._neighbourhoods())
-        links = self._verify(self._within_blocks(members))
-        divided = members.where(F.col("blocks") > 1)
-        if not divided.isEmpty():
-            links = links.union(self._verify(self._across_blocks(divided, links)))
+        buckets = self._buckets()
+        links = literal_rows(buckets.sparkSession, [], from_arrow_schema(_LINK))
+        if self._merge:
+            links = self._verify(self._likeliest_seats(buckets))
+        classed = _with_classes(buckets, _classes(links))
+        links = links.union(self._verify(self._remaining_seats(classed)))
         return links.union(self._copies.select("first_id", "doc_id", "n_shingles", "n_shingles"))
 
     def _common_parts(self) -> Broadcast:
@@ -166,73 +219,81 @@ class _Join:
         levels = np.log2(common["count"].to_numpy()).astype(np.uint8)
         return counts.sparkSession.sparkContext.broadcast((common["part"].to_numpy(), levels))
 
-    def _neighbourhoods(self) -> DataFrame:
+    def _buckets(self) -> DataFrame:
+        """The ``part`` and ``doc_id`` of every emitted part that may be in several documents."""
         emit = partial(_postings, similarity=self._similarity, common_parts=self._common_parts())
         postings = self._texts.mapInArrow(emit, "doc_id bigint, part bigint, salt bigint")
         # Nearly all parts are unique. Common ones need no count, and their salt scatters them.
-        shared = materialize(
+        return materialize(
             postings.withColumn("holders", F.count("*").over(Window.partitionBy("part", "salt")))
             .where((F.col("holders") > 1) | F.col("salt").isNotNull())
             .select("part", "doc_id")
         )
-        hubs = _first_of_several(shared, "part", "hub")
-        return join_aggregate(shared, hubs, ["part"]).select("hub", "doc_id").distinct()
 
-    def _blocks(self, members: DataFrame) -> DataFrame:
-        """Add each neighbourhood's ``size`` and its number of ``blocks``."""
+    def _in_blocks(self, members: DataFrame) -> DataFrame:
+        """Add each neighbourhood's ``size``, its number of ``blocks``, and that for its probes."""
         weight = F.greatest(F.max("n_shingles"), F.lit(_LEAST_WEIGHT)).alias("weight")
         weighed = materialize(members.join(self.documents.groupBy("doc_id").agg(weight), "doc_id"))
-        blocks = F.least(F.ceil(F.sum("weight") / self._block_shingles), F.count("*") - 1)
-        shapes = weighed.groupBy("hub").agg(F.count("*").alias("size"), blocks.alias("blocks"))
-        return materialize(join_aggregate(weighed.drop("weight"), shapes, ["hub"]))
+        size = F.count("*")
+        to_fit = F.least(F.ceil(F.sum("weight") / self._block_shingles), size - 1)
+        blocks = F.greatest(to_fit, F.least(F.ceil(size / _SMALL_BLOCK_SIZE), F.lit(_SMALL_BLOCKS)))
+        shapes = weighed.groupBy("hub").agg(
+            size.alias("size"),
+            blocks.alias("blocks"),
+            F.ceil(blocks * F.count_if("probe") / size).alias("probe_blocks"),
+        )
+        return join_aggregate(weighed, shapes, ["hub"])
 
-    def _within_blocks(self, members: DataFrame) -> DataFrame:
-        """Seat each member in its block, and a few in all, which ties a group's blocks together."""
-        is_anchor = uniform("doc_id", "hub") * F.col("size") < _ANCHORS
-        everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-        tiles = F.when(is_anchor, everywhere).otherwise(F.array(_one_of("blocks")))
-        seated = members.withColumn("tile", F.explode(tiles))
-        return seated.withColumns({"class": F.col("doc_id"), "probe": F.lit(True)})
+    def _likeliest_seats(self, buckets: DataFrame) -> DataFrame:
+        """Seat each document with the one that is first in most of its buckets, its hub.
 
-    def _across_blocks(self, members: DataFrame, links: DataFrame) -> DataFrame:
-        """Seat the members outside each neighbourhood's largest class with every block of it."""
-        label = F.col("doc_id")
-        if self._merge:
-            known = connected_components(links, "left_id", "right_id").toDF("doc_id", "label")
-            members, label = members.join(known, "doc_id", "left"), F.coalesce("label", "doc_id")
-        members = materialize(members.withColumn("class", label))
-        largest = (
-            members.groupBy("hub", "class")
+        A few members sit in all blocks of their neighbourhood, and so tie the blocks together.
+        """
+        chosen = (
+            join_aggregate(buckets, _first_of_several(buckets, "part", "hub"), ["part"])
+            .where(F.col("hub") != F.col("doc_id"))
+            .groupBy("doc_id", "hub")
             .count()
-            .groupBy("hub")
-            .agg(F.max(F.struct("count", "class")).alias("largest"))
-        )
-        stray_share = 1 - F.col("largest.count") / F.col("size")
-        unsettled = (
-            join_aggregate(members, largest, ["hub"])
-            .withColumn("stray_blocks", F.ceil(F.col("blocks") * stray_share))
-            .where(F.col("stray_blocks") > 0)
+            .groupBy("doc_id")
+            .agg(F.min_by("hub", F.struct(-F.col("count"), "hub")).alias("hub"))
         )
-
-        def seats(rows: DataFrame, stray_block: Column, block: Column, probe: bool) -> DataFrame:
-            placed = rows.withColumn("stray_block", stray_block).withColumn("block", block)
-            tile = F.col("stray_block") * F.col("blocks") + F.col("block")
+        members = chosen.withColumn("doc_id", F.explode(F.array("doc_id", "hub"))).distinct()
+        members = members.withColumns({"class": F.col("doc_id"), "probe": F.lit(True)})
+        is_anchor = uniform("doc_id", "hub") * F.col("size") < _ANCHORS
+        everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+        tiles = F.when(is_anchor, everywhere).otherwise(F.array(_one_of("blocks")))
+        return self._in_blocks(members).withColumn("tile", F.explode(tiles))
+
+    def _remaining_seats(self, buckets: DataFrame) -> DataFrame:
+        """Seat any two documents of one bucket and different classes in some common tile."""
+        largest = F.max_by("class", F.struct("class_size", "class")).alias("hub")
+        mixed = (F.min("class") < F.max("class")).alias("mixed")
+        hubs = buckets.groupBy("part").agg(largest, mixed).where("mixed").drop("mixed")
+        members = join_aggregate(buckets, hubs, ["part"]).select("hub", "doc_id", "class")
+        is_stray = F.col("class") != F.col("hub")
+        members = self._in_blocks(members.distinct().withColumn("probe", is_stray))
+
+        def seats(rows: DataFrame, probe_block: Column, block: Column, probe: bool) -> DataFrame:
+            placed = rows.withColumn("probe_block", probe_block).withColumn("block", block)
+            tile = F.col("probe_block") * F.col("blocks") + F.col("block")
             return placed.withColumns({"tile": tile, "probe": F.lit(probe)})
 
-        strays = unsettled.where(F.col("class") != F.col("largest.class"))
-        return seats(strays, _one_of("stray_blocks"), _each_of("blocks"), probe=True).union(
-            seats(unsettled, _each_of("stray_blocks"), _one_of("blocks"), probe=False)
-        )
+        probes = seats(members.where("probe"), _one_of("probe_blocks"), _each_of("blocks"), True)
+        targets = seats(members, _each_of("probe_blocks"), _one_of("blocks"), False)
+        places = probes.union(targets).groupBy("hub", "tile", "doc_id", "class")
+        return places.agg(F.max("probe").alias("probe"))
 
     def _verify(self, seats: DataFrame) -> DataFrame:
         seats = materialize(seats.select("hub", "tile", "doc_id", "class", "probe"))
-        verify = partial(_verify_tiles, similarity=self._similarity, merge=self._merge)
-        return materialize(
-            self._texts.join(broadcast_if_small(seats), "doc_id")
-            .transform(spread, "hub", "tile")
-            .sortWithinPartitions("hub", "tile", F.desc("probe"), "doc_id", "row_key")
-            .mapInArrow(verify, from_arrow_schema(_LINK))
+        sketches = self.documents.join(broadcast_if_small(seats), "doc_id")
+        seats = materialize(
+            _by_tile(sketches.select(*_SEAT.names, "n_shingles", "sketch")).mapInArrow(
+                partial(_filter_tiles, similarity=self._similarity), from_arrow_schema(_SEAT)
+            )
         )
+        texts = self._texts.drop("doc_id").join(broadcast_if_small(seats), "row_key")
+        verify = partial(_verify_tiles, similarity=self._similarity, merge=self._merge)
+        return materialize(_by_tile(texts).mapInArrow(verify, from_arrow_schema(_LINK)))
 
 
 def jaccard_links(
@@ -260,11 +321,9 @@ def jaccard_components(
     repeated rows stay repeated. An empty table gives an empty result. Other columns are ignored.
     """
     join = _Join(docs, similarity, block_shingles, merge=True)
-    labels = connected_components(join.links(), "left_id", "right_id").toDF("doc_id", "label")
-    groups = labels.groupBy("label").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-    return join.documents.join(join_aggregate(labels, groups, ["label"]), "doc_id", "left").select(
+    return _with_classes(join.documents, _classes(join.links())).select(
         "doc_id",
         "n_shingles",
-        F.coalesce("first", "doc_id").alias("component_id"),
-        F.coalesce("size", F.lit(1)).alias("component_size"),
+        F.col("class").alias("component_id"),
+        F.col("class_size").alias("component_size"),
     )

@@ -22,7 +22,8 @@ from crewledger.llm.batches import hash_strings, scramble, split_words
 # Size bands end at 128, 512, 2048, ... shingles, and a band has as many parts as its largest set.
 _FIRST_BAND_BITS = 7
 _BITS_PER_BAND = 2
-_FOLDED_BITS_PER_SHINGLE = 8
+# Folded sketches have a power of two of words, with at least this many bits for each shingle.
+_FOLDED_BITS_PER_SHINGLE = 3
 
 
 def _window_hashes(words: np.ndarray, width: int) -> np.ndarray:
@@ -49,15 +50,19 @@ def _part_keys(shingles: np.ndarray, band_bits: int) -> np.ndarray:
     return (np.bitwise_xor.reduceat(shingles, starts) + np.uint64(band_bits)).view(np.int64)
 
 
-def folded_sketches(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """One row of 64-bit words per set, all of the width that suits the largest."""
-    sizes = [len(shingles) for shingles in sets]
-    words = 1 + max(sizes) * _FOLDED_BITS_PER_SHINGLE // 64
-    bits = (np.concatenate(sets) % np.uint64(64 * words)).astype(np.int64)
-    sketches = np.zeros(len(sets) * words, np.uint64)
-    places = np.repeat(np.arange(len(sets)) * words, sizes) + (bits >> 6)
-    np.bitwise_xor.at(sketches, places, np.uint64(1) << (bits & 63).astype(np.uint64))
-    return sketches.reshape(len(sets), words)
+def folded_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A set's sketch as a few 64-bit words."""
+    words = 1 << (len(shingles) * _FOLDED_BITS_PER_SHINGLE // 64).bit_length()
+    flips = np.bincount(shingles.view(np.int64) & (64 * words - 1), minlength=64 * words)
+    return np.packbits(flips.astype(np.uint8) & 1, bitorder="little").view("<u8")
+
+
+def hamming_distances(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The distance to each row of ``others``, after folding the wider side to the narrower."""
+    words = min(len(sketch), others.shape[1])
+    own = np.bitwise_xor.reduce(sketch.reshape(-1, words))
+    folded = np.bitwise_xor.reduce(others.reshape(len(others), -1, words), axis=1)
+    return np.bitwise_count(folded ^ own).sum(1, np.int64)
 
 
 @dataclass(frozen=True)
@@ -112,25 +117,37 @@ class Similarity:
             if len(keys) <= may_differ:
                 yield np.array([band]), np.array([True])
 
+    def candidates(
+        self, sizes: Sequence[int], sketches: Sequence[np.ndarray], classes: np.ndarray, probes: int
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each of the first ``probes`` sets, with later ones of other classes that may link."""
+        sizes, widths = np.array(sizes), np.array([len(sketch) for sketch in sketches])
+        by_width = [np.flatnonzero(widths == width) for width in set(widths.tolist())]
+        stacks = [np.array([sketches[position] for position in some]) for some in by_width]
+        for left in range(min(probes, len(sizes) - 1)):
+            allowed = self.allowed_difference(sizes + sizes[left])
+            eligible = (classes != classes[left]) & (abs(sizes - sizes[left]) <= allowed)
+            eligible[:left] = False
+            for positions, stack in zip(by_width, stacks):
+                if (chosen := eligible[positions]).any():
+                    others = positions[chosen]
+                    close = hamming_distances(sketches[left], stack[chosen]) <= allowed[others]
+                    if close.any():
+                        yield left, others[close]
+
     def verified_links(
         self, sets: Sequence[np.ndarray], classes: np.ndarray, probes: int, merge: bool
     ) -> Iterator[tuple[int, int, int, int]]:
-        """Links from the first ``probes`` sets to later ones: positions, intersection and union.
+        """The :meth:`candidates` that do link: both positions, their intersection and their union.
 
-        Sets of equal ``classes`` are not compared. With ``merge`` each link unites two classes,
-        so that a group of n near copies costs n - 1 verifications.
+        With ``merge`` each link unites two classes, so n near copies cost n - 1 verifications.
         """
-        sizes, sketches = np.array([len(shingles) for shingles in sets]), folded_sketches(sets)
-        for left in range(min(probes, len(sets) - 1)):
-            others = left + 1 + np.flatnonzero(classes[left + 1 :] != classes[left])
-            hamming = np.bitwise_count(sketches[others] ^ sketches[left]).sum(1, np.int64)
-            at_least = np.maximum(hamming, abs(sizes[others] - sizes[left]))
-            for right in others[at_least <= self.allowed_difference(sizes[others] + sizes[left])]:
-                if classes[left] == classes[right]:
-                    continue
+        sizes, sketches = list(map(len, sets)), list(map(folded_sketch, sets))
+        for left, others in self.candidates(sizes, sketches, classes, probes):
+            for right in (other for other in others.tolist() if classes[other] != classes[left]):
                 shared = len(np.intersect1d(sets[left], sets[right], assume_unique=True))
-                union = int(sizes[left] + sizes[right]) - shared
+                union = sizes[left] + sizes[right] - shared
                 if 100 * shared >= self.percent * union:
                     if merge:
                         classes[classes == classes[right]] = classes[left]
-                    yield left, int(right), shared, union
+                    yield left, right, shared, union
