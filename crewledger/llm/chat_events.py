@@ -1,7 +1,7 @@
 """Rebuilding conversations from a log of chat events.
 
-A log has ``conv_id``, ``message_no`` (the message's place in its conversation), ``seq`` (the order of
-events), ``kind``, ``role`` and ``text``. The kinds are:
+A log has ``conv_id``, ``message_no`` (the message's place in its conversation), ``seq`` (the order
+of events), ``kind``, ``role`` and ``text``. The kinds are:
 
 ``message``     posts a message, whole or as the start of a stream
 ``delta``       appends streamed text to it
@@ -63,7 +63,8 @@ def format_conversations(events: DataFrame, messages_per_part: int = 256) -> Dat
     ``EVENT_KINDS``, then of role and text. A null ``seq`` or ``message_no`` comes last, and null
     ``conv_id`` is a conversation like any other. A null text is empty. A message has the last role
     that its events name, or the empty one. Events of null or unknown kind change nothing. An empty
-    log, like a conversation whose messages are all deleted, gives no row. Other columns are ignored.
+    log, like a conversation whose messages are all deleted, gives no row. Other columns are
+    ignored.
     """
     number = F.col("message_no").cast("long")
     known = events.where(F.col("kind").isin(*EVENT_KINDS)).select(

@@ -1,8 +1,9 @@
 r"""The chat template, and reading it back.
 
 Each turn is written as ``### Role: text</turn>`` and a line break. Inside a text, a backslash goes
-before every backslash, before every ``#`` that follows another, and before the slash of ``</turn>``.
-No text can then hold a marker, and dropping each escaping backslash restores it exactly.
+before every backslash, before every ``#`` that follows another, and before the slash of
+``</turn>``. No text can then hold a marker, and dropping each escaping backslash restores it
+exactly.
 """
 
 from __future__ import annotations

@@ -52,7 +52,7 @@ class DomainClassifier:
     other_word_weights: list[float]
 
     def memberships(self, docs: DataFrame) -> DataFrame:
-        """Per distinct id and text: ``row_key``, ``doc_id``, ``n_rows``, ``n_tokens``, ``posteriors``.
+        """Each distinct id and text with its ``n_rows``, ``n_tokens`` and ``posteriors``.
 
         Tokens are the runs between white space, and ``posteriors`` follows ``domains``. A text that
         is null or has no words gets the priors. Words are summed up inside the scan, so only

@@ -38,7 +38,7 @@ def uniform(*keys: Column | str) -> Column:
 
 
 def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
-    """At most ``size`` rows, and about that many, drawn from the whole table by hash of ``keys``."""
+    """About ``size`` rows and never more, drawn from the whole table by a hash of ``keys``."""
     lot = uniform(F.lit("sample"), *keys)
     return rows.where(lot * rows.count() < size).orderBy(lot).limit(size)
 

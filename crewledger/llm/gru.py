@@ -2,8 +2,8 @@
 
 P(symbol | history) = P(class | state) * P(symbol | class, state), where a class is a run of
 ``class_size`` consecutive symbols (Cho et al., 2014; Mikolov et al., 2011). Many documents advance
-side by side in lanes, a window of steps at a time. The state is carried from window to window and is
-cleared only by the end symbol; gradients stop at the start of each window.
+side by side in lanes, a window of steps at a time. The state is carried from window to window and
+is cleared only by the end symbol; gradients stop at the start of each window.
 
 Arrays are laid out as (feature, step, lane), so that every NumPy call runs over long rows.
 """
@@ -26,7 +26,7 @@ _LEAST_UPDATES = 150
 
 
 class Weights(NamedTuple):
-    """The parameters, or their gradients. The input and output matrices end in a column of biases."""
+    """The parameters, or their gradients. Input and output matrices end in a column of biases."""
 
     embedding: np.ndarray
     input_gates: np.ndarray

@@ -51,7 +51,7 @@ def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int
     lengths = sorted(histogram)
     before = offsets_of([histogram[length] for length in lengths])
     n_buckets = min(n_buckets, len(lengths))
-    # padded[b, j]: the fewest tokens, padding included, that hold the j shortest lengths in b buckets.
+    # padded[b, j]: the fewest padded tokens that hold the j shortest lengths in b buckets.
     padded = np.full((n_buckets + 1, len(lengths) + 1), np.iinfo(np.int64).max // 2)
     padded[0, 0] = 0
     last_start = np.zeros_like(padded)

@@ -1,14 +1,15 @@
-"""Exact top-k search by inner product over a pivot-distance index (Jagadish et al., iDistance, 2005).
+"""Exact top-k search by inner product over a pivot-distance index.
 
-Every vector is keyed by its nearest pivot and its distance from it, and the table is range-partitioned
-and sorted by that key. A *cell* is one pivot's share of one partition, so a crowded pivot spans many
-tasks; cells are stored as *pages*, and pages are searched in *annuli* of neighbouring distances.
+Every vector is keyed by its nearest pivot and its distance from it, and the table is
+range-partitioned and sorted by that key (Jagadish et al., "iDistance", 2005). A *cell* is one
+pivot's share of one partition, so a crowded pivot spans many tasks; cells are stored as *pages*,
+and pages are searched in *annuli* of neighbouring distances.
 
 By the triangle inequality, no vector of an annulus is nearer to a query than the annulus itself is,
 and 2 q.x = |q|^2 + |x|^2 - |q - x|^2 turns that into a bound on the score. Each query searches the
-cell that it lies in, and then only the cells whose bound reaches its k-th score so far. Within a page
-annuli are taken best first, and the search stops when no bound reaches that score. The pivots come
-from a bounded sample, and decide only how much is skipped.
+cell that it lies in, and then only the cells whose bound reaches its k-th score so far. Within a
+page annuli are taken best first, and the search stops when no bound reaches that score. The pivots
+come from a bounded sample, and decide only how much is skipped.
 """
 
 from __future__ import annotations
@@ -165,7 +166,8 @@ def build_pivot_index(vectors: DataFrame, max_pivots: int = 1024) -> PivotIndex:
     """Index every row of ``vec_id`` and an integer ``vector``, with one shuffle.
 
     The pivots are fitted on at most 32 * ``max_pivots`` sampled rows. Rows with a null id, vector
-    or component take no part. Shorter vectors count as padded with zeros. Other columns are ignored.
+    or component take no part. Shorter vectors count as padded with zeros. Other columns are
+    ignored.
     """
     vectors = _usable(vectors)
     count, longest = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
@@ -191,7 +193,9 @@ def build_pivot_index(vectors: DataFrame, max_pivots: int = 1024) -> PivotIndex:
     return PivotIndex(pages, pages.sparkSession.sparkContext.broadcast(directory))
 
 
-def _find_homes(batches: Iterable[pa.RecordBatch], directory: Broadcast) -> Iterator[pa.RecordBatch]:
+def _find_homes(
+    batches: Iterable[pa.RecordBatch], directory: Broadcast
+) -> Iterator[pa.RecordBatch]:
     pivots, cells, rings = directory.value
     for block, queries in _blocks(batches, pivots.shape[1]):
         distances, homes = _distances(queries, pivots), np.full(len(queries), -1)

@@ -75,7 +75,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's certain secrets by kind, and list them with the parts linked to them."""
+    """Count each document's certain secrets by kind, and list them with all linked parts."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("findings", lambda span: span["kind"].isin(*kinds))

@@ -62,6 +62,7 @@ def _any_case(pattern: str) -> re.Pattern:
 
 
 _IS = r"""["']? *[:=] *["']?"""
+_ANY_VALUE = r"""[^\s"';,]{4,}"""
 
 DETECTORS = (
     Detector(
@@ -93,7 +94,7 @@ DETECTORS = (
         "passphrase",
         SECRET,
         strong=False,
-        pattern=_any_case(rf"""(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|key){_IS}([^\s"';,]{{4,}})"""),
+        pattern=_any_case(rf"(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|key){_IS}({_ANY_VALUE})"),
         group=1,
         hints=("pass", "pwd", "key"),
     ),

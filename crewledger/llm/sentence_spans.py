@@ -4,8 +4,8 @@ Every run of a few consecutive sentences is hashed, the hashes of the whole corp
 each sentence under a span that already occurred is removed (Raffel et al., 2020, section 2.2).
 
 A span's first document is found by an aggregate, so a span that a third of the corpus shares is
-combined in each task before the shuffle; adaptive execution splits it in the join back. Spans travel
-as 64-bit hashes, and the texts are shuffled once, to meet the list of spans that they lose.
+combined in each task before the shuffle; adaptive execution splits it in the join back. Spans
+travel as 64-bit hashes, and the texts are shuffled once, to meet the list of spans that they lose.
 """
 
 from __future__ import annotations
@@ -34,6 +34,10 @@ def split_sentences(text: str) -> list[str]:
     return [text[start:end] for start, end in pairwise([0, *ends, len(text)]) if start < end]
 
 
+def _signed_hash(sentences: list[str]) -> int:
+    return xxhash.xxh3_64_intdigest(" ".join(sentences).encode()) - (1 << 63)
+
+
 @dataclass(frozen=True)
 class SpanShape:
     """A span is ``sentences`` consecutive sentences, with two corrections for their length.
@@ -64,10 +68,7 @@ class SpanShape:
         backward = enumerate(self._stops(lengths[::-1]).tolist())
         runs = {(start, stop) for start, stop in forward if stop <= count}
         runs |= {(count - stop, count - start) for start, stop in backward if stop <= count}
-        return [
-            (start, stop, xxhash.xxh3_64_intdigest(" ".join(plain[start:stop]).encode()) - (1 << 63))
-            for start, stop in sorted(runs)
-        ]
+        return [(start, stop, _signed_hash(plain[start:stop])) for start, stop in sorted(runs)]
 
 
 def _repeated_spans(docs: DataFrame, shape: SpanShape) -> DataFrame:

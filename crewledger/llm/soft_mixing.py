@@ -1,10 +1,10 @@
 """Mixing a corpus to target weights when documents belong to domains only in part.
 
-A document with n tokens, posteriors p and sampling rate r is expected to give r * n * p[k] tokens to
-domain k. The rates minimise the squared distance of these totals from their targets, each square
-divided by the domain's size, subject to 0 <= r <= ``max_rate``. They are found by projected gradient
-descent. Measured per token, the gradient has Lipschitz constant 1, so a step of length 1 always
-helps; longer ones are tried in the same pass, and the best is taken.
+A document with n tokens, posteriors p and sampling rate r is expected to give r * n * p[k] tokens
+to domain k. The rates minimise the squared distance of these totals from their targets, each square
+divided by the domain's size, subject to 0 <= r <= ``max_rate``. They are found by projected
+gradient descent. Measured per token, the gradient has Lipschitz constant 1, so a step of length 1
+always helps; longer ones are tried in the same pass, and the best is taken.
 
 A step is one aggregate over a narrow table, and only a few numbers per domain reach the session.
 Domains are summed up in each task first, so a large one skews nothing. No Python runs in tasks.

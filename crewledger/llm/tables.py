@@ -19,7 +19,7 @@ def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame
 
 
 def read_domain_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Each label's ``doc_id`` and ``domain``: toxic, low_quality, clean, or null if it can't say."""
+    """Each label's ``doc_id`` and ``domain``: toxic, low_quality, clean, or null if unclear."""
     toxic, quality = F.col("toxic"), F.col("quality")
     domain = (
         F.when(toxic == 1, "toxic")
