@@ -23,6 +23,9 @@ UNKNOWN_DOMAIN = "unknown"
 _PRIOR_OCCURRENCES = 2.0
 # Half the G statistic that a word needs; chance reaches it about once in 3,000 with three domains.
 _LEAST_EVIDENCE = 8.0
+# Examples that agree in this many of their smallest word hashes are near copies and count once, or
+# all words of one much-copied text would seem to tell its domain.
+_FINGERPRINT_HASHES = 4
 
 
 def row_key() -> Column:
@@ -100,12 +103,17 @@ def fit_domain_classifier(
     sample = materialize(bounded_sample(usable, sample_size, "doc_id", "domain"))
     sizes = dict(sorted(sample.groupBy("domain").count().collect())) or {UNKNOWN_DOMAIN: 1}
 
-    words = texts.join(F.broadcast(sample), "doc_id").select(
-        "domain", F.explode(F.array_distinct(_words())).alias("word")
+    hashes = F.array_sort(F.array_distinct(F.transform(_words(), lambda word: F.xxhash64(word))))
+    words = (
+        texts.join(F.broadcast(sample), "doc_id")
+        .select("domain", hashes.alias("features"))
+        .groupBy("domain", F.slice("features", 1, _FINGERPRINT_HASHES))
+        .agg(F.min("features").alias("features"))
+        .select("domain", F.explode("features").alias("feature"))
     )
     counts = [F.col(f"count_{k}") for k in range(len(sizes))]
     table = materialize(
-        words.groupBy(F.xxhash64("word").alias("feature")).agg(
+        words.groupBy("feature").agg(
             *(F.count_if(F.col("domain") == d).alias(f"count_{k}") for k, d in enumerate(sizes))
         )
     )

@@ -11,7 +11,7 @@ from crewledger.llm import queries
 from crewledger.llm.domain_classifier import UNKNOWN_DOMAIN, fit_domain_classifier
 from crewledger.llm.soft_mixing import draw_mixture, fit_mixture, fit_rates
 from crewledger.llm.tables import read_corpus_table, read_domain_labels
-from tests.llm.support import table, with_clashing_columns
+from tests.llm.support import prose, table, with_clashing_columns
 from tests.support.frames import assert_same_rows, rows
 
 LABELS = "doc_id bigint, domain string"
@@ -32,6 +32,17 @@ def test_held_out_domains_are_recognised_without_python(spark, corpus_dir, capsy
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
 
 
+def test_a_much_copied_example_does_not_claim_its_words_for_its_domain(spark):
+    rng, copied = random.Random(1), prose("copied", 30)
+    texts = [" ".join([prose(n, 3), *rng.sample(copied.split(), 12)]) for n in range(100)]
+    texts += [f"{copied} {n}" for n in range(400)]
+    labels = [(n, "plain" if n < 100 else "copied") for n in range(500)]
+
+    classifier = fit_domain_classifier(table(spark, enumerate(texts)), table(spark, labels, LABELS))
+
+    assert classifier.weights.isEmpty()
+
+
 def test_the_sample_is_mixed_to_its_weights(spark, corpus_dir, corpus_texts):
     result = queries.domain_mixing(spark, corpus_dir).toPandas()
 
