@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from math import ceil
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -14,14 +14,12 @@ from crewledger.functions.durations import as_hours, seconds_between
 from crewledger.plans.timesheets.validation import on_roster
 from crewledger.plans.warehouse.views import Views
 from crewledger.schemas import LEAVE_PROJECT_ID
-from crewledger.session import checkpoint
+from crewledger.session import checkpoint, run_together
 
 FEATURES = ("daily_hours", "start_hour", "remote_share")
 
-_POINTS_PER_TASK = 500_000
-_STARTS = 5
-# A start that leaves no more than this share of the variance unexplained ends the search.
-_GOOD_ENOUGH = 0.35
+# A fit has converged when no centre moves further than this many standard deviations.
+_TOLERANCE = 1e-3
 
 
 def work_habits(views: Views) -> DataFrame:
@@ -45,25 +43,37 @@ def work_habits(views: Views) -> DataFrame:
     return on_roster(habits, views.people)
 
 
-def _best_fit(points: DataFrame, k: int, total_variance: float) -> KMeansModel:
-    fits = []
-    for seed in range(_STARTS):
-        model = KMeans(k=k, seed=seed, initSteps=k, maxIter=100, tol=1e-3).fit(points)
-        used = sum(size > 0 for size in model.summary.clusterSizes)
-        fits.append((-used, model.summary.trainingCost, seed, model))
-        if used == k and model.summary.trainingCost <= _GOOD_ENOUGH * total_variance:
-            break
-    return min(fits)[-1]
+def _best_fit(points: DataFrame, k: int, starts: int, max_iterations: int) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
+        search = KMeans(k=k, seed=seed, initSteps=k, maxIter=max_iterations, tol=_TOLERANCE)
+        return search.fit(points)
 
+    def merit(model: KMeansModel) -> tuple[int, float]:
+        return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
 
-def cluster_habits(habits: DataFrame, k: int = 4) -> DataFrame:
-    """Add ``cluster``, from 0, after scaling each feature to mean 0 and variance 1."""
-    habits = checkpoint(habits)
-    count = habits.count()
-    # Seeding samples each partition, so a fixed layout makes the grouping repeatable.
-    tasks = max(2, ceil(count / _POINTS_PER_TASK))
-    laid_out = habits.repartition(tasks, "employee_id").sortWithinPartitions("employee_id")
-    habits = checkpoint(laid_out)
+    fits = run_together(points.sparkSession, {str(n): partial(fit, n) for n in range(starts)})
+    converged = [model for model in fits.values() if model.summary.numIter < max_iterations]
+    if not converged:
+        raise RuntimeError(f"none of {starts} starts converged within {max_iterations} iterations")
+    return max(converged, key=merit)
+
+
+def cluster_habits(
+    habits: DataFrame,
+    k: int = 4,
+    starts: int = 5,
+    max_iterations: int = 300,
+    tasks: int | None = None,
+) -> DataFrame:
+    """Add ``cluster``, from 0, after scaling each feature to mean 0 and variance 1.
+
+    All ``starts`` are run, and the tightest of those that converge is taken. Clusters are numbered
+    by their centres. Seeding samples each of the ``tasks``, by default one for every core, so their
+    number is all that the grouping depends on besides the rows.
+    """
+    tasks = tasks or habits.sparkSession.sparkContext.defaultParallelism
+    laid_out = habits.repartition(tasks, F.xxhash64("employee_id"))
+    habits = checkpoint(laid_out.sortWithinPartitions("employee_id"))
     moments = habits.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
     scaled = [
         (F.col(name) - mean) / deviation
@@ -73,5 +83,7 @@ def cluster_habits(habits: DataFrame, k: int = 4) -> DataFrame:
     if not scaled:
         return habits.withColumn("cluster", F.lit(0))
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = _best_fit(points, k, total_variance=count * len(scaled))
-    return model.transform(points).select(*habits.columns, F.col("prediction").alias("cluster"))
+    model = _best_fit(points, k, starts, max_iterations)
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    number = F.lit([sorted(centres).index(centre) for centre in centres])[F.col("prediction")]
+    return model.transform(points).select(*habits.columns, number.alias("cluster"))
