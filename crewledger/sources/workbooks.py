@@ -7,7 +7,8 @@ import posixpath
 import re
 import sys
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from datetime import datetime, timedelta
 from functools import partial, reduce
 from xml.etree import ElementTree
 
@@ -15,8 +16,14 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from crewledger.functions.parsing import CENTURY_PIVOT
+
 _GRID_SCHEMA = "file_name string, grid array<array<string>>, error string"
 
+# The built-in number formats that show a date, and the days from which the two date systems count.
+_DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
+_EPOCH, _EPOCH_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
+
 
 def _text(element: ElementTree.Element) -> str:
     runs = element.findall("{*}t") + element.findall("{*}r/{*}t")
@@ -28,17 +35,47 @@ def _column_number(address: str) -> int:
     return reduce(lambda number, letter: number * 26 + ord(letter) - ord("A") + 1, letters, 0)
 
 
-def _row_cells(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
+def _date_styles(styles: ElementTree.Element) -> set[str]:
+    """The numbers of the cell styles that show a date."""
+    formats = set(_DATE_FORMAT_IDS)
+    for custom in styles.findall("{*}numFmts/{*}numFmt"):
+        codes = re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", custom.get("formatCode", ""))
+        if re.search("[dy]", codes, re.IGNORECASE):
+            formats.add(custom.get("numFmtId"))
+    cell_styles = enumerate(styles.findall("{*}cellXfs/{*}xf"))
+    return {str(number) for number, style in cell_styles if style.get("numFmtId") in formats}
+
+
+def _as_report_time(time: datetime) -> str:
+    """Write a time as text reports do. A year that two digits can't tell keeps all four."""
+    year = f"{time:%y}" if 0 <= time.year - 1900 - CENTURY_PIVOT < 100 else time.year
+    clock = f"{(time.hour - 1) % 12 + 1}:{time:%M:%S} {'AM' if time.hour < 12 else 'PM'}"
+    return f"{time.month}/{time.day}/{year}, {clock}"
+
+
+def _cell_text(
+    cell: ElementTree.Element, shared: list[str], date_styles: set[str], epoch: datetime
+) -> str | None:
+    inline, value, kind = cell.find("{*}is"), cell.findtext("{*}v"), cell.get("t", "n")
+    if inline is not None:
+        return _text(inline)
+    if value and kind == "s":
+        return shared[int(value)]
+    if value and kind == "d":
+        return _as_report_time(datetime.fromisoformat(value.removesuffix("Z")))
+    if value and kind == "n" and cell.get("s", "0") in date_styles:
+        return _as_report_time(epoch + timedelta(seconds=round(float(value) * 86400)))
+    return value
+
+
+def _row_cells(
+    row: ElementTree.Element, read: Callable[[ElementTree.Element], str | None]
+) -> list[str | None]:
     cells: list[str | None] = []
     for cell in row.findall("{*}c"):
         if "r" in cell.attrib:
             cells += [None] * (_column_number(cell.get("r")) - 1 - len(cells))
-        inline, value = cell.find("{*}is"), cell.findtext("{*}v")
-        if inline is not None:
-            value = _text(inline)
-        elif value and cell.get("t") == "s":
-            value = shared[int(value)]
-        cells.append(value or None)
+        cells.append(read(cell) or None)
     return cells
 
 
@@ -50,12 +87,21 @@ def _sheet_grid(content: bytes, sheet_hint: str) -> list[list[str | None]]:
             return ElementTree.fromstring(archive.read(name))
 
         links = {link.get("Id"): link.get("Target") for link in part("_rels/workbook.xml.rels")}
-        sheets = part("workbook.xml").findall("{*}sheets/{*}sheet")
+        book = part("workbook.xml")
+        sheets = book.findall("{*}sheets/{*}sheet")
         sheet = max(sheets, key=lambda candidate: sheet_hint in candidate.get("name", ""))
         (link,) = (value for name, value in sheet.items() if name.endswith("}id"))
-        has_shared = "xl/sharedStrings.xml" in archive.namelist()
-        shared = [_text(item) for item in part("sharedStrings.xml")] if has_shared else []
-        return [_row_cells(row, shared) for row in part(links[link]).findall("{*}sheetData/{*}row")]
+        has_shared, has_styles = (
+            f"xl/{name}.xml" in archive.namelist() for name in ("sharedStrings", "styles")
+        )
+        from_1904 = any(p.get("date1904") in ("1", "true") for p in book.findall("{*}workbookPr"))
+        read = partial(
+            _cell_text,
+            shared=[_text(item) for item in part("sharedStrings.xml")] if has_shared else [],
+            date_styles=_date_styles(part("styles.xml")) if has_styles else set(),
+            epoch=_EPOCH_1904 if from_1904 else _EPOCH,
+        )
+        return [_row_cells(row, read) for row in part(links[link]).findall("{*}sheetData/{*}row")]
 
 
 def _unpack(batches: Iterable[pa.RecordBatch], sheet_hint: str) -> Iterator[pa.RecordBatch]:
@@ -82,7 +128,8 @@ def _unpack(batches: Iterable[pa.RecordBatch], sheet_hint: str) -> Iterator[pa.R
 def scan_workbooks(files: DataFrame, sheet_hint: str) -> DataFrame:
     """One row per workbook: the ``grid`` of one sheet, or the ``error`` that kept it closed.
 
-    The sheet is the first whose name contains ``sheet_hint``, else the first. Empty cells are null.
+    The sheet is the first whose name contains ``sheet_hint``, else the first. Empty cells are null,
+    and date cells are written like the times of a text report.
     """
     unpack = partial(_unpack, sheet_hint=sheet_hint)
     return files.select("file_name", "content").mapInArrow(unpack, _GRID_SCHEMA)

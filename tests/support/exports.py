@@ -17,6 +17,11 @@ START, END = "2. Participants", "3. In-Meeting Activities"
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+_STYLES = (
+    '<numFmts><numFmt numFmtId="164" formatCode="dd.mm.yyyy hh:mm"/>'
+    '<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts><cellXfs>'
+    '<xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
+)
 
 
 def participant(name, join="3/4/25, 10:00:05 AM", leave="3/4/25, 11:30:50 AM", role="Attendee"):
@@ -37,11 +42,16 @@ def text_report(cells, encoding="utf-16-le", newline="\r\n"):
     return ("\ufeff" + newline.join(lines)).encode(encoding)
 
 
-def workbook(sheets, inline=False):
-    """An .xlsx file with the given grids by sheet name. Empty cells and rows are left out."""
+def workbook(sheets, inline=False, from_1904=False):
+    """An .xlsx file with the given grids by sheet name. Empty cells and rows are left out.
+
+    A cell is a text, or a stored value with its attributes. Styles 1 and 2 show dates, 3 doesn't.
+    """
     shared, buffer = [], io.BytesIO()
 
     def cell(address, text):
+        if isinstance(text, tuple):
+            return f'<c r="{address}" {text[1]}><v>{text[0]}</v></c>'
         content = f'<t xml:space="preserve">{escape(text)}</t>'
         if inline:
             return f'<c r="{address}" t="inlineStr"><is>{content}</is></c>'
@@ -64,8 +74,10 @@ def workbook(sheets, inline=False):
             links += f'<Relationship Id="link{n}" Target="worksheets/s{n}.xml"/>'
         archive.writestr(
             "xl/workbook.xml",
-            f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{entries}</sheets></workbook>',
+            f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><workbookPr date1904="{from_1904:d}"/>'
+            f"<sheets>{entries}</sheets></workbook>",
         )
+        archive.writestr("xl/styles.xml", f'<styleSheet xmlns="{_MAIN}">{_STYLES}</styleSheet>')
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         if shared:
             items = "".join(shared)
