@@ -9,16 +9,18 @@ from crewledger.session import spread
 
 
 def _remainders(texts: DataFrame, column: str, deletions: int) -> DataFrame:
-    """Each text with a hash of everything that is left after up to ``deletions`` deletions."""
+    """Each text with a hash of each distinct remainder after up to ``deletions`` deletions."""
     rows = spread(texts, column).select(
         column, F.col(column).alias("rest"), (F.length(column) + 1).alias("cut")
     )
     rest, cut = F.col("rest"), F.col("cut")
     shortened = F.when(cut == 0, rest).otherwise(F.overlay(rest, F.lit(""), cut, F.lit(1)))
+    # Cutting a character that equals the next one leaves the same as cutting that one instead.
+    ends_run = (cut == 0) | (F.substring(rest, cut, 1) != F.substring(rest, cut + 1, 1))
     for _ in range(deletions):
         # Cuts move leftward, so each set of positions comes once; 0 stands for no further cut.
         cuts = F.explode(F.sequence(F.lit(0), F.greatest(cut - 1, F.lit(0))))
-        rows = rows.withColumn("cut", cuts).withColumn("rest", shortened)
+        rows = rows.withColumn("cut", cuts).where(ends_run).withColumn("rest", shortened)
     return rows.select(column, F.xxhash64(rest).alias("remainder"))
 
 

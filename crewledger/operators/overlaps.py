@@ -1,14 +1,14 @@
-"""A self-join for overlapping intervals whose cost follows the number of pairs that it finds."""
+"""Overlapping intervals: a self-join whose cost follows its pairs, and counts without pairs."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.operators.joins import join_aggregate
-from crewledger.session import checkpoint, spread
+from crewledger.session import checkpoint, materialize, spread
 
 
 def overlapping_pairs(
@@ -26,6 +26,7 @@ def overlapping_pairs(
     with over ``crowd_size`` slots, a slot only meets those that start in a cell that it covers, and
     the meetings are cut into tiles of about ``tile_size`` slots a side, for different tasks.
     """
+    slots = materialize(slots)
     size, start, end = F.col("size"), F.col("start"), F.col("end")
     suspects = (
         slots.groupBy(*keys)
@@ -62,3 +63,32 @@ def overlapping_pairs(
         F.greatest("a.id", "b.id").alias("second_id"),
         (F.least("a.end", "b.end") - F.col("b.start")).alias("shared"),
     )
+
+
+def count_overlaps(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The slots that share time with others of their key, each with its ``overlap_count``.
+
+    A slot meets all that start before its end, but for itself and those that are over by its start.
+    Both are running totals over the key's distinct instants, which must be few, such as the minutes
+    of a day. The work is therefore linear, however many slots lie on top of each other.
+    """
+    slots = materialize(slots)
+    edges = slots.select(*keys, F.posexplode(F.array("start", "end")).alias("is_end", "instant"))
+    so_far = Window.partitionBy(*keys).orderBy("instant")
+    totals = materialize(
+        edges.groupBy(*keys, "instant")
+        .agg(F.sum(1 - F.col("is_end")).alias("starts"), F.sum("is_end").alias("ends"))
+        .withColumn("begun", F.sum("starts").over(so_far) - F.col("starts"))
+        .withColumn("ended", F.sum("ends").over(so_far))
+        .withColumn("open", F.col("begun") + F.col("starts") - F.col("ended"))
+        .withColumn("peak", F.max("open").over(Window.partitionBy(*keys)))
+        .where(F.col("peak") > 1)
+        .select(*keys, "instant", "begun", "ended")
+    )
+
+    def at(edge: str, total: str) -> tuple[DataFrame, list[str]]:
+        return totals.select(*keys, F.col("instant").alias(edge), total), [*keys, edge]
+
+    count = (F.col("begun") - F.col("ended") - 1).alias("overlap_count")
+    counted = slots.join(*at("start", "ended")).join(*at("end", "begun"))
+    return counted.select(*slots.columns, count).where(F.col("overlap_count") > 0)

@@ -9,6 +9,7 @@ from crewledger.functions.dates import month_start
 from crewledger.functions.labels import classify_reason, discipline_of
 from crewledger.functions.text import name_key
 from crewledger.operators.columns import compute_once
+from crewledger.plans.timesheets.validation import on_roster
 
 # A sketch keeps up to 2^13 hashes: it is exact below that and about 1.1% off above it.
 _DISTINCT_SKETCH_BITS = 13
@@ -24,11 +25,15 @@ def _merge_group() -> Column:
     return F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("merge_group")
 
 
-def project_headcount(entries: DataFrame) -> DataFrame:
-    """Entries and estimated employees per project and month, and over all time (a null month)."""
+def project_headcount(entries: DataFrame, employees: DataFrame) -> DataFrame:
+    """Entries and estimated ``employees`` per project and month, and over all time (a null month).
+
+    Entries are counted per employee before they meet the roster, so that they are never shuffled.
+    """
     month = month_start(F.col("start_date")).alias("month")
-    monthly = entries.groupBy("project_id", month, _merge_group()).agg(
-        F.count("*").alias("entries"),
+    counted = on_roster(entries.groupBy("project_id", month, "employee_id").count(), employees)
+    monthly = counted.groupBy("project_id", "month", _merge_group()).agg(
+        F.sum("count").alias("entries"),
         F.theta_sketch_agg("employee_id", _DISTINCT_SKETCH_BITS).alias("sketch"),
     )
     merged = F.theta_union_agg("sketch", _DISTINCT_SKETCH_BITS)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.plans.insights import absence, estimates, organisation, sessions, workload
 from crewledger.plans.roster.updates import accepted_updates
-from crewledger.plans.timesheets.validation import on_roster
 from crewledger.plans.warehouse.views import LiveViews
 from crewledger.sources.inputs import Inputs
 
@@ -48,6 +47,11 @@ def timesheet_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.double_bookings(LiveViews(spark, data_dir))
 
 
+def timesheet_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each double-booked entry with the number of others that it overlaps, however many."""
+    return workload.double_booked_entries(LiveViews(spark, data_dir))
+
+
 def missing_timesheet_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of working days for which an employee booked nothing."""
     return workload.unbooked_runs(LiveViews(spark, data_dir))
@@ -97,7 +101,7 @@ def mentor_circles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_project_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different employees worked on each project, per month and overall."""
     views = LiveViews(spark, data_dir)
-    return estimates.project_headcount(on_roster(views.entries, views.people))
+    return estimates.project_headcount(views.entries, views.people)
 
 
 def approx_attendance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

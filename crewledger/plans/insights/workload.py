@@ -12,30 +12,34 @@ from pyspark.sql import functions as F
 from crewledger.functions.dates import trunc_day, week_start, workday_date, workday_number
 from crewledger.functions.durations import SECONDS_PER_HOUR, as_hours, whole_minutes
 from crewledger.operators.ordered import SUM, in_blocks
-from crewledger.operators.overlaps import overlapping_pairs
+from crewledger.operators.overlaps import count_overlaps, overlapping_pairs
 from crewledger.plans.reports.absences import absent_hours
 from crewledger.plans.reports.attendance import session_counts
 from crewledger.plans.timesheets.validation import on_roster
-from crewledger.plans.warehouse.views import LiveViews, Views
+from crewledger.plans.warehouse.views import LiveViews, Views, with_totals
 from crewledger.session import checkpoint
 
 
-def double_bookings(views: LiveViews) -> DataFrame:
-    """The pairs of one employee's entries that share time."""
+def _slots(views: Views) -> DataFrame:
+    """The entries that take time, with their start and end in minutes of their day."""
     day = trunc_day(F.col("start_date"))
 
     def minute_of_day(instant: str) -> Column:
         return whole_minutes(day.cast("timestamp_ntz"), F.col(instant))
 
-    slots = views.entries.where(F.col("seconds") > 0).select(
+    return views.entries.where(F.col("seconds") > 0).select(
         "employee_id",
         day.alias("work_date"),
         F.col("id_timesheet").alias("id"),
         minute_of_day("start_date").alias("start"),
         minute_of_day("end_date").alias("end"),
     )
+
+
+def double_bookings(views: Views) -> DataFrame:
+    """The pairs of one employee's entries that share time."""
     pairs = overlapping_pairs(
-        slots,
+        _slots(views),
         ["employee_id", "work_date"],
         cell_length=30,
         key_filter=lambda days: on_roster(days, views.people),
@@ -45,6 +49,14 @@ def double_bookings(views: LiveViews) -> DataFrame:
     )
 
 
+def double_booked_entries(views: Views) -> DataFrame:
+    """The entries that share time with others of their employee, and with how many."""
+    counted = count_overlaps(_slots(views), ["employee_id", "work_date"])
+    return on_roster(counted, views.people).select(
+        F.col("id").alias("id_timesheet"), "employee_id", "work_date", "overlap_count"
+    )
+
+
 def unbooked_runs(views: Views) -> DataFrame:
     """The runs of weekdays without an entry that lie between two booked days."""
     day, previous = F.col("workday"), F.col("previous")
@@ -116,9 +128,9 @@ def scorecard(views: LiveViews) -> DataFrame:
     worked = views.entries.groupBy("employee_id").agg(F.sum("seconds").alias("seconds"))
     # Negated time sorts the busiest first; the struct makes people without coordinator one team.
     standing = {"team": F.struct("coord_id"), "score": -F.col("seconds")}
+    by_name = session_counts(views).join(absent_hours(views), views.person, "full")
     cards = checkpoint(
-        views.coordinated_people.join(session_counts(views), views.person, "left")
-        .join(absent_hours(views), views.person, "left")
+        with_totals(views, views.coordinated_people, by_name, "left")
         .join(worked, "employee_id", "left")
         .fillna(0, ["total_sessions_attended", "total_hours_absent", "seconds"])
         .withColumns(standing)

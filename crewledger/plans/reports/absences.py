@@ -11,7 +11,7 @@ from crewledger.functions.durations import round_hours, seconds_between
 from crewledger.functions.labels import ANNUAL_LEAVE
 from crewledger.functions.parsing import combine_date_clock
 from crewledger.operators.pivots import pivot_flags, sort_report
-from crewledger.plans.warehouse.views import Views
+from crewledger.plans.warehouse.views import Views, with_totals
 from crewledger.schemas import HOURS_PER_WORKDAY
 
 FLAG_WINDOW = (date(2025, 6, 24), date(2025, 6, 30))
@@ -55,7 +55,7 @@ def absent_hours(views: Views) -> DataFrame:
 
 def absence_hours_total(views: Views) -> DataFrame:
     """Elapsed hours absent per employee. This is not the sum of the hours by reason."""
-    rows = absent_hours(views).join(views.coordinated_people, views.person)
+    rows = with_totals(views, views.coordinated_people, absent_hours(views))
     return sort_report(rows, "employee_id").select(
         "employee_id", "employee_name", "coordinator_name", "total_hours_absent"
     )
@@ -68,10 +68,6 @@ def absence_reason_flags(views: Views, window: tuple[date, date] = FLAG_WINDOW)
         for reason in FLAGGED_REASONS
     }
     first, last = (F.lit(day.isoformat()).cast("date") for day in window)
-    rows = (
-        views.absences.where(F.col("sdate").between(first, last))
-        .groupBy(views.person)
-        .agg(*pivot_flags(cells))
-        .join(views.people, views.person)
-    )
+    begun = views.absences.where(F.col("sdate").between(first, last))
+    rows = with_totals(views, views.people, begun.groupBy(views.person).agg(*pivot_flags(cells)))
     return sort_report(rows, "employee_id").select("employee_name", *cells)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.pivots import pivot_counts, pivot_flags, sort_report
-from crewledger.plans.warehouse.views import Views
+from crewledger.plans.warehouse.views import Views, with_totals
 
 # The disciplines that everyone takes, with their numbers of sessions.
 CORE_SESSIONS = {
@@ -30,7 +30,7 @@ def session_counts(views: Views) -> DataFrame:
 
 def sessions_attended(views: Views) -> DataFrame:
     """How many sessions each employee attended."""
-    rows = session_counts(views).join(views.coordinated_people, views.person)
+    rows = with_totals(views, views.coordinated_people, session_counts(views))
     return sort_report(rows, "employee_id").select(
         "employee_id", "employee_name", "location", "coordinator_name", "total_sessions_attended"
     )
@@ -53,17 +53,13 @@ def session_attendance_matrix(
         for n in range(1, count + 1)
     }
     flags = views.described_attendance.groupBy(views.person).agg(*pivot_flags(cells))
-    rows = flags.join(views.people, views.person)
+    rows = with_totals(views, views.people, flags)
     return sort_report(rows, "employee_id").select("employee_name", *cells)
 
 
 def attendance_by_discipline(views: Views, disciplines: Iterable[str] = CORE_SESSIONS) -> DataFrame:
     """Attendance rows per employee name and discipline. Namesakes merge and rejoins count."""
     cells = {name.lower(): F.col("discipline") == name for name in disciplines}
-    return (
-        views.described_attendance.groupBy(views.person)
-        .agg(*pivot_counts(cells))
-        .join(views.people, views.person)
-        .groupBy("employee_name")
-        .agg(*(F.sum(name).alias(name) for name in cells))
-    )
+    counts = views.described_attendance.groupBy(views.person).agg(*pivot_counts(cells))
+    by_name = with_totals(views, views.people, counts).groupBy("employee_name")
+    return by_name.agg(*(F.sum(name).alias(name) for name in cells))

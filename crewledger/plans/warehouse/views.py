@@ -125,6 +125,15 @@ class StoredViews:
         self.tasks = snapshot.read("dim_task")
 
 
+def with_totals(
+    views: Views, people: DataFrame, totals: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Give ``people`` the ``totals`` of their person, in many tasks if many share one name."""
+    if views.person == "employee_id":
+        return people.join(totals, views.person, how)
+    return join_aggregate(people, totals, [views.person], how)
+
+
 def for_each_employee(views: Views, rows: DataFrame) -> DataFrame:
     """Key rows about persons by ``employee_id``, once for every employee who is that person."""
     if views.person == "employee_id":
