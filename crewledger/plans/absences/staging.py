@@ -17,6 +17,9 @@ from crewledger.plans.absences.cleaning import (
     has_attendee,
 )
 
+# The widths of the staging table's text columns, in bytes.
+TEXT_LIMITS = {"name": 100, "reason": 30, "shour": 10, "ehour": 10, "city": 50}
+
 TIME_COLUMNS = ("sdate", "shour", "edate", "ehour")
 REJECT_COLUMNS = (RULE, "name", "reason", *(f"{name}_text" for name in TIME_COLUMNS), "city")
 
@@ -38,9 +41,9 @@ def judge_absences(clean: DataFrame) -> DataFrame:
     )
     return (
         check(typed, bad_date=F.col("sdate").isNull() | F.col("edate").isNull())
-        .transform(check_length, {"name": 100}, "name_too_long")
-        .transform(check_length, {"shour": 10, "ehour": 10}, "clock_too_long")
-        .transform(check_length, {"reason": 30, "city": 50})
+        .transform(check_length, {"name": TEXT_LIMITS["name"]}, "name_too_long")
+        .transform(check_length, {n: TEXT_LIMITS[n] for n in ("shour", "ehour")}, "clock_too_long")
+        .transform(check_length, TEXT_LIMITS)
     )
 
 
