@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.plans.absences.cleaning import LAYOUTS
-from crewledger.plans.etl.imports import FILE_KINDS, run_imports
+from crewledger.plans.etl.imports import FEEDS, FILE_KINDS, run_imports
 from crewledger.plans.etl.master import Locations, run_etl
 from crewledger.plans.reports.publishing import publish
 from crewledger.plans.warehouse.build import rebuild_star_schema, register_views
@@ -76,7 +76,8 @@ def _etl(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> int:
-    locations = {kind: vars(options)[kind] for kind in FILE_KINDS if vars(options)[kind]}
+    given = vars(options)
+    locations = {kind: given[kind] for kind in (*FILE_KINDS, *FEEDS) if given[kind]}
     run_imports(Store(spark, options.output), locations, options.load_time)
     return 0
 
@@ -121,9 +122,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--every", help="keep a stream running at this interval, such as '5 minutes'")
     run.add_argument("--files-per-batch", type=int, help="the most files in a stream's batch")
 
-    imports = command("import", _import, "import mentor, roster and timesheet CSV files")
+    imports = command("import", _import, "import hand-kept CSV files, and apply changes to them")
     for kind in FILE_KINDS:
         imports.add_argument(f"--{kind}", help=f"{kind} file, or a folder of them")
+    for kind, table in FEEDS.items():
+        imports.add_argument(f"--{kind}", help=f"Parquet table with the columns of {table}")
 
     etl = command("etl", _etl, "take raw calendars and meeting reports to the staging tables")
     etl.add_argument("--reports", help="folder of raw meeting reports")

@@ -6,6 +6,8 @@ gives null under any ANSI setting and no daylight-saving gap can move a clock.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -73,6 +75,15 @@ def combine_date_clock(date: Column, clock: Column) -> Column:
     )
 
 
+def coerce_datetime(text: Column, formats: Sequence[str]) -> Column:
+    """Read a zone-less time by the first of Spark's datetime patterns that fits; else null."""
+    # Read as UTC and turned back there, so that the session's zone has no say.
+    in_utc = F.concat(text, F.lit("Z"))
+    instant = F.coalesce(*(F.try_to_timestamp(in_utc, F.lit(f"{form}X")) for form in formats))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
 def parse_calendar_date(text: Column) -> Column:
     """Read a month-first date such as ``3/4/2025``."""
     month, day, year = (_int_field(text, "/", position) for position in (1, 2, 3))

@@ -1,13 +1,16 @@
-"""Projection helpers."""
+"""Helpers for projecting, making and dividing rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from crewledger.functions.dates import local_time
+
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace costly columns that later filters will look at.
@@ -28,3 +31,12 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType
     table = F.inline(F.array(*(struct.cast(row_type) for struct in structs)))
     frame = spark.range(1, numPartitions=1).select(table)
     return frame if rows else frame.where(F.lit(False))
+
+
+def split_at(rows: DataFrame, time: str, cut_offs: Iterable[datetime]) -> Iterator[DataFrame]:
+    """The rows in batches: by ``time`` before each cut-off in turn, and then all the rest."""
+    for cut_off in sorted(cut_offs):
+        early = F.col(time) < local_time(cut_off)
+        yield rows.where(early)
+        rows = rows.where(~early | F.col(time).isNull())
+    yield rows

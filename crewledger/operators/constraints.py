@@ -7,7 +7,7 @@ that the row broke, or null. Checks chain in order of priority, and :func:`accep
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -53,6 +53,17 @@ def check_not_null(rows: DataFrame, columns: Sequence[str], rule: str = "missing
     return check(rows, **{rule: _any(is_missing(rows, column) for column in columns)})
 
 
+def check_integers(rows: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Read text ``columns`` as integers, and refuse other text as ``unreadable_<column>``.
+
+    The text stays in ``<column>_text``. Null passes.
+    """
+    typed = rows.withColumns({f"{name}_text": F.col(name) for name in columns})
+    typed = typed.withColumns({name: F.col(name).try_cast("bigint") for name in columns})
+    lost = (F.col(f"{name}_text").isNotNull() & F.col(name).isNull() for name in columns)
+    return check(typed, **{f"unreadable_{name}": rule for name, rule in zip(columns, lost)})
+
+
 def check_length(rows: DataFrame, limits: Mapping[str, int], rule: str = "too_long") -> DataFrame:
     """Refuse rows with a text over its column's limit in bytes. Null passes."""
     return check(rows, **{rule: _any(is_too_long(*limit) for limit in limits.items())})

@@ -107,9 +107,21 @@ def row_number_per_group(
 
 
 def assign_identity(
-    rows: DataFrame, name: str, order: Sequence[str | Column], after: int = 0
+    rows: DataFrame,
+    name: str,
+    order: Sequence[str | Column],
+    after: int = 0,
+    keep_supplied: bool = False,
 ) -> DataFrame:
-    """Add ``name``: consecutive keys that follow ``after``, given out in ``order``."""
+    """Add ``name``: consecutive keys that follow ``after``, given out in ``order``.
+
+    With ``keep_supplied``, only rows whose ``name`` is null get one, after all the supplied keys.
+    """
+    if keep_supplied:
+        supplied = rows.where(F.col(name).isNotNull())
+        after = max(after, largest_key(supplied, name))
+        keyless = rows.where(F.col(name).isNull())
+        return supplied.unionByName(assign_identity(keyless, name, order, after))
     frame = checkpoint(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.parsing import hour_of_day
+from crewledger.functions.parsing import coerce_datetime, hour_of_day
 from crewledger.functions.text import strip_text
 from crewledger.operators.columns import compute_once
 
@@ -16,9 +16,12 @@ DATE_ORDERS = {
     "year_first": ("yyyy M d", "yyyy MMM d"),
 }
 
+_WEEKDAY = r"(?:(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*[.,]* )?"
+# A date that starts with two short numbers, of which either may be the month.
+_TWO_NUMBERS = rf"(?i)\A\s*{_WEEKDAY}(\d\d?)[-/. ]+(\d\d?)[-/., ]+\d"
 # An optional weekday, a date of three parts or eight digits, and the rest as the clock.
 _DATE_AND_CLOCK = (
-    r"\A(?:(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*[.,]* )?"
+    rf"\A{_WEEKDAY}"
     r"(\d{8}|[a-z\d]++[-/. ]++[a-z\d]++[-/., ]++\d++)(?:[ t,]+(?:at )?(.*))?\z"
 )
 # Hour, minutes, seconds and AM/PM. Fractions and zones are read past, as all times are local.
@@ -43,6 +46,30 @@ def _rewritten(text: Column, rewrites: dict[str, str]) -> Column:
     return text
 
 
+def shape_of(text: Column) -> Column:
+    """How a time is written, apart from its values: ``4/3/2025 1:05 PM`` is ``9/9/Y 9:9 a``."""
+    rewrites = {"[a-z]+": "a", r"\d{4}": "Y", r"\d+": "9", r"(?U)\s+": " "}
+    return F.trim(_rewritten(F.lower(text), rewrites))
+
+
+def only_day_first(text: Column) -> Column:
+    """True if a date in numbers is real only day first, false if only month first, else null."""
+    one, other = (F.regexp_extract(text, _TWO_NUMBERS, n) for n in (1, 2))
+    month_first, day_first = (
+        F.concat_ws("-", F.lit("2000"), month, day).try_cast("date").isNotNull()
+        for month, day in ((one, other), (other, one))
+    )
+    return F.when(month_first != day_first, day_first)
+
+
+def day_first_reading(text: Column, guess: Column) -> Column:
+    """The other time that ``text`` may mean besides its month-first ``guess``, if there is one."""
+    month, day = F.month(guess), F.dayofmonth(guess)
+    clock = (part(guess) for part in (F.hour, F.minute, F.second))
+    swapped = F.try_make_timestamp_ntz(F.year(guess), day, month, *clock)
+    return F.when((day <= 12) & (day != month) & text.rlike(_TWO_NUMBERS), swapped)
+
+
 def guess_timestamp(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add ``<name>_time``, the best reading of the text in ``column``, and its ``<name>_format``.
 
@@ -56,7 +83,7 @@ def guess_timestamp(rows: DataFrame, column: str, name: str) -> DataFrame:
         _clock=_rewritten(F.regexp_extract(text, _DATE_AND_CLOCK, 2), _CLOCK_REWRITES),
     )
     readings = {
-        order: F.coalesce(*(F.try_to_date("_date", pattern) for pattern in patterns))
+        order: coerce_datetime(F.col("_date"), patterns).cast("date")
         for order, patterns in DATE_ORDERS.items()
     }
     hour, minute, second, meridiem = (F.regexp_extract("_clock", _CLOCK, n) for n in range(1, 5))

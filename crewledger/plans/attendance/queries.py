@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.plans.attendance.cleaning import judge_text_reports, judge_workbook_reports
 from crewledger.plans.attendance.jobs import (
+    clean_and_load_attendance,
     clean_report_folder,
     load_attendance,
     quarantine_bad_reports,
-    read_clean_folder,
 )
 from crewledger.plans.attendance.staging import audit_files, judge_attendance
 from crewledger.schemas import DEFAULT_LOAD_TIME
@@ -62,10 +62,8 @@ def attendance_end_to_end(
 ) -> DataFrame:
     """Clean the new reports and reload staging; a new export replaces its meeting's older file."""
     inputs, store = Inputs(spark, data_dir), Store.at(spark, output_dir)
-    clean_report_folder(store, inputs["meeting_reports"])
-    with store.commit() as commit:
-        lines = read_clean_folder(commit.before, inputs["attendance_rows"])
-        return load_attendance(commit, lines, load_time).rows
+    reports, earlier = inputs["meeting_reports"], inputs["attendance_rows"]
+    return clean_and_load_attendance(store, reports, earlier, load_time).rows
 
 
 def attendance_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Filling a store with the lists that are kept by hand: mentors, roster and timesheets."""
+"""Filling a store with what is kept by hand: catalog, mentors, roster, timesheets and changes."""
 
 from __future__ import annotations
 
@@ -8,31 +8,53 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.plans.roster.history import apply_updates
 from crewledger.plans.roster.imports import import_mentors, import_roster, stored_mentors
-from crewledger.plans.timesheets.catalog import seed_catalog, stored_lookups
-from crewledger.plans.timesheets.loading import import_files
+from crewledger.plans.timesheets.catalog import (
+    CATALOG_TABLES,
+    import_catalog,
+    seed_catalog,
+    stored_lookups,
+)
+from crewledger.plans.timesheets.loading import import_files, merge_edits
 from crewledger.schemas import MENTOR_KINDS
 from crewledger.sinks.store import Store
-from crewledger.sources.files import read_files
+from crewledger.sources.delimited import read_csv_files
+from crewledger.sources.tables import read_table
 
-FILE_KINDS = (*MENTOR_KINDS.values(), "roster", "timesheet")
+FILE_KINDS = (*CATALOG_TABLES.values(), *MENTOR_KINDS.values(), "roster", "timesheet")
+
+# Changes come as Parquet tables with the columns of these inputs.
+FEEDS = {"updates": "employee_updates", "edits": "timesheet_edits"}
 
 
 def run_imports(store: Store, locations: Mapping[str, str], load_time: datetime) -> None:
-    """Seed the catalog, and import the new files of each kind in ``locations``.
+    """Seed the catalog, and take in the new files and feeds of each kind in ``locations``.
 
-    Each list is imported before those that point to it. Files taken earlier are passed over.
+    Each list is imported before those that point to it. What was taken earlier is passed over.
     """
 
     def files(kind: str) -> DataFrame:
-        return read_files(store.spark, locations[kind]).withColumn("kind", F.lit(kind))
+        return read_csv_files(store.spark, locations[kind]).withColumn("kind", F.lit(kind))
+
+    def feed(kind: str) -> DataFrame:
+        return read_table(store.spark, locations[kind], FEEDS[kind])
 
     employees, *catalog = stored_lookups(store.snapshot())
     seed_catalog(store, *catalog)
+    if locations.keys() & CATALOG_TABLES.values():
+        import_catalog(store, locations, *catalog)
     for kind in MENTOR_KINDS.values():
         if kind in locations:
             import_mentors(store, files(kind), stored_mentors(store.snapshot()))
+    mentors = stored_mentors(store.snapshot())
     if "roster" in locations:
-        import_roster(store, files("roster"), employees, stored_mentors(store.snapshot()))
+        import_roster(store, files("roster"), employees, mentors)
+    if "updates" in locations:
+        with store.commit() as commit:
+            apply_updates(commit, feed("updates"), employees, mentors)
+    lookups = stored_lookups(store.snapshot())
     if "timesheet" in locations:
-        import_files(store, files("timesheet"), stored_lookups(store.snapshot()), load_time)
+        import_files(store, files("timesheet"), lookups, load_time)
+    if "edits" in locations:
+        merge_edits(store, feed("edits"), lookups)

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,11 +51,13 @@ def _clean_attendance(store: Store, location: str | None) -> int | None:
     return outcomes.agg(F.sum("row_count")).first()[0] or 0
 
 
-def _clean_city(store: Store, city: str, location: str | None) -> int | None:
+def _clean_city(
+    store: Store, city: str, location: str | None, read: Callable[[str], DataFrame]
+) -> int | None:
     if not _exists(store, location):
         return None
     with store.commit() as commit:
-        return absences.write_clean_city(commit, read_calendar(store.spark, location), city).count()
+        return absences.write_clean_city(commit, read(location), city).count()
 
 
 def _load_attendance(store: Store, location: str | None, load_time: datetime) -> int | None:
@@ -82,11 +84,13 @@ def run_etl(store: Store, locations: Locations, load_time: datetime) -> DataFram
     earlier output as it was, and the run goes on. Each step commits on its own, so a stopped run
     is simply started again.
     """
+    # Cities that share a folder of exports share one scan of it.
+    read = cache(partial(read_calendar, store.spark))
     steps = {
         "clean_attendance": partial(_clean_attendance, store, locations.meeting_reports),
         **{
             f"clean_absence_{city.lower()}": partial(
-                _clean_city, store, city, locations.calendars.get(city)
+                _clean_city, store, city, locations.calendars.get(city), read
             )
             for city in LAYOUTS
         },

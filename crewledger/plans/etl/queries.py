@@ -1,7 +1,8 @@
-"""Entry points for the runs that fill both staging tables."""
+"""Entry points for the runs that span several subjects."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import nullcontext
 from datetime import datetime
 
@@ -9,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.plans.absences.cleaning import LAYOUTS
 from crewledger.plans.etl.database import load_database
+from crewledger.plans.etl.full_run import employee_totals, update_everything
 from crewledger.plans.etl.master import Locations, run_etl
+from crewledger.plans.roster.history import BulkUpdate
+from crewledger.plans.roster.upkeep import DEFAULT_BULK_UPDATES
 from crewledger.schemas import DEFAULT_LOAD_TIME
 from crewledger.sinks.jdbc import Database, embedded_database
 from crewledger.sinks.store import Store
@@ -32,6 +36,18 @@ def etl_master_run(
     return run_etl(Store.at(spark, output_dir), locations, load_time)
 
 
+def warehouse_end_to_end(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    load_time: datetime = DEFAULT_LOAD_TIME,
+    bulk_updates: Sequence[BulkUpdate] = DEFAULT_BULK_UPDATES,
+) -> DataFrame:
+    """Bring the warehouse and all reports up to date from every input, and total each employee."""
+    inputs, store = Inputs(spark, data_dir), Store.at(spark, output_dir)
+    return employee_totals(update_everything(store, inputs, load_time, bulk_updates))
+
+
 def load_staging_database(
     spark: SparkSession,
     data_dir: str,

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.plans.quality import names
 from crewledger.plans.quality.labels import audit_session_labels
+from crewledger.plans.quality.repaired_load import load_with_repairs
 from crewledger.plans.quality.times import repair_times
 from crewledger.plans.quality.violations import count_violations
 from crewledger.plans.warehouse.views import LiveViews
+from crewledger.schemas import DEFAULT_LOAD_TIME
+from crewledger.sinks.store import Store
 from crewledger.sources.inputs import Inputs
 
 
@@ -37,7 +42,22 @@ def session_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_session_labels(LiveViews(spark, data_dir).staged_attendance)
 
 
+def _attendance_lines(inputs: Inputs) -> DataFrame:
+    return inputs["attendance_rows"].unionByName(inputs.optional("attendance_resaved"))
+
+
 def repair_free_form_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guess the times of calendar and attendance rows that are written in undeclared formats."""
     inputs = Inputs(spark, data_dir)
-    return repair_times(inputs["calendar_events"], inputs["attendance_rows"])
+    return repair_times(inputs["calendar_events"], _attendance_lines(inputs))
+
+
+def load_repaired_rows(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    load_time: datetime = DEFAULT_LOAD_TIME,
+) -> DataFrame:
+    """Reload both staging tables including the rows whose times were repaired, and list those."""
+    inputs, store = Inputs(spark, data_dir), Store.at(spark, output_dir)
+    return load_with_repairs(store, inputs["calendar_events"], _attendance_lines(inputs), load_time)

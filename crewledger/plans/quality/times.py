@@ -1,24 +1,54 @@
-"""Recovering the rows whose times the strict loads can't read."""
+"""Guessing the times that the strict loads can't read.
+
+Whether ``5/6/2025`` is in May or June is decided by the first of these that has an answer: the
+row's other time, the majority of the file's times of the same shape, that shape in all files if
+nearly all agree, and for a calendar date in the declared form the declaration. Else it stays open.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.functions.dates import trunc_day
 from crewledger.functions.parsing import combine_date_clock, parse_calendar_date, split_date_time
 from crewledger.functions.text import empty_to_null, strip_text
 from crewledger.operators.columns import compute_once
 from crewledger.operators.constraints import RULE
-from crewledger.operators.time_guessing import guess_timestamp
+from crewledger.operators.joins import join_aggregate
+from crewledger.operators.time_guessing import (
+    day_first_reading,
+    guess_timestamp,
+    only_day_first,
+    shape_of,
+)
 from crewledger.plans.absences.cleaning import LAYOUTS, city_clock, has_attendee, time_cells
 from crewledger.plans.attendance.staging import judge_attendance
+from crewledger.session import materialize
+from crewledger.sources.exports import CLEAN_TITLES
+
+# A guess that makes an event last longer than this is more likely wrong than right.
+LONGEST_PLAUSIBLE_DAYS = 31
+# A shape is trusted beyond a single file if this many of its times, and this share, agree.
+_LEAST_VOTES = 20
+_LEAST_AGREEMENT = 0.98
 
 
-def _unreadable_events(events: DataFrame) -> DataFrame:
+def _event_cells(events: DataFrame) -> DataFrame:
     start, end = time_cells()
-    cells = events.where(F.col("city").isin(*LAYOUTS) & has_attendee()).withColumns(
-        {"start_text": start, "end_text": end}
+    return events.where(F.col("city").isin(*LAYOUTS) & has_attendee()).select(
+        F.lit("calendar").alias("source"),
+        F.col("export_file").alias("file_name"),
+        "line_no",
+        F.col("attendee").alias("name"),
+        start.alias("start_text"),
+        end.alias("end_text"),
+        "city",
+        "summary",
     )
+
+
+def _unreadable_events(cells: DataFrame) -> DataFrame:
     (sdate, shour), (edate, ehour) = (split_date_time(cells[c]) for c in ("start_text", "end_text"))
     parts = compute_once(cells, sdate=sdate, shour=shour, edate=edate, ehour=ehour)
     clocks = {name: strip_text(city_clock(F.col(name))) for name in ("shour", "ehour")}
@@ -27,18 +57,8 @@ def _unreadable_events(events: DataFrame) -> DataFrame:
         day = parse_calendar_date(F.col(date))
         return combine_date_clock(day, empty_to_null(F.col(clock))).isNull()
 
-    return (
-        compute_once(parts, **clocks)
-        .where(unreadable("sdate", "shour") | unreadable("edate", "ehour"))
-        .select(
-            F.lit("calendar").alias("source"),
-            F.col("export_file").alias("file_name"),
-            "line_no",
-            F.col("attendee").alias("name"),
-            "start_text",
-            "end_text",
-        )
-    )
+    damaged = unreadable("sdate", "shour") | unreadable("edate", "ehour")
+    return compute_once(parts, **clocks).where(damaged).select(*cells.columns)
 
 
 def _unreadable_attendance(lines: DataFrame) -> DataFrame:
@@ -46,25 +66,76 @@ def _unreadable_attendance(lines: DataFrame) -> DataFrame:
     return skipped.select(
         F.lit("attendance").alias("source"),
         "file_name",
-        "name",
         F.col("first_join_text").alias("start_text"),
         F.col("last_leave_text").alias("end_text"),
+        *(name for name in CLEAN_TITLES if name not in ("first_join", "last_leave")),
     )
 
 
+def _conventions(rows: DataFrame) -> DataFrame:
+    """For each file and shape of time, whether it puts the ``day_first``; null if nothing tells."""
+    text, day_first = F.col("text"), F.col("day_first")
+    times = F.explode(F.array("start_text", "end_text")).alias("text")
+    votes = materialize(
+        rows.select("source", "file_name", times)
+        .transform(compute_once, shape=shape_of(text), day_first=only_day_first(text))
+        .groupBy("source", "file_name", "shape")
+        .agg(F.count_if(day_first).alias("ayes"), F.count_if(~day_first).alias("noes"))
+    )
+    ayes, noes = F.sum("ayes"), F.sum("noes")
+    needed = F.greatest(F.lit(_LEAST_VOTES), _LEAST_AGREEMENT * (ayes + noes))
+    usually = F.when(F.greatest(ayes, noes) >= needed, ayes > noes).alias("usually")
+    overall = votes.groupBy("source", "shape").agg(usually)
+    in_file = F.when(F.col("ayes") != F.col("noes"), F.col("ayes") > F.col("noes"))
+    return join_aggregate(votes, overall, ["source", "shape"]).select(
+        "source", "file_name", "shape", F.coalesce(in_file, "usually").alias("day_first")
+    )
+
+
+def _settle(rows: DataFrame, conventions: DataFrame, cell: str, other: str) -> DataFrame:
+    """Add ``<cell>_swap``: whether its day-first reading is meant; null if that stays open."""
+    text, first, second = (F.col(f"{cell}_{part}") for part in ("text", "time", "second"))
+    certain_day = F.when(F.col(f"{other}_second").isNull(), trunc_day(F.col(f"{other}_time")))
+    declared = (F.col("source") == "calendar") & text.rlike(r"\A\s*\d\d?/\d\d?/\d{4}\b")
+    swap = F.coalesce(
+        F.when(second.isNull() | (trunc_day(first) == certain_day), False),
+        F.when(trunc_day(second) == certain_day, True),
+        only_day_first(F.col(f"{other}_text")),
+        F.col("day_first"),
+        F.when(declared, False),
+    )
+    shaped = rows.withColumn("shape", shape_of(text))
+    judged = shaped.join(conventions, ["source", "file_name", "shape"], "left")
+    return judged.select(*rows.columns, swap.alias(f"{cell}_swap"))
+
+
 def repair_times(events: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per calendar event or attendance line with a time outside its declared format.
 
-    ``status`` is ``repaired`` if both times could be guessed, ``reversed`` if they could but the
-    end then precedes the start, and otherwise ``unreadable``.
+    Each has its other cells, both guessed times with their formats, and a ``status``. That is
+    ``unreadable`` if a time can't be guessed, ``ambiguous`` if the order of day and month stays
+    open or the span is implausibly long, ``reversed`` if the end comes first, else ``repaired``.
     """
-    damaged = _unreadable_events(events).unionByName(
-        _unreadable_attendance(lines), allowMissingColumns=True
-    )
+    cells, skipped = _event_cells(events), materialize(_unreadable_attendance(lines))
+    damaged = _unreadable_events(cells).unionByName(skipped, allowMissingColumns=True)
+    conventions = _conventions(cells.unionByName(skipped, allowMissingColumns=True))
+
+    rows, guesses = damaged, {}
+    for cell in ("start", "end"):
+        text, time, swap = (F.col(f"{cell}_{part}") for part in ("text", "time", "swap"))
+        rows = guess_timestamp(rows, f"{cell}_text", cell)
+        rows = rows.withColumn(f"{cell}_second", day_first_reading(text, time))
+        guesses[f"{cell}_time"] = F.when(swap, F.col(f"{cell}_second")).otherwise(time)
+        guesses[f"{cell}_format"] = F.when(swap, "day_first").otherwise(F.col(f"{cell}_format"))
+    rows = _settle(materialize(rows), conventions, "start", "end")
+    rows = _settle(rows, conventions, "end", "start")
+
     start, end = F.col("start_time"), F.col("end_time")
-    status = F.when(start <= end, "repaired").when(start > end, "reversed").otherwise("unreadable")
-    return (
-        damaged.transform(guess_timestamp, "start_text", "start")
-        .transform(guess_timestamp, "end_text", "end")
-        .withColumn("status", status)
+    too_long = F.date_diff(trunc_day(end), trunc_day(start)) > LONGEST_PLAUSIBLE_DAYS
+    status = (
+        F.when(start.isNull() | end.isNull(), "unreadable")
+        .when(F.col("start_swap").isNull() | F.col("end_swap").isNull() | too_long, "ambiguous")
+        .when(start > end, "reversed")
+        .otherwise("repaired")
     )
+    return rows.withColumns(guesses).select(*damaged.columns, *guesses, status.alias("status"))

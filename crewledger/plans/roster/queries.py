@@ -6,12 +6,18 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crewledger.functions.dates import local_time
-from crewledger.plans.roster.history import HISTORY_TABLE, VERSION_COLUMNS, apply_scd2
-from crewledger.plans.roster.imports import import_mentors, import_roster
-from crewledger.plans.roster.updates import merge_updates, update_outcomes
+from crewledger.operators.columns import split_at
+from crewledger.plans.roster.history import (
+    BulkUpdate,
+    apply_updates,
+    numbered_history,
+    roster_with_versions,
+)
+from crewledger.plans.roster.imports import EMPLOYEE_TABLE, import_mentors, import_roster
+from crewledger.plans.roster.updates import update_outcomes
+from crewledger.plans.roster.upkeep import DEFAULT_BULK_UPDATES, update_roster
+from crewledger.plans.roster.validation import without_empty_text
 from crewledger.schemas import MENTOR_KINDS
 from crewledger.sinks.store import Store
 from crewledger.sources.exports import scan_roster_csv
@@ -45,9 +51,11 @@ def import_roster_files(
 def merge_employee_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the employee table up to date, refusing the updates that break its constraints."""
+    """Bring employees and their history up to date, refusing updates that break a constraint."""
     inputs, store = Inputs(spark, data_dir), Store.at(spark, output_dir)
-    return merge_updates(store, inputs["employee_updates"], inputs["employees"], inputs["mentors"])
+    with store.commit() as commit:
+        apply_updates(commit, inputs["employee_updates"], inputs["employees"], inputs["mentors"])
+    return without_empty_text(store.read(EMPLOYEE_TABLE))
 
 
 def detect_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +75,19 @@ def employee_history_scd2(
     The feed is committed in batches that end at the ``cut_offs``, so a stop loses only one.
     """
     inputs, store = Inputs(spark, data_dir), Store.at(spark, output_dir)
-    rest, batches = inputs["employee_updates"], []
-    for cut_off in sorted(cut_offs):
-        early = F.col("changed_at") < local_time(cut_off)
-        batches.append(rest.where(early))
-        rest = rest.where(~early)
-    for batch in (*batches, rest):
+    for batch in split_at(inputs["employee_updates"], "changed_at", cut_offs):
         with store.commit() as commit:
-            apply_scd2(commit, batch, inputs["employees"], inputs["mentors"])
-    return store.read(HISTORY_TABLE).select("hist_id", *VERSION_COLUMNS)
+            apply_updates(commit, batch, inputs["employees"], inputs["mentors"])
+    return numbered_history(store.snapshot())
+
+
+def roster_end_to_end(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bulk_updates: Sequence[BulkUpdate] = DEFAULT_BULK_UPDATES,
+) -> DataFrame:
+    """Keep one roster through imports and updates, with every change written to its history."""
+    store = Store.at(spark, output_dir)
+    update_roster(store, Inputs(spark, data_dir), bulk_updates)
+    return roster_with_versions(store.snapshot())

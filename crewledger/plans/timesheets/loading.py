@@ -1,4 +1,8 @@
-"""The ways in which entries get into the timesheet table."""
+"""The ways in which entries get into the timesheet table.
+
+The table is stored in ranges of its key, and every writer but a reload reads and rewrites only the
+ranges that its batch touches. Every insert is checked against the stored keys.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import local_time
-from crewledger.operators.constraints import RULE, check_primary_key, rejected, require_valid
+from crewledger.operators.constraints import (
+    RULE,
+    accepted,
+    check_primary_key,
+    rejected,
+    require_valid,
+)
 from crewledger.operators.ordered import assign_identity, largest_key
 from crewledger.plans.timesheets.validation import (
     ENTRY_CONTENT,
@@ -19,18 +29,26 @@ from crewledger.plans.timesheets.validation import (
     on_roster,
     parse_entries,
 )
+from crewledger.schemas import LOADED_SCHEMAS
 from crewledger.session import materialize
-from crewledger.sinks.ledgers import import_new_files, unseen_records
-from crewledger.sinks.store import Commit, Loaded, Store
+from crewledger.sinks.ledgers import accept_new_files, import_ledgers, keep_rejects, unseen_records
+from crewledger.sinks.ranges import KeyRanges
+from crewledger.sinks.store import Commit, Loaded, Snapshot, Store
 from crewledger.sources.exports import scan_timesheet_csv
 
 TIMESHEET_TABLE = "timesheet"
+REJECT_TABLE = f"{TIMESHEET_TABLE}_rejects"
 EDIT_LOG = "timesheet_edit_log"
 FILE_STATUS_TABLE = "timesheet_file_status"
 
+# Whether the table has been offered all valid entries of the input, and how often it was reloaded.
+FULLY_LOADED = "timesheet.fully_loaded"
+RELOADS = "timesheet.reloads"
+
+KEY = "id_timesheet"
 EDIT_ORDER = ("edited_at", "edit_id")
-STORED_COLUMNS = (
-    "id_timesheet",
+ENTRY_COLUMNS = (
+    KEY,
     "employee_id",
     "project_id",
     "task_id",
@@ -41,25 +59,79 @@ STORED_COLUMNS = (
     "end_date",
     "week_number",
 )
-REJECT_COLUMNS = ("id_timesheet", "source_file", *REFUSED_CONTENT, "created_at")
+# Beside each entry: what first stored it, its number of edits, and the one that is in force.
+STORED_COLUMNS = (*ENTRY_COLUMNS, "origin", "edit_count", *EDIT_ORDER)
+REJECT_COLUMNS = (KEY, "source_file", *REFUSED_CONTENT, "created_at")
+
+
+def _unedited(entries: DataFrame, origin: str) -> DataFrame:
+    return entries.withColumns(
+        {
+            "origin": F.lit(origin),
+            "edit_count": F.lit(0).cast("bigint"),
+            "edited_at": F.lit(None).cast("timestamp_ntz"),
+            "edit_id": F.lit(None).cast("bigint"),
+        }
+    )
+
+
+def _stored_around(before: Snapshot, batch: DataFrame) -> tuple[KeyRanges, DataFrame]:
+    ranges = KeyRanges.around(before, TIMESHEET_TABLE, batch, KEY)
+    return ranges, ranges.read(before, TIMESHEET_TABLE, LOADED_SCHEMAS[TIMESHEET_TABLE])
+
+
+def _add(commit: Commit, entries: DataFrame, origin: str) -> DataFrame:
+    """Store entries whose keys are free, and return all rows of the ranges that got any."""
+    new = _unedited(entries, origin).select(*STORED_COLUMNS)
+    ranges, stored = _stored_around(commit.before, new)
+    return ranges.replace(commit, TIMESHEET_TABLE, stored.union(new))
+
+
+def _start_afresh(commit: Commit, fully_loaded: bool) -> None:
+    """Drop the table with its ledgers, so that its imports and edits can be applied again."""
+    imports = import_ledgers(TIMESHEET_TABLE)
+    commit.drop(TIMESHEET_TABLE, REJECT_TABLE, *imports, EDIT_LOG, f"{EDIT_LOG}_rejects")
+    commit.marks |= {FULLY_LOADED: fully_loaded, RELOADS: commit.before.marks.get(RELOADS, 0) + 1}
 
 
 def load_entries(
-    commit: Commit, rows: DataFrame, lookups: Lookups, append: bool = False, fail_fast: bool = False
+    commit: Commit, rows: DataFrame, lookups: Lookups, fail_fast: bool = False
 ) -> Loaded:
-    """Write valid entries to the timesheet table, and the others with their rule beside it.
+    """Make the valid ``rows``, whose ids must be unique, the whole table; keep the others apart.
 
     With ``fail_fast``, an invalid entry aborts the whole load instead.
     """
-    judged = judge_entries(rows, lookups)
+    judged = _unedited(judge_entries(rows, lookups), "load")
     if fail_fast:
         judged = require_valid(judged)
-    return commit.load(TIMESHEET_TABLE, judged, STORED_COLUMNS, REJECT_COLUMNS, append)
+    _start_afresh(commit, fully_loaded=True)
+    by_range = KeyRanges.covering(rows, KEY).part
+    loaded = commit.load(TIMESHEET_TABLE, judged, STORED_COLUMNS, REJECT_COLUMNS, part=by_range)
+    return loaded._replace(rows=loaded.rows.select(*ENTRY_COLUMNS))
+
+
+def insert_entries(commit: Commit, rows: DataFrame, lookups: Lookups) -> None:
+    """Add the valid ``rows`` under their own ids. One whose id is taken is a ``duplicate_key``."""
+    numbered = rows.withColumn("position", F.monotonically_increasing_id())
+    columns = dict.fromkeys((*ENTRY_COLUMNS, *REJECT_COLUMNS, "position"))
+    judged = materialize(judge_entries(numbered, lookups).select(*columns))
+    _, stored = _stored_around(commit.before, judged)
+    judged = materialize(check_primary_key(judged, [KEY], "position", existing=stored))
+    keep_rejects(commit, TIMESHEET_TABLE, rejected(judged).select(*REJECT_COLUMNS), KEY)
+    _add(commit, accepted(judged), "load")
+
+
+def complete_load(store: Store, rows: DataFrame, lookups: Lookups) -> None:
+    """See to it that the table holds every valid one of ``rows``, and lose nothing that it has."""
+    with store.commit() as commit:
+        write = insert_entries if commit.before.has(TIMESHEET_TABLE) else load_entries
+        write(commit, rows, lookups)
+        commit.marks[FULLY_LOADED] = True
 
 
 def load_whole_files(store: Store, rows: DataFrame, lookups: Lookups) -> DataFrame:
-    """Store only the files without an invalid entry, and return every file's outcome."""
-    bad_id = F.when(F.col(RULE).isNotNull(), F.col("id_timesheet"))
+    """Make the files without an invalid entry the whole table, and return every file's outcome."""
+    bad_id = F.when(F.col(RULE).isNotNull(), F.col(KEY))
     # Counting per rule first keeps text out of the big aggregate's buffers, which must be sorted
     # when they hold any.
     per_rule = (
@@ -77,9 +149,11 @@ def load_whole_files(store: Store, rows: DataFrame, lookups: Lookups) -> DataFra
         F.min_by(RULE, "bad_id").alias("first_rule"),
     )
     with store.commit() as commit:
+        _start_afresh(commit, fully_loaded=False)
         outcomes = commit.replace(FILE_STATUS_TABLE, outcomes)
         kept = rows.join(outcomes.where(F.col("status") == "loaded"), "source_file", "left_semi")
-        commit.replace(TIMESHEET_TABLE, parse_entries(kept).select(*STORED_COLUMNS))
+        entries = _unedited(parse_entries(kept), "load").select(*STORED_COLUMNS)
+        KeyRanges.covering(rows, KEY).replace(commit, TIMESHEET_TABLE, entries)
     return outcomes
 
 
@@ -90,51 +164,56 @@ def import_files(
 
     Their keys follow the largest stored key, or ``used_ids`` if that is larger.
     """
+    order = ["file_name", "line_no"]
+
+    def judge(new_files: DataFrame) -> DataFrame:
+        judged = judge_entries(scan_timesheet_csv(new_files), lookups)
+        return judged.select(*order, *REFUSED_CONTENT, "start_date", "end_date", "week_number")
+
     with store.commit() as commit:
         if commit.before.has(TIMESHEET_TABLE):
-            stored = commit.before.read(TIMESHEET_TABLE)
-            used_ids = max(used_ids, largest_key(stored, "id_timesheet"))
-
-        def number(lines: DataFrame) -> DataFrame:
-            order = ["file_name", "line_no"]
-            return (
-                lines.select(*order, *ENTRY_CONTENT)
-                .transform(assign_identity, "id_timesheet", order, used_ids)
-                .withColumn("created_at", local_time(load_time))
-                .select(*STORED_COLUMNS)
-            )
+            used_ids = max(used_ids, largest_key(commit.before.read(TIMESHEET_TABLE), KEY))
+        entries = (
+            accept_new_files(commit, TIMESHEET_TABLE, files, judge)
+            .select(*order, *ENTRY_CONTENT)
+            .transform(assign_identity, KEY, order, used_ids)
+            .withColumn("created_at", local_time(load_time))
+        )
+        return _add(commit, entries, "import").where(F.col(KEY) > used_ids).select(*ENTRY_COLUMNS)
 
-        def judge(new_files: DataFrame) -> DataFrame:
-            judged = judge_entries(scan_timesheet_csv(new_files), lookups)
-            return judged.select(
-                "file_name", "line_no", *REFUSED_CONTENT, "start_date", "end_date", "week_number"
-            )
 
-        return import_new_files(commit, TIMESHEET_TABLE, files, judge, number)
+def _latest_edits(valid_edits: DataFrame) -> DataFrame:
+    """Each edited entry as its edits alone would store it: their last content and first time."""
+    content = F.struct(*ENTRY_CONTENT, *EDIT_ORDER)
+    return (
+        valid_edits.groupBy(KEY)
+        .agg(
+            F.max_by(content, F.struct(*EDIT_ORDER)).alias("latest"),
+            F.min("edited_at").alias("created_at"),
+            F.count("*").alias("edit_count"),
+        )
+        .select(KEY, "latest.*", "created_at", "edit_count", F.lit("edit").alias("origin"))
+    )
 
 
-def _upsert(
-    stored: DataFrame, touched: DataFrame, new_edits: DataFrame, log: DataFrame | None
-) -> DataFrame:
-    """Work out each ``touched`` entry afresh from all its edits, and pass the others through."""
-    key = "id_timesheet"
-    edits = new_edits.withColumn("logged", F.lit(False))
-    if log is not None:
-        earlier = log.join(touched, key, "left_semi")
-        edits = edits.unionByName(earlier.withColumn("logged", F.lit(True)))
+def _combine(stored: DataFrame, edited: DataFrame) -> DataFrame:
+    """The ``edited`` entries, each together with what was stored under its key."""
+    content = F.struct(*EDIT_ORDER, *ENTRY_CONTENT).alias("content")
+    old, new = (
+        rows.select(KEY, content, "created_at", "origin", "edit_count").alias(name)
+        for name, rows in (("old", stored), ("new", edited))
+    )
+    origin = F.coalesce("old.origin", "new.origin")
     # An entry that an edit created moves back in time if an even earlier edit turns up.
-    imported = F.nullif(F.col("created_at"), F.col("first_logged"))
-    edited = (
-        edits.groupBy(key)
-        .agg(
-            F.max_by(F.struct(*ENTRY_CONTENT), F.struct(*EDIT_ORDER)).alias("latest"),
-            F.min("edited_at").alias("first_edit"),
-            F.min(F.when(F.col("logged"), F.col("edited_at"))).alias("first_logged"),
-        )
-        .join(stored.select(key, "created_at").join(touched, key, "left_semi"), key, "left")
-        .select(key, "latest.*", F.coalesce(imported, "first_edit").alias("created_at"))
+    first_edit = F.least("old.created_at", "new.created_at")
+    combined = new.join(old, KEY, "left").select(
+        KEY,
+        F.greatest("old.content", "new.content").alias("latest"),
+        F.when(origin == "edit", first_edit).otherwise(F.col("old.created_at")).alias("created_at"),
+        origin.alias("origin"),
+        (F.col("new.edit_count") + F.coalesce("old.edit_count", F.lit(0))).alias("edit_count"),
     )
-    return stored.join(touched, key, "left_anti").unionByName(edited)
+    return combined.select("*", "latest.*").select(*STORED_COLUMNS)
 
 
 def merge_edits(store: Store, edits: DataFrame, lookups: Lookups) -> DataFrame:
@@ -142,35 +221,46 @@ def merge_edits(store: Store, edits: DataFrame, lookups: Lookups) -> DataFrame:
 
     Each entry takes its latest valid edit, among this batch and all earlier ones, so edits may
     come late or twice. An entry that isn't stored is created at the time of its first valid edit.
-    Of the batches in which entries were stored, only those with an edited entry are rewritten.
+    A refused edit is judged again whenever it is offered again.
     """
+    position = (KEY, *EDIT_ORDER)
     with store.commit() as commit:
-        before, position = commit.before, ("id_timesheet", *EDIT_ORDER)
-        unseen = unseen_records(before, EDIT_LOG, edits, "edit_id", "edited_at")
-        valid = commit.load(
-            EDIT_LOG,
-            judge_entries(unseen, lookups),
-            (*position, *ENTRY_CONTENT),
-            (*position, *REFUSED_CONTENT),
-            append=True,
-        )
-        if valid.row_count:
-            touched = materialize(valid.rows.select("id_timesheet").distinct())
-            parts = before.parts_holding(TIMESHEET_TABLE, touched)
-            log = before.read(EDIT_LOG) if before.has(EDIT_LOG) else None
-            merged = _upsert(before.read(TIMESHEET_TABLE, parts), touched, valid.rows, log)
-            commit.append(TIMESHEET_TABLE, merged, instead_of=parts)
-    return store.read(TIMESHEET_TABLE)
+        unseen = unseen_records(commit.before, EDIT_LOG, edits, "edit_id").distinct()
+        columns = dict.fromkeys((*position, *ENTRY_CONTENT, *REFUSED_CONTENT))
+        judged = materialize(judge_entries(unseen, lookups).select(*columns))
+        refused = rejected(judged).select(*position, *REFUSED_CONTENT)
+        keep_rejects(commit, EDIT_LOG, refused, "edit_id")
+
+        valid = commit.append(EDIT_LOG, accepted(judged).select(*position, *ENTRY_CONTENT))
+        edited = materialize(_latest_edits(valid))
+        ranges, stored = _stored_around(commit.before, edited)
+        merged = _combine(stored.join(edited, KEY, "left_semi"), edited)
+        ranges.replace(commit, TIMESHEET_TABLE, stored.join(edited, KEY, "left_anti").union(merged))
+    return store.read(TIMESHEET_TABLE).select(*ENTRY_COLUMNS)
+
+
+def update_timesheets(
+    store: Store,
+    rows: DataFrame,
+    files: DataFrame,
+    edits: DataFrame,
+    lookups: Lookups,
+    load_time: datetime,
+) -> None:
+    """Load the entries, import the files and merge the edits, each step as a commit of its own."""
+    complete_load(store, rows, lookups)
+    import_files(store, files, lookups, load_time, largest_key(rows, KEY))
+    merge_edits(store, edits, lookups)
 
 
 def duplicate_entries(rows: DataFrame, lookups: Lookups) -> DataFrame:
     """The valid entries whose employee, project, task and start an earlier entry already holds."""
     key = ["employee_id", "project_id", "task_id", "start_date"]
-    entries = bookable_entries(rows, lookups).select("id_timesheet", *key, "end_date")
-    refused = rejected(check_primary_key(entries, key, "id_timesheet", fetch=["end_date"]))
+    entries = bookable_entries(rows, lookups).select(KEY, *key, "end_date")
+    refused = rejected(check_primary_key(entries, key, KEY, fetch=["end_date"]))
     return on_roster(refused, lookups.employees).select(
-        "id_timesheet",
+        KEY,
         "employee_id",
-        F.col("holder_id_timesheet").alias("kept_id"),
+        F.col(f"holder_{KEY}").alias("kept_id"),
         (F.col("end_date") == F.col("holder_end_date")).alias("same_end"),
     )

@@ -2,48 +2,45 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.dates import local_time, month_start
+from crewledger.functions.dates import month_start
 from crewledger.functions.durations import as_hours
 from crewledger.plans.timesheets.validation import Lookups, bookable_entries, on_roster
+from crewledger.session import materialize
+from crewledger.sinks.ranges import KeyRanges
 from crewledger.sinks.store import Store
 from crewledger.sinks.summaries import Summary
 
 MONTHLY_HOURS = Summary(
     "monthly_hours", "month", {"entry_count": F.sum, "seconds": F.sum, "last_created_at": F.max}
 )
-_HIGH_WATER_MARK = "monthly_hours.created_at"
+COUNTED_TABLE = "monthly_hours_entries"
+
+_KEY = "id_timesheet"
 
 
 def merge_import_batch(store: Store, rows: DataFrame, lookups: Lookups) -> None:
-    """Add the rows imported since the last batch to the months in which they were worked.
+    """Add the valid rows that haven't been counted yet to the months in which they were worked.
 
-    The latest ``created_at`` is committed with the summary, and rows up to it are passed over next
-    time. A batch may therefore be repeated or overlap earlier ones, but all rows of one import
-    time must come together.
+    The counted ids are committed with the summary, in ranges of which a batch touches only its own.
+    Batches may therefore be repeated, overlap and come in any order.
     """
-    snapshot = store.snapshot()
-    if mark := snapshot.marks.get(_HIGH_WATER_MARK):
-        rows = rows.where(F.col("created_at") > local_time(datetime.fromisoformat(mark)))
-    latest = rows.agg(F.max("created_at")).first()[0]
-    if latest is None and snapshot.has(MONTHLY_HOURS.table):
-        return
-    totals = (
-        bookable_entries(rows, lookups)
-        .groupBy(month_start(F.col("start_date")).alias("month"), "employee_id", "project_id")
-        .agg(
+    month = month_start(F.col("start_date")).alias("month")
+    with store.commit() as commit:
+        ranges = KeyRanges.around(commit.before, COUNTED_TABLE, rows, _KEY)
+        counted = ranges.read(commit.before, COUNTED_TABLE, f"{_KEY} bigint")
+        new = bookable_entries(rows.join(counted, _KEY, "left_anti"), lookups)
+        new = new.select(_KEY, month, "employee_id", "project_id", "seconds", "created_at")
+        new = materialize(on_roster(new, lookups.employees))
+        totals = new.groupBy("month", "employee_id", "project_id").agg(
             F.count("*").alias("entry_count"),
             F.sum("seconds").alias("seconds"),
             F.max("created_at").alias("last_created_at"),
         )
-    )
-    with store.commit() as commit:
-        MONTHLY_HOURS.merge(commit, on_roster(totals, lookups.employees))
-        commit.marks[_HIGH_WATER_MARK] = latest and latest.isoformat()
+        MONTHLY_HOURS.merge(commit, totals)
+        ranges.replace(commit, COUNTED_TABLE, counted.union(new.select(_KEY)))
 
 
 def monthly_hours(store: Store) -> DataFrame:

@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crewledger.functions.dates import local_time
+from crewledger.operators.columns import split_at
 from crewledger.operators.constraints import RULE, rejected
 from crewledger.operators.ordered import largest_key
 from crewledger.plans.timesheets import loading
-from crewledger.plans.timesheets.catalog import seed_catalog
+from crewledger.plans.timesheets.catalog import CATALOG_TABLES, seed_catalog
 from crewledger.plans.timesheets.monthly import merge_import_batch, monthly_hours
+from crewledger.plans.timesheets.restatement import restate_hours
 from crewledger.plans.timesheets.validation import Lookups, judge_entries
 from crewledger.schemas import DEFAULT_LOAD_TIME
 from crewledger.sinks.store import Store
@@ -28,9 +28,7 @@ def seed_project_catalog(
 ) -> DataFrame:
     """Make sure that leave and training can be booked, and list every bookable pair."""
     inputs = Inputs(spark, data_dir)
-    return seed_catalog(
-        Store.at(spark, output_dir), inputs["projects"], inputs["tasks"], inputs["project_tasks"]
-    )
+    return seed_catalog(Store.at(spark, output_dir), *(inputs[table] for table in CATALOG_TABLES))
 
 
 def load_timesheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,13 +84,37 @@ def import_timesheet_files(
 def merge_timesheet_edits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply corrections to the timesheet table, which is loaded first if it isn't there yet."""
+    """Apply corrections to the timesheet table, after loading the entries if that is yet to do."""
     inputs, store = Inputs(spark, data_dir), Store.at(spark, output_dir)
-    if not store.snapshot().has(loading.TIMESHEET_TABLE):
-        load_timesheets(spark, data_dir, store.root)
+    if not store.snapshot().marks.get(loading.FULLY_LOADED):
+        loading.complete_load(store, inputs["timesheet_rows"], Lookups.of(inputs))
     return loading.merge_edits(store, inputs["timesheet_edits"], Lookups.of(inputs))
 
 
+def timesheets_end_to_end(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    load_time: datetime = DEFAULT_LOAD_TIME,
+) -> DataFrame:
+    """Keep one table through load, imports, corrections and a second delivery of the entries.
+
+    An entry whose id is already stored is refused, so the second delivery undoes no correction.
+    """
+    inputs, store = Inputs(spark, data_dir), Store.at(spark, output_dir)
+    rows, files, lookups = inputs["timesheet_rows"], inputs.inbox("timesheet"), Lookups.of(inputs)
+    loading.update_timesheets(store, rows, files, inputs["timesheet_edits"], lookups, load_time)
+    with store.commit() as commit:
+        loading.insert_entries(commit, rows, lookups)
+    return store.read(loading.TIMESHEET_TABLE).drop(*loading.EDIT_ORDER)
+
+
+def restate_project_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How corrections changed each project's monthly hours, to credit or charge the difference."""
+    inputs = Inputs(spark, data_dir)
+    return restate_hours(inputs["timesheet_rows"], inputs["timesheet_edits"], Lookups.of(inputs))
+
+
 def refresh_monthly_hours(
     spark: SparkSession,
     data_dir: str,
@@ -101,8 +123,6 @@ def refresh_monthly_hours(
 ) -> DataFrame:
     """Bring the monthly summary up to date: one batch of imports per cut-off, then the rest."""
     inputs, store = Inputs(spark, data_dir), Store.at(spark, output_dir)
-    rows, lookups = inputs["timesheet_rows"], Lookups.of(inputs)
-    for cut_off in sorted(cut_offs):
-        merge_import_batch(store, rows.where(F.col("created_at") < local_time(cut_off)), lookups)
-    merge_import_batch(store, rows, lookups)
+    for batch in split_at(inputs["timesheet_rows"], "created_at", cut_offs):
+        merge_import_batch(store, batch, Lookups.of(inputs))
     return monthly_hours(store)

@@ -99,7 +99,8 @@ def validate_project_task(entries: DataFrame, allowed: DataFrame) -> DataFrame:
 def judge_entries(rows: DataFrame, lookups: Lookups) -> DataFrame:
     """Every row, parsed, with the first ``rule`` that it breaks and that rule's ``error_code``.
 
-    The names and descriptions met on the way come along, and cost nothing if unused.
+    The names and descriptions met on the way come along, and cost nothing if unused. The roster,
+    which alone grows until it needs a shuffle, is joined before the descriptions are added.
     """
     tasks = lookups.tasks.withColumnRenamed("description", "task_description")
     employees = lookups.employees.withColumnRenamed("name", "employee_name")
@@ -108,10 +109,10 @@ def judge_entries(rows: DataFrame, lookups: Lookups) -> DataFrame:
         parse_entries(rows)
         .transform(validate_timesheet_dates)
         .transform(validate_project_task, lookups.project_tasks)
-        .transform(check_foreign_key, lookups.projects, ["project_id"], fetch=["description"])
-        .transform(check_foreign_key, tasks, ["task_id"], fetch=["task_description"])
         .transform(check_not_null, ["employee_id"], "unknown_key")
         .transform(check_foreign_key, employees, ["employee_id"], fetch=["employee_name"])
+        .transform(check_foreign_key, lookups.projects, ["project_id"], fetch=["description"])
+        .transform(check_foreign_key, tasks, ["task_id"], fetch=["task_description"])
         .transform(check_length, TEXT_LIMITS)
         .withColumn("error_code", F.try_element_at(codes, F.col(RULE)))
     )

@@ -6,9 +6,10 @@ from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.functions.dates import month_start
 from crewledger.plans.absences import jobs as absence_jobs
 from crewledger.plans.attendance import jobs as attendance_jobs
 from crewledger.plans.roster.imports import stored_mentors
@@ -33,6 +34,11 @@ WAREHOUSE_TABLES = (
 )
 
 
+def _month_worked() -> Column:
+    """What the timesheet fact is divided by, so that a query of some months skips other files."""
+    return month_start(F.col("start_date")).cast("string")
+
+
 def _write_star(
     commit: Commit,
     lookups: Lookups,
@@ -75,13 +81,13 @@ def build_star_schema(store: Store, inputs: Inputs, load_time: datetime) -> Snap
     """
     lookups, lines = Lookups.of(inputs), inputs["attendance_rows"]
     entries = facts.with_time_worked(judge_entries(inputs["timesheet_rows"], lookups))
-    columns = facts.TIMESHEET_FACT_COLUMNS
+    columns = facts.TIMESHEET_FACT_COLUMNS, REJECT_COLUMNS
     with store.commit() as commit:
         _write_star(
             commit,
             lookups,
             inputs["mentors"],
-            lambda: commit.load("fact_timesheet", entries, columns, REJECT_COLUMNS).rows,
+            lambda: commit.load("fact_timesheet", entries, *columns, part=_month_worked()).rows,
             lambda: attendance_jobs.load_attendance(commit, lines, load_time).rows,
             lambda: absence_jobs.load_events(commit, inputs["calendar_events"]).rows,
         )
@@ -95,11 +101,12 @@ def rebuild_star_schema(store: Store) -> Snapshot:
         lookups = stored_lookups(kept)
         loaded = {table: kept.read_or_empty(table, ddl) for table, ddl in LOADED_SCHEMAS.items()}
         timesheet_fact = facts.fact_timesheet(loaded[TIMESHEET_TABLE], lookups)
+        commit.drop("fact_timesheet", "fact_timesheet_rejects")
         _write_star(
             commit,
             lookups,
             stored_mentors(kept),
-            lambda: commit.replace("fact_timesheet", timesheet_fact),
+            lambda: commit.replace_parts("fact_timesheet", timesheet_fact, _month_worked(), ()),
             lambda: loaded[attendance_jobs.STAGING_TABLE],
             lambda: loaded[absence_jobs.STAGING_TABLE],
         )

@@ -89,5 +89,7 @@ def fact_timesheet(entries: DataFrame, lookups: Lookups) -> DataFrame:
     """Entries of known employees, with their descriptions and the time worked."""
     tasks = lookups.tasks.withColumnRenamed("description", "task_description")
     names = lookups.employees.select("employee_id", F.col("name").alias("employee_name"))
-    described = entries.join(lookups.projects, "project_id").join(tasks, "task_id")
-    return with_time_worked(described.join(names, "employee_id")).select(*TIMESHEET_FACT_COLUMNS)
+    # The roster may need a shuffle, which shouldn't carry the descriptions.
+    named = entries.join(names, "employee_id")
+    described = named.join(lookups.projects, "project_id").join(tasks, "task_id")
+    return with_time_worked(described).select(*TIMESHEET_FACT_COLUMNS)

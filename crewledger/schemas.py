@@ -9,6 +9,11 @@ _ENTRY_CONTENT = (
     "employee_id bigint, project_id bigint, task_id bigint, location string, work_type string, "
     "start_date string, end_date string"
 )
+_ATTENDANCE_LINE = (
+    "file_name string, name string, first_join string, last_leave string, "
+    "in_meeting_duration string, email string, participant_id string, role string, "
+    "calculated_duration string, duration_minutes string"
+)
 
 INPUT_SCHEMAS = {
     "employees": f"employee_id bigint, {_EMPLOYEE_CONTENT}",
@@ -30,11 +35,8 @@ INPUT_SCHEMAS = {
         "dtend string, attendee string, sdate string, edtate string, notes string, "
         "location string, exported_at timestamp_ntz, reason_label string"
     ),
-    "attendance_rows": (
-        "file_name string, name string, first_join string, last_leave string, "
-        "in_meeting_duration string, email string, participant_id string, role string, "
-        "calculated_duration string, duration_minutes string"
-    ),
+    "attendance_rows": _ATTENDANCE_LINE,
+    "attendance_resaved": _ATTENDANCE_LINE,
     "meeting_reports": "file_name string, received_at timestamp_ntz, content binary",
     "inbox_files": "file_name string, kind string, received_at timestamp_ntz, content binary",
 }
@@ -44,7 +46,8 @@ LOADED_SCHEMAS = {
     "timesheet": (
         "id_timesheet bigint, employee_id bigint, project_id bigint, task_id bigint, "
         "location string, work_type string, created_at timestamp_ntz, start_date timestamp_ntz, "
-        "end_date timestamp_ntz, week_number int"
+        "end_date timestamp_ntz, week_number int, origin string, edit_count bigint, "
+        "edited_at timestamp_ntz, edit_id bigint"
     ),
     "stg_attendance": (
         "name string, first_join timestamp_ntz, last_leave timestamp_ntz, "

@@ -1,18 +1,19 @@
 """One CSV output per source file, where a newer output replaces the older one of its name.
 
-Outputs lie in ``<table>/version=<id>/shard=<n>/file_name=<name>/``. Shards keep any one folder
-small and let executors list them in parallel, and a huge output goes on in further shards so that
-several tasks write it. A table of the same store, the index, says which version holds each name.
+An output is the folder ``<table>/version=<id>/shard=<n>/output=<name>/``. Shards keep any one
+folder small and let executors list them in parallel. A huge output is written by several tasks, as
+several files in its folder, each with the header. A table of the same store, the index, gives every
+name's version and folder, which for a long name is its beginning and a hash.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.session import shuffle_partitions, spread
+from crewledger.session import shuffle_partitions
 from crewledger.sinks.store import CSV_OPTIONS, Commit, Snapshot
 
 # Spark hands the listing to executors when a folder has more than 32 subfolders.
@@ -24,6 +25,12 @@ def _index(table: str) -> str:
     return f"{table}_index"
 
 
+def _folder_name(name: Column) -> Column:
+    """A name that stays within a file system's 255 bytes, even if every character is escaped."""
+    shortened = F.concat_ws("~", F.substring(name, 1, 48), F.substring(F.sha2(name, 256), 1, 32))
+    return F.when(F.octet_length(name) <= 80, name).otherwise(shortened)
+
+
 def _update_index(commit: Commit, table: str, names: DataFrame, version: str) -> set[str]:
     """Point ``names`` to the new version, and return the versions that still hold any output."""
     index = names.withColumn("version", F.lit(version))
@@ -42,24 +49,28 @@ def write_csv_per_file(
 
     ``lines`` has ``file_name``, ``line_no`` from 1 and a text column for each key of ``titles``.
     """
-    shards = F.lit(max(_MIN_SHARDS, shuffle_partitions(lines.sparkSession)))
-    shard = F.pmod(F.xxhash64("file_name", F.floor(F.col("line_no") / LINES_PER_PIECE)), shards)
-    names, lines = names.select("file_name").distinct(), lines.withColumn("shard", shard)
+    tasks = shuffle_partitions(lines.sparkSession)
+    shard = F.pmod(F.xxhash64("output"), F.lit(max(_MIN_SHARDS, tasks)))
+    task = F.pmod(shard + F.floor(F.col("line_no") / LINES_PER_PIECE), F.lit(tasks)).cast("int")
+    output = _folder_name(F.col("file_name")).alias("output")
+    names = names.select("file_name", output).distinct()
+    lines = lines.select(output, "line_no", *titles).withColumn("task", task)
     # Spark writes no file for an empty partition, so the header travels as each file's first row.
     headers = (
         names.withColumn("line_no", F.lit(0))
-        .select("file_name", shard.alias("shard"))
-        .union(lines.select("file_name", "shard"))
+        .select("output", task.alias("task"))
+        .union(lines.select("output", "task"))
         .distinct()
         .withColumns({"line_no": F.lit(0), **{name: F.lit(titles[name]) for name in titles}})
     )
     version, folder = commit.new_folder(table)
     (
         headers.unionByName(lines)
-        .transform(spread, "shard")
-        .sortWithinPartitions("shard", "file_name", "line_no")
-        .drop("line_no")
-        .write.partitionBy("shard", "file_name")
+        .repartitionById(tasks, "task")
+        .withColumn("shard", shard)
+        .sortWithinPartitions("shard", "output", "line_no")
+        .drop("line_no", "task")
+        .write.partitionBy("shard", "output")
         .options(**{**CSV_OPTIONS, "header": False})
         .csv(folder)
     )
@@ -76,9 +87,7 @@ def stored_file_names(snapshot: Snapshot, table: str) -> DataFrame:
 def read_csv_per_file(snapshot: Snapshot, table: str, titles: Mapping[str, str]) -> DataFrame:
     """The lines of the newest output of every name, as text, with their ``file_name``."""
     folders = list(snapshot.folders(table).values())
-    schema = snapshot.schema(table).add("version", "string").add("file_name", "string")
+    schema = snapshot.schema(table).add("version", "string").add("output", "string")
     reader = snapshot.spark.read.options(basePath=f"{snapshot.root}/{table}", **CSV_OPTIONS)
-    lines = reader.csv(folders, schema)
-    if len(folders) > 1:
-        lines = lines.join(snapshot.read(_index(table)), ["file_name", "version"], "left_semi")
+    lines = reader.csv(folders, schema).join(snapshot.read(_index(table)), ["output", "version"])
     return lines.select("file_name", *(lines[title].alias(name) for name, title in titles.items()))

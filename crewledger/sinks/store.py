@@ -3,6 +3,9 @@
 Nothing is overwritten or deleted. A job writes its outputs to new folders and then publishes one
 small pointer file that names the current folders of every table. Until then readers see the old
 tables; afterwards they see all the new ones. Only one job at a time may write a given table.
+
+A table consists of named parts. A part that is replaced as a whole is named after its group of
+rows, such as a month; one that was appended is named ``<group>#<version>``, perhaps without group.
 """
 
 from __future__ import annotations
@@ -36,7 +39,14 @@ CSV_OPTIONS = {
 }
 _OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 _PART = "part"
-_PUBLISH_ATTEMPTS = 5
+_REFUSED = "refused"
+_POINTER = "tables.json"
+_PUBLISH_ATTEMPTS = 20
+
+
+def group_of(part: str) -> str:
+    """The group of rows that a part belongs to; empty if it may hold any."""
+    return part.partition("#")[0]
 
 
 class Snapshot:
@@ -74,20 +84,14 @@ class Snapshot:
         ]
         return _read(self.spark, folders, self.schema(table), self.tables[table]["format"])
 
+    def read_or(self, table: str, initial: DataFrame) -> DataFrame:
+        """The table, or ``initial`` if it has never been written."""
+        return self.read(table) if self.has(table) else initial
+
     def read_or_empty(self, table: str, schema: str) -> DataFrame:
         """The table, or no rows of ``schema`` if it has never been written."""
         return self.read(table) if self.has(table) else literal_rows(self.spark, [], schema)
 
-    def parts_holding(self, table: str, keys: DataFrame) -> set[str]:
-        """The appended parts that may hold a row matching one of ``keys``."""
-        folders = self.folders(table)
-        if len(folders) <= 1:
-            return set(folders)
-        version = F.regexp_extract("_metadata.file_path", r".*/(version=\w+)/", 1).alias("version")
-        matches = self.read(table).select(*keys.columns, version).join(keys, keys.columns)
-        versions = {row.version for row in matches.select("version").distinct().collect()}
-        return {part for part in folders if versions.intersection(folders[part].split("/"))}
-
 
 def _read(
     spark: SparkSession, folders: Sequence[str], schema: StructType, file_format: str
@@ -112,26 +116,47 @@ class Commit:
     def __init__(self, before: Snapshot):
         self.before = before
         self.marks: dict[str, Any] = {}
+        self._dropped: set[str] = set()
         self._changes: list[tuple[str, dict[str, Any], Callable[[str], bool]]] = []
 
     def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make ``rows`` the whole table."""
         return self._write(table, rows, file_format, keep=lambda _: False)
 
-    def append(self, table: str, rows: DataFrame, instead_of: Collection[str] = ()) -> DataFrame:
-        """Add ``rows`` to the table as a new part, which may stand in for some earlier ones."""
-        return self._write(table, rows, "parquet", keep=lambda part: part not in instead_of)
+    def ensure(self, table: str, initial: DataFrame) -> DataFrame:
+        """The stored table, which starts as ``initial`` if it has never been written."""
+        return self.before.read(table) if self.before.has(table) else self.replace(table, initial)
+
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        group: Column | None = None,
+        instead_of: Collection[str] = (),
+    ) -> DataFrame:
+        """Add ``rows`` as a new part, or one per ``group``, which may stand in for earlier ones."""
+
+        def keep(part: str) -> bool:
+            return part not in instead_of
+
+        if group is None:
+            return self._write(table, rows, "parquet", keep)
+        return self._write_groups(table, rows, group, keep, suffix=f"#{uuid.uuid4().hex}")
 
     def replace_parts(
         self, table: str, rows: DataFrame, part: Column, stale: Collection[str]
-    ) -> dict[str, DataFrame]:
+    ) -> DataFrame:
         """Put ``rows``, divided by ``part``, in place of the ``stale`` parts; keep the others."""
-        folders = self._write_parts(table, rows, part)
-        self.register(table, rows.schema, folders, keep=lambda name: name not in stale)
-        return {
-            name: _read(rows.sparkSession, [folder], rows.schema, "parquet")
-            for name, folder in folders.items()
-        }
+        return self._write_groups(table, rows, part, keep=lambda name: name not in stale)
+
+    def drop(self, *tables: str) -> None:
+        """Forget what the tables held before this commit. Their files stay."""
+        self._dropped.update(tables)
+
+    @property
+    def tables(self) -> set[str]:
+        """The tables written so far."""
+        return {table for table, *_ in self._changes}
 
     def load(
         self,
@@ -140,24 +165,34 @@ class Commit:
         columns: Sequence[str],
         reject_columns: Sequence[str],
         append: bool = False,
+        part: Column | None = None,
     ) -> Loaded:
-        """Send accepted rows to ``table`` and the others to ``<table>_rejects`` in one pass."""
+        """Send accepted rows to ``table`` and the others to ``<table>_rejects`` in one pass.
+
+        The accepted rows are divided by ``part`` as they come, without a shuffle.
+        """
         valid = F.col(RULE).isNull()
         both = judged.select(
             *(name for name in columns if name in reject_columns),
             *(F.when(valid, F.col(n)).alias(n) for n in columns if n not in reject_columns),
             *(F.when(~valid, F.col(n)).alias(n) for n in reject_columns if n not in columns),
         )
-        folders = self._write_parts(table, both, valid)
-
-        def side(name: str, part: str, wanted: Sequence[str]) -> DataFrame:
+        own_part = F.lit("accepted") if part is None else part
+        folders = self._write_parts(table, both, F.when(valid, own_part).otherwise(_REFUSED))
+        suffix = f"#{uuid.uuid4().hex}"
+        refused = {suffix: folders.pop(_REFUSED)} if _REFUSED in folders else {}
+        if part is None:
+            folders = {suffix: folder for folder in folders.values()}
+        elif append:
+            folders = {name + suffix: folder for name, folder in folders.items()}
+
+        def side(name: str, own: Mapping[str, str], wanted: Sequence[str]) -> DataFrame:
             schema = both.select(*wanted).schema
-            own = {uuid.uuid4().hex: folders[part]} if part in folders else {}
             self.register(name, schema, own, keep=lambda _: append)
             return _read(judged.sparkSession, list(own.values()), schema, "parquet")
 
-        rows = side(table, "true", columns)
-        rejects = side(f"{table}_rejects", "false", reject_columns)
+        rows = side(table, folders, columns)
+        rejects = side(f"{table}_rejects", refused, reject_columns)
         # Reading no column, this only opens the footers of the new files.
         sides = rows.select(F.lit(True).alias("valid")).union(rejects.select(F.lit(False)))
         counts = sides.agg(F.count_if("valid"), F.count_if(~F.col("valid"))).first()
@@ -186,7 +221,7 @@ class Commit:
 
     def applied_to(self, snapshot: Snapshot) -> dict[str, Any]:
         """The pointer that results from this commit."""
-        tables = dict(snapshot.tables)
+        tables = {name: kept for name, kept in snapshot.tables.items() if name not in self._dropped}
         for table, entry, keep in self._changes:
             earlier = tables.get(table, {}).get("parts", {})
             kept = {part: folder for part, folder in earlier.items() if keep(part)}
@@ -198,9 +233,23 @@ class Commit:
     ) -> DataFrame:
         version, folder = self.new_folder(table)
         rows.write.save(folder, file_format, **_OPTIONS[file_format])
-        self.register(table, rows.schema, {version: folder}, keep, file_format)
+        self.register(table, rows.schema, {f"#{version}": folder}, keep, file_format)
         return _read(rows.sparkSession, [folder], rows.schema, file_format)
 
+    def _write_groups(
+        self,
+        table: str,
+        rows: DataFrame,
+        group: Column,
+        keep: Callable[[str], bool],
+        suffix: str = "",
+    ) -> DataFrame:
+        # Rebalancing gathers a small group into one file and spreads a large one over many tasks.
+        gathered = rows.withColumn(_PART, group).hint("rebalance", _PART)
+        folders = self._write_parts(table, gathered, F.col(_PART))
+        self.register(table, rows.schema, {name + suffix: folders[name] for name in folders}, keep)
+        return _read(rows.sparkSession, list(folders.values()), rows.schema, "parquet")
+
     def _write_parts(self, table: str, rows: DataFrame, part: Column) -> dict[str, str]:
         _, folder = self.new_folder(table)
         rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(folder)
@@ -218,6 +267,7 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._pointers = Location(spark, f"{self.root}/_current")
+        self._newest_seen = 0
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Store:
@@ -240,11 +290,18 @@ class Store:
         for _ in range(_PUBLISH_ATTEMPTS):
             number, current = self._latest()
             pointer = json.dumps(commit.applied_to(current))
-            if self._pointers.publish_text(f"{number + 1:012d}.json", pointer):
+            if self._pointers.publish_text(f"{number + 1:012d}", _POINTER, pointer):
                 return
         raise RuntimeError(f"could not publish a new state of {self.root}")
 
     def _latest(self) -> tuple[int, Snapshot]:
-        name = max((name for name in self._pointers.names() if name.endswith(".json")), default="")
-        pointer = json.loads(self._pointers.read_text(name)) if name else {}
-        return int(name.removesuffix(".json") or 0), Snapshot(self.spark, self.root, pointer)
+        """Pointers are numbered without gaps, so doubling and halving a step finds the newest."""
+        number, step = self._newest_seen, 1
+        while step:
+            if self._pointers.exists(f"{number + step:012d}"):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        self._newest_seen = number
+        pointer = self._pointers.read_text(f"{number:012d}/{_POINTER}") if number else "{}"
+        return number, Snapshot(self.spark, self.root, json.loads(pointer))

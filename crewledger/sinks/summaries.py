@@ -39,6 +39,4 @@ class Summary:
             totals = checkpoint(totals)
             touched = {row[0] for row in totals.select(month).distinct().collect()}
             totals = self.combine(totals.unionByName(commit.before.read(self.table, touched)))
-        # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
-        by_month = totals.withColumn("_month", month).hint("rebalance", "_month").select(*columns)
-        commit.replace_parts(self.table, by_month, month, stale=touched)
+        commit.replace_parts(self.table, totals.select(*columns), month, stale=touched)

@@ -3,17 +3,23 @@
 Spark's CSV reader binds columns by position for a whole folder and gives no line numbers. Exports
 differ in their columns, and imports number rows in file order, so each file is bound to its own
 header here, with native expressions.
+
+Files come either whole, as ``content``, or from :func:`read_csv_files` as numbered lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.text import is_blank
 from crewledger.operators.columns import compute_once
+from crewledger.operators.joins import join_aggregate
+from crewledger.session import materialize
+from crewledger.sources.files import Listing, read_files
+from crewledger.sources.tables import is_table
 
 _LINES_PER_RUN = 1000
 
@@ -69,28 +75,82 @@ def column_index(header: Column, title: str) -> Column:
     return (F.array_position(header, title) - 1).cast("int")
 
 
-def scan_csv_files(files: DataFrame, columns: Mapping[str, str | int]) -> DataFrame:
+def _content_lines() -> Column:
+    return split_lines(F.regexp_replace(F.col("content").cast("string"), _BEFORE_HEADER, ""))
+
+
+def _is_export(name: str) -> bool:
+    return name.endswith(".csv") or not name.startswith(("_", "."))
+
+
+def read_csv_files(spark: SparkSession, location: str, extension: str = "") -> DataFrame:
+    """The UTF-8 files at ``location`` that end in ``extension``, for :func:`scan_csv_files`.
+
+    Files in a folder may be of any size: each is read once, in blocks, by as many tasks as needed.
+    They come as rows of ``file_name``, ``line_no`` (0 for the header), ``line`` and
+    ``header_line``. Hidden files that aren't ``.csv``, such as ``_SUCCESS``, are no exports and are
+    left out.
+    """
+    if is_table(location):
+        return read_files(spark, location).where(F.col("file_name").endswith(extension))
+    listing = Listing.of(spark, location).only(lambda n: _is_export(n) and n.endswith(extension))
+    lines = listing.scan("text").select(
+        "file_name",
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line"),
+    )
+    if (rest := listing.passed_over()) is not None:
+        lines = lines.union(rest.select("file_name", F.lit(0), F.posexplode(_content_lines())))
+    lines = materialize(lines)
+
+    filled = F.when(~is_blank(F.col("line")), F.struct("position", "line"))
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.count("*").alias("lines"), F.min("position").alias("first"), F.min(filled).alias("top")
+    )
+    # A file has one row per block here, so these windows are small.
+    in_file = Window.partitionBy("file_name")
+    offset = F.sum("lines").over(in_file.orderBy("block")) - F.col("lines") - F.col("first")
+    top = F.struct((F.col("offset") + F.col("top.position")).alias("number"), "top.line")
+    blocks = (
+        blocks.withColumn("offset", offset)
+        .withColumn("header", F.min(F.when(F.col("top").isNotNull(), top)).over(in_file))
+        .select("file_name", "block", "offset", "header")
+    )
+    return join_aggregate(lines, blocks, ["file_name", "block"]).select(
+        "file_name",
+        (F.col("offset") + F.col("position") - F.col("header.number")).alias("line_no"),
+        "line",
+        F.col("header.line").alias("header_line"),
+    )
+
+
+def scan_csv_files(
+    files: DataFrame, columns: Mapping[str, str | int], carried: Sequence[str] = ()
+) -> DataFrame:
     """One row per non-blank line after the header of each UTF-8 CSV file.
 
     ``columns`` maps each output column to a header title or to a position from 0. A column that a
-    file lacks is null. ``line_no`` counts the lines after the header from 1, and the files' other
-    columns are repeated on every line.
+    file lacks is null. ``line_no`` counts the lines after the header from 1, and the files'
+    ``carried`` columns are repeated on every line.
     """
-    carried = [name for name in files.columns if name not in ("file_name", "content")]
-    text = F.regexp_replace(F.col("content").cast("string"), _BEFORE_HEADER, "")
-    header = F.transform(split_cells(F.get("lines", 0), ","), cell_text)
-    indexes = [
-        F.lit(place) if isinstance(place, int) else column_index(F.col("header"), place)
-        for place in columns.values()
-    ]
-    lines = (
-        files.withColumn("lines", split_lines(text))
-        .withColumn("header", header)
-        .withColumn("indexes", F.array(*indexes))
-        .transform(deal_lines, *carried, "indexes")
-        .where((F.col("line_no") > 0) & ~is_blank(F.col("line")))
-        .withColumn("cells", split_cells(F.col("line"), ","))
-    )
+
+    def with_indexes(rows: DataFrame, header_line: Column) -> DataFrame:
+        indexes = [
+            F.lit(place) if isinstance(place, int) else column_index(F.col("header"), place)
+            for place in columns.values()
+        ]
+        header = F.transform(split_cells(header_line, ","), cell_text)
+        return rows.withColumn("header", header).withColumn("indexes", F.array(*indexes))
+
+    if "content" in files.columns:
+        whole = with_indexes(files.withColumn("lines", _content_lines()), F.get("lines", 0))
+        lines = deal_lines(whole, *carried, "indexes")
+    else:
+        layouts = with_indexes(files.select("header_line").distinct(), F.col("header_line"))
+        lines = join_aggregate(files, layouts.drop("header"), ["header_line"])
+    lines = lines.where((F.col("line_no") > 0) & ~is_blank(F.col("line")))
     cells = (F.get("cells", F.get("indexes", n)).alias(name) for n, name in enumerate(columns))
-    quoted = lines.select("file_name", *carried, "line_no", *cells)
+    split = lines.withColumn("cells", split_cells(F.col("line"), ","))
+    quoted = split.select("file_name", *carried, F.col("line_no").cast("bigint"), *cells)
     return compute_once(quoted, **{name: cell_text(F.col(name)) for name in columns})

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.labels import file_stem
-from crewledger.sources.delimited import scan_csv_files
-from crewledger.sources.files import read_files
+from crewledger.sources.delimited import read_csv_files, scan_csv_files
 from crewledger.sources.meeting_reports import PARTICIPANT_TITLES
 from crewledger.sources.tables import is_table, read_table
 
@@ -25,18 +24,12 @@ CLEAN_TITLES = {
 }
 
 
-def _csv_files(spark: SparkSession, location: str) -> DataFrame:
-    return read_files(spark, location).where(F.col("file_name").endswith(".csv"))
-
-
 def scan_calendar_csv(files: DataFrame) -> DataFrame:
     """Calendar events as text, from files named ``<city>_<anything>.csv`` or ``<city>.csv``."""
     name = F.col("file_name")
     city = F.when(name.contains("_"), F.substring_index(name, "_", 1)).otherwise(file_stem(name))
-    events = scan_csv_files(
-        files.select(name, city.alias("city"), "content"),
-        {column: column.upper() for column in CALENDAR_COLUMNS},
-    )
+    titles = {column: column.upper() for column in CALENDAR_COLUMNS}
+    events = scan_csv_files(files.withColumn("city", city), titles, ["city"])
     return events.withColumnRenamed("file_name", "export_file")
 
 
@@ -44,26 +37,24 @@ def read_calendar(spark: SparkSession, location: str) -> DataFrame:
     """Calendar events from a table of events, a folder of exports or a single export."""
     if is_table(location):
         return read_table(spark, location, "calendar_events")
-    return scan_calendar_csv(_csv_files(spark, location))
+    return scan_calendar_csv(read_csv_files(spark, location, ".csv"))
 
 
 def read_clean_attendance(spark: SparkSession, location: str) -> DataFrame:
     """Clean attendance as text, from a table of lines or a folder of CSV files."""
     if is_table(location):
         return read_table(spark, location, "attendance_rows")
-    return scan_csv_files(_csv_files(spark, location), CLEAN_TITLES).drop("line_no")
+    return scan_csv_files(read_csv_files(spark, location, ".csv"), CLEAN_TITLES).drop("line_no")
 
 
 def scan_roster_csv(files: DataFrame) -> DataFrame:
     """New employees as text, one per line."""
-    return scan_csv_files(
-        files.select("file_name", "content"), {column: column for column in ROSTER_COLUMNS}
-    )
+    return scan_csv_files(files, {column: column for column in ROSTER_COLUMNS})
 
 
 def scan_mentor_csv(files: DataFrame) -> DataFrame:
     """New mentors from one-column files; ``files`` says of which ``kind`` each is."""
-    return scan_csv_files(files.select("file_name", "kind", "content"), {"name": 0})
+    return scan_csv_files(files, {"name": 0}, ["kind"])
 
 
 def scan_timesheet_csv(files: DataFrame) -> DataFrame:
@@ -71,8 +62,5 @@ def scan_timesheet_csv(files: DataFrame) -> DataFrame:
 
     Ids that are not integers are null; times stay text.
     """
-    lines = scan_csv_files(
-        files.select("file_name", "content"),
-        {column: position for position, column in enumerate(TIMESHEET_COLUMNS)},
-    )
+    lines = scan_csv_files(files, {column: n for n, column in enumerate(TIMESHEET_COLUMNS)})
     return lines.withColumns({name: F.col(name).try_cast("bigint") for name in TIMESHEET_IDS})

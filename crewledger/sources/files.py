@@ -1,13 +1,19 @@
 """Raw files as rows of ``file_name`` and ``content``.
 
-A location is either a folder of files or a Parquet table with those two columns, which is the
-cheaper way to keep millions of small exports. All scanners take either.
+A location is a folder of files, a single file, or a Parquet table with those two columns, which is
+the cheaper way to keep millions of small exports. All scanners take any of them.
+
+Spark's readers pass over empty files and names that start with ``_`` or ``.``, but a meeting
+without a discipline is called ``_Session1.csv``, and an empty report must be quarantined. Folders
+are therefore listed here, and the executors fetch whatever Spark wouldn't read.
 """
 
 from __future__ import annotations
 
+import re
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,57 +22,82 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.sources.filesystem import Location
-from crewledger.sources.tables import is_table, read_table, stream_table
+from crewledger.sources.filesystem import FileEntry, Location
+from crewledger.sources.tables import is_table, read_table
 
 # Any table of files can be read with the schema of this one.
 _FILE_TABLE = "meeting_reports"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_COLUMNS = "file_name string, content binary"
+_SOURCE_SCHEMAS = {
+    "binaryFile": "path string, modificationTime timestamp, length bigint, content binary",
+    "text": "value string",
+}
+
 
+def _is_passed_over(file: FileEntry) -> bool:
+    return not file.size or file.name.startswith(("_", ".")) or file.name.endswith("._COPYING_")
 
-def _named(binary_files: DataFrame) -> DataFrame:
-    return binary_files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+
+def _content(uri: str) -> bytes:
+    address = quote(uri.replace("s3a://", "s3://", 1), safe=":/@")
+    system, path = pyarrow.fs.FileSystem.from_uri(address)
+    with system.open_input_file(path) as file:
+        return file.read()
 
 
 def _fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for uri in batch["uri"].to_pylist():
-            system, path = pyarrow.fs.FileSystem.from_uri(quote(uri, safe=":/@"))
-            with system.open_input_file(path) as file:
-                yield pa.record_batch(
-                    {"file_name": [uri.rpartition("/")[2]], "content": [file.read()]}
-                )
+        for name, uri, size in zip(*batch.to_pydict().values()):
+            content = _content(uri) if size else b""
+            yield pa.record_batch({"file_name": [name], "content": [content]})
 
 
-def read_files(spark: SparkSession, location: str) -> DataFrame:
-    """One row per file at ``location``.
+@dataclass(frozen=True)
+class Listing:
+    """The files that lay at a location at one moment, or some of them."""
+
+    spark: SparkSession
+    files: Sequence[FileEntry]
+
+    @classmethod
+    def of(cls, spark: SparkSession, location: str) -> Listing:
+        """Every file in the folder ``location``, or the file itself."""
+        return cls(spark, Location(spark, location).files())
+
+    def only(self, wanted: Callable[[str], bool]) -> Listing:
+        """The files whose names are ``wanted``."""
+        return replace(self, files=[file for file in self.files if wanted(file.name)])
 
-    Spark's listing hides names that start with an underscore, but a meeting without a discipline
-    is called ``_Session1.csv``. Such files are listed apart and fetched by the executors.
-    """
+    def entries(self) -> DataFrame:
+        """Each file's ``file_name``, ``uri`` and ``size``."""
+        schema = pa.schema({"file_name": pa.string(), "uri": pa.string(), "size": pa.int64()})
+        records = [dict(zip(schema.names, file)) for file in self.files]
+        return self.spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+    def scan(self, source: str) -> DataFrame:
+        """What Spark's ``source`` reads of the files, with each row's ``file_name``."""
+        visible = (file.uri for file in self.files if not _is_passed_over(file))
+        patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", uri) for uri in visible]
+        rows = self.spark.read.load(patterns, source, _SOURCE_SCHEMAS[source])
+        escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+        return rows.select(F.url_decode(escaped).alias("file_name"), "*", "_metadata")
+
+    def passed_over(self) -> DataFrame | None:
+        """The ``content`` of the files that :meth:`scan` leaves out; None if there are none."""
+        rest = replace(self, files=list(filter(_is_passed_over, self.files)))
+        return rest.entries().mapInArrow(_fetch, _FILE_COLUMNS) if rest.files else None
+
+    def contents(self) -> DataFrame:
+        """One row per file."""
+        files, rest = self.scan("binaryFile").select("file_name", "content"), self.passed_over()
+        return files if rest is None else files.union(rest)
+
+
+def read_files(spark: SparkSession, location: str) -> DataFrame:
+    """One row per file at ``location``, whatever its name or size."""
     if is_table(location):
         return read_table(spark, location, _FILE_TABLE).select("file_name", "content")
-    files = _named(spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(location))
-    folder = Location(spark, location)
-    hidden = [name for name in folder.names("_*.*") if "=" not in name]
-    if not hidden:
-        return files
-    base = folder.uri().replace("s3a://", "s3://", 1)
-    uris = spark.createDataFrame([(f"{base}/{name}",) for name in hidden], "uri string")
-    return files.unionByName(uris.mapInArrow(_fetch, files.schema))
-
-
-def stream_files(
-    spark: SparkSession, location: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """One row per file as it arrives at ``location``."""
-    if is_table(location):
-        files = stream_table(spark, location, _FILE_TABLE, files_per_batch)
-        return files.select("file_name", "content")
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _named(reader.load(location))
+    return Listing.of(spark, location).contents()
 
 
 # Ship the task-side helper with the job, so that executors need no copy of this package.

@@ -3,10 +3,19 @@
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class FileEntry(NamedTuple):
+    """A file's name, full address and size in bytes."""
+
+    name: str
+    uri: str
+    size: int
+
+
 class Location:
     """A file or folder on a Hadoop-compatible file system."""
 
@@ -15,24 +24,24 @@ class Location:
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        """Whether anything lies at this location."""
-        return self._system.exists(self._path)
-
-    def uri(self) -> str:
-        """The location with its scheme and authority spelled out."""
-        return self._system.makeQualified(self._path).toString()
-
-    def names(self, pattern: str | None = None) -> list[str]:
-        """The sorted names in this folder, or those matching a glob; none if it is absent."""
-        if not self.exists():
-            return []
-        entries = (
-            self._system.globStatus(self._new_path(self._path, pattern))
-            if pattern
-            else self._system.listStatus(self._path)
-        )
-        return sorted(entry.getPath().getName() for entry in entries or ())
+    def exists(self, name: str | None = None) -> bool:
+        """Whether anything lies at this location, or under ``name`` in this folder."""
+        return self._system.exists(self._new_path(self._path, name) if name else self._path)
+
+    def size(self) -> int:
+        """The bytes of all files at or below this location."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it is absent."""
+        entries = self._system.listStatus(self._path) if self.exists() else ()
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def files(self) -> list[FileEntry]:
+        """This file, or the files directly in this folder, by name."""
+        entries = (entry for entry in self._system.listStatus(self._path) if entry.isFile())
+        found = ((entry.getPath().toString(), entry.getLen()) for entry in entries)
+        return sorted(FileEntry(uri.rpartition("/")[2], uri, size) for uri, size in found)
 
     def read_text(self, name: str) -> str:
         """The content of a small file in this folder."""
@@ -42,13 +51,17 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
-        """Make a small file appear whole in this folder. Returns False if the name is taken."""
+    def publish_text(self, folder: str, name: str, text: str) -> bool:
+        """Make a new subfolder appear here with one small file. Returns False if it is taken.
+
+        Some file systems let a renamed file replace another, but none replaces a folder that holds
+        anything. Of two jobs that race for one folder, only one therefore finds its own text there.
+        """
         draft = self._new_path(self._path, f"draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        stream = self._system.create(self._new_path(draft, name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._new_path(self._path, name)
-        return not self._system.exists(target) and self._system.rename(draft, target)
+        moved = self._system.rename(draft, self._new_path(self._path, folder))
+        return moved and self.read_text(f"{folder}/{name}") == text

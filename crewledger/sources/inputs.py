@@ -1,6 +1,6 @@
 """The folder of inputs that the entry points read.
 
-Each table is a Parquet file or folder named ``<table>.parquet``. The four that come from exports
+Each table is a Parquet file or folder named ``<table>.parquet``. The five that come from exports
 may instead be a folder ``<table>`` of the raw files, for the inbox with a subfolder per kind.
 """
 
@@ -12,26 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.operators.columns import literal_rows
+from crewledger.schemas import INPUT_SCHEMAS
+from crewledger.sources.delimited import read_csv_files
 from crewledger.sources.exports import read_calendar, read_clean_attendance
 from crewledger.sources.files import read_files
 from crewledger.sources.filesystem import Location
 from crewledger.sources.tables import is_table, read_table, stream_table
 
-
-def _read_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    kinds = (
-        read_files(spark, f"{folder}/{kind}").withColumn("kind", F.lit(kind))
-        for kind in Location(spark, folder).names()
-    )
-    no_files = literal_rows(spark, [], "file_name string, kind string, content binary")
-    return reduce(DataFrame.unionByName, kinds, no_files)
-
-
+_INBOX = "inbox_files"
 _FOLDER_READERS = {
     "calendar_events": read_calendar,
     "attendance_rows": read_clean_attendance,
+    "attendance_resaved": read_clean_attendance,
     "meeting_reports": read_files,
-    "inbox_files": _read_inbox,
 }
 
 
@@ -47,7 +40,7 @@ class Inputs:
         """Where ``table`` lies."""
         folder = f"{self._data_dir}/{table}"
         is_raw = (
-            table in _FOLDER_READERS
+            table in (*_FOLDER_READERS, _INBOX)
             and not Location(self.spark, f"{folder}.parquet").exists()
             and Location(self.spark, folder).exists()
         )
@@ -63,11 +56,26 @@ class Inputs:
             )
         return self._tables[table]
 
+    def optional(self, table: str) -> DataFrame:
+        """An input that need not be there; it then has no rows."""
+        if Location(self.spark, self.location(table)).exists():
+            return self[table]
+        return literal_rows(self.spark, [], INPUT_SCHEMAS[table])
+
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet table as a stream of its files."""
         return stream_table(self.spark, f"{self._data_dir}/{table}.parquet", table, files_per_batch)
 
     def inbox(self, *kinds: str) -> DataFrame:
-        """The files of the given kinds that await import."""
-        files = self["inbox_files"]
-        return files.where(files["kind"].isin(*kinds)).select("file_name", "kind", "content")
+        """The CSV files of the given kinds that await import, with their ``kind``."""
+        location = self.location(_INBOX)
+        if is_table(location):
+            return self[_INBOX].where(F.col("kind").isin(*kinds)).drop("received_at")
+        folders = [
+            read_csv_files(self.spark, f"{location}/{kind}").withColumn("kind", F.lit(kind))
+            for kind in kinds
+            if Location(self.spark, location).exists(kind)
+        ]
+        if not folders:
+            return literal_rows(self.spark, [], INPUT_SCHEMAS[_INBOX]).drop("received_at")
+        return reduce(DataFrame.unionByName, folders)

@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.functions.dates import month_start
 from crewledger.plans.absences.jobs import STAGING_TABLE
 from crewledger.plans.absences.staging import staged_absences
-from crewledger.session import checkpoint
-from crewledger.sinks.store import Commit, Store
+from crewledger.session import materialize
+from crewledger.sinks.store import Commit, Store, group_of
 from crewledger.streaming.runner import CATCH_UP, Pace, run_stream
 
 
 def _write_batch(commit: Commit, absences: DataFrame) -> None:
-    new = absences.distinct()
-    if commit.before.has(STAGING_TABLE):
-        new = checkpoint(new)
-        first, last = (new.agg(bound("sdate")).scalar() for bound in (F.min, F.max))
-        nearby = commit.before.read(STAGING_TABLE).where(F.col("sdate").between(first, last))
-        new = new.subtract(nearby)
-    # Sorted files let later batches skip the row groups outside their own range of dates.
-    commit.append(STAGING_TABLE, new.sortWithinPartitions("sdate"))
+    """The table is kept by the month of ``sdate``, and a batch reads only its own months."""
+    new, month = absences.distinct(), month_start(F.col("sdate")).cast("string")
+    if stored := commit.before.folders(STAGING_TABLE):
+        new = materialize(new)
+        months = {"", *(row[0] for row in new.select(month).distinct().collect())}
+        nearby = commit.before.read(STAGING_TABLE, {p for p in stored if group_of(p) in months})
+        is_same = [nearby[name].eqNullSafe(new[name]) for name in new.columns]
+        new = new.subtract(nearby.join(new, is_same, "left_semi"))
+    commit.append(STAGING_TABLE, new, month)
 
 
 def stage_new_absences(store: Store, events: DataFrame, pace: Pace = CATCH_UP) -> DataFrame:

@@ -16,7 +16,8 @@ from crewledger.plans.attendance.jobs import QUARANTINE_TABLE
 from crewledger.session import checkpoint
 from crewledger.sinks.store import Commit, Store
 from crewledger.sinks.summaries import Summary
-from crewledger.streaming.runner import CATCH_UP, Pace, run_stream
+from crewledger.sources.tables import is_table, stream_table
+from crewledger.streaming.runner import CATCH_UP, Pace, run_stream, watch_folder
 
 PARTICIPANT_TABLE = "meeting_participants"
 
@@ -48,7 +49,15 @@ def _write_batch(commit: Commit, files: DataFrame) -> None:
     SESSION_BOUNDS.merge(commit, sessions)
 
 
-def keep_sessions(store: Store, files: DataFrame, pace: Pace = CATCH_UP) -> DataFrame:
-    """Append each report's clean rows or quarantine it, and return the sessions seen so far."""
-    run_stream(store, "meeting_reports", files, _write_batch, pace)
+def keep_sessions(store: Store, location: str, pace: Pace = CATCH_UP) -> DataFrame:
+    """Append each report's clean rows or quarantine it, and return the sessions seen so far.
+
+    ``location`` is the folder that reports land in, or a Parquet table of them that grows.
+    """
+    name = "meeting_reports"
+    if is_table(location):
+        files = stream_table(store.spark, location, name, pace.files_per_batch)
+        run_stream(store, name, files.select("file_name", "content"), _write_batch, pace)
+    else:
+        watch_folder(store, name, location, _write_batch, pace)
     return store.read(SESSION_BOUNDS.table)

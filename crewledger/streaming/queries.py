@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.plans.timesheets.validation import Lookups
 from crewledger.sinks.store import Store
-from crewledger.sources.files import stream_files
 from crewledger.sources.inputs import Inputs
 from crewledger.streaming.absences import stage_new_absences
 from crewledger.streaming.meetings import keep_sessions
@@ -38,8 +37,7 @@ def stream_meeting_reports(
 ) -> DataFrame:
     """Clean meeting reports as they land, and keep each session's time bounds current."""
     location = Inputs(spark, data_dir).location("meeting_reports")
-    files = stream_files(spark, location, pace.files_per_batch)
-    return keep_sessions(Store.at(spark, output_dir), files, pace)
+    return keep_sessions(Store.at(spark, output_dir), location, pace)
 
 
 def stream_absence_dedup(

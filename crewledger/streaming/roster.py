@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from crewledger.plans.roster.history import HISTORY_TABLE, VERSION_COLUMNS, apply_scd2
+from crewledger.plans.roster.history import HISTORY_TABLE, VERSION_COLUMNS, apply_updates
 from crewledger.sinks.store import Store
 from crewledger.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -19,6 +19,6 @@ def keep_history(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Fold each batch into the history, and return it keyed by the update behind each version."""
-    write_batch = partial(apply_scd2, employees=employees, mentors=mentors)
+    write_batch = partial(apply_updates, employees=employees, mentors=mentors)
     run_stream(store, "employee_history", updates, write_batch, pace)
     return store.read(HISTORY_TABLE).select("update_id", *VERSION_COLUMNS)

@@ -8,7 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from crewledger.operators.columns import literal_rows
+from crewledger.session import new_scratch_folder
+from crewledger.sinks.compaction import compact
 from crewledger.sinks.store import Commit, Store
+from crewledger.sources.files import Listing
+
+BATCHES_PER_COMPACTION = 16
+
+BatchWriter = Callable[[Commit, DataFrame], object]
 
 
 @dataclass(frozen=True)
@@ -28,31 +35,72 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def _last_batch(store: Store, name: str) -> int:
+    return store.snapshot().marks.get(f"{name}.batch", -1)
+
+
+def _commit_batch(
+    store: Store, name: str, number: int, batch: DataFrame, write_batch: BatchWriter
+) -> None:
+    with store.commit() as commit:
+        write_batch(commit, batch)
+        commit.marks[f"{name}.batch"] = number
+    if (number + 1) % BATCHES_PER_COMPACTION == 0:
+        compact(store, commit.tables, least_parts=BATCHES_PER_COMPACTION)
+
+
 def run_stream(
-    store: Store,
-    name: str,
-    rows: DataFrame,
-    write_batch: Callable[[Commit, DataFrame], object],
-    pace: Pace = CATCH_UP,
+    store: Store, name: str, rows: DataFrame, write_batch: BatchWriter, pace: Pace = CATCH_UP
 ) -> None:
     """Hand each micro-batch to ``write_batch``, resuming where the stream of this name stopped.
 
     A batch's number is committed together with all that it wrote. When Spark repeats the batch
     after a stop, it has therefore either left no trace or is passed over.
     """
-    mark = f"{name}.batch"
 
     def write_once(batch: DataFrame, number: int) -> None:
-        if number > store.snapshot().marks.get(mark, -1):
-            with store.commit() as commit:
-                write_batch(commit, batch)
-                commit.marks[mark] = number
+        if number > _last_batch(store, name):
+            _commit_batch(store, name, number, batch, write_batch)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = rows.writeStream.option("checkpointLocation", f"{store.root}/streams/{name}")
     writer.foreachBatch(write_once).trigger(**trigger).start().awaitTermination()
 
-    if mark not in store.snapshot().marks:
+    if _last_batch(store, name) < 0:
         # Nothing has arrived yet; an empty batch still gives readers their tables.
         with store.commit() as commit:
             write_batch(commit, literal_rows(store.spark, [], rows.schema))
+
+
+def watch_folder(
+    store: Store, name: str, folder: str, write_batch: BatchWriter, pace: Pace = CATCH_UP
+) -> None:
+    """Hand every file that lands in ``folder`` to ``write_batch`` once, whatever its name or size.
+
+    Spark's file stream doesn't see all files, so the folder is listed as for a batch job, and the
+    names that were taken are committed together with all that their batch wrote.
+    """
+    ledger = f"{name}_taken_files"
+
+    def write_and_record(commit: Commit, files: DataFrame) -> None:
+        write_batch(commit, files)
+        commit.append(ledger, files.select("file_name"))
+
+    def catch_up() -> None:
+        listing, snapshot = Listing.of(store.spark, folder), store.snapshot()
+        taken = snapshot.read_or_empty(ledger, "file_name string")
+        new = listing.entries().join(taken, "file_name", "left_anti").toArrow()["file_name"]
+        files = listing.only(set(new.to_pylist()).__contains__).files
+        size = pace.files_per_batch or max(1, len(files))
+        # Without any file, one empty batch still gives readers their tables.
+        for start in range(0, len(files) or int(not snapshot.has(ledger)), size):
+            batch = Listing(store.spark, files[start : start + size]).contents()
+            _commit_batch(store, name, _last_batch(store, name) + 1, batch, write_and_record)
+
+    if not pace.every:
+        catch_up()
+        return
+    ticks = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = ticks.writeStream.option("checkpointLocation", new_scratch_folder(store.spark))
+    writer = writer.foreachBatch(lambda *_: catch_up()).trigger(processingTime=pace.every)
+    writer.start().awaitTermination()

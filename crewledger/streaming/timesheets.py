@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import week_start
 from crewledger.functions.durations import as_hours
 from crewledger.operators.constraints import RULE
-from crewledger.plans.timesheets.loading import TIMESHEET_TABLE, load_entries
+from crewledger.plans.timesheets.loading import (
+    KEY,
+    REJECT_TABLE,
+    RELOADS,
+    TIMESHEET_TABLE,
+    insert_entries,
+)
 from crewledger.plans.timesheets.validation import Lookups, bookable_entries, on_roster
 from crewledger.plans.warehouse.facts import with_time_worked
 from crewledger.sinks.store import Commit, Store
@@ -22,18 +30,26 @@ WEEKLY_HOURS = Summary("weekly_hours", "week_start", {"entry_count": F.sum, "sec
 def load_entry_stream(
     store: Store, rows: DataFrame, lookups: Lookups, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append each entry to the timesheet table or its rejects, and return every entry's outcome."""
+    """Add each entry to the timesheet table or its rejects, and return one outcome per id.
 
-    def write_batch(commit: Commit, batch: DataFrame) -> None:
-        load_entries(commit, batch, lookups, append=True)
+    An id that is already stored is not stored again, whichever job stored it. After a reload of the
+    table the stream starts over, so that it brings back what the reload left out.
+    """
+    name = f"timesheet_load_{store.snapshot().marks.get(RELOADS, 0)}"
+    run_stream(store, name, rows, partial(insert_entries, lookups=lookups), pace)
 
-    run_stream(store, "timesheet_load", rows, write_batch, pace)
-    snapshot = store.snapshot()
+    snapshot, rule = store.snapshot(), F.col(RULE)
+    loaded = snapshot.read(TIMESHEET_TABLE).where(F.col("origin") == "load")
+    # An entry that came more than once has the outcome of its best delivery.
+    merit = F.struct(rule.isNotNull(), rule == "duplicate_key", rule, "employee_id")
+    outcome = F.coalesce(rule, F.lit("accepted")).alias("outcome")
+    described = F.struct("employee_id", outcome, "week_number", "hours_worked")
     return (
-        with_time_worked(snapshot.read(TIMESHEET_TABLE))
-        .unionByName(snapshot.read(f"{TIMESHEET_TABLE}_rejects"), allowMissingColumns=True)
-        .withColumn("outcome", F.coalesce(RULE, F.lit("accepted")))
-        .select("id_timesheet", "employee_id", "outcome", "week_number", "hours_worked")
+        with_time_worked(loaded)
+        .unionByName(snapshot.read(REJECT_TABLE), allowMissingColumns=True)
+        .groupBy(KEY)
+        .agg(F.min_by(described, merit).alias("best"))
+        .select(KEY, "best.*")
     )
 
 

@@ -1,4 +1,4 @@
-"""The shared session and the two sets of input tables."""
+"""The shared session and the sets of input tables."""
 
 import os
 from pathlib import Path
@@ -10,6 +10,7 @@ from crewledger.sinks.store import Store
 from tests.support.awkward import awkward_tables
 from tests.support.dataset import BACKGROUND, Dataset
 from tests.support.frames import settings, write_tables
+from tests.support.tiny import TINY_TABLES
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +50,8 @@ def store(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def sample(spark):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Dataset(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -57,6 +60,11 @@ def awkward(spark, tmp_path_factory):
     return Dataset(spark, write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()))
 
 
+@pytest.fixture(scope="session")
+def tiny(spark, tmp_path_factory):
+    return Dataset(spark, write_tables(tmp_path_factory.mktemp("tiny"), **TINY_TABLES))
+
+
 @pytest.fixture(scope="session")
 def empty(spark, tmp_path_factory):
     return Dataset(spark, write_tables(tmp_path_factory.mktemp("empty")))
@@ -69,10 +77,11 @@ def dataset(request):
 
 @pytest.fixture(scope="session", autouse=True)
 def early_start(request):
-    """Compute the results that selected tests compare with SQL while the other tests run."""
+    """Compute the results that the selected tests will look at while the other tests run."""
     for item in request.session.items:
         if "stated_job" in item.fixturenames:
             chosen = item.callspec.params
-            request.getfixturevalue(chosen["tables"]).start(chosen["stated_job"])
+            if chosen["tables"] != "sample" or "TEST_DATA_DIR" in os.environ:
+                request.getfixturevalue(chosen["tables"]).start(chosen["stated_job"])
     yield
     BACKGROUND.shutdown(cancel_futures=True)

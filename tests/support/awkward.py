@@ -156,6 +156,11 @@ def meeting_files():
         "_Session1.csv": text_report(grid(["x", *ada[::-1]], titles=["Camera", *TITLES[::-1]])),
         "Odd name=1% ș.v2_Session1.csv": text_report(grid(*varied), "utf-16-be"),
         f"{'L' * 50}_Session1.csv": text_report(grid(ada)),
+        f"{'Very long ' * 23}_Session1.csv": text_report(grid(ada)),
+        f"{'Very long ' * 23}_Session2.csv": text_report(grid(ada, ada)),
+        ".Dot_Session1.csv": text_report(grid(ada)),
+        "C++ [a]{b}*?_Session1.csv": text_report(grid(ada)),
+        "Empty_Session1.csv": b"",
         "BadTime_Session1.csv": text_report(grid(ada, broken)),
         "NoStart_Session1.csv": text_report(grid(ada, start="Guests")),
         "NoEnd_Session1.csv": text_report(grid(ada, end=None)),

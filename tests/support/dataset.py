@@ -27,7 +27,7 @@ class Dataset:
 
     def _compute(self, name):
         result = jobs()[name](self._spark, self.folder)
-        return result.columns, result.collect()
+        return result.dtypes, result.collect()
 
     def start(self, name):
         """Queue a job in the background."""
@@ -35,7 +35,7 @@ class Dataset:
             self._results[name] = BACKGROUND.submit(self._compute, name)
 
     def _outcome(self, name):
-        """A job's columns and rows, computed once for all tests, and now if it is still queued."""
+        """A job's types and rows, computed once for all tests, and now if it is still queued."""
         if name not in self._results or self._results[name].cancel():
             self._results.pop(name, None)
             done = Future()
@@ -44,7 +44,10 @@ class Dataset:
         return self._results[name].result()
 
     def columns(self, name):
-        return self._outcome(name)[0]
+        return [column for column, _ in self._outcome(name)[0]]
+
+    def column_types(self, name):
+        return ", ".join(map(" ".join, self._outcome(name)[0]))
 
     def result(self, name):
         return self._outcome(name)[1]

@@ -15,7 +15,6 @@ from crewledger.plans.models import queries
 from crewledger.plans.models.patterns import cluster_habits
 from crewledger.plans.models.reasons import predict_reasons, train_reason_model
 from tests.support import plain
-from tests.support.dataset import Dataset
 from tests.support.frames import assert_same_rows, at, frame, rows, write_tables
 
 HABITS = "employee_id bigint, daily_hours double, start_hour double, remote_share double"
@@ -45,7 +44,7 @@ def test_headcount_estimates_hold_beyond_the_sketch_size_and_ignore_repeats(spar
         F.lit(date(2025, 3, 4)).alias("start_date"),
     )
     once, twice = (
-        {row.employee_estimate for row in project_headcount(table).collect()}
+        {row.employee_estimate for row in project_headcount(table, entries).collect()}
         for table in (entries, entries.union(entries).repartition(3))
     )
     assert once == twice
@@ -97,34 +96,6 @@ def test_address_clusters_match_brute_force(dataset):
     )
 
 
-def test_only_rows_with_undeclared_times_are_repaired(spark, tmp_path):
-    def event(number, city, start, end):
-        return ("f.csv", number, city, None, start, end, "Al", start, end)
-
-    folder = write_tables(
-        tmp_path,
-        calendar_events=[
-            event(1, "Bucuresti", "03/04/2025 01:00 PM", "3/4/2025 14:00 "),
-            event(2, "Pitesti", "3/4/2025 01:00 PM", "3/5/2025"),
-            event(3, "Cluj", "2025-03-04 9:00", "3/4/2025 8:00"),
-        ],
-        attendance_rows=[
-            ("a.csv", "Al", "2025-03-04 10:00:00", "2025-03-04 11:00:00"),
-            ("a.csv", "Name", "Join Time", "Leave Time"),
-            ("a.csv", "Bo", "3/4/25, 9:55:00 AM", "still in call"),
-        ],
-    )
-    result = Dataset(spark, folder).result("repair_free_form_times")
-    assert_same_rows(
-        [(row.source, row.line_no, row.start_time, row.end_time, row.status) for row in result],
-        [
-            ("calendar", 2, at("2025-03-04 13:00"), at("2025-03-05"), "repaired"),
-            ("calendar", 3, at("2025-03-04 09:00"), at("2025-03-04 08:00"), "reversed"),
-            ("attendance", None, at("2025-03-04 09:55"), None, "unreadable"),
-        ],
-    )
-
-
 def test_the_reason_model_beats_keywords_and_majority_on_held_out_events(sample):
     events = sample.records("calendar_events")
     summaries = {(event["export_file"], event["line_no"]): event["summary"] for event in events}
@@ -231,11 +202,19 @@ def test_each_of_a_few_distinct_habits_gets_its_own_cluster(spark, distinct):
     assert len(pairs) == len({cluster for _, cluster in pairs}) == distinct
 
 
+def test_a_search_that_does_not_converge_says_so(spark):
+    habits = frame(spark, [(n, n % 7, n % 11, n % 13) for n in range(200)], HABITS)
+    with pytest.raises(RuntimeError, match="none of 2 starts converged"):
+        cluster_habits(habits, starts=2, max_iterations=1)
+
+
 def test_empty_tables_give_empty_results(empty):
     names = [
         "clean_attendance_folder",
         "attendee_identity_clusters",
         "repair_free_form_times",
+        "load_repaired_rows",
+        "warehouse_end_to_end",
         "approx_project_headcount",
         "approx_attendance_quantiles",
         "approx_unclassified_summaries",

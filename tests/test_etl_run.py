@@ -5,12 +5,13 @@ import json
 import pytest
 
 from crewledger import cli
+from crewledger.plans.etl.imports import FEEDS
 from crewledger.plans.etl.master import Locations, run_etl
 from crewledger.schemas import DEFAULT_LOAD_TIME
 from crewledger.sinks.jdbc import embedded_database
 from tests.support.awkward import inbox_files, meeting_files
 from tests.support.exports import TITLES, grid, participant, text_report, write_files
-from tests.support.frames import assert_same_rows, at, rows
+from tests.support.frames import assert_same_rows, at, rows, write_tables
 
 CALENDARS = {name: text for name, (kind, text) in inbox_files().items() if kind == "calendar"}
 
@@ -96,17 +97,30 @@ def test_a_warehouse_is_built_and_queried_from_the_command_line(command, awkward
 def test_csv_files_alone_lead_to_the_reports(command, store, tmp_path):
     hours = "id_employee,id_project,id_task,location,work_type,Start _date,End_sate\r\n"
     lists = {
+        "project": "project_id,contractor,description\n,Acme,Bridge\n",
+        "pair": "project_id,task_id\n3,2\n",
         "coordinator": "name\r\nMo Maple\r\n",
         "roster": "name,location,dev_id,data_id,coord_id\r\nAl,AAA,,,1\r\nCy Cedar,BBB,,,\r\n",
         "timesheet": f"{hours}2,2,2,AAA,remote ,04/03/2025 09:00 AM,04/03/2025 01:00 PM\r\n",
     }
     folder, output = write_files(tmp_path / "lists", lists), f"--output={store.root}"
+    times = ("05/03/2025 09:00 AM", "05/03/2025 11:00 AM")
+    changes = write_tables(
+        tmp_path / "changes",
+        employee_updates=[(1, 1, at("2025-03-01"), "Al", "CCC", None, None, 1)],
+        timesheet_edits=[(1, 9, at("2025-03-06"), 1, 3, 2, None, None, *times)],
+    )
 
     command("import", output, *(f"--{kind}={folder}/{kind}" for kind in lists))
+    command("import", output, *(f"--{kind}={changes}/{FEEDS[kind]}.parquet" for kind in FEEDS))
     command("etl", output, f"--calendars={write_files(tmp_path / 'calendars', CALENDARS)}")
     command("publish", output, "--format=csv")
 
-    assert rows(store.read("days_by_project")) == [(2, "Cy Cedar", 2, "training", 0.5)]
+    assert rows(store.read("employee_history").select("employee_id", "location")) == [(1, "CCC")]
+    assert rows(store.read("days_by_project")) == [
+        (1, "Al", 3, "Bridge", 0.25),
+        (2, "Cy Cedar", 2, "training", 0.5),
+    ]
     assert rows(store.read("absence_hours_by_reason")) == [
         (1, "Al", "Mo Maple", "EXAM", 3.25),
         (1, "Al", "Mo Maple", "FACULTY", 1.5),

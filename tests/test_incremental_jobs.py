@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from crewledger.cli import jobs
 from crewledger.plans.reports.publishing import REPORT_NAMES
-from crewledger.plans.roster import history, imports, updates
+from crewledger.plans.roster import history, imports
 from crewledger.plans.timesheets import loading, monthly
-from crewledger.plans.timesheets.catalog import seed_catalog
+from crewledger.plans.timesheets.catalog import import_catalog, seed_catalog
 from crewledger.plans.timesheets.validation import Lookups
 from crewledger.plans.warehouse.build import WAREHOUSE_TABLES, register_views
 from crewledger.schemas import DEFAULT_LOAD_TIME, LOADED_SCHEMAS
+from crewledger.sinks import ranges
+from tests.support.exports import write_files
 from tests.support.frames import assert_same_rows, at, frame, rows
 
 
@@ -33,7 +35,7 @@ def test_a_reload_replaces_table_and_rejects(run, awkward, store, job, table, ju
     run(job)
     run(job)
     assert ", ".join(map(" ".join, store.read(table).dtypes)) == LOADED_SCHEMAS[table]
-    assert_same_rows(rows(store.read(table)), awkward.sql(job))
+    assert_same_rows(rows(store.read(table).select(awkward.sql_columns(job))), awkward.sql(job))
     assert_same_rows(
         rows(store.read(f"{table}_rejects").select("rule")),
         awkward.sql(judged, "rule", f"WHERE rule IS NOT NULL AND {condition}"),
@@ -43,9 +45,9 @@ def test_a_reload_replaces_table_and_rejects(run, awkward, store, job, table, ju
 def test_no_entry_of_an_aborted_file_is_stored(run, awkward, store):
     run("load_timesheets_strict")
     whole_files = "WHERE origin = 'row' QUALIFY count(rule) OVER (PARTITION BY source_file) = 0"
-    expected = awkward.sql("judged_entries", ", ".join(loading.STORED_COLUMNS), whole_files)
+    expected = awkward.sql("judged_entries", ", ".join(loading.ENTRY_COLUMNS), whole_files)
     assert expected
-    assert_same_rows(rows(store.read(loading.TIMESHEET_TABLE)), expected)
+    assert_same_rows(rows(store.read("timesheet").select(*loading.ENTRY_COLUMNS)), expected)
 
 
 def test_a_load_that_fails_fast_stores_nothing(awkward, store):
@@ -65,6 +67,41 @@ def test_seeding_twice_changes_nothing(run, awkward, store):
     assert_same_rows(rows(again), awkward.sql("seed_project_catalog"))
 
 
+def test_catalog_files_keep_supplied_keys_and_are_imported_once(spark, store, tmp_path):
+    texts = {
+        "project": "description,project_id,contractor\n"
+        f"A,,\nB,7, x\nC,7,\nD,1,\nE,,{'x' * 101}\nF,?,\nG,,",
+        "pair": "project_id,task_id\n9,1\n9,1\n1,1\n10,1\n7,2\n,1\n",
+    }
+    locations = {kind: f"{write_files(tmp_path, texts)}/{kind}" for kind in texts}
+    start = {"projects": (1, None, "Old"), "tasks": (1, "Task"), "project_tasks": (1, 1)}
+    catalog = [frame(spark, [row], table) for table, row in start.items()]
+
+    import_catalog(store, locations, *catalog)
+
+    assert_same_rows(
+        rows(import_catalog(store, locations, *catalog)),
+        [
+            ("project", 1, None, None, "Old"),
+            ("project", 7, None, " x", "B"),
+            ("project", 8, None, None, "A"),
+            ("project", 9, None, None, "G"),
+            ("task", None, 1, None, "Task"),
+            ("pair", 1, 1, None, None),
+            ("pair", 9, 1, None, None),
+        ],
+    )
+    refused = {
+        "projects": {3: "duplicate_key", 4: "duplicate_key", 5: "too_long"}
+        | {6: "unreadable_project_id"},
+        "project_tasks": {2: "duplicate_key", 3: "duplicate_key", 4: "unknown_project"}
+        | {5: "unknown_task", 6: "missing_key"},
+    }
+    for table, rules in refused.items():
+        assert dict(rows(store.read(f"{table}_import_rejects").select("line_no", "rule"))) == rules
+    assert (9, 1) in rows(seed_catalog(store, *catalog).select("project_id", "task_id"))
+
+
 def test_timesheet_files_are_imported_once(awkward, store):
     files, lookups = awkward.inputs.inbox("timesheet"), Lookups.of(awkward.inputs)
 
@@ -112,30 +149,33 @@ def test_edits_may_come_late_and_twice(run, awkward, store):
     )
 
 
-def test_edits_rewrite_only_the_batches_that_they_touch(awkward, store):
-    entries, lookups = awkward.inputs["timesheet_rows"], Lookups.of(awkward.inputs)
-    never_edited = F.col("id_timesheet") >= 60
-    for batch in (never_edited, ~never_edited):
-        with store.commit() as commit:
-            loading.load_entries(commit, entries.where(batch), lookups, append=True)
-    untouched, touched = store.snapshot().folders(loading.TIMESHEET_TABLE)
+def test_one_edit_after_a_bulk_load_rewrites_one_range(spark, run, awkward, store, monkeypatch):
+    monkeypatch.setattr(ranges, "SMALLEST_RANGE", 16)
+    entry = run("load_timesheets").orderBy("id_timesheet").first()
+    before = store.snapshot().folders(loading.TIMESHEET_TABLE)
 
-    merged = loading.merge_edits(store, awkward.inputs["timesheet_edits"], lookups)
+    # The first edit bears the very time at which its entry was loaded, and the second is older.
+    for number, time in enumerate([entry.created_at, at("2020-01-01")]):
+        content = (1, 1, 1, f"{number}", None, "04/03/2025 09:00 AM", "04/03/2025 10:00 AM")
+        edit = frame(spark, [(number, entry.id_timesheet, time, *content)], "timesheet_edits")
+        merged = loading.merge_edits(store, edit, Lookups.of(awkward.inputs))
 
-    assert_same_rows(rows(merged), awkward.sql("merge_timesheet_edits"))
-    parts = store.snapshot().folders(loading.TIMESHEET_TABLE)
-    assert untouched in parts and touched not in parts
+    after = store.snapshot().folders(loading.TIMESHEET_TABLE)
+    assert len(before.items() & after.items()) == len(before) - 1 > 5
+    edited = merged.orderBy("id_timesheet").first()
+    assert (edited.location, edited.created_at) == ("0", entry.created_at)
 
 
 def test_roster_updates_may_come_late_and_twice(awkward, store):
     feed = awkward.inputs["employee_updates"]
     employees, mentors = awkward.inputs["employees"], awkward.inputs["mentors"]
     for batch in (feed.where(F.col("update_id") > 80), feed.where(F.col("update_id") < 120), feed):
-        merged = updates.merge_updates(store, batch, employees, mentors)
+        with store.commit() as commit:
+            history.apply_updates(commit, batch, employees, mentors)
 
-    assert_same_rows(rows(merged), awkward.sql("merge_employee_updates"))
+    assert_same_rows(rows(store.read("employees")), awkward.sql("merge_employee_updates"))
     assert_same_rows(
-        rows(store.read(f"{updates.UPDATE_LOG}_rejects").select("update_id")),
+        rows(store.read(f"{history.UPDATE_LOG}_rejects").select("update_id")),
         awkward.sql("detect_employee_changes", "update_id", "WHERE outcome = 'refused'"),
     )
 
@@ -150,26 +190,29 @@ def test_history_in_batches_equals_history_in_one(run, awkward, store):
     assert_same_rows(rows(store.read("employees")), awkward.sql("merge_employee_updates"))
 
 
-def test_a_late_update_rewrites_only_recent_history(spark, store):
-    employees, mentors = frame(spark, [(1, "Al", "A")], "employees"), frame(spark, [], "mentors")
+def test_a_late_update_rewrites_only_the_range_of_its_employee(spark, store):
+    employees = frame(spark, [(number, "Al", "A") for number in range(1, 3001)], "employees")
 
     def apply(*moves):
-        feed = [(month, 1, datetime(2025, month, 9), "Al", site) for month, site in moves]
+        feed = [(month, who, datetime(2025, month, 9), "Al", site) for who, month, site in moves]
+        updates = frame(spark, feed, "employee_updates")
         with store.commit() as commit:
-            history.apply_scd2(commit, frame(spark, feed, "employee_updates"), employees, mentors)
-        return store.snapshot().folders(history.HISTORY_TABLE)
+            history.apply_updates(commit, updates, employees, frame(spark, [], "mentors"))
+        tables = (history.HISTORY_TABLE, history.UPDATE_LOG, imports.EMPLOYEE_TABLE)
+        return {folder for table in tables for folder in store.snapshot().folders(table).values()}
 
-    before = apply((1, "B"), (2, "C"), (5, "C"), (6, "D"))
-    after = apply((4, "D"))
+    before = apply((1, 1, "B"), (1, 2, "C"), (1, 5, "C"), (1, 6, "D"), (3000, 7, "E"))
+    after = apply((1, 4, "D"))
 
-    assert after["2025-02-01"] == before["2025-02-01"]
-    versions = store.read(history.HISTORY_TABLE)
+    assert (len(before), len(after), len(before - after)) == (6, 6, 3)
+    versions = history.numbered_history(store.snapshot())
     assert sorted(rows(versions.select("hist_id", "location", F.month("end_date")))) == [
         (1, "B", 2),
         (2, "C", 4),
         (3, "D", 5),
         (4, "C", 6),
         (5, "D", None),
+        (6, "E", None),
     ]
 
 
@@ -182,13 +225,14 @@ def test_a_batch_of_imports_touches_only_its_months_and_counts_once(spark, awkwa
 
     merge(1, "04/03/2025", "2025-03-10")
     before = merge(2, "01/04/2025", "2025-04-10")
-    after = merge(3, "05/03/2025", "2025-06-01")
+    merge(3, "05/03/2025", "2025-04-10")
+    after = merge(4, "06/03/2025", "2025-04-09")
 
-    assert merge(3, "05/03/2025", "2025-06-01") == after
+    assert merge(4, "06/03/2025", "2025-04-09") == after
     assert after["2025-04-01"] == before["2025-04-01"]
     assert sorted(row[3:] for row in rows(monthly.monthly_hours(store))) == [
         (1, 1.5, at("2025-04-10")),
-        (2, 3.0, at("2025-06-01")),
+        (3, 4.5, at("2025-04-10")),
     ]
 
 

@@ -12,7 +12,7 @@ from crewledger.sources.exports import CLEAN_TITLES
 from crewledger.sources.files import read_files
 from tests.support.awkward import meeting_files
 from tests.support.dataset import Dataset
-from tests.support.exports import grid, participant, text_report, write_files
+from tests.support.exports import grid, participant, text_report, workbook, write_files
 from tests.support.frames import assert_same_rows, at, frame, rows, write_tables
 from tests.support.plain import clean_reports
 
@@ -97,6 +97,7 @@ def test_quarantine_says_why(spark, awkward, store):
         "NoHeader_Session1.csv": "no header",
         "NoRole_Session1.csv": "missing columns: Role",
         "Cut_Session1.csv": undecodable,
+        "Empty_Session1.csv": undecodable,
         "HalfPair_Session1.csv": undecodable,
         "Narrow_Session1.csv": undecodable,
     }
@@ -108,6 +109,27 @@ def test_a_real_folder_reads_like_a_table_of_its_files(spark, tmp_path):
     assert {row.file_name: bytes(row.content) for row in read.collect()} == files
 
 
+def test_workbook_times_may_be_date_cells(spark):
+    def report(join, leave, **options):
+        return workbook({"Report": grid(participant("Al", join, leave))}, **options)
+
+    reports = {
+        "styled.xlsx": report((45720.41672454, 's="1"'), (45720.5, 's="2" t="n"')),
+        "other.xlsx": report((44258, 's="1"'), ("2025-03-04T13:30:50", 't="d"'), from_1904=True),
+        "number.xlsx": report((45720, 's="3"'), (45721, 's="1"')),
+    }
+    files = frame(spark, [(name, None, data) for name, data in reports.items()], "meeting_reports")
+    lines = judge_reports(files).where("line_no = 1").select("first_join", "last_leave", "error")
+    assert_same_rows(
+        rows(lines),
+        [
+            (at("2025-03-04 10:00:05"), at("2025-03-04 12:00"), None),
+            (at("2025-03-04"), at("2025-03-04 13:30:50"), None),
+            (None, at("2025-03-05"), "blank or malformed participant time"),
+        ],
+    )
+
+
 def test_a_later_run_replaces_only_the_meetings_exported_again(spark, store, tmp_path):
     def clean(run, **reports):
         files = {f"{name}.csv": text_report(grid(*lines)) for name, lines in reports.items()}
@@ -141,6 +163,7 @@ def test_one_huge_report_is_parsed_and_written_in_pieces(spark, store, tmp_path,
     jobs.clean_report_folder(store, files)
 
     assert judge_reports(files).select(F.spark_partition_id()).distinct().count() > 2
-    assert len(list(tmp_path.glob("store/clean_attendance/*/*/*/*.csv"))) > 2
+    (output,) = tmp_path.glob("store/clean_attendance/*/*/output=*")
+    assert len(list(output.glob("*.csv"))) > 2
     lines = jobs.read_clean_folder(store.snapshot(), None)
     assert_same_rows(rows(lines.select("name")), list(zip(names)))

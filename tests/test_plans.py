@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from crewledger.cli import jobs
 from crewledger.plans.absences.staging import staged_absences
 from crewledger.plans.attendance.cleaning import judge_text_reports
 from crewledger.plans.attendance.staging import staged_attendance
 from crewledger.sources.exports import scan_calendar_csv
+from tests.support.frames import settings, write_tables
+from tests.support.tiny import TINY_TABLES
 
 
 @pytest.fixture
@@ -58,8 +61,7 @@ def test_text_files_are_shuffled_once_as_lines_and_parsed_without_python(sample,
         ("weekly_overtime", "start_date"),
         ("missing_timesheet_days", "start_date"),
         ("project_hours_rollup", "start_date"),
-        ("absence_hours_total", "attendee"),
-        ("sessions_attended", "first_join"),
+        ("approx_project_headcount", "start_date"),
     ],
 )
 def test_facts_are_aggregated_before_they_meet_the_roster(spark, sample, plan_of, name, column):
@@ -72,6 +74,41 @@ def test_facts_are_aggregated_before_they_meet_the_roster(spark, sample, plan_of
     assert not re.search("Broadcast|Cartesian", plan)
 
 
+@pytest.fixture(scope="module")
+def namesakes(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("namesakes")
+    name = F.when(F.col("id") % 3 == 0, F.col("id").cast("string")).otherwise("Al Ash")
+    people = spark.range(30_000, numPartitions=4).select("id", name, F.col("id") % 50)
+    people = people.toDF("employee_id", "name", "coord_id")
+    people.write.parquet(str(folder / "employees.parquet"))
+    return str(write_tables(folder, **TINY_TABLES))
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "sessions_attended_vs_available",
+        "session_attendance_matrix",
+        "attendance_by_discipline",
+        "absence_hours_total",
+        "absence_reason_flags",
+    ],
+)
+def test_a_hot_name_meets_only_totals_and_is_split(spark, namesakes, plan_of, name):
+    limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, limits):
+        result = jobs()[name](spark, namesakes)
+        assert result.collect()
+    plan = plan_of(result)
+    assert re.search(r"Join\(skew=true\) \[name_key", plan)
+    assert not re.search("attendee|first_join", plan)
+
+
 def test_small_lookups_cost_no_shuffle_and_times_are_parsed_once(spark, sample, plan_of):
     plan = plan_of(jobs()["fact_timesheet"](spark, sample.folder))
     assert "hashpartitioning" not in plan

@@ -1,4 +1,6 @@
-"""Every job whose result SQL can state returns exactly what that SQL does."""
+"""Every job returns its promised columns, and where SQL can state its result, exactly that."""
+
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +11,14 @@ from tests.support.frames import assert_same_rows
 
 STATED = [name for name in jobs() if name in spec_names()]
 SORTED_REPORTS = set(REPORT_NAMES) - {"attendance_by_discipline"}
+PROMISES = Path(__file__).with_name("support") / "result_columns.txt"
+RESULT_COLUMNS = dict(line.split(": ") for line in PROMISES.read_text().splitlines())
+
+
+@pytest.mark.parametrize("stated_job", jobs())
+@pytest.mark.parametrize("tables", ["awkward"])
+def test_job_returns_its_promised_columns(request, tables, stated_job):
+    assert request.getfixturevalue(tables).column_types(stated_job) == RESULT_COLUMNS[stated_job]
 
 
 @pytest.mark.parametrize("stated_job", STATED)

@@ -2,6 +2,8 @@
 
 import csv
 import io
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
 from types import SimpleNamespace
 
@@ -13,10 +15,14 @@ from pyspark.sql import functions as F
 
 from crewledger.operators.constraints import check
 from crewledger.session import shared_folder
+from crewledger.sinks import ranges
 from crewledger.sinks.jdbc import embedded_database
 from crewledger.sinks.store import Store
-from crewledger.sources.delimited import scan_csv_files
+from crewledger.sources.delimited import read_csv_files, scan_csv_files
+from crewledger.sources.filesystem import Location
+from tests.support.exports import write_files
 from tests.support.frames import assert_same_rows, at, frame, rows
+from tests.support.frames import settings as spark_settings
 
 FILES = "file_name string, content binary"
 
@@ -75,6 +81,42 @@ def test_overlapping_jobs_keep_each_others_tables(spark, store):
     assert set(store.snapshot().tables) == {"slow", "quick"}
 
 
+def test_of_many_racing_jobs_only_one_gets_a_name(spark, tmp_path):
+    folder = Location(spark, str(tmp_path))
+    with ThreadPoolExecutor(8) as pool:
+        won = list(pool.map(lambda n: folder.publish_text(f"{n // 8}", "file", f"{n}"), range(160)))
+    winners = [int(folder.read_text(f"{race}/file")) for race in range(20)]
+    assert [number for number in range(160) if won[number]] == winners
+
+
+def test_the_newest_state_is_found_without_a_listing(spark, store, monkeypatch):
+    monkeypatch.setattr(Location, "names", pytest.fail)
+    for number in range(12):
+        with store.commit() as commit:
+            commit.marks["last"] = number
+        assert Store(spark, store.root).snapshot().marks == {"last": number}
+
+
+def test_a_table_in_one_piece_or_in_too_many_ranges_is_divided_anew(spark, store, monkeypatch):
+    monkeypatch.setattr(ranges, "MAX_RANGES", 8)
+
+    def add(keys):
+        with store.commit() as commit:
+            touched = ranges.KeyRanges.around(commit.before, "table", keys, "id")
+            stored = touched.read(commit.before, "table", keys.schema)
+            touched.replace(commit, "table", stored.union(keys))
+        return store.snapshot().folders("table")
+
+    with store.commit() as commit:
+        commit.replace("table", spark.range(1, 3000))
+    divided, extended = add(spark.range(1)), add(spark.range(-9000, -8999))
+
+    assert len(divided) == 2 and divided.items() < extended.items()
+    assert len(add(spark.range(3000, 90_000, 500))) <= 3
+    expected = [-9000, *range(3000), *range(3000, 90_000, 500)]
+    assert sorted(rows(store.read("table"))) == list(zip(expected))
+
+
 @pytest.mark.parametrize("limit", [0, 3, 5])
 def test_accepted_and_refused_rows_add_up(spark, store, limit):
     judged = check(spark.range(5), too_big=F.col("id") >= limit)
@@ -116,6 +158,26 @@ def test_scanning_undoes_any_csv_writer(spark, records, ending, quoting):
     ]
 
 
+def test_large_files_are_read_in_blocks_with_unchanged_rows(spark, tmp_path):
+    lines = [f'{number},"ș, {number}"' if number % 50 else " " for number in range(1500)]
+    texts = {
+        "lf + [1].csv": "\ufeffA,B\n" + "\n".join(lines),
+        "cr.csv": "\r" * 3000 + "B,A\r" + "\r".join(lines) + "\r",
+        "crlf.csv": "\ufeff \r\nC,A\r\n" + "\r\n".join(lines),
+        "_hidden.csv": "\ufeff\nA\nx",
+        "empty.csv": "",
+    }
+    folder = write_files(tmp_path, {**texts, "_SUCCESS": "", ".cr.csv.swp": "A\njunk"})
+    whole = frame(spark, [(name, text.encode()) for name, text in texts.items()], FILES)
+    columns = {"a": "A", "b": "B"}
+
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "2001"}):
+        in_blocks = read_csv_files(spark, folder)
+
+    assert len(in_blocks.inputFiles()) > 30
+    assert_same_rows(rows(scan_csv_files(in_blocks, columns)), rows(scan_csv_files(whole, columns)))
+
+
 def test_loose_quotes_and_huge_cells_shift_no_column(spark):
     places = ['""North" Hall"', '"Hall "North""', '""North", room 4"', '"5" shelf"']
     places.append('"' + 'very ""long"", ' * 20_000 + '"')
@@ -124,6 +186,17 @@ def test_loose_quotes_and_huge_cells_shift_no_column(spark):
     assert rows(scanned.select("who")) == [("Al, Bo",)] * len(places)
 
 
+def test_database_tables_may_have_other_names_and_declared_widths(spark):
+    table = frame(spark, [("Al", date(2025, 1, 1))], "name string, seen date")
+    with embedded_database(spark) as database:
+        own = replace(database, table_names={"visits": "guest_log"}, declare_widths=True)
+        own.reload("visits", table, {"name": 7})
+        assert rows(own.read(spark, "visits", "seen", [])) == rows(table)
+        assert rows(database.read(spark, "guest_log", "seen", [])) == rows(table)
+        with pytest.raises(Exception, match="to length 7"):
+            own.reload("visits", table.withColumn("name", F.lit("Too long")), {"name": 7})
+
+
 def test_the_database_keeps_values_and_survives_a_repeated_task(spark, monkeypatch):
     records = [(" ș🌴 ", at("2025-03-30 03:30")), (None, at("2025-01-01")), ("a", None)]
     table = frame(spark, records, "name string, seen timestamp_ntz")

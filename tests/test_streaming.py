@@ -2,15 +2,17 @@
 
 import random
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from crewledger.cli import jobs
 from crewledger.schemas import INPUT_SCHEMAS
-from crewledger.sinks.store import Store
-from crewledger.sources.files import stream_files
+from crewledger.sinks.store import Store, group_of
+from crewledger.streaming import runner
 from crewledger.streaming.meetings import keep_sessions
 from crewledger.streaming.runner import Pace
 from tests.support.awkward import awkward_tables
@@ -77,13 +79,53 @@ def test_shuffled_arrivals_and_stops_change_nothing(spark, awkward, store, tmp_p
 def test_reports_stream_from_a_folder_that_starts_empty(spark, store, tmp_path):
     def run(files):
         folder = write_files(tmp_path / "reports", files)
-        sessions = keep_sessions(store, stream_files(spark, folder))
+        sessions = keep_sessions(store, folder)
         return rows(sessions.select("discipline", "row_count", "file_count"))
 
     report = text_report(grid(participant("Ada Alder")))
     assert run({}) == []
     arrivals = {"ETL_Session1_a.csv": report, "ETL_Session1_cut.csv": report[:-1]}
     assert run(arrivals) == [("ETL", 1, 1)]
-    assert rows(store.read("meeting_report_quarantine").select("file_name")) == [
-        ("ETL_Session1_cut.csv",)
+    hidden = {"_Session1.csv": report, ".A_Session1.csv": report, "ETL_Session1_empty.csv": b""}
+    assert_same_rows(run(hidden), [("ETL", 1, 1), (None, 1, 1), (".A", 1, 1)])
+    assert sorted(rows(store.read("meeting_report_quarantine").select("file_name"))) == [
+        ("ETL_Session1_cut.csv",),
+        ("ETL_Session1_empty.csv",),
     ]
+
+
+def test_a_watched_folder_keeps_few_parts_and_takes_each_file_once(store, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
+    folder = write_files(tmp_path / "landing", dict.fromkeys("abc", "text"))
+
+    def write_batch(commit, files):
+        if rows(commit.append("names", files.select("file_name"))) == [("e",)]:
+            raise RuntimeError("enough")
+        write_files(tmp_path / "landing", dict.fromkeys("de", "text"))
+
+    with pytest.raises(StreamingQueryException, match="enough"):
+        runner.watch_folder(store, "names", folder, write_batch, Pace(1, "100 milliseconds"))
+
+    assert sorted(rows(store.read("names"))) == list(zip("abcd"))
+    assert len(store.snapshot().folders("names")) == 2
+
+
+def test_a_late_absence_is_looked_for_in_its_own_month_only(spark, store, tmp_path):
+    landing = tmp_path / "calendar_events.parquet"
+    landing.mkdir()
+
+    def run(name, *days):
+        events = [(name, 1, "Pitesti", None, f"{d} 9:00", f"{d} 10:00", "Al") for d in days]
+        table = arrow_table(events, INPUT_SCHEMAS["calendar_events"])
+        pq.write_table(table, landing / f"{name}.parquet")
+        jobs()["stream_absence_dedup"](spark, str(tmp_path), store.root)
+        return store.snapshot().folders("stg_absence")
+
+    parts = run("first", "1/7/2025", "3/7/2025", "6/7/2025")
+    (march,) = (part for part in parts if group_of(part) == "2025-03-01")
+    # Damaged on purpose: the second batch would fail if it read this month.
+    write_files(Path(parts[march]), {"part-torn.parquet": "not a table"})
+    others = run("second", "1/7/2025", "6/8/2025").keys() - {march}
+
+    days = store.snapshot().read("stg_absence", others).select(F.col("sdate").cast("string"))
+    assert sorted(rows(days)) == [("2025-01-07",), ("2025-06-07",), ("2025-06-08",)]
