@@ -4,7 +4,7 @@ In each pass every task merges the nodes that its own share of the edges connect
 one of the representatives offered to it, and the edges are rewritten between representatives.
 Representatives are chosen by a fresh hash each time, which shrinks any graph, chains included, by
 a constant factor in expectation (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). Edges are spread by both ends, so a hub's edges never meet in one task.
+analysis", 2020). Edges are spread by both ends, so a hub weighs on no task more than on others.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from crewledger.session import materialize
 
-# A task holds about this many edges in memory at a time.
-_EDGES_PER_CHUNK = 1_000_000
+# A task holds about this many edges in memory at a time, and is given no fewer: the more edges it
+# sees together, the fewer passes it takes.
+EDGES_PER_TASK = 1_000_000
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -29,7 +30,7 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     for batch in batches:
         held.append(batch)
         size += batch.num_rows
-        if size >= _EDGES_PER_CHUNK:
+        if size >= EDGES_PER_TASK:
             yield pa.Table.from_batches(held)
             held, size = [], 0
     if size:
@@ -88,11 +89,15 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     folder, so losing an executor costs part of one pass only.
     """
     edges = materialize(_distinct_edges(edges.select(source, target).toDF("a", "b")))
-    passes = []
-    while not passes or not edges.isEmpty():
-        labels = materialize(_pick_representatives(edges, seed=len(passes)))
+    passes, count = [], edges.count()
+    while not passes or count:
+        tasks = 1 + count // EDGES_PER_TASK
+        labels = materialize(_pick_representatives(edges.coalesce(tasks), seed=len(passes)))
         passes.append(labels)
+        if tasks == 1:
+            break
         edges = materialize(_distinct_edges(_relabel(_relabel(edges, "a", labels), "b", labels)))
+        count = edges.count()
 
     labels = passes.pop()
     while passes:

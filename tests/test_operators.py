@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crewledger.operators import constraints
 from crewledger.operators.components import connected_components
-from crewledger.operators.edit_distance import edit_distance_join
+from crewledger.operators.edit_distance import _remainders, edit_distance_join
 from crewledger.operators.history import build_versions, detect_changes
 from crewledger.operators.intervals import label_spells, peak_load, split_by_day, without_overlaps
 from crewledger.operators.ordered import MAX, MIN, SUM, assign_identity, in_blocks
@@ -68,6 +68,12 @@ def test_identity_keys_are_consecutive_in_order(spark, rng, size):
     assert dict(rows(keyed)) == {name: 2**40 + n for n, name in enumerate(sorted(names), start=1)}
 
 
+def test_supplied_identity_keys_may_be_kept(spark):
+    table = frame(spark, [("a", None), ("b", 7), ("c", None)], "name string, id bigint")
+    keyed = assign_identity(table, "id", ["name"], after=3, keep_supplied=True)
+    assert dict(rows(keyed)) == {"a": 8, "b": 7, "c": 9}
+
+
 def test_spells_are_chains_of_touching_intervals(spark, intervals):
     touching = [
         (a, b) for a in intervals for b in intervals if a[0] == b[0] and a[2] <= b[2] <= a[3]
@@ -132,7 +138,13 @@ def test_edit_distance_join_misses_no_pair(spark, rng, limit):
     assert_same_rows(rows(joined), expected)
 
 
-def test_components_follow_long_chains_and_hubs(spark, rng):
+def test_a_run_of_equal_letters_makes_each_join_key_once(spark):
+    keys = _remainders(frame(spark, [("a" * 100,), ("abab",)], "text string"), "text", 2)
+    assert dict(rows(keys.groupBy("text").count())) == {"a" * 100: 3, "abab": 9}
+
+
+def test_components_follow_long_chains_and_hubs(spark, rng, monkeypatch):
+    monkeypatch.setattr("crewledger.operators.components.EDGES_PER_TASK", 10)
     chain = [(n, n + 1) for n in range(300)]
     star = [(1000, 1000 + n) for n in range(1, 200)]
     scattered = [tuple(rng.sample(range(2000, 2200), 2)) for _ in range(80)]
@@ -165,6 +177,13 @@ def test_text_that_becomes_null_is_a_change_only_if_null_safe(spark, null_safe,
     assert rows(compared.select("changed_columns")) == [(changed,)]
 
 
+def test_a_null_number_equals_minus_one_unless_null_safe(spark):
+    schema = "id int, time int, key int"
+    current, update = (frame(spark, [row], schema) for row in [(1, 0, None), (1, 1, -1)])
+    compared = detect_changes(current, update, "id", ["key"], ["time"], null_safe=False)
+    assert rows(compared.select("changed_columns")) == [(None,)]
+
+
 def test_the_first_broken_rule_wins_and_refused_rows_hold_no_key(spark):
     expected = {
         (1, 10, "", "X", 9): "missing",
