@@ -30,12 +30,16 @@ def runs_within(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise(np.unique([*starts, len(sizes)]).tolist())
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slice batches so that each holds about ``CHUNK_BYTES`` of ``text``. No text is cut."""
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Slice batches so that each holds about ``chunk_bytes`` of ``text``. No text is cut."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for start, stop in runs_within(sizes, CHUNK_BYTES):
+        for start, stop in runs_within(sizes, chunk_bytes):
             yield batch.slice(start, stop - start)
+            # Arrow would keep the working memory, which NumPy can't use, for the worker's life.
+            pa.default_memory_pool().release_unused()
 
 
 def batches_to_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

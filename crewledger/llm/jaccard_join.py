@@ -43,7 +43,7 @@ COMMON_PARTS = 1_000_000
 BLOCK_SHINGLES = 250_000
 _LEAST_WEIGHT = 128
 # Smaller neighbourhoods are still cut into up to this many blocks of this size, to share them out.
-_SMALL_BLOCKS, _SMALL_BLOCK_SIZE = 32, 96
+_SMALL_BLOCKS, _SMALL_BLOCK_SIZE = 12, 128
 _ANCHORS = 6
 
 # The first scan gives a row per document and, with the last two columns, a row per recurring part.
@@ -157,6 +157,11 @@ def _first_of_several(rows: DataFrame, key: str, name: str) -> DataFrame:
     return ends.where(F.col(name) < F.col("last_id")).drop("last_id")
 
 
+def _join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Join to an aggregate on a key that may be hot. Once written, it is broadcast or split."""
+    return rows.join(broadcast_if_small(materialize(totals)), key)
+
+
 def _one_of(count: str) -> Column:
     return F.pmod(F.xxhash64("hub", "doc_id"), F.col(count))
 
@@ -176,7 +181,7 @@ def _classes(links: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(
         F.min("doc_id").alias("class"), F.count("*").alias("class_size")
     )
-    return materialize(join_aggregate(labels, sizes, ["label"]).drop("label"))
+    return materialize(_join_totals(labels, sizes, "label").drop("label"))
 
 
 def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -197,7 +202,7 @@ class _Join:
 
         sets = self.documents.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         firsts = _first_of_several(sets, "set_key", "first_id")
-        later = join_aggregate(sets, firsts, ["set_key"]).where(F.col("doc_id") > F.col("first_id"))
+        later = _join_totals(sets, firsts, "set_key").where(F.col("doc_id") > F.col("first_id"))
         self._copies = materialize(later.select("first_id", "doc_id", "n_shingles", "row_key"))
         self._texts = texts.where(F.col("doc_id").isNotNull()).join(
             broadcast_if_small(self._copies.select("row_key")), "row_key", "left_anti"
@@ -242,7 +247,7 @@ class _Join:
             blocks.alias("blocks"),
             F.ceil(blocks * F.count_if("probe") / size).alias("probe_blocks"),
         )
-        return join_aggregate(weighed, shapes, ["hub"])
+        return _join_totals(weighed, shapes, "hub")
 
     def _likeliest_seats(self, buckets: DataFrame) -> DataFrame:
         """Seat each document with the one that is first in most of its buckets, its hub.
