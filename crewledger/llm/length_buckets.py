@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.llm.batches import offsets_of, text_chunks
+from crewledger.llm.batches import offsets_of
 from crewledger.llm.frames import ids_and_texts
-from crewledger.llm.tokenizing import BatchEncoder, share_tokenizer
+from crewledger.llm.tokenizing import encoded_chunks, share_tokenizer
 from crewledger.operators.ordered import assign_identity
 from crewledger.session import materialize
 
@@ -37,10 +37,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for chunk in text_chunks(batches):
-            encoder = encoder or BatchEncoder(tokenizer.value)
-            _, offsets = encoder.encode(chunk["text"])
+        for chunk, _, offsets in encoded_chunks(batches, tokenizer):
             yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": np.diff(offsets) + 1})
 
     return ids_and_texts(docs).mapInArrow(count, "doc_id bigint, n_tokens bigint")

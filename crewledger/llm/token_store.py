@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from crewledger.llm.batches import runs_within, text_chunks
+from crewledger.llm.batches import runs_within
 from crewledger.llm.elias_fano import EliasFano, encode
 from crewledger.llm.frames import broadcast_if_small, ids_and_texts
-from crewledger.llm.tokenizing import BatchEncoder, share_tokenizer
+from crewledger.llm.tokenizing import encoded_chunks, share_tokenizer
+from crewledger.session import shuffle_partitions
 
 _SEGMENT = pa.schema(
     {
@@ -87,22 +88,26 @@ def write_token_store(
     tokenizer_path: str | None = None,
     end_id: int = 0,
     segment_tokens: int = 1 << 17,
+    shard_bytes: int = 48 << 20,
 ) -> None:
     """Encode every whole ``text``, append ``end_id`` and store the ids in a new ``folder``.
 
     Documents are stored by ascending ``doc_id``, equal ids by text and null ids last. Every row is
     stored, so a repeated row is stored again. A null or empty text is just the end id, an empty
-    table gives an empty store, and other columns are ignored. The texts are shuffled once, by range.
+    table gives an empty store, and other columns are ignored.
+
+    The texts are shuffled once, by range, into shards of about ``shard_bytes`` of text, or more if
+    the shuffle partitions are too few. Large shards are quicker, as a task encodes each word once.
     """
-    spark = docs.sparkSession
+    spark, texts = docs.sparkSession, ids_and_texts(docs)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_shards = min(1 + size // shard_bytes, shuffle_partitions(spark))
     tokenizer = share_tokenizer(spark, tokenizer_path)
 
     def write_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = None, 0
-        for chunk in text_chunks(batches):
-            encoder = encoder or BatchEncoder(tokenizer.value)
-            ids, offsets = encoder.encode(chunk["text"])
-            id_type = "<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4"
+        written = 0
+        for chunk, ids, offsets in encoded_chunks(batches, tokenizer):
+            id_type = np.promote_types(ids.dtype, np.min_scalar_type(end_id)).newbyteorder("<")
             ids = np.insert(ids.astype(id_type), offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))
             for first, stop in runs_within(np.diff(offsets), segment_tokens):
@@ -115,9 +120,10 @@ def write_token_store(
             written += len(ids)
 
     order = [F.asc_nulls_last("doc_id"), "text"]
+    # Range bounds are sampled into the session, so they hold only enough text to divide equal ids.
+    opening = F.substring("text", 1, 16)
     (
-        ids_and_texts(docs)
-        .repartitionByRange(order[0], F.substring("text", 1, 16))
+        texts.repartitionByRange(n_shards, order[0], opening)
         .sortWithinPartitions(*order)
         .withColumn("shard", F.spark_partition_id())
         .mapInArrow(write_shard, from_arrow_schema(_SEGMENT))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -20,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from crewledger.llm.batches import offsets_of
+from crewledger.llm.batches import CHUNK_BYTES, offsets_of, text_chunks
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -84,12 +85,13 @@ class BatchEncoder:
         self._tokenizer.no_padding()
         self._cuts = _can_cut(json.loads(definition))
         vocabulary = self._tokenizer.get_vocab()
-        self.largest_id = max(vocabulary.values())
+        largest_id = max(vocabulary.values())
+        self._id_type = np.uint16 if largest_id < 1 << 16 else np.uint32
         # A byte-level token is spelt with one character per byte.
-        self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
+        self._token_bytes = np.zeros(largest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._known_pieces = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
+        self._known_ids = pa.array([], pa.large_list(pa.from_numpy_dtype(self._id_type)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset in them. Null is empty."""
@@ -122,7 +124,18 @@ class BatchEncoder:
         strings = pieces.to_numpy(zero_copy_only=False).tolist()
         calls = range(0, len(strings), _PIECES_PER_CALL)
         results = (self._ids(strings[start : start + _PIECES_PER_CALL]) for start in calls)
-        ids = np.fromiter(chain.from_iterable(results), np.uint32)
+        ids = np.fromiter(chain.from_iterable(results), self._id_type)
         piece_starts = offsets_of(pc.binary_length(pieces).to_numpy())
         firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), piece_starts)
         return pa.LargeListArray.from_arrays(firsts, ids)
+
+
+def encoded_chunks(
+    batches: Iterable[pa.RecordBatch], tokenizer: Broadcast
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """A task's rows in chunks, each with the ids of its texts and their offsets."""
+    encoder = None
+    # The encoder and its remembered pieces take the memory of the other half of a chunk.
+    for chunk in text_chunks(batches, CHUNK_BYTES // 2):
+        encoder = encoder or BatchEncoder(tokenizer.value)
+        yield chunk, *encoder.encode(chunk["text"])
