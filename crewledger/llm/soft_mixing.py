@@ -3,17 +3,19 @@
 A document with n tokens, posteriors p and sampling rate r is expected to give r * n * p[k] tokens
 to domain k. The rates minimise the squared distance of these totals from their targets, each square
 divided by the domain's size, subject to 0 <= r <= ``max_rate``. They are found by projected
-gradient descent. Measured per token, the gradient has Lipschitz constant 1, so a step of length 1
-always helps; longer ones are tried in the same pass, and the best is taken.
+gradient descent with momentum. Measured per token, the gradient has Lipschitz constant 1, so a
+plain step of length 1 always helps; bolder ones are tried in the same pass, and the best is taken.
 
-A step is one aggregate over a narrow table, and only a few numbers per domain reach the session.
-Domains are summed up in each task first, so a large one skews nothing. No Python runs in tasks.
+A step is one global aggregate over a narrow table, and only a few numbers per domain reach the
+session. Nothing is grouped by domain or source, so neither can skew a task. No Python runs in
+tasks.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +29,8 @@ log = logging.getLogger(__name__)
 
 # Between writes, the rates are a nested expression over the last written ones.
 _STEPS_PER_WRITE = 8
-_STEP_LENGTHS = (1, 2, 4, 8, 16, 64)
+# The steps that are tried: a length along the gradient, and a multiple of the last move.
+_TRIALS = [(1, 0), (4, 0), (16, 0), *product((1, 2, 4), (0.5, 1, 2))]
 
 
 class Mixture(NamedTuple):
@@ -40,11 +43,12 @@ class Mixture(NamedTuple):
 
 def _domain_totals(rows: DataFrame, rates: Sequence[Column], n_domains: int) -> list[list[float]]:
     """The tokens that each domain is expected to get, under each of the ``rates``."""
-    tokens = F.col("n_tokens") * F.col("n_rows") * F.col("share")
-    shares = rows.select("*", F.posexplode("posteriors").alias("domain", "share"))
-    sums = shares.groupBy("domain").agg(F.array(*(F.sum(rate * tokens) for rate in rates)))
-    found = dict(sums.collect())
-    return [[found[k][n] if found else 0.0 for k in range(n_domains)] for n in range(len(rates))]
+    tokens = F.col("n_tokens") * F.col("n_rows")
+    shares = {f"share_{k}": tokens * F.col("posteriors")[k] for k in range(n_domains)}
+    named = {f"rate_{n}": rate for n, rate in enumerate(rates)}
+    sums = (F.array(*(F.expr(f"sum({rate} * {share})") for share in shares)) for rate in named)
+    found = rows.withColumns(shares | named).agg(*sums).first()
+    return [[total or 0.0 for total in totals] for totals in found]
 
 
 def _targets(
@@ -92,21 +96,26 @@ def fit_rates(
     def projected(rate: Column) -> Column:
         return F.least(F.greatest(rate, F.lit(0.0)), F.lit(float(max_rate)))
 
-    rows, totals = rows.withColumn("rate", F.lit(start)), [start * size for size in sizes]
-    trials = [projected(F.col("rate") - length * F.col("slope")) for length in _STEP_LENGTHS]
+    rate, totals = F.col("rate"), [start * size for size in sizes]
+    rows = rows.withColumns({"rate": F.lit(start), "move": F.lit(0.0)})
+    trials = [
+        projected(rate - length * F.col("slope") + momentum * F.col("move"))
+        for length, momentum in _TRIALS
+    ]
     for step in range(1, max_steps + 1):
         slope = sum(F.col("posteriors")[k] * ((totals[k] - targets[k]) / sizes[k]) for k in present)
         rows = rows.withColumn("slope", F.lit(slope))
         outcomes = _domain_totals(rows, trials, len(domains))
         before, totals = totals, min(outcomes, key=loss)
-        rows = rows.withColumn("rate", trials[outcomes.index(totals)]).drop("slope")
+        best = trials[outcomes.index(totals)]
+        rows = rows.withColumns({"rate": best, "move": best - rate}).drop("slope")
         if max(abs(new - old) for new, old in zip(totals, before)) <= tolerance * sum(targets):
             break
         if step % _STEPS_PER_WRITE == 0:
             rows = materialize(rows)
     else:
         log.warning("the mixing rates were still moving after %d steps", max_steps)
-    rates = rows.withColumn("rate", F.round("rate", 9))
+    rates = materialize(rows.withColumn("rate", F.round(rate, 9)).drop("move"))
     return Mixture(rates, dict(zip(domains, targets)), dict(zip(domains, totals)))
 
 
