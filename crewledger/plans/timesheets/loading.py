@@ -1,7 +1,7 @@
 """The ways in which entries get into the timesheet table.
 
-The table is stored in ranges of its key, and every writer but a reload reads and rewrites only the
-ranges that its batch touches. Every insert is checked against the stored keys.
+The table is stored in ranges of its key. An insert is checked against the stored keys of its ranges
+and appended to them, and a correction rewrites only the range of its entry.
 """
 
 from __future__ import annotations
@@ -80,11 +80,10 @@ def _stored_around(before: Snapshot, batch: DataFrame) -> tuple[KeyRanges, DataF
     return ranges, ranges.read(before, TIMESHEET_TABLE, LOADED_SCHEMAS[TIMESHEET_TABLE])
 
 
-def _add(commit: Commit, entries: DataFrame, origin: str) -> DataFrame:
-    """Store entries whose keys are free, and return all rows of the ranges that got any."""
+def _add(commit: Commit, entries: DataFrame, origin: str) -> None:
+    """Store entries whose keys are free."""
     new = _unedited(entries, origin).select(*STORED_COLUMNS)
-    ranges, stored = _stored_around(commit.before, new)
-    return ranges.replace(commit, TIMESHEET_TABLE, stored.union(new))
+    KeyRanges.around(commit.before, TIMESHEET_TABLE, new, KEY).append(commit, TIMESHEET_TABLE, new)
 
 
 def _start_afresh(commit: Commit, fully_loaded: bool) -> None:
@@ -179,7 +178,8 @@ def import_files(
             .transform(assign_identity, KEY, order, used_ids)
             .withColumn("created_at", local_time(load_time))
         )
-        return _add(commit, entries, "import").where(F.col(KEY) > used_ids).select(*ENTRY_COLUMNS)
+        _add(commit, entries, "import")
+    return store.read(TIMESHEET_TABLE).where(F.col(KEY) > used_ids).select(*ENTRY_COLUMNS)
 
 
 def _latest_edits(valid_edits: DataFrame) -> DataFrame:
