@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from crewledger.sources.filesystem import Location
+
 T = TypeVar("T")
 
 # These make the jobs faster; no result depends on them.
@@ -78,10 +80,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder.
 
     Unlike a checkpoint, the result has true size statistics and can be read column by column.
+    The table is a new folder, which lasts until the process ends.
     """
     spark = rows.sparkSession
     folder = new_scratch_folder(spark)
     rows.write.parquet(folder)
+    Location(spark, folder).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 
 

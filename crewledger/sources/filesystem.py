@@ -43,6 +43,10 @@ class Location:
         found = ((entry.getPath().toString(), entry.getLen()) for entry in entries)
         return sorted(FileEntry(uri.rpartition("/")[2], uri, size) for uri, size in found)
 
+    def remove_at_exit(self) -> None:
+        """Have this scratch folder removed when the session's process ends."""
+        self._system.deleteOnExit(self._path)
+
     def read_text(self, name: str) -> str:
         """The content of a small file in this folder."""
         stream = self._system.open(self._new_path(self._path, name))
