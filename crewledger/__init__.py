@@ -1,3 +1,3 @@
 """Workforce data on Spark: calendars, meeting reports, rosters and timesheets to a star schema."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
