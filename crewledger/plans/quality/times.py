@@ -109,12 +109,25 @@ def _settle(rows: DataFrame, conventions: DataFrame, cell: str, other: str) -> D
     return judged.select(*rows.columns, swap.alias(f"{cell}_swap"))
 
 
+def _is_doubtful() -> Column:
+    """True if an order stays open, or if opposite orders or a long span suggest a wrong guess."""
+    start_order, end_order = (
+        F.when(F.col(f"{cell}_second").isNull(), only_day_first(F.col(f"{cell}_text"))).otherwise(
+            F.col(f"{cell}_swap")
+        )
+        for cell in ("start", "end")
+    )
+    days = F.date_diff(trunc_day(F.col("end_time")), trunc_day(F.col("start_time")))
+    is_open = F.col("start_swap").isNull() | F.col("end_swap").isNull()
+    return is_open | ((start_order != end_order) & (days != 0)) | (days > LONGEST_PLAUSIBLE_DAYS)
+
+
 def repair_times(events: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per calendar event or attendance line with a time outside its declared format.
 
     Each has its other cells, both guessed times with their formats, and a ``status``. That is
-    ``unreadable`` if a time can't be guessed, ``ambiguous`` if the order of day and month stays
-    open or the span is implausibly long, ``reversed`` if the end comes first, else ``repaired``.
+    ``unreadable`` if a time can't be guessed, ``ambiguous`` if the order of day and month is in
+    doubt, ``reversed`` if the end comes first, and otherwise ``repaired``.
     """
     cells, skipped = _event_cells(events), materialize(_unreadable_attendance(lines))
     damaged = _unreadable_events(cells).unionByName(skipped, allowMissingColumns=True)
@@ -131,10 +144,9 @@ def repair_times(events: DataFrame, lines: DataFrame) -> DataFrame:
     rows = _settle(rows, conventions, "end", "start")
 
     start, end = F.col("start_time"), F.col("end_time")
-    too_long = F.date_diff(trunc_day(end), trunc_day(start)) > LONGEST_PLAUSIBLE_DAYS
     status = (
         F.when(start.isNull() | end.isNull(), "unreadable")
-        .when(F.col("start_swap").isNull() | F.col("end_swap").isNull() | too_long, "ambiguous")
+        .when(_is_doubtful(), "ambiguous")
         .when(start > end, "reversed")
         .otherwise("repaired")
     )

@@ -38,6 +38,7 @@ def test_only_rows_with_undeclared_times_are_repaired(repair):
         event(4, "Cluj", "5/6/2025", "13/6/2025"),
         event(5, "Cluj", "12/6/2025", "13/6/2025"),
         event(6, "Cluj", "6/1/2025", "13/6/2025"),
+        event(7, "Cluj", "6/14/2025", "23/6/2025"),
     ]
     lines = [
         ("a.csv", "Al", "2025-03-04 10:00:00", "2025-03-04 11:00:00"),
@@ -52,6 +53,7 @@ def test_only_rows_with_undeclared_times_are_repaired(repair):
             (4, "Al", at("2025-06-05"), at("2025-06-13"), "repaired"),
             (5, "Al", at("2025-06-12"), at("2025-06-13"), "repaired"),
             (6, "Al", at("2025-01-06"), at("2025-06-13"), "ambiguous"),
+            (7, "Al", at("2025-06-14"), at("2025-06-23"), "ambiguous"),
             (None, "Bo", at("2025-03-04 09:55"), None, "unreadable"),
         ],
     )
