@@ -85,10 +85,9 @@ def test_rates_worked_out_by_hand(spark, weights, total, expected):
 
 
 def test_odd_rows_and_labels(spark):
-    rng = random.Random(2)
-    words = {"sea": "wave salt gull tide the".split(), "hill": "rock pine goat peak the".split()}
+    words = {"sea": "wave salt gull tide the", "hill": "rock pine goat peak the"}
     domains = {n: "sea" if n % 3 else "hill" for n in range(150)}
-    records = [(n, " ".join(rng.choices(words[d], k=30))) for n, d in domains.items()]
+    records = [(n, f"{words[domain]} {prose(n, 3)}") for n, domain in domains.items()]
     odd = [(None, "goat pine peak rock"), (900, None), (901, ""), (None, None)]
     odd += [(902, "tide gull salt wave " * 20_000)] + [(903, "peak rock goat pine")] * 3
     docs = with_clashing_columns(table(spark, records + odd), "domain", "rate", "copies", "words")
