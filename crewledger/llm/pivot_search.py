@@ -53,6 +53,10 @@ class Rings(NamedTuple):
     outer: np.ndarray
     square: np.ndarray
 
+    def only(self, chosen: np.ndarray | slice) -> Rings:
+        """Some of the rings."""
+        return Rings(*(field[chosen] for field in self))
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -189,20 +193,25 @@ def build_pivot_index(vectors: DataFrame, max_pivots: int = 1024) -> PivotIndex:
     )
     cells = pages.groupBy("cell", "pivot").agg(F.min("inner"), F.max("outer"), F.max("square"))
     numbers, *rings = (column.to_numpy() for column in cells.toArrow().sort_by("cell").columns)
-    directory = pivots, numbers, tuple(rings)
-    return PivotIndex(pages, pages.sparkSession.sparkContext.broadcast(directory))
+    return PivotIndex(pages, pages.sparkSession.sparkContext.broadcast((pivots, numbers, rings)))
+
+
+def _opened(directory: Broadcast) -> tuple[np.ndarray, np.ndarray, Rings]:
+    # A broadcast is unpickled without this package, so it can hold only plain arrays.
+    pivots, cells, rings = directory.value
+    return pivots, cells, Rings(*rings)
 
 
 def _find_homes(
     batches: Iterable[pa.RecordBatch], directory: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    pivots, cells, rings = directory.value
+    pivots, cells, rings = _opened(directory)
     for block, queries in _blocks(batches, pivots.shape[1]):
         distances, homes = _distances(queries, pivots), np.full(len(queries), -1)
         nearest = distances.argmin(1)
-        for pivot in np.intersect1d(nearest, Rings(*rings).pivot):
-            own = Rings(*rings).pivot == pivot
-            gaps = _gaps(distances[nearest == pivot], Rings(*(field[own] for field in rings)))
+        for pivot in np.intersect1d(nearest, rings.pivot):
+            own = rings.pivot == pivot
+            gaps = _gaps(distances[nearest == pivot], rings.only(own))
             homes[nearest == pivot] = cells[own][gaps.argmin(1)]
         yield block.append_column("home", pa.array(homes))
 
@@ -211,14 +220,14 @@ def _route(
     batches: Iterable[pa.RecordBatch], directory: Broadcast, at_home: bool
 ) -> Iterator[pa.RecordBatch]:
     """For each block of queries and each cell, the queries that have to visit it."""
-    pivots, cells, rings = directory.value
+    pivots, cells, rings = _opened(directory)
     for block, queries in _blocks(batches, pivots.shape[1]):
         ids, floors, homes = (block[name].to_numpy() for name in ("vec_id", "floor", "home"))
         for start in range(0, len(cells), BLOCK_ROWS):
             some = slice(start, start + BLOCK_ROWS)
             visits = homes[:, None] == cells[some]
             if not at_home:
-                bounds = score_bounds(queries, pivots, Rings(*(field[some] for field in rings)))
+                bounds = score_bounds(queries, pivots, rings.only(some))
                 visits = ~visits & (bounds >= floors[:, None])
             for cell, wanted in zip(cells[some], visits.T):
                 if wanted.any():
@@ -242,7 +251,7 @@ def _search_page(visit: dict[str, np.ndarray], pivot: np.ndarray, k: int) -> pa.
     bounds = score_bounds(queries, pivot[None], annuli)
 
     # The first column of best is always the smallest: the score that a row has to reach.
-    best, hits = np.repeat(visit["floors"][:, None], k, axis=1), [np.zeros((3, 0), np.int64)]
+    best, hits = np.repeat(visit["floors"][:, None], k, axis=1), np.zeros((3, 0), np.int64)
     unvisited = np.ones(len(starts), bool)
     while (promising := (bounds >= best[:, :1]) & unvisited).any():
         annulus = np.where(promising, bounds, -np.inf).max(0).argmax()
@@ -253,12 +262,13 @@ def _search_page(visit: dict[str, np.ndarray], pivot: np.ndarray, k: int) -> pa.
         merged = np.hstack([best[asking], np.where(others, scores, -np.inf)])
         best[asking] = np.partition(merged, -k, axis=1)[:, -k:]
         query, row = np.nonzero(others & (scores >= best[asking, :1]))
-        hits.append(np.stack([query_ids[asking[query]], ids[rows][row], scores[query, row]]))
-        hits = [_leading(np.hstack(hits), k)]
-    return pa.record_batch(list(hits[0]), ["query_id", "vec_id", "score"])
+        found = np.stack([query_ids[asking[query]], ids[rows][row], scores[query, row]])
+        hits = _leading(np.hstack([hits, found]), k)
+    return pa.record_batch(list(hits), ["query_id", "vec_id", "score"])
 
 
 def _leading(hits: np.ndarray, k: int) -> np.ndarray:
+    """Each query's first ``k`` among columns of query id, vector id and score."""
     hits = hits[:, np.lexsort((hits[1], ~hits[2], hits[0]))]
     return hits[:, np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0]) < k]
 
@@ -276,8 +286,10 @@ def _search_pages(
 
 def _visit(index: PivotIndex, queries: DataFrame, k: int, at_home: bool) -> DataFrame:
     route = partial(_route, directory=index.directory, at_home=at_home)
-    blocks = queries.sortWithinPartitions("home").mapInArrow(route, _BLOCK_FIELDS)
-    visits = spread(index.pages, "cell").join(spread(blocks, "cell").hint("merge"), "cell")
+    by_home = queries.repartitionByRange("home", "vec_id").sortWithinPartitions("home")
+    blocks = by_home.mapInArrow(route, _BLOCK_FIELDS)
+    # A merge join holds its right side's rows of a key: one cell, however many queries visit it.
+    visits = spread(blocks, "cell").join(spread(index.pages, "cell").hint("merge"), "cell")
     return visits.select("pivot", "ids", "vectors", "query_ids", "floors", "queries").mapInArrow(
         partial(_search_pages, directory=index.directory, k=k),
         "query_id bigint, vec_id bigint, score bigint",
