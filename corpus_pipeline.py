@@ -31,8 +31,19 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 TARGET_WEIGHTS = {"clean": 0.99, "toxic": 0.01}
 
 
+def _use_small_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, send texts to Python a few megabytes at a time.
+
+    Both sides keep the memory of their largest batch, outside the heap, through all later stages.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "3m")
+
+
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that a quality rule rejects, which include all null and empty texts."""
+    _use_small_arrow_batches(spark)
     return apply_quality_rules(docs.select(COLUMNS)).where("kept").select(COLUMNS)
 
 
@@ -42,6 +53,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Of several rows with that id, the smallest by the other columns stays. Rows without an id and
     texts without words are linked to nothing, and stay.
     """
+    _use_small_arrow_batches(spark)
     docs = docs.select(COLUMNS)
     per_id = jaccard_components(docs).dropna().groupBy("doc_id", "component_id").count()
     is_first = F.col("doc_id") == F.col("component_id")
@@ -57,6 +69,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a placeholder for every secret and part linked to one, and count those texts anew."""
+    _use_small_arrow_batches(spark)
     changes = {
         "text": F.coalesce("redacted", "text"),
         "n_chars": F.coalesce(F.length("redacted"), "n_chars"),
@@ -73,6 +86,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document its batch and its slot in it."""
+    _use_small_arrow_batches(spark)
     return pack_batches(count_tokens(docs))
 
 
