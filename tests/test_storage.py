@@ -117,6 +117,16 @@ def test_a_table_in_one_piece_or_in_too_many_ranges_is_divided_anew(spark, store
     assert sorted(rows(store.read("table"))) == list(zip(expected))
 
 
+@pytest.mark.parametrize("outliers", [[10**12], [-(2**63), 10**8, 10**13, 2**63 - 1, None]])
+def test_outlying_keys_do_not_crowd_the_others_into_one_range(spark, outliers):
+    keys = spark.range(100_000).union(spark.createDataFrame(list(zip(outliers)), "id bigint"))
+
+    layout = ranges.KeyRanges.covering(keys, "id")
+
+    sizes = dict(rows(keys.groupBy(layout.part).count()))
+    assert len(sizes) < 20 and max(sizes.values()) <= 40_000
+
+
 @pytest.mark.parametrize("limit", [0, 3, 5])
 def test_accepted_and_refused_rows_add_up(spark, store, limit):
     judged = check(spark.range(5), too_big=F.col("id") >= limit)
