@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.llm.domain_classifier import DomainClassifier, row_key
-from crewledger.llm.frames import broadcast_if_small, uniform, unused_name
+from crewledger.llm.frames import uniform, unused_name
+from crewledger.llm.text_joins import join_sparing_texts
 from crewledger.session import materialize
 
 log = logging.getLogger(__name__)
@@ -144,7 +145,7 @@ def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Each row of ``docs``, with all its columns whatever their names, as often as it was drawn."""
     key, copies = unused_name(docs, "key"), unused_name(docs, "copies")
     changed = mixture.rates.where(F.col("copies") != 1).select("row_key", "copies")
-    changed = broadcast_if_small(materialize(changed.toDF(key, copies)))
+    changed = materialize(changed.toDF(key, copies))
     repeats = F.array_repeat(F.lit(0), F.coalesce(F.col(copies).cast("int"), F.lit(1)))
-    drawn = docs.withColumn(key, row_key()).join(changed, key, "left")
+    drawn = join_sparing_texts(docs.withColumn(key, row_key()), changed, key, "left")
     return drawn.withColumn(copies, F.explode(repeats)).drop(key, copies)
