@@ -1,8 +1,9 @@
 """From raw documents to training batches in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input
-tables. All but the last return the columns of ``documents`` and leave out any others. Every stage
-maps an empty table to an empty result, and treats odd rows as its operator's docstring says.
+tables. All but the last return the columns of ``documents`` and leave out any others, whatever
+their names. Every stage reads whole texts of any length and maps an empty table to an empty result.
+A null ``lang``, ``source`` or ``n_chars`` is passed on like any other value.
 
     python corpus_pipeline.py /data/inputs /data/corpus
 """
@@ -15,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.llm.domain_classifier import fit_domain_classifier
-from crewledger.llm.frames import broadcast_if_small
 from crewledger.llm.jaccard_join import jaccard_components
 from crewledger.llm.length_buckets import count_tokens, pack_batches
 from crewledger.llm.quality_cascade import apply_quality_rules
 from crewledger.llm.secret_linking import redact_secrets
 from crewledger.llm.soft_mixing import draw_mixture, fit_mixture
 from crewledger.llm.tables import read_corpus_table, read_domain_labels
+from crewledger.llm.text_joins import join_sparing_texts
 from crewledger.session import build_session, materialize
 from crewledger.sinks.store import Store
 
@@ -42,7 +43,10 @@ def _use_small_arrow_batches(spark: SparkSession) -> None:
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a quality rule rejects, which include all null and empty texts."""
+    """Drop the rows that a quality rule rejects, which include all null and empty texts.
+
+    Only the text counts, so a row needs no id, and repeated rows stay or go together.
+    """
     _use_small_arrow_batches(spark)
     return apply_quality_rules(docs.select(COLUMNS)).where("kept").select(COLUMNS)
 
@@ -58,17 +62,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     per_id = jaccard_components(docs).dropna().groupBy("doc_id", "component_id").count()
     is_first = F.col("doc_id") == F.col("component_id")
     affected = materialize(per_id.where(~is_first | (F.col("count") > 1)))
-    kept = docs.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "left_anti")
+    kept = join_sparing_texts(docs, affected.select("doc_id"), "doc_id", "left_anti")
     repeated = affected.where(is_first).select("doc_id")
     if repeated.isEmpty():
         return kept
-    rivals = docs.join(broadcast_if_small(repeated), "doc_id", "left_semi")
+    rivals = join_sparing_texts(docs, repeated, "doc_id", "left_semi")
     smallest = rivals.groupBy("doc_id").agg(F.min(F.struct(COLUMNS)).alias("row"))
     return kept.union(smallest.select("row.*"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder for every secret and part linked to one, and count those texts anew."""
+    """Put a placeholder for every secret and part linked to one, and count those texts anew.
+
+    No row is dropped. Null and empty texts stay as they are, and repeated rows and rows without an
+    id are each redacted alone.
+    """
     _use_small_arrow_batches(spark)
     changes = {
         "text": F.coalesce("redacted", "text"),
@@ -78,14 +86,22 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the other domains until they have their shares. No document is repeated."""
+    """Thin out the other domains until they have their shares. No document is repeated.
+
+    Rows equal in id and text, null or not, stay or go together. A null or empty text is drawn at
+    the rate that the domains' priors give. Without a label for any of the documents, all stay.
+    """
     docs = docs.select(COLUMNS)
     classifier = fit_domain_classifier(docs, read_domain_labels(spark, sf_dir))
     return draw_mixture(docs, fit_mixture(docs, classifier, TARGET_WEIGHTS, max_rate=1.0))
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its batch and its slot in it."""
+    """Give every piece of every document its batch and its slot in it.
+
+    A null or empty text is one end token, and a very long one is cut into pieces. Repeated rows and
+    rows without an id each get slots of their own. Equal lengths are ordered by a hash of the id.
+    """
     _use_small_arrow_batches(spark)
     return pack_batches(count_tokens(docs))
 
