@@ -33,6 +33,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from crewledger.llm.batches import batches_to_rows, look_up, rows_to_batches, text_chunks
 from crewledger.llm.frames import broadcast_if_small, ids_and_texts, most_frequent, uniform
 from crewledger.llm.parity_sketch import Similarity, folded_sketch
+from crewledger.llm.text_joins import join_sparing_texts
 from crewledger.operators.columns import literal_rows
 from crewledger.operators.components import connected_components
 from crewledger.operators.joins import join_aggregate
@@ -204,9 +205,7 @@ class _Join:
         firsts = _first_of_several(sets, "set_key", "first_id")
         later = _join_totals(sets, firsts, "set_key").where(F.col("doc_id") > F.col("first_id"))
         self._copies = materialize(later.select("first_id", "doc_id", "n_shingles", "row_key"))
-        self._texts = texts.where(F.col("doc_id").isNotNull()).join(
-            broadcast_if_small(self._copies.select("row_key")), "row_key", "left_anti"
-        )
+        self._texts = texts.where(F.col("doc_id").isNotNull())
 
     def links(self) -> DataFrame:
         """Verified links, some perhaps twice, that connect all that is linked."""
@@ -218,6 +217,9 @@ class _Join:
         links = links.union(self._verify(self._remaining_seats(classed)))
         return links.union(self._copies.select("first_id", "doc_id", "n_shingles", "n_shingles"))
 
+    def _without_copies(self, rows: DataFrame) -> DataFrame:
+        return join_sparing_texts(rows, self._copies.select("row_key"), "row_key", "left_anti")
+
     def _common_parts(self) -> Broadcast:
         counts = materialize(self._recurring.groupBy("part").agg(F.sum("count").alias("count")))
         common = most_frequent(counts, COMMON_PARTS).sort_by("part")
@@ -227,7 +229,8 @@ class _Join:
     def _buckets(self) -> DataFrame:
         """The ``part`` and ``doc_id`` of every emitted part that may be in several documents."""
         emit = partial(_postings, similarity=self._similarity, common_parts=self._common_parts())
-        postings = self._texts.mapInArrow(emit, "doc_id bigint, part bigint, salt bigint")
+        originals = self._without_copies(self._texts)
+        postings = originals.mapInArrow(emit, "doc_id bigint, part bigint, salt bigint")
         # Nearly all parts are unique. Common ones need no count, and their salt scatters them.
         return materialize(
             postings.withColumn("holders", F.count("*").over(Window.partitionBy("part", "salt")))
@@ -290,13 +293,12 @@ class _Join:
 
     def _verify(self, seats: DataFrame) -> DataFrame:
         seats = materialize(seats.select("hub", "tile", "doc_id", "class", "probe"))
-        sketches = self.documents.join(broadcast_if_small(seats), "doc_id")
-        seats = materialize(
-            _by_tile(sketches.select(*_SEAT.names, "n_shingles", "sketch")).mapInArrow(
-                partial(_filter_tiles, similarity=self._similarity), from_arrow_schema(_SEAT)
-            )
+        sketches = join_sparing_texts(self.documents, seats, "doc_id")
+        promising = _by_tile(sketches.select(*_SEAT.names, "n_shingles", "sketch")).mapInArrow(
+            partial(_filter_tiles, similarity=self._similarity), from_arrow_schema(_SEAT)
         )
-        texts = self._texts.drop("doc_id").join(broadcast_if_small(seats), "row_key")
+        seats = materialize(self._without_copies(promising))
+        texts = join_sparing_texts(self._texts.drop("doc_id"), seats, "row_key")
         verify = partial(_verify_tiles, similarity=self._similarity, merge=self._merge)
         return materialize(_by_tile(texts).mapInArrow(verify, from_arrow_schema(_LINK)))
 
