@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.llm.frames import map_rows
+from crewledger.llm.text_joins import set_apart
 
 TRAINED_ROLE = "assistant"
 
@@ -93,15 +94,21 @@ def digest_transcripts(transcripts: DataFrame) -> DataFrame:
     """Parse formatted conversations and give each the counts and checksums of what was read.
 
     ``turns_sha256`` covers role and text of every turn, each followed by a line break, and
-    ``loss_sha256`` the unescaped text under the loss mask. A checksum is sequential by nature, so
-    the parts of a conversation stream through one task, which holds only a few at a time.
+    ``loss_sha256`` the unescaped text under the loss mask. A conversation of one part is digested
+    where it is read. A checksum is sequential by nature, so the parts of a longer one stream
+    through one task, which holds only a few at a time. ``transcripts`` should be a written table.
     """
-    parts = transcripts.repartition("conv_id").sortWithinPartitions(
-        "conv_id", F.asc_nulls_last("part")
-    )
-    return map_rows(
-        parts.select("conv_id", "text", "loss_spans"),
-        _digest,
-        "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, "
-        "loss_sha256 string, formatted_chars bigint",
-    )
+
+    def digests(parts: DataFrame) -> DataFrame:
+        return map_rows(
+            parts.select("conv_id", "text", "loss_spans"),
+            _digest,
+            "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, "
+            "loss_sha256 string, formatted_chars bigint",
+        )
+
+    parts = transcripts.select("conv_id", "part", "text", "loss_spans")
+    of_several_parts = parts.groupBy("conv_id").count().where(F.col("count") > 1)
+    long, short = set_apart(parts, of_several_parts, "conv_id")
+    in_order = long.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    return digests(short).union(digests(in_order))

@@ -59,3 +59,16 @@ def join_sparing_texts(
     likely, strangers = split_by_filter(docs, table, key, n_blocks)
     # The optimiser removes the join to no rows, which only gives both halves the same columns.
     return likely.join(table, key, how).union(strangers.join(table.limit(0), key, how))
+
+
+def set_apart(rows: DataFrame, chosen: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose integer ``key``, null included, is in ``chosen``, and all other rows.
+
+    This lets a step shuffle only the few groups that need it. ``rows`` is read for each half.
+    """
+    keys = materialize(chosen.select(key).distinct())
+    named, nameless = rows.where(F.col(key).isNotNull()), rows.where(F.col(key).isNull())
+    inside = join_sparing_texts(named, keys, key, "left_semi")
+    if keys.where(F.col(key).isNull()).isEmpty():
+        return inside, join_sparing_texts(rows, keys, key, "left_anti")
+    return inside.unionByName(nameless), join_sparing_texts(named, keys, key, "left_anti")

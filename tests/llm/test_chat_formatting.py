@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from crewledger.llm.chat_events import format_conversations
 from crewledger.llm.chat_template import digest_transcripts, parse, render, unescape
+from crewledger.session import materialize
 from tests.llm.support import table, with_clashing_columns
-from tests.support.frames import rows
+from tests.support.frames import assert_same_rows, rows
 
 EVENTS = "conv_id bigint, message_no bigint, seq bigint, kind string, role string, text string"
 
@@ -96,5 +97,26 @@ def test_a_huge_conversation_spans_tasks_and_digests_as_one(spark, many_partitio
     ]
 
 
+@pytest.mark.parametrize("sizes", [{None: 7, 1: 2, 2: 9, 3: 1}, {None: 2, 1: 8, 2: 3}])
+def test_short_and_long_conversations_are_digested_side_by_side(spark, many_partitions, sizes):
+    said = {conv: [f"{conv}.{n}" for n in range(size)] for conv, size in sizes.items()}
+    events = [
+        (conv, n, n, "message", "assistant", text)
+        for conv, texts in said.items()
+        for n, text in enumerate(texts)
+    ]
+    written = materialize(format_conversations(table(spark, events, EVENTS), messages_per_part=3))
+
+    digests = digest_transcripts(written).select("conv_id", "n_turns", "loss_sha256")
+
+    assert_same_rows(
+        rows(digests),
+        [
+            (conv, len(texts), hashlib.sha256("".join(texts).encode()).hexdigest())
+            for conv, texts in said.items()
+        ],
+    )
+
+
 def test_an_empty_log(spark):
     assert rows(digest_transcripts(format_conversations(table(spark, [], EVENTS)))) == []

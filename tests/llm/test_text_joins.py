@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewledger.llm import frames, text_joins
-from crewledger.llm.text_joins import join_sparing_texts, split_by_filter
+from crewledger.llm.text_joins import join_sparing_texts, set_apart, split_by_filter
 from crewledger.session import materialize
 from tests.llm.support import table, with_clashing_columns
 from tests.support.frames import assert_same_rows, rows
@@ -29,6 +29,18 @@ def test_every_plan_gives_the_rows_of_a_plain_join(
     assert_same_rows(rows(joined), rows(expected))
 
 
+@pytest.mark.parametrize("broadcast_rows", [1000, 0])
+@pytest.mark.parametrize("chosen", [[], [2, 2, 9], [None, 1]])
+def test_every_row_is_either_set_apart_or_left(spark, monkeypatch, broadcast_rows, chosen):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
+    records = [(1, "a"), (2, "b"), (2, "b"), (3, None), (None, "c"), (None, None)]
+
+    inside, outside = set_apart(table(spark, records), table(spark, zip(chosen)), "doc_id")
+
+    assert_same_rows(rows(inside), [row for row in records if row[0] in chosen])
+    assert_same_rows(rows(outside), [row for row in records if row[0] not in chosen])
+
+
 def test_the_filter_passes_every_key_and_hardly_any_other(spark):
     ids = spark.range(100_000)
     likely, strangers = split_by_filter(ids, ids.where("id % 10 = 0"), "id", n_blocks=313)
