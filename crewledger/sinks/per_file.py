@@ -4,22 +4,32 @@ An output is the folder ``<table>/version=<id>/shard=<n>/output=<name>/``. Shard
 folder small and let executors list them in parallel. A huge output is written by several tasks, as
 several files in its folder, each with the header. A table of the same store, the index, gives every
 name's version and folder, which for a long name is its beginning and a hash.
+
+In a mounted folder the tasks open the files themselves; other storage takes Spark's CSV source.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.operators.columns import compute_once
 from crewledger.session import shuffle_partitions
+from crewledger.sinks.mounted import list_outputs, read_outputs, write_outputs
 from crewledger.sinks.store import CSV_OPTIONS, Commit, Snapshot
+from crewledger.sources.delimited import cell_text, split_cells
+from crewledger.sources.filesystem import Location
 
 # Spark hands the listing to executors when a folder has more than 32 subfolders.
 _MIN_SHARDS = 48
 LINES_PER_PIECE = 100_000
 
+_LINE_OPTIONS = {name: str(value) for name, value in {**CSV_OPTIONS, "header": False}.items()}
+# A line ends at the first line feed outside quotes.
+_LINE = r'((?:[^"\n]++|"[^"]*+")*+)\n'
+
 
 def _index(table: str) -> str:
     return f"{table}_index"
@@ -64,16 +74,17 @@ def write_csv_per_file(
         .withColumns({"line_no": F.lit(0), **{name: F.lit(titles[name]) for name in titles}})
     )
     version, folder = commit.new_folder(table)
-    (
+    ordered = (
         headers.unionByName(lines)
         .repartitionById(tasks, "task")
         .withColumn("shard", shard)
         .sortWithinPartitions("shard", "output", "line_no")
-        .drop("line_no", "task")
-        .write.partitionBy("shard", "output")
-        .options(**{**CSV_OPTIONS, "header": False})
-        .csv(folder)
     )
+    if root := Location(lines.sparkSession, folder).mounted_path():
+        write_outputs(ordered.withColumn("line", F.to_csv(F.struct(*titles), _LINE_OPTIONS)), root)
+    else:
+        writer = ordered.drop("line_no", "task").write.partitionBy("shard", "output")
+        writer.options(**_LINE_OPTIONS).csv(folder)
     in_use = _update_index(commit, table, names, version)
     schema = lines.select(*titles).withColumnsRenamed(dict(titles)).schema
     commit.register(table, schema, {version: folder}, lambda part: part in in_use, "csv_per_file")
@@ -84,9 +95,27 @@ def stored_file_names(snapshot: Snapshot, table: str) -> DataFrame:
     return snapshot.read(_index(table)).select("file_name")
 
 
+def _read_mounted(index: DataFrame, roots: Iterable[str], columns: Iterable[str]) -> DataFrame:
+    # The listing's size is estimated from its few shards, which would invite a broadcast.
+    listed = list_outputs(index.sparkSession, roots).hint("merge")
+    files = read_outputs(listed.join(index, ["output", "version"]))
+    text = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_LINE))
+    lines = (
+        files.select("file_name", F.posexplode(text).alias("line_no", "line"))
+        .where(F.col("line_no") > 0)
+        .select("file_name", split_cells(F.col("line"), ",").alias("cells"))
+    )
+    cells = {name: F.get("cells", number) for number, name in enumerate(columns)}
+    quoted = lines.withColumns(cells).drop("cells")
+    return compute_once(quoted, **{name: cell_text(F.col(name)) for name in cells})
+
+
 def read_csv_per_file(snapshot: Snapshot, table: str, titles: Mapping[str, str]) -> DataFrame:
     """The lines of the newest output of every name, as text, with their ``file_name``."""
     folders = list(snapshot.folders(table).values())
+    roots = [Location(snapshot.spark, folder).mounted_path() for folder in folders]
+    if all(roots):
+        return _read_mounted(snapshot.read(_index(table)), roots, titles)
     schema = snapshot.schema(table).add("version", "string").add("output", "string")
     reader = snapshot.spark.read.options(basePath=f"{snapshot.root}/{table}", **CSV_OPTIONS)
     lines = reader.csv(folders, schema).join(snapshot.read(_index(table)), ["output", "version"])

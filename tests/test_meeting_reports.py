@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from crewledger.plans.attendance import jobs, queries
 from crewledger.plans.attendance.cleaning import judge_reports
-from crewledger.sinks import per_file
+from crewledger.sinks import mounted, per_file
 from crewledger.sources.exports import CLEAN_TITLES
 from crewledger.sources.files import read_files
+from crewledger.sources.filesystem import Location
 from tests.support.awkward import meeting_files
 from tests.support.dataset import Dataset
 from tests.support.exports import grid, participant, text_report, workbook, write_files
-from tests.support.frames import assert_same_rows, at, frame, rows, write_tables
+from tests.support.frames import arrow_table, assert_same_rows, at, frame, rows, write_tables
 from tests.support.plain import clean_reports
 
 
@@ -167,3 +168,51 @@ def test_one_huge_report_is_parsed_and_written_in_pieces(spark, store, tmp_path,
     assert len(list(output.glob("*.csv"))) > 2
     lines = jobs.read_clean_folder(store.snapshot(), None)
     assert_same_rows(rows(lines.select("name")), list(zip(names)))
+
+
+def test_the_session_does_not_handle_clean_files_one_by_one(spark, store, tmp_path):
+    report = text_report(grid(participant("Al")))
+    files = frame(spark, [(f"{n}.csv", None, report) for n in range(60)], "meeting_reports")
+
+    jobs.clean_report_folder(store, files)
+
+    lines = jobs.read_clean_folder(store.snapshot(), None)
+    assert lines.count() == len(list(tmp_path.glob("store/clean_attendance/*/*/*/*"))) == 60
+    assert not [file for file in lines.inputFiles() if file.endswith(".csv")]
+
+
+@pytest.mark.parametrize("through_hadoop", [(), ("write",), ("read",), ("write", "read")])
+def test_outputs_keep_names_and_text_on_any_storage(spark, store, monkeypatch, through_hadoop):
+    texts = [" a ", "a,b", '"', '""', 'a","b', "a\nb", "a\r\nb\r", "\\", '\\"']
+    texts += ["#a", "ș🌴\t", None]
+    names = ["a b+c.csv", "../50%3A=[x]*?.csv", "_a#'{^}.csv", "long" * 70]
+    records = [(name, n, text, text) for name in names for n, text in enumerate(texts, start=1)]
+    lines = frame(spark, records, "file_name string, line_no int, a string, b string")
+    titles, mounted_path = {"a": "A", "b": "B, b"}, Location.mounted_path
+
+    def choose_storage(step):
+        chosen = (lambda _: None) if step in through_hadoop else mounted_path
+        monkeypatch.setattr(Location, "mounted_path", chosen)
+
+    choose_storage("write")
+    with store.commit() as commit:
+        per_file.write_csv_per_file(commit, "table", lines, lines, titles)
+    choose_storage("read")
+    stored = per_file.read_csv_per_file(store.snapshot(), "table", titles)
+    assert_same_rows(rows(stored), rows(lines.drop("line_no")))
+
+
+def test_a_repeated_task_doubles_no_line(spark, tmp_path):
+    lines = arrow_table([(0, 0, "a", "x")], "task int, shard int, output string, line string")
+
+    def stopped():
+        yield from lines.to_batches()
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        mounted._write(stopped(), str(tmp_path))
+    for _ in range(2):
+        mounted._write(lines.to_batches(), str(tmp_path))
+
+    files = mounted.list_outputs(spark, [str(tmp_path)]).withColumnRenamed("output", "file_name")
+    assert rows(mounted.read_outputs(files)) == [("a", b"x\n")]
