@@ -1,9 +1,11 @@
 """The shared session and the sets of input tables."""
 
 import os
+import threading
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from crewledger.session import build_session
 from crewledger.sinks.store import Store
@@ -43,6 +45,20 @@ def many_partitions(spark):
         yield
 
 
+@pytest.fixture
+def write_plans(monkeypatch):
+    """The physical plans of the frames that the test's own thread writes, in order."""
+    plans, thread, start = [], threading.current_thread(), DataFrameWriter.__init__
+
+    def record(writer, written):
+        if threading.current_thread() is thread:
+            plans.append(written._jdf.queryExecution().executedPlan().toString())
+        start(writer, written)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

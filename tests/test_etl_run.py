@@ -154,3 +154,14 @@ def test_a_given_database_is_reloaded_from_the_command_line(spark, command, awkw
     assert_same_rows(stored, awkward.sql("stage_absences"))
     receipt = spark.read.parquet(str(tmp_path / "second"))
     assert_same_rows(rows(receipt), awkward.sql("load_staging_database"))
+
+
+def test_the_load_leaves_the_clean_files_to_the_tasks(store, tmp_path, write_plans):
+    reports = {f"ETL_Session{n}.csv": text_report(grid(participant("Al"))) for n in range(3)}
+    locations = Locations(write_files(tmp_path / "reports", reports), {})
+
+    summary = rows(run_etl(store, locations, DEFAULT_LOAD_TIME).select("status", "row_count"))
+
+    assert summary[0] == summary[4] == ("SUCCESS", 3)
+    assert len(list(tmp_path.glob("store/clean_attendance/*/*/*/*"))) == 3
+    assert "FileScan csv" not in "".join(write_plans)
