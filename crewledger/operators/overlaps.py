@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.operators.joins import join_aggregate
-from crewledger.session import checkpoint, materialize, spread
+from crewledger.session import checkpoint, materialize, spread, spread_by_count
+
+_SHARES_PER_KEY = 256
 
 
 def overlapping_pairs(
@@ -70,14 +72,23 @@ def count_overlaps(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A slot meets all that start before its end, but for itself and those that are over by its start.
     Both are running totals over the key's distinct instants, which must be few, such as the minutes
-    of a day. The work is therefore linear, however many slots lie on top of each other.
+    of a day. The work is therefore linear, however many slots lie on top of each other. The number
+    of tasks follows the number of slots, and a crowded key is first counted in several shares.
     """
     slots = materialize(slots)
-    edges = slots.select(*keys, F.posexplode(F.array("start", "end")).alias("is_end", "instant"))
+    edge_count = 2 * slots.count()
+    shares = slots.withColumn("share", F.pmod(F.hash(*slots.columns), F.lit(_SHARES_PER_KEY)))
+    edges = (
+        spread_by_count(shares.select(*keys, "share", "start", "end"), edge_count, *keys, "share")
+        .select(*keys, "share", F.posexplode(F.array("start", "end")).alias("is_end", "instant"))
+        .groupBy(*keys, "share", "instant")
+        .agg(F.sum(1 - F.col("is_end")).alias("starts"), F.sum("is_end").alias("ends"))
+    )
     so_far = Window.partitionBy(*keys).orderBy("instant")
     totals = materialize(
-        edges.groupBy(*keys, "instant")
-        .agg(F.sum(1 - F.col("is_end")).alias("starts"), F.sum("is_end").alias("ends"))
+        spread_by_count(edges, edge_count, *keys)
+        .groupBy(*keys, "instant")
+        .agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
         .withColumn("begun", F.sum("starts").over(so_far) - F.col("starts"))
         .withColumn("ended", F.sum("ends").over(so_far))
         .withColumn("open", F.col("begun") + F.col("starts") - F.col("ended"))

@@ -1,6 +1,7 @@
 """The distributed operators against brute force, with hot keys spread over many partitions."""
 
 import random
+import re
 from datetime import timedelta
 from functools import cache
 from itertools import combinations
@@ -8,13 +9,14 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from crewledger import session
 from crewledger.operators import constraints
 from crewledger.operators.components import connected_components
 from crewledger.operators.edit_distance import _remainders, edit_distance_join
 from crewledger.operators.history import build_versions, detect_changes
 from crewledger.operators.intervals import label_spells, peak_load, split_by_day, without_overlaps
 from crewledger.operators.ordered import MAX, MIN, SUM, assign_identity, in_blocks
-from crewledger.operators.overlaps import overlapping_pairs
+from crewledger.operators.overlaps import count_overlaps, overlapping_pairs
 from crewledger.operators.time_guessing import guess_timestamp
 from tests.support import plain
 from tests.support.frames import assert_same_rows, at, frame, rows
@@ -234,3 +236,17 @@ def test_free_form_times(spark):
         [(text, at(time), order) for text, (time, order) in expected.items()]
         + [(text, None, None) for text in hopeless],
     )
+
+
+@pytest.mark.parametrize("size", [300, 900])
+def test_overlaps_are_counted_in_tasks_of_bounded_size(spark, rng, monkeypatch, write_plans, size):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    starts = [rng.randrange(200) for _ in range(size)]
+    slots = [(n % 2 * (n % 90), n, t, t + rng.randint(1, 30)) for n, t in enumerate(starts)]
+    met = [sum(a[0] == b[0] and a[2] < b[3] and b[2] < a[3] for b in slots) - 1 for a in slots]
+
+    counted = count_overlaps(frame(spark, slots, "key int, id int, start int, end int"), ["key"])
+
+    assert_same_rows(rows(counted), [(*slot, count) for slot, count in zip(slots, met) if count])
+    tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", write_plans[-1])
+    assert tasks and min(map(int, tasks)) >= 2 * size / 50
