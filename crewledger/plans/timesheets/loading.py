@@ -19,6 +19,7 @@ from crewledger.operators.constraints import (
     rejected,
     require_valid,
 )
+from crewledger.operators.joins import sift
 from crewledger.operators.ordered import assign_identity, largest_key
 from crewledger.plans.timesheets.validation import (
     ENTRY_CONTENT,
@@ -115,7 +116,7 @@ def insert_entries(commit: Commit, rows: DataFrame, lookups: Lookups) -> None:
     columns = dict.fromkeys((*ENTRY_COLUMNS, *REJECT_COLUMNS, "position"))
     judged = materialize(judge_entries(numbered, lookups).select(*columns))
     _, stored = _stored_around(commit.before, judged)
-    judged = materialize(check_primary_key(judged, [KEY], "position", existing=stored))
+    judged = check_primary_key(judged, [KEY], "position", existing=stored)
     keep_rejects(commit, TIMESHEET_TABLE, rejected(judged).select(*REJECT_COLUMNS), KEY)
     _add(commit, accepted(judged), "load")
 
@@ -234,8 +235,10 @@ def merge_edits(store: Store, edits: DataFrame, lookups: Lookups) -> DataFrame:
         valid = commit.append(EDIT_LOG, accepted(judged).select(*position, *ENTRY_CONTENT))
         edited = materialize(_latest_edits(valid))
         ranges, stored = _stored_around(commit.before, edited)
-        merged = _combine(stored.join(edited, KEY, "left_semi"), edited)
-        ranges.replace(commit, TIMESHEET_TABLE, stored.join(edited, KEY, "left_anti").union(merged))
+        likely, unmoved = sift(stored, edited, KEY)
+        likely = materialize(likely)
+        merged = likely.join(edited, KEY, "left_anti").union(_combine(likely, edited))
+        ranges.replace(commit, TIMESHEET_TABLE, merged, unmoved)
     return store.read(TIMESHEET_TABLE).select(*ENTRY_COLUMNS)
 
 
