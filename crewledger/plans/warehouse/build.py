@@ -100,13 +100,13 @@ def rebuild_star_schema(store: Store) -> Snapshot:
         kept = commit.before
         lookups = stored_lookups(kept)
         loaded = {table: kept.read_or_empty(table, ddl) for table, ddl in LOADED_SCHEMAS.items()}
-        timesheet_fact = facts.fact_timesheet(loaded[TIMESHEET_TABLE], lookups)
+        fact = facts.fact_timesheet(loaded[TIMESHEET_TABLE], lookups)
         commit.drop("fact_timesheet", "fact_timesheet_rejects")
         _write_star(
             commit,
             lookups,
             stored_mentors(kept),
-            lambda: commit.replace_parts("fact_timesheet", timesheet_fact, _month_worked(), ()),
+            lambda: commit.replace_parts("fact_timesheet", fact, _month_worked(), (), gather=False),
             lambda: loaded[attendance_jobs.STAGING_TABLE],
             lambda: loaded[absence_jobs.STAGING_TABLE],
         )

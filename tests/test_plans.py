@@ -9,6 +9,7 @@ from crewledger.cli import jobs
 from crewledger.plans.absences.staging import staged_absences
 from crewledger.plans.attendance.cleaning import judge_text_reports
 from crewledger.plans.attendance.staging import staged_attendance
+from crewledger.plans.warehouse import build
 from crewledger.sources.exports import scan_calendar_csv
 from tests.support.frames import settings, write_tables
 from tests.support.tiny import TINY_TABLES
@@ -120,3 +121,19 @@ def test_scans_are_pruned_and_filtered(spark, sample, plan_of):
     read = " ".join(re.findall("ReadSchema: .*", plan))
     assert not re.search("notes|source_file|created_at|description", read)
     assert re.search(r"PushedFilters: .*EqualTo\(project_id,1\).*\nReadSchema: .*start_date", plan)
+
+
+def test_the_stored_entries_become_a_fact_without_a_shuffle(
+    spark, tiny, store, write_plans, monkeypatch
+):
+    entries = jobs()["load_timesheets"](spark, tiny.folder, store.root)
+    with store.commit() as commit:
+        for table in ("employees", "projects", "tasks"):
+            commit.replace(table, tiny.inputs[table])
+    monkeypatch.setattr(build, "run_together", lambda _, actions: actions["timesheets"]())
+
+    built = build.rebuild_star_schema(store)
+
+    assert built.read("fact_timesheet").count() == entries.count() > 0
+    (plan,) = (plan for plan in write_plans if "days_worked" in plan)
+    assert "hashpartitioning" not in plan
