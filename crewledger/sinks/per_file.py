@@ -69,7 +69,7 @@ def write_csv_per_file(
     headers = (
         names.withColumn("line_no", F.lit(0))
         .select("output", task.alias("task"))
-        .union(lines.select("output", "task"))
+        .union(lines.where(F.col("line_no") >= LINES_PER_PIECE).select("output", "task"))
         .distinct()
         .withColumns({"line_no": F.lit(0), **{name: F.lit(titles[name]) for name in titles}})
     )

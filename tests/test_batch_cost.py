@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crewledger.operators import joins
 from crewledger.operators.constraints import RULE, check_primary_key
+from crewledger.plans.etl.queries import etl_master_run
 from crewledger.plans.timesheets import loading
 from crewledger.plans.timesheets.validation import Lookups
 from crewledger.session import SettingFloor
@@ -59,6 +60,27 @@ def test_sifting_loses_no_row_and_misses_no_wanted_key(spark, monkeypatch, words
     assert set(rows(wanted)) <= set(likely) and len(likely) <= most
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize(("limit", "words"), [(1000, 64), (10, 64), (10, 1)])
+def test_only_rows_with_unwanted_keys_are_left_out(spark, monkeypatch, limit, words):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", limit)
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    records = [(None, 1), *((str(number), number) for number in range(500))] * 2
+    unwanted = frame(spark, list(zip([None, *map(str, range(0, 600, 10))])) * 2, "key string")
+
+    kept = joins.without_keys(frame(spark, records, "key string, n int"), unwanted, "key")
+
+    assert_same_rows(rows(kept), [record for record in records if record[1] % 10])
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_attendance_lines_are_not_shuffled_to_meet_the_names_of_files(spark, tiny, write_plans):
+    assert {row.status for row in etl_master_run(spark, tiny.folder).collect()} == {"SUCCESS"}
+
+    (plan,) = (plan for plan in write_plans if "etl_loaded_at" in plan)
+    assert not re.search("SortMergeJoin .*LeftAnti", plan)
+
+
 def test_a_record_is_kept_once_under_each_rule(spark, store):
     for batch in ([], [(1, "a")], [(1, "a"), (1, "b"), (2, "a")], [(1, "b"), (9, "b")]):
         with store.commit() as commit:

@@ -77,6 +77,13 @@ def test_cases_worked_out_by_hand(spark, function):
     assert dict(zip(cases, evaluate(spark, function, cases))) == cases
 
 
+def test_stripping_and_stems_agree_with_python_at_any_end(spark):
+    ends = ["", " ", "\t", " \xa0 ", "\u3000", "!", "~", ".", "ș", "🌴"]
+    texts = [first + middle + last for first in ends for middle in ("", "a. ș") for last in ends]
+    assert evaluate(spark, text.strip_text, texts) == [value.strip() for value in texts]
+    assert evaluate(spark, labels.file_stem, texts) == [value.rsplit(".", 1)[0] for value in texts]
+
+
 def test_a_calendar_cell_needs_both_date_and_clock(spark):
     cells = [" 3/4/2025  07:00 PM", "3/4/2025", "2025-03-04 07:00", "3/4/2025  "]
     parts = evaluate(spark, lambda cell: F.struct(*parsing.split_date_time(cell)), cells)
